@@ -23,3 +23,8 @@ def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: I
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run different actions :func:`side_by_side`."""
     return side_by_side(spark, lambda action: action(), actions)
+
+
+def load_together(spark: SparkSession, data_dir: str, *loaders: Callable[[SparkSession, str], Any]) -> list[Any]:
+    """Prepare independent inputs of a job, such as its news and its prices, :func:`side_by_side`."""
+    return side_by_side(spark, lambda load: load(spark, data_dir), loaders)

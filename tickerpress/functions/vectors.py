@@ -1,5 +1,6 @@
 """Embedding vectors and the names of their dimensions. Dimensions count from 1."""
 
+import math
 import re
 from collections.abc import Iterable
 from typing import NamedTuple
@@ -7,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickerpress.functions.columns import ColumnOrName
+from tickerpress.functions.columns import ColumnOrName, as_column
 from tickerpress.functions.numbers import finite
 
 EMBEDDING_WIDTH = 96
@@ -52,19 +53,23 @@ def dimension(vector: ColumnOrName, number: int) -> Column:
 
 
 def fixed_width(vector: ColumnOrName, width: int) -> Column:
-    """The vector as exactly ``width`` doubles: cut if longer, padded with nulls if shorter or null."""
-    padding = F.array_repeat(F.lit(None).cast("double"), width)
-    head = F.slice(vector, 1, width).cast("array<double>")
-    return F.when(F.size(vector) >= width, head).otherwise(
-        F.coalesce(F.slice(F.concat(head, padding), 1, width), padding)
-    )
+    """The vector with exactly ``width`` elements: cut if longer, padded with nulls if shorter or null."""
+    padding = F.array_repeat(F.lit(None).cast("float"), width)
+    padded = F.coalesce(F.slice(F.concat(vector, padding), 1, width), padding)
+    return F.when(F.size(vector) == width, as_column(vector)).otherwise(padded)
+
+
+def _all_finite(vector: ColumnOrName) -> Column:
+    """A compiled test that spares most vectors an interpreted lambda. ``array_contains`` is null if an element is."""
+    return ~F.array_contains(vector, -math.inf) & (F.array_max(vector) < math.inf)
 
 
 def fill_vector(vector: ColumnOrName, value: float = 0.0) -> Column:
-    """Replace the null and non-finite elements."""
-    return F.transform(vector, lambda element: F.coalesce(finite(element), F.lit(value)))
+    """The vector as doubles, with its null and non-finite elements replaced."""
+    filled = F.transform(vector, lambda element: F.coalesce(finite(element), F.lit(float(value))))
+    return F.when(_all_finite(vector), as_column(vector).cast("array<double>")).otherwise(filled)
 
 
 def count_missing(vector: ColumnOrName) -> Column:
     """The number of elements that :func:`fill_vector` replaces."""
-    return F.size(F.filter(vector, lambda element: finite(element).isNull()))
+    return F.when(_all_finite(vector), 0).otherwise(F.size(F.filter(vector, lambda element: finite(element).isNull())))

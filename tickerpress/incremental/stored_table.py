@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,11 +40,6 @@ class StoredTable:
             return {"number": 0, "batch_no": None, "changed": [], "folders": {}}
         return json.loads(filesystem.read_text(self.spark, self._version_path(number)))
 
-    def _within(self, partitions: Iterable[str]) -> Column:
-        data_type = self.schema[self.partition].dataType.simpleString()
-        values = ", ".join(f"cast({json.dumps(value, ensure_ascii=False)} AS {data_type})" for value in partitions)
-        return F.expr(f"`{self.partition}` IN ({values})")
-
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The distinct partitions of some rows, as text."""
         return sorted(str(row[0]) for row in rows.select(self.partition).distinct().collect())
@@ -66,16 +61,16 @@ class StoredTable:
         by_folder: dict[str, list[str]] = {}
         for partition in sorted(folders if partitions is None else folders.keys() & set(partitions)):
             by_folder.setdefault(folders[partition], []).append(partition)
-        reader = self.spark.read.schema(self.schema)
-        parts = [reader.parquet(f"{self.path}/{folder}").where(self._within(own)) for folder, own in by_folder.items()]
+        reader, column = self.spark.read.schema(self.schema), F.col(self.partition)
+        parts = [reader.parquet(f"{self.path}/{folder}").where(column.isin(own)) for folder, own in by_folder.items()]
         return reduce(DataFrame.union, parts) if parts else reader.parquet()
 
     def replace(self, partitions: Iterable[str], rows: DataFrame, batch_no: int | None = None) -> None:
         """Make ``rows`` the content of the given partitions, all at once. Other partitions stay as they are."""
         latest, partitions, folder = self._latest(), sorted(partitions), f"data/{uuid.uuid4().hex}"
         if partitions:
-            clustered = rows.select(*self.schema.names).hint("rebalance", self.partition)
-            clustered.sortWithinPartitions(self.partition).write.parquet(f"{self.path}/{folder}")
+            # Sorted files let a later read skip other partitions' pages, and a crowded date stays spread over tasks.
+            rows.select(*self.schema.names).sortWithinPartitions(self.partition).write.parquet(f"{self.path}/{folder}")
         version = {
             "number": latest["number"] + 1,
             "batch_no": latest["batch_no"] if batch_no is None else batch_no,

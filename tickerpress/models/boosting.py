@@ -13,10 +13,10 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerpress.arrays import vector_matrix
 from tickerpress.concurrency import side_by_side
 from tickerpress.functions.numbers import binarize
 from tickerpress.functions.vectors import name_list
@@ -38,14 +38,9 @@ _MODEL_SCHEMA = (
 _TREES_PER_CHECKPOINT = 5
 
 
-def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """The ``features`` column as a matrix in which anything missing or not finite is NaN."""
-    values = pc.list_flatten(rows["features"]).to_numpy(zero_copy_only=False)
-    return np.where(np.isfinite(values), values, np.nan).reshape(len(rows), -1)
-
-
 def _training_arrays(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return _matrix(rows), *(rows[name].to_numpy(zero_copy_only=False) for name in ("label", "is_fit"))
+    label, is_fit = (rows[name].to_numpy(zero_copy_only=False) for name in ("label", "is_fit"))
+    return vector_matrix(rows["features"], missing=np.nan), label, is_fit
 
 
 def _model_row(group: str, trees: Sequence[np.ndarray], errors: np.ndarray) -> pa.Table:
@@ -137,7 +132,8 @@ def _score(rows: pa.Table, model: pa.Table) -> pa.Table:
         nodes = np.empty(len(fields), NODE)
         for name in NODE.names:
             nodes[name] = fields.field(name).to_numpy(zero_copy_only=False)
-        margin = add_trees(np.zeros(len(rows)), np.split(nodes, model["best_round"][0].as_py()), _matrix(rows))
+        trees = np.split(nodes, model["best_round"][0].as_py())
+        margin = add_trees(np.zeros(len(rows)), trees, vector_matrix(rows["features"], missing=np.nan))
     return rows.drop_columns(["features", SALT]).append_column("up_probability", pa.array(probability(margin)))
 
 
@@ -221,7 +217,8 @@ def fit_boosted(
         finally:
             spread.release()
 
-    small = training.where(~F.col("group").isin(*large)).repartition(compute_partitions(spark), "group")
+    # Ranges are balanced by rows, whereas a hash would put several of a few groups into one task.
+    small = training.where(~F.col("group").isin(*large)).repartitionByRange(2 * compute_partitions(spark), "group")
     in_task = small.groupBy("group").applyInArrow(lambda group: _fit_in_task(group, settings), _MODEL_SCHEMA)
     models = reduce(DataFrame.unionByName, side_by_side(spark, fit_spread, large), in_task)
     return BoostedModels(by, features, materialize(models.withColumnRenamed("group", by)))

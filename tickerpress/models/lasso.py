@@ -1,27 +1,31 @@
-"""Cross-validated LASSO for many groups at once, in one pass over the rows.
+"""Cross-validated LASSO for a list of groups that share their features, in one pass over the rows.
 
 Spark reduces the rows to moments per group and fold. Every training set is a merge of folds, so each of a group's
 fits, and its held-out error, is a separate small task that never sees a row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from tickerpress.arrays import vector_matrix
 from tickerpress.functions.numbers import finite
 from tickerpress.functions.vectors import name_list
 from tickerpress.models.algebra import solve_lasso_path
 from tickerpress.models.moments import Moments, fold_moments
-from tickerpress.operators.joins import Lookup
 from tickerpress.operators.metrics import regression_metrics
 from tickerpress.operators.splits import FOLDS, SEED, assign_folds
 from tickerpress.scratch import materialize
 from tickerpress.session import compute_partitions
+from tickerpress.sources.tables import short_list
 
 STEPS = 100
 
@@ -106,10 +110,8 @@ class LassoFit:
     """The fitted paths of all groups, and the tables that describe them. Made by :func:`lasso_cv`."""
 
     by: str
-    key: Sequence[str]
     names: Sequence[str]
-    vectors: DataFrame
-    targets: DataFrame
+    rows: DataFrame
     steps: DataFrame
 
     def _name(self, index: Column) -> Column:
@@ -147,17 +149,23 @@ class LassoFit:
         )
 
     def predictions(self) -> DataFrame:
-        """Every row's ``target`` beside the value ``predicted`` by its group's chosen model."""
-        rows = self.targets.join(self.vectors, list(self.key))
-        models = Lookup(self._chosen().select("group", "intercept", "terms"))
-        predicted = F.aggregate(
-            "terms",
-            F.col("intercept"),
-            lambda total, term: total + term["value"] * F.coalesce(finite(F.get("features", term["index"])), F.lit(0.0)),
-        )
-        return models.join_to(rows, ["group"]).select(
-            F.col("group").alias(self.by), *self.key, "target", predicted.alias("predicted")
-        )
+        """Every row's key and ``target``, beside the value ``predicted`` by its group's chosen model."""
+        models = short_list(self.steps.where("is_chosen").select("group", "intercept", "coefficients"), "models")
+        by, groups = self.by, [model.group for model in models]
+        intercepts = np.array([model.intercept for model in models])
+        coefficients = np.array([model.coefficients for model in models])
+
+        def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                fitted = vector_matrix(batch["features"], missing=0.0) @ coefficients.T + intercepts
+                uses, row = batch["uses"].flatten(), pc.list_parent_indices(batch["uses"]).to_numpy()
+                own = fitted[row, pc.index_in(uses.field("group"), pa.array(groups)).to_numpy()]
+                keys = batch.drop_columns(["features", "uses"]).take(row)
+                columns = [uses.field("group"), *keys.columns, uses.field("target"), own]
+                yield pa.record_batch(columns, names=[by, *keys.column_names, "target", "predicted"])
+
+        schema = StructType([StructField(by, StringType()), *self.rows.drop("features", "uses").schema])
+        return self.rows.mapInArrow(predict, schema.add("target", "double").add("predicted", "double"))
 
     def selection(self) -> DataFrame:
         """Per group: the chosen penalty, the strongest feature (the earliest on ties) and all selected ones."""
@@ -202,13 +210,14 @@ def lasso_cv(
     group with fewer rows than folds, or with nothing to explain, gets only an intercept.
     """
     spark = vectors.sparkSession
-    vectors = materialize(vectors.select(*key, "features"))
     known = targets.select(F.col(by).alias("group"), *key, finite(target).alias("target")).dropna(subset="target")
-    dealt = assign_folds(known, ["group"], key, folds, seed).drop("n_rows")
+    dealt = assign_folds(known, ["group"], key, folds, seed)
+    uses = dealt.groupBy(*key).agg(F.collect_list(F.struct("group", "fold", "target")).alias("uses"))
+    rows = materialize(vectors.select(*key, "features").join(uses, list(key)))
     fits = (
-        fold_moments(vectors, dealt, key, len(names))
+        fold_moments(rows, len(names))
         .withColumn("held_out", F.explode(F.sequence(F.lit(_NO_FOLD), F.lit(folds))))
         .repartition(compute_partitions(spark), "group", "held_out")
     )
     paths = fits.groupBy("group", "held_out").applyInPandas(lambda parts: _fit_path(parts, folds, steps), _PATH_SCHEMA)
-    return LassoFit(by, key, names, vectors, dealt.drop("fold"), materialize(_cross_validate(paths)))
+    return LassoFit(by, names, rows, materialize(_cross_validate(paths)))

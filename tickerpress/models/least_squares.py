@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from tickerpress.functions.statistics import squared_correlation, varies
 from tickerpress.models.algebra import solve_least_squares
-from tickerpress.models.moments import Moments
+from tickerpress.models.moments import Moments, symmetric
 from tickerpress.operators.joins import join_lookup
+from tickerpress.operators.reshape import assemble_features
 
 _FIT_SCHEMA = "intercept double, coefficients array<double>, r_squared double"
 
 
-def _solve(n: int, mean: np.ndarray, low: np.ndarray, high: np.ndarray, covariance: np.ndarray) -> tuple:
-    moments = Moments(n, mean, low, high, covariance.reshape(len(mean), -1) * n)
+def _solve(n: int, mean: np.ndarray, low: np.ndarray, high: np.ndarray, triangle: np.ndarray) -> tuple:
+    moments = Moments(n, mean, low, high, symmetric(triangle * n, len(mean)))
     gram, cross, scale = moments.standardized()
     standardized = solve_least_squares(gram, cross, max_rank=n - 1)
     explained = np.nansum(standardized * cross)
@@ -24,7 +25,7 @@ def _solve(n: int, mean: np.ndarray, low: np.ndarray, high: np.ndarray, covarian
     return (
         mean[-1] - np.nansum(coefficients * mean[:-1]),
         [None if np.isnan(value) else value for value in coefficients],
-        min(1.0, explained / covariance[-1]) if explained > 0 else None,
+        min(1.0, explained / triangle[-1]) if explained > 0 else None,
     )
 
 
@@ -33,20 +34,34 @@ def _solve_each(groups: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(fits, columns=["intercept", "coefficients", "r_squared"])
 
 
+def _covariances(rows: DataFrame, by: Sequence[str], width: int) -> DataFrame:
+    """Per group, the ``moments`` of the vector ``features``.
+
+    There is one aggregate row per pair of features. One column per pair would be too wide for Spark to compile.
+    """
+    pairs = F.expr("array({})".format(", ".join(f"({i} AS i, {j} AS j)" for i in range(width) for j in range(i + 1))))
+    x, y = F.get("features", F.col("i")), F.get("features", F.col("j"))
+    statistics = {"n": F.count("*"), "mean": F.avg(x), "low": F.min(x), "high": F.max(x), "pair": F.covar_pop(x, y)}
+    cells = (
+        rows.select(*by, "features", F.inline(pairs))
+        .groupBy(*by, "i", "j")
+        .agg(*(value.alias(name) for name, value in statistics.items()))
+        .groupBy(*by)
+        .agg(F.sort_array(F.collect_list(F.struct("i", "j", *statistics))).alias("cells"))
+    )
+    own = F.filter("cells", lambda cell: cell["i"] == cell["j"])
+    per_feature = (own[name].alias(name) for name in ("mean", "low", "high"))
+    return cells.select(*by, F.struct(F.col("cells.n")[0].alias("n"), *per_feature, "cells.pair").alias("moments"))
+
+
 def ols_fit(df: DataFrame, by: Sequence[str], features: Sequence[str], target: str) -> DataFrame:
     """Per group: ``n_rows``, ``intercept``, one ``coef_<feature>`` each and the in-sample ``r_squared``.
 
     Incomplete rows are left out. A feature that is a linear combination of the intercept and earlier features has
     a null coefficient. ``r_squared`` is null if the target or the fitted value is constant.
     """
-    columns = [f"cast(`{name}` AS double)" for name in (*features, target)]
-    pairs = [sorted((row, column)) for row in columns for column in columns]
-    moments = F.struct(
-        F.count("*").alias("n"),
-        *(F.array(*(F.expr(f"{kind}({column})") for column in columns)).alias(kind) for kind in ("avg", "min", "max")),
-        F.array(*(F.expr(f"covar_pop({first}, {second})") for first, second in pairs)).alias("covariance"),
-    )
-    groups = df.dropna(subset=[*features, target]).groupBy(*by).agg(moments.alias("moments"))
+    columns = [*features, target]
+    groups = _covariances(assemble_features(df.dropna(subset=columns).select(*by, *columns), columns), by, len(columns))
     return groups.withColumn("fit", F.pandas_udf(_solve_each, _FIT_SCHEMA)("moments")).select(
         *by,
         F.col("moments.n").alias("n_rows"),

@@ -1,6 +1,6 @@
 """Mergeable first and second moments per group and fold: all that a linear model needs to know of its rows."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -10,15 +10,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerpress.arrays import vector_matrix
 from tickerpress.session import max_fit_cells, shuffle_partitions
 
 _FAN_IN = 256
 _SCHEMA = "group string, fold int, origin int, moments binary"
 
 
+def symmetric(triangle: np.ndarray, width: int) -> np.ndarray:
+    """The symmetric matrix whose lower triangle is given row by row."""
+    matrix, lower = np.empty((width, width)), np.tri(width, dtype=bool)
+    matrix[lower] = matrix.T[lower] = triangle
+    return matrix
+
+
 @dataclass(frozen=True)
 class Moments:
-    """Row count, column means and extremes, and the centred cross products of a matrix whose last column is the target."""
+    """Row count, means, extremes and centred cross products of a matrix whose last column is the target."""
 
     n: int
     mean: np.ndarray
@@ -48,9 +56,7 @@ class Moments:
         values = np.frombuffer(packed)
         n, width = int(values[0]), int(values[1])
         mean, low, high, triangle = np.split(values[2:], [width, 2 * width, 3 * width])
-        scatter, lower = np.empty((width, width)), np.tri(width, dtype=bool)
-        scatter[lower] = scatter.T[lower] = triangle
-        return cls(n, mean, low, high, scatter)
+        return cls(n, mean, low, high, symmetric(triangle, width))
 
     def standardized(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The features' correlations, their standardised covariances with the target, and the scale of each.
@@ -87,9 +93,8 @@ def _chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordB
         yield pa.concat_batches(pending)
 
 
-def _chunk_moments(chunk: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
-    features = chunk["features"].flatten().to_numpy(zero_copy_only=False).reshape(len(chunk), width)
-    features = np.where(np.isfinite(features), features, 0.0)
+def _chunk_moments(chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    features = vector_matrix(chunk["features"], missing=0.0)
     uses = pa.Table.from_struct_array(chunk["uses"].flatten())
     uses = uses.append_column("row", pc.list_parent_indices(chunk["uses"]))
     parts = uses.group_by(["group", "fold"], use_threads=False).aggregate([("row", "list"), ("target", "list")])
@@ -103,23 +108,22 @@ def _merge_parts(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch])
     yield _moments_row(*(value.as_py() for value in key), reduce(Moments.merge, parts))
 
 
-def fold_moments(vectors: DataFrame, targets: DataFrame, key: Sequence[str], width: int) -> DataFrame:
+def fold_moments(rows: DataFrame, width: int) -> DataFrame:
     """One row per ``group`` and ``fold``, with the packed :class:`Moments` of its features and target.
 
-    ``vectors`` holds ``features`` of the given width per ``key``, where missing values count as 0; ``targets`` holds
-    a ``target`` and ``fold`` per key and ``group``. Groups share the vectors, so each vector is moved once with the
-    short list of its uses. Tasks reduce their rows to moments, and these are merged in a tree.
+    Groups share their feature vectors. So each of the ``rows`` holds one vector, ``features``, of the given width
+    (missing values count as 0), and its ``uses``: a short list of ``group``, ``fold`` and ``target``. Tasks reduce
+    their rows to moments, and these are merged in a tree.
     """
-    spark = vectors.sparkSession
+    spark = rows.sparkSession
     chunk_rows = max(1, max_fit_cells(spark) // width)
 
     def partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, chunk_rows):
-            yield from _chunk_moments(chunk, width)
+            yield from _chunk_moments(chunk)
 
-    uses = targets.groupBy(*key).agg(F.collect_list(F.struct("group", "fold", "target")).alias("uses"))
-    rows = vectors.join(uses, list(key)).select("features", "uses", F.spark_partition_id().alias("origin"))
-    parts, origins = rows.mapInArrow(partial_moments, _SCHEMA), shuffle_partitions(spark)
+    tagged = rows.select("features", "uses", F.spark_partition_id().alias("origin"))
+    parts, origins = tagged.mapInArrow(partial_moments, _SCHEMA), shuffle_partitions(spark)
     while True:
         origins = -(-origins // _FAN_IN)
         gathered = parts.withColumn("origin", F.col("origin") % origins).groupBy("group", "fold", "origin")

@@ -31,7 +31,7 @@ _MIN_GAIN = 1e-6
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """How trees are grown. With ``patience``, boosting stops after that many rounds without a lower validation error."""
+    """How trees are grown. With ``patience``, a fit ends after so many trees without a lower validation error."""
 
     rounds: int
     depth: int

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickerpress.functions import windows
-from tickerpress.functions.numbers import bar_return, finite, price_range
+from tickerpress.functions.columns import ColumnOrName
+from tickerpress.functions.numbers import bar_return, price_range
 from tickerpress.functions.sentiment import sentiment_impact
 from tickerpress.functions.vectors import (
     EmbeddingFeature,
@@ -18,8 +19,7 @@ from tickerpress.functions.vectors import (
 )
 from tickerpress.functions.windows import FRAME_SIZES
 from tickerpress.operators.ordering import number_rows, with_lookback
-
-_SEQUENCE = "_sequence"
+from tickerpress.operators.reshape import fill_missing
 
 
 def rolling_bar_features(bars: DataFrame, sizes: Sequence[int] = FRAME_SIZES) -> DataFrame:
@@ -38,8 +38,8 @@ def rolling_bar_features(bars: DataFrame, sizes: Sequence[int] = FRAME_SIZES) ->
         return rows.withColumns(returns).withColumns(trailing)
 
     inputs = ("high_price", "close_price", "volume")
-    numbered = number_rows(bars.select("symbol", "bar_time", *inputs), ["symbol", "bar_time"], _SEQUENCE)
-    return with_lookback(numbered, _SEQUENCE, max(sizes), compute, by=["symbol"]).drop(_SEQUENCE, *inputs)
+    numbered = number_rows(bars.select("symbol", "bar_time", *inputs), ["symbol", "bar_time"], "row_no")
+    return with_lookback(numbered, "row_no", max(sizes), compute, by=["symbol"]).drop("row_no", *inputs)
 
 
 def daily_features(days: DataFrame, sizes: Sequence[int] = FRAME_SIZES) -> DataFrame:
@@ -67,7 +67,7 @@ def daily_features(days: DataFrame, sizes: Sequence[int] = FRAME_SIZES) -> DataF
     features["sentiment_momentum"] = windows.momentum("sentiment_mean", window)
     features["sentiment_price_impact"] = sentiment_impact("sentiment_mean", day_range)
     raw = days.select("symbol", "trade_date", "direction", *(value.alias(name) for name, value in features.items()))
-    return raw.withColumns({name: F.coalesce(finite(name), F.lit(0.0)) for name in features})
+    return fill_missing(raw, list(features))
 
 
 def lag_columns(numbered: DataFrame, row_number: str, lags: Sequence[tuple[str, int]]) -> DataFrame:
@@ -83,29 +83,25 @@ def lag_columns(numbered: DataFrame, row_number: str, lags: Sequence[tuple[str,
 
 
 class NewsSequence:
-    """News rows in one global order, each pointing at the scraped copy whose delivered embedding it uses.
+    """News ``rows`` numbered 1..N by ``row_no``, each naming the scraped copy whose delivered embedding it uses.
 
-    The narrow rows are numbered first and embeddings are attached afterwards, so vectors never pass through the
+    The narrow rows are numbered first and embeddings are attached afterwards, so vectors never pass through a
     global sort. Rows without an embedding count as rows like any other.
     """
 
-    def __init__(self, rows: DataFrame, order: Sequence[str], scrape_id: str, encodings: DataFrame):
-        self._numbered = number_rows(rows, order, _SEQUENCE)
+    def __init__(self, rows: DataFrame, scrape_id: str, encodings: DataFrame):
+        self.rows = rows
         self._scrape_id = scrape_id
         self._encodings = encodings.withColumnRenamed("scrape_id", scrape_id)
 
-    @property
-    def rows(self) -> DataFrame:
-        """The rows themselves, materialised."""
-        return self._numbered.drop(_SEQUENCE)
-
-    def _attach(self, *values) -> DataFrame:
+    def _attach(self, *values: ColumnOrName) -> DataFrame:
         once = self._encodings.select(self._scrape_id, *values).dropDuplicates([self._scrape_id])
-        return self._numbered.join(once, self._scrape_id, "left")
+        return self.rows.join(once, self._scrape_id, "left")
 
-    def with_embeddings(self, lags: Sequence[int]) -> DataFrame:
-        """The rows with their whole ``embedding`` and an ``embedding_lag<k>`` for each lag."""
-        return lag_columns(self._attach("embedding"), _SEQUENCE, [("embedding", lag) for lag in lags]).drop(_SEQUENCE)
+    def with_embeddings(self, key: Sequence[str], lags: Sequence[int]) -> DataFrame:
+        """The rows' ``key`` with their whole ``embedding`` and an ``embedding_lag<k>`` for each lag."""
+        attached = self._attach("embedding").select("row_no", *key, "embedding")
+        return lag_columns(attached, "row_no", [("embedding", lag) for lag in lags]).drop("row_no")
 
     def with_features(self, names: Sequence[str]) -> DataFrame:
         """The rows with the named features, null where missing. Only the dimensions named are shuffled.
@@ -115,12 +111,12 @@ class NewsSequence:
         wanted = [EmbeddingFeature.parse(name) for name in dict.fromkeys(names) if name not in self.rows.columns]
         current = {EmbeddingFeature(number).name: dimension("embedding", number) for number, _ in wanted}
         attached = self._attach(*(value.alias(name) for name, value in current.items()))
-        lagged = lag_columns(attached, _SEQUENCE, [(EmbeddingFeature(number).name, lag) for number, lag in wanted])
+        lagged = lag_columns(attached, "row_no", [(EmbeddingFeature(number).name, lag) for number, lag in wanted])
         return lagged.select(*self.rows.columns, *(feature.name for feature in wanted))
 
 
-def stacked_embeddings(width: int, lags: Sequence[int]):
-    """The embeddings at the given lags, end to end, as one vector of doubles that may hold missing values."""
+def stacked_embeddings(width: int, lags: Sequence[int]) -> Column:
+    """The embeddings at the given lags, end to end, as one vector that may hold missing values."""
     return F.concat(*(fixed_width(lagged_name("embedding", lag), width) for lag in lags))
 
 

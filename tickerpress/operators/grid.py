@@ -3,41 +3,50 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerpress.functions.times import BLOCK_HOURS, after_midnight, block_of_day, block_start, interval_label, time_block
+from tickerpress.functions import times
+from tickerpress.functions.times import BLOCK_HOURS
 from tickerpress.operators.joins import Lookup
 
 PLACEHOLDER = 0
 
 
 def block_spine(articles: DataFrame, hours: int = BLOCK_HOURS) -> DataFrame:
-    """Every block of every date that has an article, with its ordinal, labels and article count (0 if empty)."""
-    per_day = 24 // hours
-    slot = block_of_day("published_at", hours)
-    days = (
+    """Every block of every date that has an article, with its ordinal, labels and article count (0 if empty).
+
+    The calendar bounds this table, at a few rows per day however many articles there are. That is why windows over
+    it need no key.
+    """
+    counts = F.array(*(F.count_if(F.col("slot") == slot) for slot in range(24 // hours)))
+    return (
         articles.where(F.col("published_at").isNotNull())
-        .groupBy(F.to_date("published_at").alias("day"))
-        .agg(F.array(*(F.count_if(slot == index) for index in range(per_day))).alias("counts"))
-    )
-    # This window has no key, but it sees one row per calendar date however many articles there are.
-    numbered = days.withColumn("days_before", F.row_number().over(Window.orderBy("day")).cast("bigint") - 1)
-    blocks = numbered.select("day", "days_before", F.posexplode("counts").alias("slot", "article_count"))
-    return blocks.withColumn("block_start", after_midnight("day", F.col("slot") * (hours * 3600))).select(
-        "block_start",
-        (F.col("days_before") * per_day + F.col("slot") + 1).alias("block_no"),
-        interval_label("block_start", hours).alias("interval_label"),
-        time_block("block_start", hours).alias("time_block"),
-        "article_count",
+        .select(F.to_date("published_at").alias("day"), times.block_of_day("published_at", hours).alias("slot"))
+        .groupBy("day")
+        .agg(counts.alias("counts"))
+        .select("day", F.posexplode("counts").alias("slot", "article_count"))
+        .withColumn("block_start", times.after_midnight("day", F.col("slot") * (hours * 3600)))
+        .select(
+            "block_start",
+            F.row_number().over(Window.orderBy("block_start")).cast("bigint").alias("block_no"),
+            times.interval_label("block_start", hours).alias("interval_label"),
+            times.time_block("block_start", hours).alias("time_block"),
+            "article_count",
+        )
     )
 
 
 def block_grid(articles: DataFrame, hours: int = BLOCK_HOURS) -> DataFrame:
-    """The numbered articles that have a time, each with its block's columns, plus one row per empty block.
+    """The articles that have a time, each with its block's columns, plus one row per empty block.
 
-    Such a row has the ``article_no`` :data:`PLACEHOLDER` and is null in the other article columns.
+    Such a row has the ``article_no`` :data:`PLACEHOLDER` and is null in the other article columns. The articles
+    must be numbered in time order; ``row_no``, the position in the whole grid, then follows without a sort.
     """
-    spine = Lookup(block_spine(articles, hours))
+    blocks = block_spine(articles, hours)
+    so_far, is_empty = Window.orderBy("block_start"), F.col("article_count") == 0
+    totals = {"_articles": F.sum("article_count").over(so_far), "_placeholders": F.count_if(is_empty).over(so_far)}
+    spine = Lookup(blocks.withColumns(totals), ["block_start"])
     timed = articles.where(F.col("published_at").isNotNull())
-    placed = spine.join_to(timed.withColumn("block_start", block_start("published_at", hours)), ["block_start"])
-    empty = spine.table.where(F.col("article_count") == 0).withColumn("article_no", F.lit(PLACEHOLDER).cast("bigint"))
-    columns = dict.fromkeys(["block_start", "article_no", *spine.table.columns, *articles.columns])
-    return placed.unionByName(empty, allowMissingColumns=True).select(*columns)
+    placed = spine.join_to(timed.withColumn("block_start", times.block_start("published_at", hours)))
+    empty = spine.table.where(is_empty).withColumn("article_no", F.lit(PLACEHOLDER).cast("bigint"))
+    row_no = F.col("_placeholders") + F.when(is_empty, F.col("_articles")).otherwise(F.col("article_no"))
+    columns = dict.fromkeys(["block_start", "article_no", *blocks.columns, *articles.columns])
+    return placed.unionByName(empty, allowMissingColumns=True).select(*columns, row_no.alias("row_no"))

@@ -37,24 +37,25 @@ def _variable_bytes(value: Column, data_type: DataType) -> Column | None:
 class Lookup:
     """A table with few rows per key, computed once and measured, so that it can be joined and read many times."""
 
-    def __init__(self, table: DataFrame):
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
         row_bytes = _variable_bytes(F.struct("*"), table.schema)
+        self.keys = list(keys)
         self.table, measured = materialize_and_measure(table, size=F.sum(row_bytes))
         self.fits_broadcast = (measured["size"] or 0) <= broadcast_budget(table.sparkSession)
 
-    def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` (the left side) with the table: by broadcast if it fits, else with hot keys salted."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"A lookup cannot be joined as {how!r}.")
         if self.fits_broadcast:
-            return rows.join(F.broadcast(self.table), list(keys), how)
-        dealt, copied = salt_hot_keys(rows, self.table, keys)
-        return dealt.join(copied.hint("merge"), [*keys, SALT], how).drop(SALT)
+            return rows.join(F.broadcast(self.table), self.keys, how)
+        dealt, copied = salt_hot_keys(rows, self.table, self.keys)
+        return dealt.join(copied.hint("merge"), [*self.keys, SALT], how).drop(SALT)
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Attach per-key values, such as features, labels or a group's metrics, to their rows. See :class:`Lookup`."""
-    return Lookup(lookup).join_to(rows, keys, how)
+    return Lookup(lookup, keys).join_to(rows, how)
 
 
 def label_symbols(rows: DataFrame, tracked: DataFrame, kind: str | None = None) -> DataFrame:

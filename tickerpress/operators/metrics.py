@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerpress.functions.columns import ColumnOrName, as_column
+from tickerpress.functions.numbers import binarize
 from tickerpress.functions.statistics import binomial_tail, squared_correlation, varies
 from tickerpress.operators.ordering import running_totals
 
@@ -117,6 +118,14 @@ def roc_curve(steps: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def confusion_at(steps: DataFrame, by: Sequence[str], cutoff: float = 0.5) -> DataFrame:
+    """The :func:`confusion_counts` of predicting 1 above the cutoff, from :func:`score_steps`."""
+    predicted = binarize("threshold", cutoff)
+    return steps.groupBy(*by).agg(
+        *(_weighted_count(predicted == p, "up" if a else "down").alias(name) for name, (p, a) in CELLS.items())
+    )
+
+
 def _median_score(side: str) -> Column:
     """Aggregate over :func:`score_steps`: the exact median score of the up or the down cases."""
     reached, total = F.col(f"{side}_so_far") * 2, F.col(f"{side}_total")

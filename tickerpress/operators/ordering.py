@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickerpress.functions.columns import ColumnOrName
+from tickerpress.operators.joins import join_lookup
 from tickerpress.scratch import materialize
 
 _SLICE, _POSITION, _CHUNK = "_slice", "_position", "_chunk"
@@ -29,10 +30,9 @@ def _sorted_slices(df: DataFrame, order: Sequence[ColumnOrName], drop: Sequence[
 
 
 def _join_slice_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Join on group and slice, a key that is never hot. A null group is a group like any other."""
-    renamed = {key: f"_summary_{key}" for key in (*by, _SLICE)}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(summary.withColumnsRenamed(renamed), same_key)
+    """Join on group and slice. The key is a struct, so that a null group is a group like any other."""
+    part = F.struct(*by, _SLICE)
+    return join_lookup(rows.withColumn("_part", part), summary.withColumn("_part", part).drop(*by, _SLICE), ["_part"])
 
 
 def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str, drop: Sequence[str] = ()) -> DataFrame:

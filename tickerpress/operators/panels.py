@@ -10,7 +10,7 @@ from tickerpress.functions.times import minute_start
 from tickerpress.functions.windows import high_to_high_return
 from tickerpress.operators.articles import timed_articles
 from tickerpress.operators.bars import OHLCV
-from tickerpress.operators.joins import join_lookup
+from tickerpress.operators.joins import Lookup, join_lookup
 from tickerpress.operators.ordering import chronological
 from tickerpress.operators.sentiment import block_sentiment
 
@@ -22,31 +22,35 @@ def for_each_symbol(rows: DataFrame, symbols: Sequence[str]) -> DataFrame:
     return rows.select(F.explode(F.lit(list(symbols)).cast("array<string>")).alias("symbol"), "*")
 
 
-def symbol_panel(
-    rows: DataFrame, prices: DataFrame, period: str, symbols: Sequence[str], order: Sequence[str] = ()
-) -> DataFrame:
-    """One row per news row and listed symbol, with that symbol's ``prices`` of the same period, else nulls.
+class SymbolPrices:
+    """The listed symbols' prices per period, packed into one map per period, which is no longer than the list.
 
-    A period's prices are packed into one map, no longer than the list, and rows are repeated only after the join
-    and the optional sort by ``order``. So each news row is shuffled at most once per step, not once per symbol.
+    News rows are repeated per symbol only after they are joined and sorted, so they are shuffled once, not once per
+    symbol.
     """
-    values = [name for name in prices.columns if name not in ("symbol", period)]
-    packed = (
-        prices.where(F.col("symbol").isin(*symbols))
-        .groupBy(period)
-        .agg(F.map_from_entries(F.collect_list(F.struct("symbol", F.struct(*values)))).alias("_prices"))
-    )
-    joined = join_lookup(rows, packed, [period], "left")
-    repeated = for_each_symbol(chronological(joined, order) if order else joined, symbols)
-    own = repeated.withColumn("_own", F.try_element_at("_prices", F.col("symbol")))
-    return own.select("symbol", *rows.columns, "_own.*")
+
+    def __init__(self, bars: DataFrame, period: str, values: Sequence[str], symbols: Sequence[str]):
+        by_symbol = F.map_from_entries(F.collect_list(F.struct("symbol", F.struct(*values))))
+        listed = bars.where(F.col("symbol").isin(*symbols))
+        self._packed = Lookup(listed.groupBy(period).agg(by_symbol.alias("_prices")), [period])
+        self._symbols = symbols
+
+    def beside(self, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+        """One row per news row and symbol, with that symbol's values of the row's period, else nulls."""
+        joined = self._packed.join_to(rows, "left")
+        repeated = for_each_symbol(chronological(joined, order) if order else joined, self._symbols)
+        own = repeated.withColumn("_own", F.try_element_at("_prices", F.col("symbol")))
+        return own.select("symbol", *rows.columns, "_own.*")
+
+
+def block_prices(bars: DataFrame, symbols: Sequence[str]) -> SymbolPrices:
+    """What the block panel shows of the block bars."""
+    return SymbolPrices(bars, "block_start", [*OHLCV, "bar_return"], symbols)
 
 
-def block_panel(grid: DataFrame, bars: DataFrame, symbols: Sequence[str]) -> DataFrame:
-    """Every grid row with each symbol's bar of the same block, in time order."""
-    news = grid.select(*GRID_KEY, "block_no", "time_block", "article_count", "sentiment")
-    prices = bars.select("symbol", "block_start", *OHLCV, "bar_return")
-    return symbol_panel(news, prices, "block_start", symbols, order=GRID_KEY)
+def block_panel(grid: DataFrame, prices: SymbolPrices) -> DataFrame:
+    """Every grid row with each symbol's :func:`block_prices`, in time order."""
+    return prices.beside(grid.select(*GRID_KEY, "block_no", "time_block", "article_count", "sentiment"), GRID_KEY)
 
 
 def minute_news(scraped: DataFrame) -> DataFrame:
@@ -57,13 +61,13 @@ def minute_news(scraped: DataFrame) -> DataFrame:
 
 def minute_panel(news: DataFrame, bars: DataFrame, symbols: Sequence[str]) -> DataFrame:
     """Every row of :func:`minute_news` with each symbol's bar of the same minute, and its return in both scales."""
-    prices = bars.select("symbol", "minute_start", "open_price", "close_price", "bar_return")
-    return symbol_panel(news, prices, "minute_start", symbols).withColumn("return_pct", F.col("bar_return") * 100)
+    prices = SymbolPrices(bars, "minute_start", ["open_price", "close_price", "bar_return"], symbols)
+    return prices.beside(news).withColumn("return_pct", F.col("bar_return") * 100)
 
 
-def priced_rows(rows: DataFrame, bars: DataFrame, period: str, value: str = "bar_return") -> DataFrame:
-    """Only those panel rows in which ``value`` is known, without building the rest of the panel."""
-    return join_lookup(rows, bars.select("symbol", period, value).where(F.col(value).isNotNull()), [period])
+def known_returns(bars: DataFrame, period: str, value: str = "bar_return") -> Lookup:
+    """The bars whose ``value`` is known, as ``actual``. Joined to news, they give just the panel's usable rows."""
+    return Lookup(bars.select("symbol", period, F.col(value).alias("actual")).dropna(subset="actual"), [period])
 
 
 def bar_high_returns(bars: DataFrame) -> DataFrame:
@@ -80,8 +84,8 @@ def bar_high_returns(bars: DataFrame) -> DataFrame:
     )
 
 
-def high_return_panel(grid: DataFrame, bars: DataFrame, symbols: Sequence[str]) -> DataFrame:
-    """The panel's highs with their percent change from the preceding bar and from the preceding panel row.
+def high_return_panel(grid: DataFrame, bar_highs: DataFrame, symbols: Sequence[str]) -> DataFrame:
+    """The panel of :func:`bar_high_returns`, with each high's percent change from the preceding panel row as well.
 
     The preceding row of a block's first row lies in the grid's previous block; that of any other row lies in its
     own block. So both returns follow from one row per block, and no window runs over the articles.
@@ -89,15 +93,14 @@ def high_return_panel(grid: DataFrame, bars: DataFrame, symbols: Sequence[str])
     blocks = grid.groupBy("block_start", "block_no").agg(F.min("article_no").alias("opening_article"))
     by_block = Window.partitionBy("symbol").orderBy("block_no")
     adjacent = F.lag("block_no").over(by_block) == F.col("block_no") - 1
-    highs = (
-        bar_high_returns(bars)
-        .join(blocks, "block_start")
-        .withColumn("previous_block_high", F.when(adjacent, F.lag("high_price").over(by_block)))
-        .drop("block_no")
+    highs = bar_highs.join(blocks, "block_start").withColumn(
+        "previous_block_high", F.when(adjacent, F.lag("high_price").over(by_block))
     )
+    values = ["high_price", "bar_high_return", "opening_article", "previous_block_high"]
+    panel = SymbolPrices(highs, "block_start", values, symbols).beside(grid.select(*GRID_KEY))
     opens_block = F.col("article_no") == F.col("opening_article")
     previous_high = F.when(opens_block, F.col("previous_block_high")).otherwise(F.col("high_price"))
-    return symbol_panel(grid.select(*GRID_KEY), highs, "block_start", symbols).select(
+    return panel.select(
         "symbol",
         *GRID_KEY,
         "high_price",

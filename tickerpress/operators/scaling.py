@@ -12,8 +12,11 @@ def robust_scale(df: DataFrame, by: Sequence[str], features: Sequence[str], is_t
     The quartiles are exact and interpolated, from the group's training rows. They are held in memory per group,
     which suits daily series; for intraday series, estimate them with ``percentile_approx``.
     """
-    group, levels, training = Window.partitionBy(*by), F.lit([0.25, 0.5, 0.75]), F.col(is_train)
-    quartiles = {f"_quartiles_{name}": F.percentile(F.when(training, F.col(name)), levels).over(group) for name in features}
+    group, levels = Window.partitionBy(*by), F.lit([0.25, 0.5, 0.75])
+    quartiles = {
+        f"_quartiles_{name}": F.percentile(F.when(F.col(is_train), F.col(name)), levels).over(group)
+        for name in features
+    }
 
     def scaled(name: str):
         lower, median, upper = (F.get(f"_quartiles_{name}", index) for index in range(3))

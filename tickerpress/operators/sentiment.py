@@ -43,5 +43,6 @@ def class_counts(label: Column) -> list[Column]:
 
 def with_sentiment_scores(rows: DataFrame, logits: str, has_text: Column) -> DataFrame:
     """Add the three class probabilities and ``sentiment_score``, positive minus negative. All are 0 without text."""
-    probabilities = {name: F.when(has_text, value).otherwise(0.0) for name, value in class_probabilities(logits).items()}
-    return rows.withColumns(probabilities).withColumn("sentiment_score", F.col("positive_prob") - F.col("negative_prob"))
+    probabilities = class_probabilities(logits)
+    scored = rows.withColumns({name: F.when(has_text, value).otherwise(0.0) for name, value in probabilities.items()})
+    return scored.withColumn("sentiment_score", F.col("positive_prob") - F.col("negative_prob"))

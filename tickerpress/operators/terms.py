@@ -68,7 +68,7 @@ def sparse_vectors(matrix: DataFrame, vocabulary: DataFrame, document: str) -> D
     """Per document, its ascending ``term_indices`` and their ``term_counts``."""
     cells = F.sort_array(F.collect_list(F.struct("term_index", "n")))
     vectors = join_lookup(matrix, vocabulary, ["term"]).groupBy(document).agg(cells.alias("cells"))
-    return vectors.select(document, F.col("cells.term_index").alias("term_indices"), F.col("cells.n").alias("term_counts"))
+    return vectors.select(document, "cells.term_index", "cells.n").toDF(document, "term_indices", "term_counts")
 
 
 def mentions_all_groups(fields: Sequence[str], phrases: Mapping[str, Sequence[Sequence[str]]]) -> Column:

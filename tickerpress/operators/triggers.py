@@ -1,49 +1,85 @@
 """Explaining an embedding feature by the articles published when it peaked."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerpress.arrays import vector_matrix
 from tickerpress.functions.numbers import exact_decimal, finite
 from tickerpress.functions.sentiment import sentiment_class
 from tickerpress.functions.text import body_words
 from tickerpress.functions.times import block_start
 from tickerpress.functions.vectors import name_list
-from tickerpress.operators.joins import join_lookup
+from tickerpress.operators.joins import Lookup
 from tickerpress.operators.panels import GRID_KEY
 from tickerpress.operators.ranking import histogram, top_rows
 from tickerpress.operators.sentiment import class_counts
 from tickerpress.operators.terms import remove_stop_words
+from tickerpress.session import compute_partitions
 
 PEAKS = 5
 
 
-def peak_rows(rows: DataFrame, vector: Column, names: Sequence[str], k: int = PEAKS) -> DataFrame:
-    """For each element of ``vector``, named by ``names``, the ``k`` grid rows where it is highest; earliest on ties."""
+def all_activations(rows: DataFrame, vector: Column) -> DataFrame:
+    """One row per grid row and finite element of a short vector, with its ``position`` from 0."""
     values = rows.select(*GRID_KEY, F.posexplode(vector).alias("position", "activation"))
-    known = values.where(finite("activation").isNotNull())
-    peaks = top_rows(known, ["position"], [F.desc("activation"), *GRID_KEY], k)
+    return values.where(finite("activation").isNotNull())
+
+
+def leading_activations(rows: DataFrame, vector: Column, k: int = PEAKS) -> DataFrame:
+    """Those of :func:`all_activations` that can be among a position's ``k`` highest, for wide vectors.
+
+    Each Arrow batch gives only its own ``k`` highest per position, ties included, so no peak is lost and the
+    vectors are never spread into one row per element.
+    """
+
+    def leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = vector_matrix(batch["vector"], missing=-np.inf)
+            rank = max(len(batch) - k, 0)
+            row, position = np.nonzero((values >= np.partition(values, rank, axis=0)[rank]) & (values > -np.inf))
+            found = batch.drop_columns("vector").take(row).append_column("position", pa.array(position, pa.int32()))
+            yield found.append_column("activation", pa.array(values[row, position]))
+
+    schema = "block_start timestamp_ntz, article_no bigint, position int, activation double"
+    return rows.select(*GRID_KEY, vector.alias("vector")).mapInArrow(leaders, schema)
+
+
+def peak_rows(activations: DataFrame, names: Sequence[str], k: int = PEAKS) -> DataFrame:
+    """For each position, named by ``names``, the ``k`` grid rows where it is highest; the earliest on ties."""
+    peaks = top_rows(activations, ["position"], [F.desc("activation"), *GRID_KEY], k)
     return peaks.select(F.get(name_list(names), F.col("position")).alias("feature"), "place", *GRID_KEY, "activation")
 
 
-def peak_blocks(peaks: DataFrame) -> DataFrame:
-    """The distinct blocks in which each feature peaks."""
-    return peaks.select("feature", "block_start").distinct()
+class Triggers:
+    """The numbered ``articles`` of the blocks that hold one of a feature's :func:`peak_rows`."""
+
+    def __init__(self, articles: DataFrame, peaks: DataFrame):
+        self._articles = articles.withColumn("block_start", block_start("published_at")).dropna(subset="block_start")
+        self._blocks = Lookup(peaks.select("feature", "block_start").distinct(), ["block_start"])
 
+    def blocks(self) -> DataFrame:
+        """Each feature's distinct blocks."""
+        return self._blocks.table
 
-def articles_in_blocks(articles: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Every article published in one of a feature's :func:`peak_blocks`, once per feature."""
-    placed = articles.withColumn("block_start", block_start("published_at"))
-    return join_lookup(placed, blocks, ["block_start"]).select(
-        "feature", "article_no", "block_start", "title", "text", "sources", "sentiment"
-    )
+    def articles(self) -> DataFrame:
+        """Every article of a feature's blocks, once per feature."""
+        found = self._blocks.join_to(self._articles)
+        return found.select("feature", "article_no", "block_start", "title", "text", "sources", "sentiment")
 
+    def word_totals(self, stop_words: Sequence[str]) -> DataFrame:
+        """How often (``n``) each unstemmed word occurs in a feature's articles.
 
-def word_totals(triggers: DataFrame, stop_words: Sequence[str]) -> DataFrame:
-    """How often (``n``) each unstemmed word occurs in a feature's articles."""
-    words = triggers.select("feature", F.explode(body_words("text")).alias("word"))
-    return remove_stop_words(words, stop_words).groupBy("feature", "word").agg(F.count("*").alias("n"))
+        Peaks gather in the most crowded blocks, so the texts are spread out first, and each is split only once.
+        """
+        texts = self._blocks.join_to(self._articles.select("block_start", "article_no", "text"), "left_semi")
+        spread = texts.repartition(compute_partitions(texts.sparkSession), "article_no")
+        words = remove_stop_words(spread.select("block_start", F.explode(body_words("text")).alias("word")), stop_words)
+        per_block = words.groupBy("block_start", "word").agg(F.count("*").alias("n"))
+        return self._blocks.join_to(per_block).groupBy("feature", "word").agg(F.sum("n").alias("n"))
 
 
 def top_words(totals: DataFrame, min_count: int = 2, k: int = 100) -> DataFrame:

@@ -9,9 +9,9 @@ from tickerpress.models.least_squares import simple_regression
 from tickerpress.operators import metrics
 from tickerpress.operators.articles import distinct_articles, timed_articles
 from tickerpress.operators.bars import block_bars
-from tickerpress.operators.panels import priced_rows, with_block_news
-from tickerpress.plans.markets.bars import load_bars
-from tickerpress.sources.tables import load_table, tracked_companies
+from tickerpress.operators.panels import with_block_news
+from tickerpress.plans.markets.bars import load_bars, load_block_returns
+from tickerpress.sources.tables import load_table
 
 
 def block_sentiment_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,11 +28,10 @@ def sentiment_return_regression(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _cases(spark: SparkSession, data_dir: str, score: Column) -> DataFrame:
     """Scored rows against each company's direction in their block; rows alike in block and score come as one."""
-    bars = block_bars(load_bars(spark, data_dir, tracked_companies(spark, data_dir)))
     scored = timed_articles(load_table(spark, data_dir, "scraped_articles")).where(F.col("sentiment").isNotNull())
     alike = scored.groupBy(block_start("published_at").alias("block_start"), score.alias("score"))
-    cases = priced_rows(alike.agg(F.count("*").alias("cases")), bars, "block_start")
-    return cases.withColumn("direction", binarize("bar_return"))
+    cases = load_block_returns(spark, data_dir).join_to(alike.agg(F.count("*").alias("cases")))
+    return cases.withColumn("direction", binarize("actual"))
 
 
 def sentiment_confusion(spark: SparkSession, data_dir: str) -> DataFrame:

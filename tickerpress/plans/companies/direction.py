@@ -6,19 +6,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerpress.concurrency import load_together
 from tickerpress.functions.numbers import binarize
 from tickerpress.models.boosting import fit_boosted, mean_importance
 from tickerpress.models.trees import BoostingSettings
 from tickerpress.operators import metrics
-from tickerpress.operators.bars import minute_bars
 from tickerpress.operators.features import NewsSequence
-from tickerpress.operators.panels import GRID_KEY, for_each_symbol, priced_rows
+from tickerpress.operators.joins import Lookup
+from tickerpress.operators.panels import GRID_KEY, for_each_symbol
 from tickerpress.operators.splits import SEED, TEST, VALIDATION, group_sizes, three_way_split
 from tickerpress.plans.companies.panels import MIN_BOOSTING_ROWS
 from tickerpress.plans.companies.regression import BLOCK_FEATURES, load_high_return_rows
-from tickerpress.plans.markets.bars import load_bars
+from tickerpress.plans.markets.bars import load_minute_returns
 from tickerpress.plans.news.embeddings import load_minute_sequence
-from tickerpress.scratch import materialize
 from tickerpress.sources.outputs import Outputs
 from tickerpress.sources.tables import tracked_companies
 
@@ -47,7 +47,7 @@ class DirectionStudy:
             raise ValueError(f"validate_on must be {VALIDATION!r} or {TEST!r}, not {validate_on!r}.")
         labelled = rows.select("symbol", *key, binarize("actual").alias("direction"), *features)
         kept_back = 0.2 if validate_on == VALIDATION else 0.0
-        self._split = materialize(three_way_split(labelled, ["symbol"], key, validation_share=kept_back, seed=seed))
+        self._split = three_way_split(labelled, ["symbol"], key, validation_share=kept_back, seed=seed)
         self._rows = self._split.where(F.col("n_rows") >= MIN_BOOSTING_ROWS).drop("n_rows")
         self.models = fit_boosted(self._rows, features, "direction", COMPANY_BOOSTING, validate_on=validate_on)
 
@@ -55,16 +55,13 @@ class DirectionStudy:
         """Every row with its use and its model's call."""
         return self.models.predict(self._rows)
 
-    @cached_property
-    def _tested(self) -> DataFrame:
-        return materialize(self.models.predict(self._rows.where(F.col("row_use") == TEST)))
-
     @cached_property
     def _score_steps(self) -> DataFrame:
-        return metrics.score_steps(self._tested, ["symbol"], "direction", "up_probability")
+        tested = self.models.predict(self._rows.where(F.col("row_use") == TEST))
+        return metrics.score_steps(tested, ["symbol"], "direction", "up_probability")
 
     def _confusion(self) -> DataFrame:
-        return metrics.confusion_counts(self._tested, ["symbol"], "direction", "predicted")
+        return metrics.confusion_at(self._score_steps, ["symbol"])
 
     def roc_curve(self) -> DataFrame:
         """Each company's ROC points on its test rows."""
@@ -97,23 +94,20 @@ class DirectionStudy:
         return group_sizes(self._split, "symbol", listed).where(F.col("n_rows") < MIN_BOOSTING_ROWS)
 
     def deliver(self, outputs: Outputs, name: str, companies: Sequence[str]) -> DataFrame:
-        """Write the study's side tables and then, as the sign that all is there, its results."""
-        side_tables = {
-            "skipped": self.skipped(companies),
-            "importance": self.models.importance(),
-            "roc_curves": self.roc_curve(),
-            "pooled_confusion": self.pooled_confusion(),
-        }
-        outputs.tables(**{f"{name}_{suffix}": table for suffix, table in side_tables.items()})
-        return outputs.table(name, self.results())
-
-
-def minute_direction(
-    sequence: NewsSequence, bars: DataFrame, features: Sequence[str] = MINUTE_FEATURES
-) -> DirectionStudy:
-    """The study of same-minute moves, from the minute news sequence and the companies' current bars."""
-    rows = priced_rows(sequence.with_features(features), minute_bars(bars), "minute_start")
-    return DirectionStudy(rows.withColumnRenamed("bar_return", "actual"), ["scrape_id"], features)
+        """Write the results with the skipped companies, importances, ROC points and pooled confusion matrix."""
+        return outputs.with_details(
+            name,
+            self.results(),
+            skipped=self.skipped(companies),
+            importance=self.models.importance(),
+            roc_curves=self.roc_curve(),
+            pooled_confusion=self.pooled_confusion(),
+        )
+
+
+def minute_direction(sequence: NewsSequence, returns: Lookup, features: Sequence[str]) -> DirectionStudy:
+    """The study of same-minute moves, from the minute news sequence and the companies' known returns."""
+    return DirectionStudy(returns.join_to(sequence.with_features(features)), ["scrape_id"], features)
 
 
 def _block_study(
@@ -123,8 +117,7 @@ def _block_study(
 
 
 def _minute_study(spark: SparkSession, data_dir: str, features: Sequence[str]) -> DirectionStudy:
-    bars = load_bars(spark, data_dir, tracked_companies(spark, data_dir))
-    return minute_direction(load_minute_sequence(spark, data_dir), bars, features)
+    return minute_direction(*load_together(spark, data_dir, load_minute_sequence, load_minute_returns), features)
 
 
 def direction_study_4h(

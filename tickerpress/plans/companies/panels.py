@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerpress.concurrency import load_together, together
 from tickerpress.functions.numbers import binarize, finite
 from tickerpress.operators.articles import distinct_articles, timed_articles
 from tickerpress.operators.asof import asof_join
@@ -11,18 +12,20 @@ from tickerpress.operators.grid import block_spine
 from tickerpress.operators.joins import join_lookup
 from tickerpress.operators.panels import (
     GRID_KEY,
+    bar_high_returns,
     block_panel,
+    block_prices,
     coverage,
     for_each_symbol,
     high_return_panel,
     minute_news,
     minute_panel,
-    priced_rows,
 )
 from tickerpress.operators.reshape import stack_tables
 from tickerpress.operators.splits import SEED, assign_folds, random_split
-from tickerpress.plans.markets.bars import load_bars
+from tickerpress.plans.markets.bars import load_bars, load_block_returns, load_company_bars
 from tickerpress.plans.news.corpus import load_grid
+from tickerpress.scratch import materialize
 from tickerpress.sources.outputs import Outputs
 from tickerpress.sources.tables import load_table, tracked_companies
 
@@ -34,9 +37,12 @@ MIN_BOOSTING_ROWS = 30
 def news_price_panel_4h(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set every row of the 4-hour news grid beside each tracked company's bar and return of the same block."""
     companies = tracked_companies(spark, data_dir)
-    bars = block_bars(load_bars(spark, data_dir, companies))
-    panel = block_panel(load_grid(spark, data_dir, ["sentiment"]), bars, companies)
-    return Outputs(spark, output_dir).table("news_price_panel_4h", panel)
+    grid, prices = together(
+        spark,
+        lambda: load_grid(spark, data_dir, ["sentiment"]),
+        lambda: block_prices(block_bars(load_bars(spark, data_dir, companies)), companies),
+    )
+    return Outputs(spark, output_dir).table("news_price_panel_4h", block_panel(grid, prices))
 
 
 def news_price_panel_minute(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -47,11 +53,15 @@ def news_price_panel_minute(spark: SparkSession, data_dir: str, output_dir: str
     return Outputs(spark, output_dir).table("news_price_panel_minute", panel)
 
 
+def load_high_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tracked companies' 4-hour highs with their bar-to-bar returns, materialised."""
+    return materialize(bar_high_returns(block_bars(load_company_bars(spark, data_dir))))
+
+
 def panel_high_returns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give the 4-hour panel its high-to-high percent returns, from bar to bar and from row to row."""
-    companies = tracked_companies(spark, data_dir)
-    bars = block_bars(load_bars(spark, data_dir, companies))
-    panel = high_return_panel(load_grid(spark, data_dir), bars, companies)
+    grid, highs = load_together(spark, data_dir, load_grid, load_high_returns)
+    panel = high_return_panel(grid, highs, tracked_companies(spark, data_dir))
     return Outputs(spark, output_dir).table("panel_high_returns", panel)
 
 
@@ -78,20 +88,17 @@ def return_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_random_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Split each company's panel rows that have a return 70/30 at random, repeatably and stratified by direction."""
-    bars = block_bars(load_bars(spark, data_dir, tracked_companies(spark, data_dir)))
-    rows = priced_rows(load_grid(spark, data_dir).select(*GRID_KEY), bars, "block_start")
-    labelled = rows.select("symbol", *GRID_KEY, binarize("bar_return").alias("direction"))
+    grid, returns = load_together(spark, data_dir, load_grid, load_block_returns)
+    labelled = returns.join_to(grid).select("symbol", *GRID_KEY, binarize("actual").alias("direction"))
     return random_split(labelled, ["symbol", "direction"], GRID_KEY, seed=seed)
 
 
 def panel_block_folds(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Deal each company's blocks into five folds, so that articles which share a price bar share a fold."""
-    bars = block_bars(load_bars(spark, data_dir, tracked_companies(spark, data_dir)))
-    grid = load_grid(spark, data_dir).select(*GRID_KEY)
-    priced = bars.where(F.col("bar_return").isNotNull()).select("symbol", "block_start")
-    blocks = priced.join(grid.select("block_start").distinct(), "block_start")
+    grid, returns = load_together(spark, data_dir, load_grid, load_block_returns)
+    blocks = returns.join_to(grid.select("block_start").distinct()).drop("actual")
     folds = assign_folds(blocks, ["symbol"], ["block_start"], seed=seed, size="n_blocks")
-    return join_lookup(grid, folds, ["block_start"]).select("symbol", *GRID_KEY, "n_blocks", "fold")
+    return join_lookup(grid.select(*GRID_KEY), folds, ["block_start"]).select("symbol", *GRID_KEY, "n_blocks", "fold")
 
 
 def article_price_asof(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,5 +119,5 @@ def bar_news_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to every bar of every symbol the latest scraped row published within the day before it."""
     scraped = load_table(spark, data_dir, "scraped_articles")
     news = timed_articles(scraped).select("scrape_id", "published_at", "sentiment")
-    bars = load_bars(spark, data_dir).select("symbol", "bar_time")
+    bars = materialize(load_bars(spark, data_dir).select("symbol", "bar_time"))
     return asof_join(bars, news, "bar_time", "published_at", prefer=["scrape_id"], tick="1 second")

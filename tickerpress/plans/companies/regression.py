@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerpress.concurrency import load_together
 from tickerpress.functions.formats import fit_label
 from tickerpress.models.least_squares import ols_fit, predict_linear
 from tickerpress.operators.bars import block_bars
-from tickerpress.operators.panels import GRID_KEY, bar_high_returns, high_return_panel, priced_rows
-from tickerpress.plans.markets.bars import load_bars
+from tickerpress.operators.joins import Lookup
+from tickerpress.operators.panels import GRID_KEY, bar_high_returns, high_return_panel, known_returns
+from tickerpress.plans.companies.panels import load_high_returns
+from tickerpress.plans.markets.bars import load_company_bars
 from tickerpress.plans.news.embeddings import load_block_sequence
 from tickerpress.plans.news.triggers import CHOSEN_FEATURES
 from tickerpress.scratch import materialize
@@ -20,23 +23,28 @@ from tickerpress.sources.tables import tracked_companies
 BLOCK_FEATURES = (*CHOSEN_FEATURES, "block_no")
 
 
+def _load_bar_returns(spark: SparkSession, data_dir: str) -> Lookup:
+    highs = bar_high_returns(block_bars(load_company_bars(spark, data_dir)))
+    return known_returns(highs, "block_start", "bar_high_return")
+
+
 def load_high_return_rows(spark: SparkSession, data_dir: str, features: Sequence[str], grain: str) -> DataFrame:
     """The panel rows that have a high-to-high return, as ``actual``, with the named features.
 
     With ``grain="bar"`` the return is on the company's previous bar. With ``"row"`` it is on the previous panel row,
     which makes it 0 for every article of a block but the first.
     """
-    if grain not in ("bar", "row"):
-        raise ValueError(f"grain must be 'bar' or 'row', not {grain!r}.")
-    companies = tracked_companies(spark, data_dir)
-    bars = block_bars(load_bars(spark, data_dir, companies))
-    sequence = load_block_sequence(spark, data_dir)
-    news, target = sequence.with_features(features), f"{grain}_high_return"
     if grain == "bar":
-        rows = priced_rows(news, bar_high_returns(bars), "block_start", target)
+        sequence, returns = load_together(spark, data_dir, load_block_sequence, _load_bar_returns)
+        rows = returns.join_to(sequence.with_features(features))
+    elif grain == "row":
+        sequence, highs = load_together(spark, data_dir, load_block_sequence, load_high_returns)
+        panel = high_return_panel(sequence.rows, highs, tracked_companies(spark, data_dir))
+        returns = panel.withColumnRenamed("row_high_return", "actual").dropna(subset="actual")
+        rows = returns.join(sequence.with_features(features), list(GRID_KEY))
     else:
-        rows = high_return_panel(sequence.rows, bars, companies).dropna(subset=target).join(news, list(GRID_KEY))
-    return rows.select("symbol", *GRID_KEY, F.col(target).alias("actual"), *features)
+        raise ValueError(f"grain must be 'bar' or 'row', not {grain!r}.")
+    return rows.select("symbol", *GRID_KEY, "actual", *features)
 
 
 def _labelled_predictions(rows: DataFrame, models: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -45,14 +53,15 @@ def _labelled_predictions(rows: DataFrame, models: DataFrame, features: Sequence
 
 
 def deliver_regression(outputs: Outputs, rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Fit the rows; write the predictions and R-squared summary and then, as the sign that all is there, the models."""
+    """Fit the rows; write the models, their predictions and the R-squared summary, and return the models."""
     rows = materialize(rows)
     models = materialize(ols_fit(rows, ["symbol"], features, "actual"))
-    outputs.tables(
-        regression_predictions=_labelled_predictions(rows, models, features),
-        regression_r_squared=models.select("symbol", "r_squared", F.lit("in-sample").alias("measured_on")),
+    return outputs.with_details(
+        "return_regression_study",
+        models,
+        predictions=_labelled_predictions(rows, models, features),
+        r_squared=models.select("symbol", "r_squared", F.lit("in-sample").alias("measured_on")),
     )
-    return outputs.table("return_regression_study", models)
 
 
 def return_regression_study(

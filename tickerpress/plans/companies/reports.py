@@ -5,50 +5,48 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerpress.concurrency import together
+from tickerpress.concurrency import load_together, side_by_side, together
 from tickerpress.functions.vectors import EMBEDDING_WIDTH
 from tickerpress.operators import triggers
-from tickerpress.operators.articles import dedup_articles
 from tickerpress.operators.features import NewsSequence
-from tickerpress.operators.grid import block_grid
 from tickerpress.operators.joins import Lookup
 from tickerpress.operators.ranking import with_place
 from tickerpress.operators.reshape import melt_metrics
-from tickerpress.plans.companies.direction import minute_direction
+from tickerpress.plans.companies.direction import MINUTE_FEATURES, minute_direction
 from tickerpress.plans.companies.selection import fit_block_lasso, fit_minute_lasso
-from tickerpress.plans.markets.bars import load_bars
-from tickerpress.plans.news.embeddings import block_sequence, load_minute_sequence
-from tickerpress.plans.news.triggers import trigger_blocks
+from tickerpress.plans.markets.bars import load_block_returns, load_minute_returns
+from tickerpress.plans.news.embeddings import load_minute_sequence
+from tickerpress.plans.news.triggers import find_triggers, load_articles_in_sequence
 from tickerpress.scratch import materialize
 from tickerpress.sources.outputs import Outputs
-from tickerpress.sources.tables import load_table, short_list, stop_list, tracked_companies
+from tickerpress.sources.tables import short_list, stop_list
 
 
 def deliver_trigger_report(
     outputs: Outputs, summary: DataFrame, articles: DataFrame, sequence: NewsSequence, stop_words: Sequence[str]
 ) -> DataFrame:
     """Explain each ``top_feature`` of a LASSO summary once, and write the findings for every company that has it."""
-    companies = Lookup(summary.select("symbol", F.col("top_feature").alias("feature")).dropna())
-    features = [row.feature for row in short_list(companies.table.select("feature"), "top features")]
-    blocks = materialize(trigger_blocks(sequence, features))
-    found = materialize(triggers.articles_in_blocks(articles, blocks))
-    words = materialize(triggers.word_totals(found, stop_words))
-    outputs.tables(
-        company_trigger_articles=companies.join_to(found, ["feature"]),
-        company_trigger_words=companies.join_to(words, ["feature"]),
-        company_trigger_sentiment=companies.join_to(triggers.sentiment_histogram(found), ["feature"]),
-    )
+    companies = Lookup(summary.select("symbol", F.col("top_feature").alias("feature")).dropna(), ["feature"])
+    features = sorted({row.feature for row in short_list(companies.table, "top features")})
+    found = find_triggers(articles, sequence, features)
+    listed, words = side_by_side(outputs.spark, materialize, [found.articles(), found.word_totals(stop_words)])
     in_rank_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     findings = (
-        blocks.groupBy("feature")
+        found.blocks()
+        .groupBy("feature")
         .agg(F.count("*").cast("int").alias("n_blocks"))
-        .join(triggers.sentiment_mix(found), "feature", "left")
+        .join(triggers.sentiment_mix(listed), "feature", "left")
         .join(triggers.top_words(words).groupBy("feature").agg(in_rank_order.alias("top_words")), "feature", "left")
         .fillna(0)
         .withColumn("top_words", F.coalesce("top_words", F.array()))
     )
-    report = companies.join_to(findings, ["feature"]).withColumnRenamed("feature", "top_feature")
-    return outputs.table("company_trigger_report", report.select("symbol", "top_feature", *findings.columns[1:]))
+    return outputs.with_details(
+        "company_trigger_report",
+        companies.join_to(findings).select("symbol", F.col("feature").alias("top_feature"), *findings.columns[1:]),
+        articles=companies.join_to(listed),
+        words=companies.join_to(words),
+        sentiment=companies.join_to(triggers.sentiment_histogram(listed)),
+    )
 
 
 def company_trigger_report(
@@ -57,25 +55,22 @@ def company_trigger_report(
     """Show per company the articles behind its strongest 4-hour feature, their sentiment and most frequent words."""
     outputs = Outputs(spark, output_dir)
     stop_words = stop_list(spark, data_dir)
-    bars = load_bars(spark, data_dir, tracked_companies(spark, data_dir))
-    encodings = load_table(spark, data_dir, "article_encodings")
-    articles = dedup_articles(load_table(spark, data_dir, "scraped_articles"))
-    sequence = block_sequence(block_grid(articles), encodings)
-    summary = outputs.table("lasso_selection_4h", fit_block_lasso(sequence, bars, width).selection())
+    (articles, sequence), returns = load_together(spark, data_dir, load_articles_in_sequence, load_block_returns)
+    summary = outputs.table("lasso_selection_4h", fit_block_lasso(sequence, returns, width).selection())
     return deliver_trigger_report(outputs, summary, articles, sequence, stop_words)
 
 
 def company_leaderboard(spark: SparkSession, data_dir: str, width: int = EMBEDDING_WIDTH) -> DataFrame:
     """Rank the companies on each metric of the minute study; coefficients are compared by their size."""
-    bars = load_bars(spark, data_dir, tracked_companies(spark, data_dir))
-    sequence = load_minute_sequence(spark, data_dir)
+    sequence, returns = load_together(spark, data_dir, load_minute_sequence, load_minute_returns)
 
     def selection_metrics() -> DataFrame:
-        summary = fit_minute_lasso(sequence, bars, width).summary()
+        summary = fit_minute_lasso(sequence, returns, width).summary()
         return melt_metrics(summary, "symbol", ["r2", "lambda_min", "top_coefficient"])
 
     def direction_metrics() -> DataFrame:
-        return melt_metrics(minute_direction(sequence, bars).results(), "symbol", ["accuracy", "auc"])
+        results = minute_direction(sequence, returns, MINUTE_FEATURES).results()
+        return melt_metrics(results, "symbol", ["accuracy", "auc"])
 
     selection, direction = together(spark, selection_metrics, direction_metrics)
     value = F.col("metric_value")

@@ -5,53 +5,49 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerpress.concurrency import load_together
 from tickerpress.functions.vectors import EMBEDDING_WIDTH, feature_names
 from tickerpress.models.lasso import LassoFit, lasso_cv
-from tickerpress.operators.bars import block_bars, minute_bars
 from tickerpress.operators.features import NewsSequence, stacked_embeddings
-from tickerpress.operators.panels import GRID_KEY, priced_rows
+from tickerpress.operators.joins import Lookup
+from tickerpress.operators.panels import GRID_KEY
 from tickerpress.operators.ranking import feature_votes
-from tickerpress.plans.markets.bars import load_bars
+from tickerpress.plans.markets.bars import load_block_returns, load_minute_returns
 from tickerpress.plans.news.embeddings import BLOCK_LAGS, MINUTE_LAGS, load_block_sequence, load_minute_sequence
 from tickerpress.sources.outputs import Outputs
-from tickerpress.sources.tables import tracked_companies
 
 
 def select_dimensions(
     lagged: DataFrame, returns: DataFrame, key: Sequence[str], lags: Sequence[int], width: int
 ) -> LassoFit:
-    """Fit each company's ``bar_return`` on all dimensions of the embeddings at the given lags."""
+    """Fit each company's return, ``actual``, on all dimensions of the embeddings at the given lags."""
     vectors = lagged.select(*key, stacked_embeddings(width, lags).alias("features"))
-    return lasso_cv(vectors, returns, key, feature_names(width, lags), "bar_return")
+    return lasso_cv(vectors, returns, key, feature_names(width, lags), "actual")
 
 
-def fit_block_lasso(sequence: NewsSequence, bars: DataFrame, width: int, scale: float = 1) -> LassoFit:
-    """The LASSO of the 4-hour study, from its news sequence and the companies' current bars."""
-    blocks = block_bars(bars).withColumn("bar_return", F.col("bar_return") * scale)
-    returns = priced_rows(sequence.rows, blocks, "block_start")
-    return select_dimensions(sequence.with_embeddings(BLOCK_LAGS), returns, GRID_KEY, BLOCK_LAGS, width)
+def fit_block_lasso(sequence: NewsSequence, returns: Lookup, width: int, scale: float = 1) -> LassoFit:
+    """The LASSO of the 4-hour study, from its news sequence and the companies' known returns."""
+    targets = returns.join_to(sequence.rows).withColumn("actual", F.col("actual") * scale)
+    return select_dimensions(sequence.with_embeddings(GRID_KEY, BLOCK_LAGS), targets, GRID_KEY, BLOCK_LAGS, width)
 
 
-def fit_minute_lasso(sequence: NewsSequence, bars: DataFrame, width: int) -> LassoFit:
-    """The LASSO of the minute study, from its news sequence and the companies' current bars."""
-    returns = priced_rows(sequence.rows, minute_bars(bars), "minute_start")
-    return select_dimensions(sequence.with_embeddings(MINUTE_LAGS), returns, ["scrape_id"], MINUTE_LAGS, width)
+def fit_minute_lasso(sequence: NewsSequence, returns: Lookup, width: int) -> LassoFit:
+    """The LASSO of the minute study, from its news sequence and the companies' known returns."""
+    key, targets = ["scrape_id"], returns.join_to(sequence.rows)
+    return select_dimensions(sequence.with_embeddings(key, MINUTE_LAGS), targets, key, MINUTE_LAGS, width)
 
 
 def deliver_lasso(outputs: Outputs, name: str, fit: LassoFit) -> DataFrame:
-    """Write a fit's curves and coefficients and then, as the sign that all is there, its summary."""
-    outputs.tables(**{f"{name}_curves": fit.curve(), f"{name}_coefficients": fit.coefficients()})
-    return outputs.table(name, fit.summary())
+    """Write a fit's summary, curves and coefficients, and return the summary."""
+    return outputs.with_details(name, fit.summary(), curves=fit.curve(), coefficients=fit.coefficients())
 
 
 def _block_fit(spark: SparkSession, data_dir: str, width: int, scale: float = 1) -> LassoFit:
-    bars = load_bars(spark, data_dir, tracked_companies(spark, data_dir))
-    return fit_block_lasso(load_block_sequence(spark, data_dir), bars, width, scale)
+    return fit_block_lasso(*load_together(spark, data_dir, load_block_sequence, load_block_returns), width, scale)
 
 
 def _minute_fit(spark: SparkSession, data_dir: str, width: int) -> LassoFit:
-    bars = load_bars(spark, data_dir, tracked_companies(spark, data_dir))
-    return fit_minute_lasso(load_minute_sequence(spark, data_dir), bars, width)
+    return fit_minute_lasso(*load_together(spark, data_dir, load_minute_sequence, load_minute_returns), width)
 
 
 def lasso_study_4h(

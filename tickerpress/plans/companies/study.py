@@ -1,5 +1,8 @@
 """The whole 4-hour study as one resumable run, from the raw tables to written results."""
 
+import json
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,18 +10,21 @@ from tickerpress.concurrency import side_by_side
 from tickerpress.functions.vectors import EMBEDDING_WIDTH, EmbeddingFeature, dimension, lagged_name
 from tickerpress.operators.articles import dedup_articles
 from tickerpress.operators.bars import block_bars, current_bars
+from tickerpress.operators.features import NewsSequence
 from tickerpress.operators.grid import block_grid
-from tickerpress.operators.panels import GRID_KEY, block_panel, high_return_panel
+from tickerpress.operators.ordering import number_rows
+from tickerpress.operators.panels import GRID_KEY, bar_high_returns, block_panel, block_prices, high_return_panel
 from tickerpress.plans.companies.direction import DirectionStudy
 from tickerpress.plans.companies.regression import BLOCK_FEATURES, deliver_regression
 from tickerpress.plans.companies.reports import deliver_trigger_report
 from tickerpress.plans.companies.selection import deliver_lasso, select_dimensions
 from tickerpress.plans.news.corpus import GRID_FIELDS
-from tickerpress.plans.news.embeddings import BLOCK_LAGS, block_sequence, lagged_block_embeddings
+from tickerpress.plans.news.embeddings import BLOCK_LAGS, STORED_LAGS, block_sequence
 from tickerpress.plans.news.triggers import CHOSEN_FEATURES
+from tickerpress.sources import filesystem
 from tickerpress.sources.files import is_complete
 from tickerpress.sources.outputs import Outputs
-from tickerpress.sources.tables import load_table, stop_list, tracked_companies
+from tickerpress.sources.tables import load_table, stop_list, table_path, tracked_companies
 
 # The stages in order, each with the earlier stages whose tables it reads.
 STAGES = {
@@ -34,6 +40,8 @@ STAGES = {
 }
 REPORT = "company_trigger_report"
 
+_INPUTS = ("scraped_articles", "article_encodings", "company_bars", "tracked_symbols", "stop_words")
+
 
 class _Stages:
     """One method per stage, named after the table it writes. Making this object checks every input's schema."""
@@ -46,6 +54,20 @@ class _Stages:
         self.bars = load_table(spark, data_dir, "company_bars")
         self.companies = tracked_companies(spark, data_dir)
         self.stop_words = stop_list(spark, data_dir)
+        sizes = {name: filesystem.total_bytes(spark, table_path(data_dir, name)) for name in _INPUTS}
+        self._made_from = json.dumps({"data_dir": str(data_dir), "bytes": sizes, "width": width})
+
+    def _marker(self, stage: str) -> str:
+        return f"{self.outputs.path(stage)}/_STAGE_FINISHED"
+
+    def is_finished(self, stage: str) -> bool:
+        spark, marker = self.outputs.spark, self._marker(stage)
+        written = is_complete(spark, self.outputs.path(stage)) and filesystem.exists(spark, marker)
+        return written and filesystem.read_text(spark, marker) == self._made_from
+
+    def run(self, stage: str) -> None:
+        getattr(self, stage)()
+        filesystem.publish_text(self.outputs.spark, self._marker(stage), self._made_from)
 
     def read(self, stage: str) -> DataFrame:
         return self.outputs.spark.read.parquet(self.outputs.path(stage))
@@ -53,6 +75,11 @@ class _Stages:
     def _company_bars(self) -> DataFrame:
         return self.read("bars_resample_4h").where(F.col("symbol").isin(self.companies))
 
+    @cached_property
+    def _sequence(self) -> NewsSequence:
+        grid = self.read("article_block_grid").select(*GRID_KEY, "block_no", "first_scrape_id")
+        return block_sequence(number_rows(grid, GRID_KEY, "row_no"), self.encodings)
+
     def _high_return_rows(self) -> DataFrame:
         chosen = [
             dimension(lagged_name("embedding", feature.lag), feature.dimension).alias(feature.name)
@@ -68,26 +95,26 @@ class _Stages:
 
     def article_block_grid(self) -> None:
         articles = self.read("article_dedup").select("article_no", *GRID_FIELDS)
-        self.outputs.table("article_block_grid", block_grid(articles))
+        self.outputs.table("article_block_grid", block_grid(articles).drop("row_no"))
 
     def bars_resample_4h(self) -> None:
         self.outputs.table("bars_resample_4h", block_bars(current_bars(self.bars)))
 
     def news_price_panel_4h(self) -> None:
-        panel = block_panel(self.read("article_block_grid"), self._company_bars(), self.companies)
+        panel = block_panel(self.read("article_block_grid"), block_prices(self._company_bars(), self.companies))
         self.outputs.table("news_price_panel_4h", panel)
 
     def lagged_embeddings_4h(self) -> None:
-        sequence = block_sequence(self.read("article_block_grid"), self.encodings)
-        self.outputs.table("lagged_embeddings_4h", lagged_block_embeddings(sequence))
+        self.outputs.table("lagged_embeddings_4h", self._sequence.with_embeddings(GRID_KEY, STORED_LAGS))
 
     def panel_high_returns(self) -> None:
-        panel = high_return_panel(self.read("article_block_grid"), self._company_bars(), self.companies)
+        highs = bar_high_returns(self._company_bars())
+        panel = high_return_panel(self.read("article_block_grid"), highs, self.companies)
         self.outputs.table("panel_high_returns", panel)
 
     def lasso_study_4h(self) -> None:
-        lagged, panel = self.read("lagged_embeddings_4h"), self.read("news_price_panel_4h")
-        fit = select_dimensions(lagged, panel, GRID_KEY, BLOCK_LAGS, self.width)
+        panel = self.read("news_price_panel_4h").withColumnRenamed("bar_return", "actual")
+        fit = select_dimensions(self.read("lagged_embeddings_4h"), panel, GRID_KEY, BLOCK_LAGS, self.width)
         deliver_lasso(self.outputs, "lasso_study_4h", fit)
 
     def return_regression_study(self) -> None:
@@ -98,9 +125,8 @@ class _Stages:
         study.deliver(self.outputs, "direction_study_4h", self.companies)
 
     def company_trigger_report(self) -> None:
-        sequence = block_sequence(self.read("article_block_grid"), self.encodings)
         summary, articles = self.read("lasso_study_4h"), self.read("article_dedup")
-        deliver_trigger_report(self.outputs, summary, articles, sequence, self.stop_words)
+        deliver_trigger_report(self.outputs, summary, articles, self._sequence, self.stop_words)
 
 
 def run_company_study(
@@ -108,23 +134,24 @@ def run_company_study(
 ) -> DataFrame:
     """Run the 4-hour study into a folder, or go on where an earlier start on the same input stopped.
 
-    A stage is finished once its table is committed, and is reused unless a table it reads had to be made again.
-    Stages that don't depend on each other run at the same time. ``stop_after`` ends the run after that stage
-    number; a full run ends with the trigger report. Returns each stage's row count, and whether it was reused.
+    A stage counts as finished once all its tables are committed. It is reused unless the input's place or size has
+    changed, or a table it reads had to be made again. Independent stages run at the same time. ``stop_after`` ends
+    the run after that stage number; a full run ends with the trigger report. Returns each stage's row count, and
+    whether it was reused.
     """
     outputs = Outputs(spark, output_dir)
     stages = _Stages(outputs, data_dir, width)
     wanted, reused = list(STAGES)[:stop_after], set()
     for stage in wanted:
-        if is_complete(spark, outputs.path(stage)) and reused.issuperset(STAGES[stage]):
+        if stages.is_finished(stage) and reused.issuperset(STAGES[stage]):
             reused.add(stage)
 
     done = set(reused)
     while ready := [stage for stage in wanted if stage not in done and done.issuperset(STAGES[stage])]:
-        side_by_side(spark, lambda stage: getattr(stages, stage)(), ready)
+        side_by_side(spark, stages.run, ready)
         done.update(ready)
-    if stop_after is None and (reused != done or not is_complete(spark, outputs.path(REPORT))):
-        stages.company_trigger_report()
+    if stop_after is None and (reused != done or not stages.is_finished(REPORT)):
+        stages.run(REPORT)
 
     counts = side_by_side(spark, lambda stage: stages.read(stage).count(), wanted)
     log = [(number, stage, count, stage in reused) for number, (stage, count) in enumerate(zip(wanted, counts), 1)]

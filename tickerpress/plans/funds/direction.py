@@ -42,16 +42,15 @@ def fund_direction_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fund_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the ROC curve of each fund's model on its later days."""
-    tested = materialize(fund_direction_predictions(spark, data_dir))
+    tested = fund_direction_predictions(spark, data_dir)
     return metrics.roc_curve(metrics.score_steps(tested, ["symbol"], "direction", "up_probability"), ["symbol"])
 
 
 def fund_direction_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and test every fund's model and report all its metrics; also write ROC points and the funds skipped."""
     days = materialize(fund_daily_features(spark, data_dir))
-    tested = materialize(predict_later_days(split_and_scale(days)))
-    steps = metrics.score_steps(tested, ["symbol"], "direction", "up_probability")
-    scores = metrics.classification_metrics(metrics.confusion_counts(tested, ["symbol"], "direction", "predicted"))
+    steps = metrics.score_steps(predict_later_days(split_and_scale(days)), ["symbol"], "direction", "up_probability")
+    scores = metrics.classification_metrics(metrics.confusion_at(steps, ["symbol"]))
     results = (
         scores.join(metrics.roc_auc(steps, ["symbol"]), "symbol")
         .join(group_sizes(days, "symbol"), "symbol")
@@ -64,9 +63,9 @@ def fund_direction_study(spark: SparkSession, data_dir: str, output_dir: str | N
         )
     )
     all_funds = group_sizes(days, "symbol", listed=load_table(spark, data_dir, "fund_bars"))
-    written = Outputs(spark, output_dir).tables(
-        fund_direction_study=results,
-        fund_roc_curves=metrics.roc_curve(steps, ["symbol"]),
-        funds_skipped=all_funds.where(F.col("n_rows") < MIN_FUND_DAYS),
+    return Outputs(spark, output_dir).with_details(
+        "fund_direction_study",
+        results,
+        roc_curves=metrics.roc_curve(steps, ["symbol"]),
+        skipped=all_funds.where(F.col("n_rows") < MIN_FUND_DAYS),
     )
-    return written["fund_direction_study"]

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from tickerpress.functions.numbers import bar_return
 from tickerpress.operators.bars import OHLCV, block_bars, current_bars, minute_bars
 from tickerpress.operators.features import rolling_bar_features
+from tickerpress.operators.joins import Lookup
 from tickerpress.operators.ordering import number_rows
+from tickerpress.operators.panels import known_returns
 from tickerpress.sources.outputs import Outputs
-from tickerpress.sources.tables import load_table
+from tickerpress.sources.tables import load_table, tracked_companies
 
 
 def load_bars(spark: SparkSession, data_dir: str, symbols: list[str] | None = None) -> DataFrame:
@@ -17,6 +19,21 @@ def load_bars(spark: SparkSession, data_dir: str, symbols: list[str] | None = No
     return current_bars(bars if symbols is None else bars.where(F.col("symbol").isin(symbols)))
 
 
+def load_company_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current bars of the tracked companies."""
+    return load_bars(spark, data_dir, tracked_companies(spark, data_dir))
+
+
+def load_block_returns(spark: SparkSession, data_dir: str) -> Lookup:
+    """The tracked companies' known 4-hour returns."""
+    return known_returns(block_bars(load_company_bars(spark, data_dir)), "block_start")
+
+
+def load_minute_returns(spark: SparkSession, data_dir: str) -> Lookup:
+    """The tracked companies' known one-minute returns."""
+    return known_returns(minute_bars(load_company_bars(spark, data_dir)), "minute_start")
+
+
 def bars_resample_4h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll every symbol's bars up to 4-hour bars with their open-to-close return."""
     return block_bars(load_bars(spark, data_dir))

@@ -15,7 +15,8 @@ split AS (
 parsed AS (
     SELECT
         *,
-        try_cast(regexp_extract(fields[1], '^\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d') AS TIMESTAMP) AS bar_time,
+        try_cast(regexp_extract(fields[1], '^\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d') AS TIMESTAMP)
+            AS bar_time,
         list_transform(fields, lambda f: try_cast(regexp_extract(f, '^-?\d+(\.\d+)?$') AS DOUBLE)) AS prices
     FROM split
     WHERE len(fields) = 6

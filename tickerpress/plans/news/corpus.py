@@ -18,20 +18,10 @@ from tickerpress.operators.sketches import distinct_estimate, frequent_items
 from tickerpress.operators.terms import remove_stop_words
 from tickerpress.scratch import materialize
 from tickerpress.sources.files import read_csv
+from tickerpress.sources.landed import SCRAPER_HEADERS
 from tickerpress.sources.outputs import Outputs
 from tickerpress.sources.tables import load_table, stop_list
 
-# The columns of the scraper's CSV files, by the name they have in the table.
-SCRAPER_HEADERS = {
-    "publish_date": "Publish date",
-    "publish_time": "Publish time",
-    "article_title": "Article title",
-    "article_text": "Article_Text",
-    "body_partial": "Article body (partial)",
-    "source_title": "Source title",
-    "sentiment": "Sentiment",
-}
-
 GRID_FIELDS = ("first_scrape_id", "published_at", "title", "sentiment")
 WORDS_PER_BIN = 10
 
@@ -49,7 +39,8 @@ def load_grid(spark: SparkSession, data_dir: str, columns: Sequence[str] = ()) -
 
 def article_block_grid(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Lay the distinct articles on a dense grid of 4-hour blocks, with a placeholder row for each empty block."""
-    return Outputs(spark, output_dir).table("article_block_grid", load_grid(spark, data_dir, GRID_FIELDS))
+    grid = load_grid(spark, data_dir, GRID_FIELDS).drop("row_no")
+    return Outputs(spark, output_dir).table("article_block_grid", grid)
 
 
 def block_article_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,19 +87,21 @@ def corpus_profile(spark: SparkSession, data_dir: str, output_dir: str | None =
     Also writes the class counts, overall and per minute, and the histogram of lengths.
     """
     rows = materialize(_profile_rows(spark, data_dir))
-    Outputs(spark, output_dir).tables(
-        sentiment_mix=rows.agg(*_class_mix()),
-        minute_sentiment_mix=_mix_by_minute(rows),
-        word_count_histogram=_length_histogram(rows),
-    )
     label = F.col("sentiment_class")
     shares = {name: F.try_divide(F.count_if(label == name) * 100, F.count(label)) for name in CLASSES}
-    return rows.agg(
+    profile = rows.agg(
         F.count("*").alias("total_articles"),
         F.count_distinct("minute_start").alias("distinct_minutes"),
         F.round(F.avg("words"), 1).alias("mean_words"),
         *(F.round(share, 1).alias(f"{name.lower()}_pct") for name, share in shares.items()),
     )
+    return Outputs(spark, output_dir).with_details(
+        "corpus_profile",
+        profile,
+        classes=rows.agg(*_class_mix()),
+        classes_by_minute=_mix_by_minute(rows),
+        lengths=_length_histogram(rows),
+    )
 
 
 def article_csv_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

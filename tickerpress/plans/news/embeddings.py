@@ -10,6 +10,7 @@ from tickerpress.models.inference import embed_text, model_output
 from tickerpress.models.text_models import STAND_IN_ENCODER, TextModel
 from tickerpress.operators.articles import dedup_articles, tidy_articles
 from tickerpress.operators.features import NewsSequence, feature_vectors
+from tickerpress.operators.ordering import number_rows
 from tickerpress.operators.panels import GRID_KEY, minute_news
 from tickerpress.operators.reshape import vector_to_columns
 from tickerpress.plans.news.corpus import load_grid
@@ -20,6 +21,9 @@ from tickerpress.sources.tables import load_table
 BLOCK_LAGS = (0, 1)
 MINUTE_LAGS = (0, 5)
 
+# The offsets that the stored 4-hour table offers.
+STORED_LAGS = (1, 5)
+
 
 def _deliver(outputs: Outputs, name: str, embedded: DataFrame, encoder: TextModel) -> DataFrame:
     table = outputs.table(name, embedded)
@@ -54,7 +58,7 @@ def embed_all_articles(
 
 def block_sequence(grid: DataFrame, encodings: DataFrame) -> NewsSequence:
     """The grid's rows, placeholders included. An article uses the embedding of its first copy."""
-    return NewsSequence(grid.select(*GRID_KEY, "block_no", "first_scrape_id"), GRID_KEY, "first_scrape_id", encodings)
+    return NewsSequence(grid.select("row_no", *GRID_KEY, "block_no", "first_scrape_id"), "first_scrape_id", encodings)
 
 
 def load_block_sequence(spark: SparkSession, data_dir: str) -> NewsSequence:
@@ -67,27 +71,22 @@ def load_minute_sequence(spark: SparkSession, data_dir: str) -> NewsSequence:
     """The news sequence of the minute study: every scraped row that has a time."""
     encodings = load_table(spark, data_dir, "article_encodings")
     news = minute_news(load_table(spark, data_dir, "scraped_articles")).drop("sentiment")
-    return NewsSequence(news, ["published_at", "scrape_id"], "scrape_id", encodings)
-
-
-def lagged_block_embeddings(sequence: NewsSequence, lags: Sequence[int] = (1, 5)) -> DataFrame:
-    """The key of each row of a :func:`block_sequence`, with its embedding and those of earlier rows."""
-    return sequence.with_embeddings(lags).drop("block_no", "first_scrape_id")
+    return NewsSequence(number_rows(news, ["published_at", "scrape_id"], "row_no"), "scrape_id", encodings)
 
 
 def lagged_embeddings_4h(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, lags: Sequence[int] = (1, 5)
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lags: Sequence[int] = STORED_LAGS
 ) -> DataFrame:
     """Give each row of the 4-hour grid its embedding and those one and five rows earlier."""
-    lagged = lagged_block_embeddings(load_block_sequence(spark, data_dir), lags)
+    lagged = load_block_sequence(spark, data_dir).with_embeddings(GRID_KEY, lags)
     return Outputs(spark, output_dir).table("lagged_embeddings_4h", lagged)
 
 
 def lagged_embeddings_minute(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, lags: Sequence[int] = (5,)
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, lags: Sequence[int] = MINUTE_LAGS
 ) -> DataFrame:
     """Give each scraped row that has a time its embedding and the one five rows earlier."""
-    lagged = load_minute_sequence(spark, data_dir).with_embeddings(lags).drop("minute_start")
+    lagged = load_minute_sequence(spark, data_dir).with_embeddings(["scrape_id", "published_at"], lags)
     return Outputs(spark, output_dir).table("lagged_embeddings_minute", lagged)
 
 
@@ -96,6 +95,9 @@ def article_feature_vectors(
 ) -> DataFrame:
     """Assemble each grid row's current and previous embedding into one zero-filled vector; write the feature names."""
     names = spark.range(1).select(F.posexplode(name_list(feature_names(width, BLOCK_LAGS))).alias("index", "feature"))
-    Outputs(spark, output_dir).table("feature_names", names.select((F.col("index") + 1).alias("feature_no"), "feature"))
-    lagged = load_block_sequence(spark, data_dir).with_embeddings(BLOCK_LAGS)
-    return feature_vectors(lagged, GRID_KEY, width, BLOCK_LAGS)
+    lagged = load_block_sequence(spark, data_dir).with_embeddings(GRID_KEY, BLOCK_LAGS)
+    return Outputs(spark, output_dir).with_details(
+        "article_feature_vectors",
+        feature_vectors(lagged, GRID_KEY, width, BLOCK_LAGS),
+        names=names.select((F.col("index") + 1).alias("feature_no"), "feature"),
+    )

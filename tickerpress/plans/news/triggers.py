@@ -10,6 +10,7 @@ from tickerpress.operators import triggers
 from tickerpress.operators.articles import dedup_articles
 from tickerpress.operators.features import NewsSequence, stacked_embeddings
 from tickerpress.operators.grid import block_grid
+from tickerpress.operators.panels import GRID_KEY
 from tickerpress.plans.news.embeddings import BLOCK_LAGS, block_sequence, load_block_sequence
 from tickerpress.sources.tables import load_table, stop_list
 
@@ -19,28 +20,33 @@ CHOSEN_FEATURES = ("emb_70_lag1", "emb_13_lag1", "emb_59", "emb_48", "emb_71")
 
 def top_activations(spark: SparkSession, data_dir: str, width: int = EMBEDDING_WIDTH) -> DataFrame:
     """Find, for every current and lagged embedding feature, the five grid rows where it is highest."""
-    lagged = load_block_sequence(spark, data_dir).with_embeddings(BLOCK_LAGS)
-    return triggers.peak_rows(lagged, stacked_embeddings(width, BLOCK_LAGS), feature_names(width, BLOCK_LAGS))
+    lagged = load_block_sequence(spark, data_dir).with_embeddings(GRID_KEY, BLOCK_LAGS)
+    leading = triggers.leading_activations(lagged, stacked_embeddings(width, BLOCK_LAGS))
+    return triggers.peak_rows(leading, feature_names(width, BLOCK_LAGS))
 
 
-def trigger_blocks(sequence: NewsSequence, features: Sequence[str]) -> DataFrame:
-    """The blocks in which each of a few features peaks."""
-    vector = F.array(*features).cast("array<double>")
-    return triggers.peak_blocks(triggers.peak_rows(sequence.with_features(features), vector, features))
+def find_triggers(articles: DataFrame, sequence: NewsSequence, features: Sequence[str]) -> triggers.Triggers:
+    """The articles of the blocks in which each of a few features peaks."""
+    activations = triggers.all_activations(sequence.with_features(features), F.array(*features).cast("array<double>"))
+    return triggers.Triggers(articles, triggers.peak_rows(activations, features))
 
 
-def trigger_articles(spark: SparkSession, data_dir: str, features: Sequence[str] = CHOSEN_FEATURES) -> DataFrame:
-    """List every article published in the blocks where one of the chosen features peaks."""
+def load_articles_in_sequence(spark: SparkSession, data_dir: str) -> tuple[DataFrame, NewsSequence]:
+    """The whole numbered articles, and the news sequence of the 4-hour study that is made of them."""
     encodings = load_table(spark, data_dir, "article_encodings")
     articles = dedup_articles(load_table(spark, data_dir, "scraped_articles"))
-    blocks = trigger_blocks(block_sequence(block_grid(articles), encodings), features)
-    return triggers.articles_in_blocks(articles, blocks)
+    return articles, block_sequence(block_grid(articles), encodings)
+
+
+def trigger_articles(spark: SparkSession, data_dir: str, features: Sequence[str] = CHOSEN_FEATURES) -> DataFrame:
+    """List every article published in the blocks where one of the chosen features peaks."""
+    return find_triggers(*load_articles_in_sequence(spark, data_dir), features).articles()
 
 
 def trigger_top_terms(spark: SparkSession, data_dir: str, features: Sequence[str] = CHOSEN_FEATURES) -> DataFrame:
     """Find the hundred most frequent words of each chosen feature's trigger articles."""
-    stop_words = stop_list(spark, data_dir)
-    return triggers.top_words(triggers.word_totals(trigger_articles(spark, data_dir, features), stop_words))
+    found = find_triggers(*load_articles_in_sequence(spark, data_dir), features)
+    return triggers.top_words(found.word_totals(stop_list(spark, data_dir)))
 
 
 def trigger_sentiment_histogram(

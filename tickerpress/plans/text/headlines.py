@@ -9,7 +9,7 @@ from tickerpress.operators import terms
 from tickerpress.operators.ranking import top_rows
 from tickerpress.operators.terms import MIN_DOCUMENTS
 from tickerpress.scratch import materialize
-from tickerpress.sources.news_responses import HEADLINE_FIELDS, failed_responses, number_headlines, response_headlines
+from tickerpress.sources.news_responses import HEADLINE_FIELDS, ingest_responses, number_headlines, response_headlines
 from tickerpress.sources.outputs import Outputs
 from tickerpress.sources.tables import load_table, short_list, stop_list
 
@@ -24,9 +24,8 @@ def load_headlines(spark: SparkSession, data_dir: str, columns: Sequence[str] =
 def headline_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten the landed responses into numbered headlines and export them as CSV; failed calls are set aside."""
     outputs = Outputs(spark, output_dir)
-    responses = load_table(spark, data_dir, "news_responses")
-    headlines = number_headlines(response_headlines(responses))
-    outputs.table("failed_responses", failed_responses(responses))
+    headlines, failed = ingest_responses(load_table(spark, data_dir, "news_responses"))
+    outputs.table("failed_responses", failed)
     outputs.export("headlines_csv", headlines)
     return headlines
 
@@ -79,7 +78,8 @@ def headline_term_matrix(
 def headline_sparse_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each headline its sparse vector of stem counts over one shared vocabulary, and write that vocabulary."""
     matrix = load_headline_matrix(spark, data_dir)
-    vocabulary = Outputs(spark, output_dir).table("headline_vocabulary", terms.number_terms(matrix))
-    return terms.sparse_vectors(matrix, vocabulary, "document_id").select(
+    vocabulary = terms.number_terms(matrix)
+    vectors = terms.sparse_vectors(matrix, vocabulary, "document_id").select(
         "document_id", F.lit(vocabulary.count()).alias("vocabulary_size"), "term_indices", "term_counts"
     )
+    return Outputs(spark, output_dir).with_details("headline_sparse_vectors", vectors, vocabulary=vocabulary)

@@ -12,7 +12,8 @@ SELECT
     count(*) AS n_rows,
     CASE
         WHEN file_path LIKE '%.csv' AND file_path ILIKE '%rollcall%' THEN
-            if(max(len(text_cells)) > 0, string_agg(coalesce(text_cells[1].cell_text, ''), chr(10) ORDER BY row_no), NULL)
+            CASE WHEN max(len(text_cells)) > 0
+                THEN string_agg(coalesce(text_cells[1].cell_text, ''), chr(10) ORDER BY row_no) END
         WHEN file_path LIKE '%.csv' OR file_path LIKE '%.pdf' THEN
             string_agg(all_cells, chr(10) ORDER BY row_no)
     END AS content

@@ -9,11 +9,10 @@ from tickerpress.operators.reshape import stack_tables
 from tickerpress.operators.terms import title_words
 from tickerpress.plans.text.headlines import load_headline_matrix
 from tickerpress.plans.text.speeches import load_clean_passages, load_speech_matrix, passage_words
-from tickerpress.scratch import materialize
 from tickerpress.sources.news_responses import distinct_headlines, response_headlines
 from tickerpress.sources.outputs import Outputs
 from tickerpress.sources.tables import load_table, stop_list
-from tickerpress.sources.wide_csv import audit_wide_csv, wide_csv_lines
+from tickerpress.sources.wide_csv import write_wide_csv
 
 
 def vocabulary_stems(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,17 +28,18 @@ def vocabulary_stems(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary.select("word", english_stem("word").alias("stem"), "n_headline", "n_speech")
 
 
-def term_matrix_wide_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def term_matrix_wide_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, compression: str = "gzip"
+) -> DataFrame:
     """Write the headline and speech matrices as CSV with one zero-filled column per term.
 
-    Returns an audit of the written files, with one row per matrix and document.
+    Returns the size of each written matrix. ``compression="none"`` gives plain files.
     """
     outputs = Outputs(spark, output_dir)
     matrices = {"headline": (load_headline_matrix, "document_id"), "speech": (load_speech_matrix, "doc_id")}
 
     def export(name: str) -> DataFrame:
         load_matrix, document = matrices[name]
-        lines = wide_csv_lines(materialize(load_matrix(spark, data_dir)), document)
-        return audit_wide_csv(spark, outputs.export(f"{name}_term_matrix_csv", lines, "text"))
+        return write_wide_csv(load_matrix(spark, data_dir), document, outputs.path(f"{name}_matrix_csv"), compression)
 
     return stack_tables(dict(zip(matrices, side_by_side(spark, export, matrices))), "matrix")

@@ -27,7 +27,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(spark, f"{path}/_SUCCESS")
 
 
-def write_table(df: DataFrame, path: str, file_format: str = "parquet") -> None:
+def write_table(df: DataFrame, path: str, file_format: str = "parquet", **options: str) -> None:
     """Write a table, creating its folder and replacing an earlier table there.
 
     A folder that holds something other than a table written by Spark is refused, not replaced.
@@ -37,7 +37,7 @@ def write_table(df: DataFrame, path: str, file_format: str = "parquet") -> None:
         raise ValueError(f"Unknown format {file_format!r}; choose one of {', '.join(_WRITE_OPTIONS)}.")
     if filesystem.any_match(spark, path, "*") and not filesystem.any_match(spark, path, "{_SUCCESS,_temporary,part-*}"):
         raise FileExistsError(f"{path} holds something other than a written table; choose another path.")
-    df.write.mode("overwrite").format(file_format).options(**_WRITE_OPTIONS[file_format]).save(path)
+    df.write.mode("overwrite").format(file_format).options(**_WRITE_OPTIONS[file_format], **options).save(path)
 
 
 def _csv_layout(spark: SparkSession, path: str) -> tuple[list[str], str]:
@@ -71,6 +71,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
         "multiLine": "true",
         "enforceSchema": "false",
         "mode": "FAILFAST",
+        # The default is the NUL character, which would then vanish from texts.
+        "charToEscapeQuoteEscaping": '"',
         # Spark reads as null whatever equals this option, so its default would swallow the empty string.
         "nullValue": uuid.uuid4().hex,
     }

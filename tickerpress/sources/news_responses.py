@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerpress.functions.times import utc_wall_clock
@@ -11,49 +11,42 @@ from tickerpress.operators.ordering import number_rows
 HEADLINE_KEY = ("response_id", "position")
 HEADLINE_FIELDS = ("lang", "published_at", "source_name", "author", "title", "description", "content")
 
-# List elements stay text at first, so that one odd element cannot spoil the others.
+# Payloads are parsed inside an envelope, because Spark ignores whatever follows a top-level JSON value. List
+# elements stay text at first, so that one odd element cannot spoil the others.
 _ENVELOPE = "body array<struct<articles: array<string>>>, closed boolean, malformed string"
-_HEADLINE = "source struct<name: string>, author string, title string, description string, content string, publishedAt string"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "malformed"}
+_HEADLINE = (
+    "source struct<name: string>, author string, title string, description string, content string, publishedAt string"
+)
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "malformed"}
 
 
-def _with_envelope(responses: DataFrame) -> DataFrame:
-    """Parse each payload inside a JSON envelope, because Spark ignores whatever follows a top-level value."""
-    wrapped = F.concat(F.lit('{"body":['), "payload", F.lit('],"closed":true}'))
-    return responses.withColumn("envelope", F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))
-
-
-def _elements() -> Column:
-    return F.get("envelope.body", 0)["articles"]
-
+def response_headlines(responses: DataFrame, keep_failed: bool = False) -> DataFrame:
+    """One row per listed headline of each successful response, with its ``position``. Works on streams too.
 
-def _failure() -> Column:
+    With ``keep_failed``, a failed response gives one row too, whose ``failure`` tells why.
+    """
+    wrapped = F.concat(F.lit('{"body":['), "payload", F.lit('],"closed":true}'))
     one_object = F.col("envelope.closed") & F.col("envelope.malformed").isNull() & (F.size("envelope.body") == 1)
-    return (
+    listed = F.get("envelope.body", 0)["articles"]
+    failure = (
         F.when(~F.col("status_code").eqNullSafe(200), "status is not 200")
         .when(~one_object.eqNullSafe(True), "malformed payload")
-        .when(_elements().isNull(), "no articles list")
-    )
-
-
-def failed_responses(responses: DataFrame) -> DataFrame:
-    """The responses that are skipped, once each, with their language and the reason."""
-    checked = _with_envelope(responses).select("response_id", "lang", "status_code", _failure().alias("reason"))
-    return checked.groupBy("response_id", "lang", "status_code").agg(F.max("reason").alias("reason")).dropna(subset="reason")
-
-
-def response_headlines(responses: DataFrame) -> DataFrame:
-    """One row per listed headline of each successful response, with its ``position``. Works on streams too."""
-    listed = _with_envelope(responses).select(
-        "response_id", "lang", F.posexplode(F.when(_failure().isNull(), _elements())).alias("position", "element")
+        .when(listed.isNull(), "no articles list")
     )
-    return listed.withColumn("headline", F.from_json("element", _HEADLINE)).select(
-        "response_id",
-        "position",
-        "lang",
-        utc_wall_clock("headline.publishedAt").alias("published_at"),
-        F.col("headline.source.name").alias("source_name"),
-        *(f"headline.{name}" for name in ("author", "title", "description", "content")),
+    elements = F.when(F.col("failure").isNull(), listed).otherwise(F.lit([None]) if keep_failed else None)
+    return (
+        responses.withColumn("envelope", F.from_json(wrapped, _ENVELOPE, _STRICT))
+        .withColumn("failure", failure)
+        .select("response_id", "lang", "failure", F.posexplode(elements).alias("position", "element"))
+        .withColumn("headline", F.from_json("element", _HEADLINE))
+        .select(
+            *HEADLINE_KEY,
+            "failure",
+            "lang",
+            utc_wall_clock("headline.publishedAt").alias("published_at"),
+            F.col("headline.source.name").alias("source_name"),
+            *(f"headline.{name}" for name in ("author", "title", "description", "content")),
+        )
     )
 
 
@@ -63,6 +56,14 @@ def distinct_headlines(headlines: DataFrame, columns: Sequence[str] = HEADLINE_F
 
 
 def number_headlines(headlines: DataFrame, columns: Sequence[str] = HEADLINE_FIELDS) -> DataFrame:
-    """The :func:`distinct_headlines` with a ``document_id`` in order of arrival."""
-    numbered = number_rows(distinct_headlines(headlines, columns), HEADLINE_KEY, "document_id")
+    """The :func:`distinct_headlines` with a ``document_id`` in order of arrival; any failures come last."""
+    once = distinct_headlines(headlines, list(dict.fromkeys([*columns, "failure"])))
+    numbered = number_rows(once, [F.col("failure").isNotNull(), *HEADLINE_KEY], "document_id")
     return numbered.select("document_id", "response_id", *columns)
+
+
+def ingest_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The numbered headlines, and the failed responses with their language and reason, from one pass."""
+    rows = number_headlines(response_headlines(responses, keep_failed=True), [*HEADLINE_FIELDS, "failure"])
+    failed = rows.select("response_id", "lang", F.col("failure").alias("reason")).dropna(subset="reason")
+    return rows.where(F.col("failure").isNull()).drop("failure"), failed

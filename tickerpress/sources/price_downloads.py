@@ -9,7 +9,7 @@ from tickerpress.operators.bars import OHLCV, PRICES
 
 # Each vendor's header line, and the fields that follow the time in its lines.
 VENDOR_LAYOUTS = {
-    "date,1. open,2. high,3. low,4. close,5. volume": ("open_price", "high_price", "low_price", "close_price", "volume"),
+    "date,1. open,2. high,3. low,4. close,5. volume": OHLCV,
     "Datetime,Close,High,Low,Open,Volume": ("close_price", "high_price", "low_price", "open_price", "volume"),
 }
 

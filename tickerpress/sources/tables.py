@@ -53,9 +53,14 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(declared).parquet(path)
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies, as one Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The input table ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
-    return read_parquet(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
+    """An input table, checked against its declared schema."""
+    return read_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
@@ -64,11 +69,11 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def short_list(df: DataFrame, what: str) -> list[Row]:
-    """The rows of a hand-kept list, sorted, so that they can become constants of a plan. Its size is checked."""
+    """The sorted rows of a list that doesn't grow with the data, to become constants of a plan. Its size is checked."""
     rows = df.limit(MAX_LIST_ENTRIES + 1).collect()
     if len(rows) > MAX_LIST_ENTRIES:
         raise ValueError(f"The list of {what} has over {MAX_LIST_ENTRIES} entries.")
-    return sorted(set(rows))
+    return sorted(rows)
 
 
 def tracked_names(spark: SparkSession, data_dir: str, kind: str) -> dict[str, str]:

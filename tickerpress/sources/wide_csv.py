@@ -4,11 +4,12 @@ A vocabulary can hold far more terms than a DataFrame can have columns. So each
 the document's sparse vector, and the header is built by Spark and placed at the top of every part file.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerpress.operators.terms import number_terms, sparse_vectors
 from tickerpress.scratch import materialize_and_measure
+from tickerpress.sources.files import write_table
 
 CELLS_PER_FILE = 32_000_000
 _TERMS_PER_PIECE = 10_000
@@ -34,32 +35,33 @@ def _dense_line(document: str, n_terms: int) -> Column:
     return F.concat(F.col(document).cast("string"), F.array_join(F.transform("term_indices", cell), ""), trailing)
 
 
-def wide_csv_lines(matrix: DataFrame, document: str, cells_per_file: int = CELLS_PER_FILE) -> DataFrame:
-    """The lines of the matrix's CSV files, to be written as text: each partition is one headed file.
+def write_wide_csv(
+    matrix: DataFrame, document: str, path: str, compression: str = "gzip", cells_per_file: int = CELLS_PER_FILE
+) -> DataFrame:
+    """Write the matrix as headed CSV files with one line per document, and describe them in one row.
 
-    Zeros are spelled out only after the last shuffle. ``matrix`` is read twice.
+    Zeros are spelled out only after the last shuffle, and they compress to almost nothing.
     """
+    matrix, cells = materialize_and_measure(matrix, nonzero=F.count("*"), total=F.sum("n"))
     vocabulary = number_terms(matrix)
     n_terms = vocabulary.count()
     vectors, found = materialize_and_measure(sparse_vectors(matrix, vocabulary, document), rows=F.count("*"))
     files = max(1, -(-found["rows"] * n_terms // cells_per_file))
     rows = vectors.withColumn("file_no", F.pmod(F.hash(document), F.lit(files)))
     headers = _header(vocabulary, document).withColumn("file_no", F.explode(F.sequence(F.lit(0), F.lit(files - 1))))
-    return (
+    lines = (
         rows.unionByName(headers, allowMissingColumns=True)
         .repartitionById(files, "file_no")
         .sortWithinPartitions(F.asc_nulls_first(document))
         .select(F.coalesce("line", _dense_line(document, n_terms)).alias("line"))
     )
-
-
-def audit_wide_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Per document of written files: its number of term columns, how many are not 0, and their total."""
-    rows = spark.read.text(path).where(F.col("value").rlike(r"\A[0-9]"))
-    counts = F.regexp_extract_all("value", F.lit(",([1-9][0-9]*)"), 1).cast("array<bigint>")
-    return rows.withColumn("counts", counts).select(
-        F.substring_index("value", ",", 1).cast("bigint").alias("document_id"),
-        (F.octet_length("value") - F.octet_length(F.replace("value", F.lit(",")))).alias("n_terms"),
-        F.size("counts").alias("n_nonzero"),
-        F.aggregate("counts", F.lit(0).cast("bigint"), lambda total, n: total + n).alias("n_occurrences"),
+    write_table(lines, path, "text", compression=compression)
+
+    is_header = F.col("value").startswith(document)
+    return matrix.sparkSession.read.text(path).agg(
+        F.count_if(is_header).alias("n_files"),
+        F.count_if(~is_header).alias("n_documents"),
+        F.lit(n_terms).cast("bigint").alias("n_terms"),
+        F.lit(cells["nonzero"]).cast("bigint").alias("n_nonzero"),
+        F.lit(cells["total"] or 0).cast("bigint").alias("n_occurrences"),
     )
