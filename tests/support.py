@@ -1,17 +1,90 @@
 """Helpers for building small inputs and comparing results."""
 
+import inspect
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tickerpress import plans
+from tickerpress.plans.statements import statement
+from tickerpress.session import MAX_GROUP_ROWS
 from tickerpress.sources.tables import SCHEMAS
 
 
+# Settings under which small inputs take the paths of huge ones: nothing is broadcast, every sort has many slices,
+# and keys are hot. The zone has daylight saving, which no result may notice.
+AS_IF_HUGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 50,
+    "spark.sql.session.timeZone": "America/New_York",
+    MAX_GROUP_ROWS: 20,
+}
+
+
+def input_table(name: str, rows: Iterable[tuple | dict]) -> pa.Table:
+    """Rows of an input table, as tuples in column order or as dicts whose absent columns are null."""
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
+
+
+def input_frame(spark: SparkSession, name: str, rows: Iterable[tuple | dict]) -> DataFrame:
+    return spark.createDataFrame(input_table(name, rows), SCHEMAS[name])
+
+
+def write_inputs(folder: Path, tables: dict[str, list]) -> str:
+    """Write every input table, each in two files; those not given are empty."""
+    for name in SCHEMAS:
+        rows = tables.get(name, [])
+        (folder / f"{name}.parquet").mkdir(parents=True)
+        for part in range(2):
+            pq.write_table(input_table(name, rows[part::2]), folder / f"{name}.parquet" / f"part-{part}.parquet")
+    return str(folder)
+
+
+class JobResults:
+    """Runs jobs at the same time, which at this size is several times faster than one by one.
+
+    Each job writes to ``<folder>/<name>``. A job's failure is raised only in the tests that ask for its result.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, folder: Path, names: Iterable[str]):
+        def run(name: str) -> pa.Table:
+            job = getattr(plans, name)
+            outputs = [folder / name] if "output_dir" in inspect.signature(job).parameters else []
+            return job(spark, data_dir, *outputs).toArrow()
+
+        self.data_dir, self.folder = data_dir, folder
+        with ThreadPoolExecutor(6) as pool:
+            self._results = {name: pool.submit(run, name) for name in names}
+
+    def table(self, name: str) -> pa.Table:
+        return self._results[name].result()
+
+    def frame(self, name: str) -> pd.DataFrame:
+        return self.table(name).to_pandas()
+
+    def rows(self, name: str) -> list[Row]:
+        return sorted(Row(**row) for row in self.table(name).to_pylist())
+
+    def written(self, name: str, table: str) -> pa.Table:
+        return pq.read_table(self.folder / name / table)
+
+    def detail(self, name: str, detail: str) -> pa.Table:
+        return self.written(name, f"{name}_{detail}")
+
+
 def sql_rows(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with the folder's input tables as views."""
     connection = duckdb.connect()
@@ -23,6 +96,11 @@ def sql_rows(sql: str, data_dir: str) -> pa.Table:
     return pa.table(connection.sql(sql))
 
 
+def stated(name: str, data_dir: str) -> pd.DataFrame:
+    """The result of one of the library's SQL statements, as input for a brute-force check."""
+    return sql_rows(statement(name), data_dir).to_pandas()
+
+
 def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
     return result if isinstance(result, pa.Table) else result.toArrow()
 
@@ -60,6 +138,23 @@ def tuples(df: DataFrame, *order: str) -> list[tuple]:
     return [tuple(row) for row in df.orderBy(*(order or df.columns)).collect()]
 
 
+def evaluate(spark: SparkSession, expression: Column, data_type: str, values: list) -> list:
+    """The expression for each of the values, which it finds in the column ``x``."""
+    df = spark.createDataFrame(list(enumerate(values)), f"index int, x {data_type}")
+    return [value for _, value in sorted(df.select("index", expression).collect(), key=lambda row: row[0])]
+
+
+def written_csv(folder: Path, **options) -> pd.DataFrame:
+    """All part files of a CSV table, read by a parser other than Spark's."""
+    return pd.concat([pd.read_csv(part, **options) for part in sorted(folder.glob("part-*"))], ignore_index=True)
+
+
+def pairwise_auc(label, score) -> float | None:
+    """The area under the ROC curve, by comparing every up case with every down case."""
+    up, down = ([s for y, s in zip(label, score) if y == side] for side in (1, 0))
+    return sum((u > d) + (u == d) / 2 for u in up for d in down) / (len(up) * len(down)) if up and down else None
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block."""
