@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerpress.functions.columns import ColumnOrName, as_column
@@ -19,19 +19,17 @@ def distinct_estimate(value: ColumnOrName) -> Column:
 def frequent_items(df: DataFrame, column: str, min_share: float) -> DataFrame:
     """The values whose ``estimated_count`` is at least ``min_share`` of the exact ``total`` of rows.
 
-    An estimate is off by at most a quarter of that share. The tasks' sketches are merged in two steps, so that no
-    task receives all of them.
+    An estimate is off by at most a quarter of that share. The tasks' sketches are merged within a fixed number of
+    groups, so that no task receives all of them, and the groups' estimates are then added.
     """
-    tracked = math.ceil(16 / min_share)
-    merged = (
+    tracked = math.ceil(24 / min_share)
+    return (
         df.select(column, (F.spark_partition_id() % _MERGE_GROUPS).alias("_merge_group"))
         .groupBy("_merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(`{column}`, {tracked})").alias("sketch"), F.count("*").alias("total"))
-        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("total").alias("total"))
-    )
-    items = F.when(F.col("total") > 0, F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / min_share)})"))
-    return (
-        merged.select(F.inline(items), "total")
-        .where(F.col("count") >= F.col("total") * min_share)
-        .toDF(column, "estimated_count", "total")
+        .agg(F.expr(f"approx_top_k(`{column}`, {tracked}, {tracked})").alias("items"), F.count("*").alias("rows"))
+        .withColumn("total", F.sum("rows").over(Window.partitionBy()))
+        .select(F.inline("items"), "total")
+        .groupBy(F.col("item").alias(column))
+        .agg(F.sum("count").alias("estimated_count"), F.max("total").alias("total"))
+        .where(F.col("estimated_count") >= F.col("total") * min_share)
     )
