@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from tests.odd_tables import odd_tables
-from tests.support import assert_same_rows, input_frame, sql_rows, tuples
+from tests.support import AS_IF_HUGE, assert_same_rows, input_frame, settings, sql_rows, tuples
 from tickerpress import plans
 from tickerpress.incremental.bars import BarTable
 from tickerpress.incremental.embeddings import EmbeddingStore
@@ -55,7 +55,9 @@ def test_upserts_ignore_order_replays_and_stops(spark, odd_dir, tmp_path):
     with stopping_before_commit():
         table.upsert(second)
     assert_same_rows(table.read(), stored)
-    for batch in (third, second, first, first.limit(0)):
+    with settings(spark, AS_IF_HUGE):
+        table.upsert(third)
+    for batch in (second, first, first.limit(0)):
         BarTable(spark, tmp_path).upsert(batch)
     assert_same_rows(table.read(), sql_rows(statement("current_bars"), odd_dir))
 

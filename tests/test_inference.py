@@ -4,7 +4,17 @@ import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
-from tests.support import AS_IF_HUGE, assert_same_rows, evaluate, settings, sql_rows, stated, written_csv
+from tests.support import (
+    AS_IF_HUGE,
+    assert_same_rows,
+    evaluate,
+    settings,
+    sql_rows,
+    stated,
+    tuples,
+    write_inputs,
+    written_csv,
+)
 from tickerpress import plans
 from tickerpress.models.inference import embed_text, model_output
 from tickerpress.models.text_models import MAX_TOKENS, STAND_IN_ENCODER, HashedWords, OnnxTransformer
@@ -60,6 +70,15 @@ def test_sentiment_comes_from_the_full_text_only(spark, odd_dir, tmp_path):
         plans.article_sentiment_scoring(spark, odd_dir, classifier=STAND_IN_ENCODER)
 
 
+def test_own_encodings_can_serve_as_input(spark, tmp_path):
+    rows = [{"scrape_id": 1, "article_text": "abc"}, {"scrape_id": 2, "body_partial": "ab"}, {"scrape_id": 3}]
+    data_dir = write_inputs(tmp_path, {"scraped_articles": rows})
+    encoder, classifier = model_of(1, lambda text: [len(text)]), model_of(3, lambda text: [len(text)] * 3)
+    encodings = plans.encode_articles(spark, data_dir, data_dir, encoder, classifier)
+    assert tuples(encodings) == [(1, [3], [3, 3, 3]), (2, [2], None), (3, [0], None)]
+    assert [row[2] for row in tuples(plans.sentiment_from_logits(spark, data_dir))] == [1 / 3, 0, 0]
+
+
 def test_each_distinct_text_is_encoded_once(spark):
     calls = spark.sparkContext.accumulator(0)
     texts = spark.createDataFrame(list(enumerate(["a"] * 50 + ["b", "", None])), "id int, text string")

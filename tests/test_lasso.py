@@ -17,7 +17,7 @@ from tickerpress.operators.splits import assign_folds
 from tickerpress.session import MAX_FIT_CELLS
 
 NAMES = [f"x{number}" for number in range(1, 9)]
-KINDS = ["normal", "binary", "sparse", "copies"]
+KINDS = ["normal", "binary", "sparse", "copies", "near copies"]
 
 
 @search_settings(max_examples=300, deadline=None, derandomize=True, database=None)
@@ -26,7 +26,8 @@ def test_every_step_of_the_path_is_optimal(rows, width, kind, seed):
     rng = np.random.default_rng(seed)
     x = rng.normal(size=(rows, width))
     mostly_empty_rows, repeated_columns = x * (rng.random((rows, 1)) < 0.2), x[:, rng.integers(width, size=width)]
-    x = dict(zip(KINDS, [x, x > 0, mostly_empty_rows, repeated_columns]))[kind]
+    nearly_repeated = repeated_columns + x * 10.0 ** -rng.integers(2, 8)
+    x = dict(zip(KINDS, [x, x > 0, mostly_empty_rows, repeated_columns, nearly_repeated]))[kind]
     gram, cross, _ = Moments.of(np.column_stack([x, rng.integers(-2, 3, rows)]).astype(float)).standardized()
     penalties = max(np.abs(cross).max(), 1e-3) * np.geomspace(1, 1e-4, 100)
     for penalty, beta in zip(penalties, solve_lasso_path(gram, cross, penalties)):
@@ -35,10 +36,13 @@ def test_every_step_of_the_path_is_optimal(rows, width, kind, seed):
         assert np.allclose(gradient[beta != 0], np.sign(beta[beta != 0]), atol=1e-4)
 
 
-def test_merged_moments_keep_their_precision_far_from_zero():
-    matrix = np.random.default_rng(0).normal(size=(100, 3)) + 1e8
-    merged = Moments.from_bytes(Moments.of(matrix[:30]).to_bytes()).merge(Moments.of(matrix[30:]))
-    assert np.allclose(merged.scatter / merged.n, np.cov(matrix.T, bias=True), atol=1e-7)
+@pytest.mark.parametrize("width", [3, 30, 70, 300])
+def test_merged_moments_keep_their_precision_far_from_zero(width):
+    matrix = np.random.default_rng(0).normal(size=(40, width)) + 1e8
+    packed = Moments.of(matrix[:10]).to_bytes()
+    merged = Moments.from_bytes(packed).merge(Moments.of(matrix[10:]))
+    assert np.allclose(merged.scatter() / merged.n, np.cov(matrix.T, bias=True), atol=1e-7)
+    assert len(packed) <= matrix[:14].nbytes
 
 
 def descend(x: np.ndarray, y: np.ndarray, penalty: float) -> tuple[float, np.ndarray]:

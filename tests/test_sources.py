@@ -2,14 +2,17 @@
 
 import os
 import random
+import time
 from datetime import date, datetime
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, input_frame, settings, stated, tuples, write_inputs
-from tickerpress import plans
+from tickerpress import plans, scratch
 from tickerpress.scratch import new_folder, shared_folder
 from tickerpress.sources import landed
 from tickerpress.sources.files import read_csv, read_table, write_table
@@ -80,6 +83,12 @@ def test_scratch_space_follows_the_session_and_is_never_local_on_a_cluster(spark
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_measuring_does_not_hang_when_the_observation_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "_OBSERVATION_SECONDS", 0.1)
+    monkeypatch.setattr(Observation, "get", property(lambda _: time.sleep(3) or {}))
+    assert scratch.materialize_and_measure(spark.range(4), total=F.sum("id"))[1] == {"total": 6}
+
+
 def test_sentiment_columns_are_found_by_name(spark, tmp_path):
     assert resolve_columns(["Updated", "Publish date", "a SENTIMENT", "sentiment"]) == ("Publish date", "a SENTIMENT")
     for header in (["day", "sentiment"], ["date", "score"]):

@@ -99,3 +99,16 @@ def test_ordered_jobs_never_gather_rows_in_one_partition(spark, small_dir, execu
 def test_top_k_is_applied_before_the_shuffle(spark, small_dir):
     plan = physical_plan(plans.headline_search(spark, small_dir))
     assert [line for line in plan.splitlines() if "WindowGroupLimit" in line and "Partial" in line]
+
+
+@pytest.mark.parametrize("name", ["bar_rolling_features", "bar_news_asof", "sentiment_roc_curve"])
+def test_a_result_survives_the_loss_of_all_that_executors_hold(spark, odd_dir, name):
+    context = spark.sparkContext._jsc.sc()
+    first_rdd = context.newRddId()
+    with settings(spark, AS_IF_HUGE):
+        result = getattr(plans, name)(spark, odd_dir)
+        before = result.toArrow()
+        context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
+        for rdd in range(first_rdd, context.newRddId()):
+            context.env().blockManager().removeRdd(rdd)
+        assert_same_rows(result, before)

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tickerpress.incremental.bars import DATE
 from tickerpress.incremental.stored_table import StoredTable
 from tickerpress.operators.articles import combine_summaries, describe_articles, summarize_copies
+from tickerpress.operators.joins import Lookup, merge_rows
 from tickerpress.scratch import materialize
-from tickerpress.sources.tables import empty_table
+from tickerpress.sources.tables import SCHEMAS, no_rows
 
 # Articles that have no date yet are kept in the partition of this one.
 _UNDATED = "1970-01-01"
@@ -25,7 +26,8 @@ class ArticleTable:
 
     def __init__(self, spark: SparkSession, path: str, keep_text: bool = True):
         self.keep_text = keep_text
-        self.table = StoredTable(spark, path, self._summaries(empty_table(spark, "scraped_articles")).schema, DATE)
+        layout = self._summaries(no_rows(spark, SCHEMAS["scraped_articles"]))
+        self.table = StoredTable(spark, path, layout.schema, DATE)
 
     def _summaries(self, scraped: DataFrame) -> DataFrame:
         summaries = _partitioned(summarize_copies(scraped))
@@ -40,9 +42,10 @@ class ArticleTable:
         changed = self.table.changed_by(batch_no)
         if changed is None:
             arrived = materialize(self._summaries(batch))
-            known = self.table.read().join(arrived, "text_hash", "left_semi")
+            keys = Lookup(arrived.select("text_hash"), ["text_hash"])
+            known = keys.join_to(self.table.read(), "left_semi")
             changed = self.table.partitions_of(arrived.select(DATE).union(known.select(DATE)))
-            merged = combine_summaries(self.table.read(changed).unionByName(arrived))
+            merged = merge_rows(self.table.read(changed).drop(DATE), arrived.drop(DATE), keys, combine_summaries)
             self.table.replace(changed, _partitioned(merged), batch_no)
         return changed
 

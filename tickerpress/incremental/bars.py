@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpress.incremental.stored_table import StoredTable
-from tickerpress.operators.bars import block_bars, current_bars
-from tickerpress.sources.tables import empty_table
+from tickerpress.operators.bars import BAR_KEY, block_bars, current_bars
+from tickerpress.operators.joins import Lookup, merge_rows
+from tickerpress.sources.tables import SCHEMAS, no_rows
 
 DATE = "partition_date"
 
@@ -19,14 +20,16 @@ class BarTable:
     """The current bar of every symbol and time. The content depends on neither the order nor repeats of batches."""
 
     def __init__(self, spark: SparkSession, path: str):
-        layout = with_date(current_bars(empty_table(spark, "company_bars")), "bar_time")
+        layout = with_date(current_bars(no_rows(spark, SCHEMAS["company_bars"])), "bar_time")
         self.table = StoredTable(spark, path, layout.schema, DATE)
 
     def upsert(self, batch: DataFrame) -> list[str]:
         """Merge raw bars into the dates they fall on, and return those dates."""
-        dates = self.table.partitions_of(with_date(batch.dropna(subset="bar_time"), "bar_time"))
+        keys = Lookup(batch.select(*BAR_KEY).dropna(), BAR_KEY)
+        dates = self.table.partitions_of(with_date(keys.table, "bar_time"))
         if dates:
-            self.table.replace(dates, with_date(current_bars(self.read(dates).unionByName(batch)), "bar_time"))
+            merged = merge_rows(self.read(dates), batch, keys, current_bars)
+            self.table.replace(dates, with_date(merged, "bar_time"))
         return dates
 
     def read(self, dates: list[str] | None = None) -> DataFrame:

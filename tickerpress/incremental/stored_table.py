@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerpress.sources import filesystem
+from tickerpress.sources.tables import no_rows
 
 
 class StoredTable:
@@ -63,7 +64,7 @@ class StoredTable:
             by_folder.setdefault(folders[partition], []).append(partition)
         reader, column = self.spark.read.schema(self.schema), F.col(self.partition)
         parts = [reader.parquet(f"{self.path}/{folder}").where(column.isin(own)) for folder, own in by_folder.items()]
-        return reduce(DataFrame.union, parts) if parts else reader.parquet()
+        return reduce(DataFrame.union, parts) if parts else no_rows(self.spark, self.schema)
 
     def replace(self, partitions: Iterable[str], rows: DataFrame, batch_no: int | None = None) -> None:
         """Make ``rows`` the content of the given partitions, all at once. Other partitions stay as they are."""

@@ -2,31 +2,69 @@
 
 import numpy as np
 
-# A standardised feature with less unexplained variance than this is a combination of those already in the model.
-_DEPENDENT = 1e-10
+# The unexplained share of variance below which a feature is a combination of those already in the model.
+_DEPENDENT = 1e-12
+
+# Relative sizes below which two events count as simultaneous, an inverse as accurate, and a weight as zero.
 _TIE = 1e-9
+_DRIFT = 1e-8
+_NEGLIGIBLE_WEIGHT = 1e-4
 
 
-def _sweep(table: np.ndarray, k: int) -> None:
-    """Goodnight's sweep operator: bring feature ``k`` into the regression held in ``table``, or take it out again.
+class _ActiveSet:
+    """The features in a regression, with the inverse of their correlation matrix kept current as they change."""
 
-    The table starts as the features' covariances with the target's as a last column. That column then holds the
-    coefficients of the features that are in, and the others' covariances with the residual.
-    """
-    pivot, row, column = table[k, k], table[k].copy(), table[:, k].copy()
-    table -= np.outer(column, row / pivot)
-    table[k], table[:, k] = row / abs(pivot), column / abs(pivot)
-    table[k, k] = -1 / pivot
+    def __init__(self, gram: np.ndarray):
+        self.gram, self.members, self.inverse = gram, np.empty(0, np.intp), np.empty((0, 0))
+
+    def solve(self, right: np.ndarray) -> np.ndarray:
+        """Regression weights of the members for each row of ``right``. An inverse that has drifted is made anew."""
+        own = self.gram.take(self.members[:, None] * len(self.gram) + self.members)
+        weights = right @ self.inverse
+        residual = right - weights @ own
+        if np.abs(residual).sum() > _DRIFT * np.abs(right).sum():
+            self.inverse = np.linalg.inv(own)
+            return np.linalg.solve(own, right.T).T
+        return weights + residual @ self.inverse
+
+    def add(self, feature: int) -> bool:
+        """Take the feature in, unless the members already explain it."""
+        shared = self.gram[feature, self.members]
+        weights = self.solve(shared)
+        unexplained = self.gram[feature, feature] - shared @ weights
+        if unexplained <= _DEPENDENT * (1 + weights @ weights):
+            return False
+        border = np.append(weights, -1.0)
+        grown = np.outer(border, border / unexplained)
+        grown[:-1, :-1] += self.inverse
+        self.members, self.inverse = np.append(self.members, feature), grown
+        return True
+
+    def remove(self, feature: int) -> None:
+        stays = self.members != feature
+        (border,) = self.inverse[~stays]
+        shrunk = self.inverse - np.outer(border, border / border[~stays])
+        self.members, self.inverse = self.members[stays], shrunk[np.ix_(stays, stays)]
 
 
 def solve_least_squares(gram: np.ndarray, cross: np.ndarray, max_rank: int) -> np.ndarray:
     """Coefficients of standardised features, taken in order; NaN for one that adds nothing to those before it."""
-    table, kept = np.column_stack([gram, cross]), np.zeros(len(cross), bool)
-    for k in range(len(cross)):
-        if table[k, k] > _DEPENDENT and kept.sum() < max_rank:
-            _sweep(table, k)
-            kept[k] = True
-    return np.where(kept, table[:, -1], np.nan)
+    model, coefficients = _ActiveSet(gram), np.full(len(cross), np.nan)
+    for feature in range(len(cross)):
+        if len(model.members) < max_rank:
+            model.add(feature)
+    coefficients[model.members] = model.solve(cross[model.members])
+    return coefficients
+
+
+def _enter(model: _ActiveSet, feature: int, signs: np.ndarray, sizes: np.ndarray) -> None:
+    """Add a feature to the LASSO. A near copy of the members replaces the one whose coefficient it uses up first."""
+    while not model.add(feature):
+        members = model.members
+        uptake = signs[feature] * signs[members] * model.solve(model.gram[feature, members])
+        replaced = members[np.argmax(np.where(uptake > _NEGLIGIBLE_WEIGHT, uptake, 0) / sizes[members])]
+        model.remove(replaced)
+        signs[replaced] = 0.0
 
 
 def solve_lasso_path(gram: np.ndarray, cross: np.ndarray, penalties: np.ndarray) -> np.ndarray:
@@ -35,26 +73,34 @@ def solve_lasso_path(gram: np.ndarray, cross: np.ndarray, penalties: np.ndarray)
     The solution is linear in the penalty until a feature enters or leaves the model (Osborne, Presnell and
     Turlach, 2000), so the path is followed from one such event to the next. Of tied features the first is taken.
     """
-    table, signs = np.column_stack([gram, cross]), np.zeros(len(cross))
+    model, signs = _ActiveSet(gram), np.zeros(len(cross))
     path, solved = np.zeros((len(penalties), len(cross))), 0
     penalty = start = np.abs(cross).max(initial=0.0)
     for _ in range(100 * (len(cross) + 1)):
-        level, drift, active = table[:, -1], table[:, :-1] @ signs, signs != 0
+        # Coefficients are base - penalty * slope; covariances with the residual are level + penalty * drift.
+        active = model.members
+        base, slope = lines = model.solve(np.array([cross[active], signs[active]]))
+        explained, drift = lines @ gram[active]
+        level = cross - explained
+
         closing_speed = 1 - np.sign(level) * drift
-        may_enter = ~active & (closing_speed > _TIE) & (table.diagonal() > _DEPENDENT)
-        may_leave = signs * drift > _TIE
-        events = np.zeros(len(cross))
-        events[may_enter] = np.abs(level[may_enter]) / closing_speed[may_enter]
-        events[may_leave] = -level[may_leave] / drift[may_leave]
+        may_enter, may_leave = (signs == 0) & (closing_speed > _TIE), signs[active] * slope < -_TIE
+        events = np.divide(np.abs(level), closing_speed, out=np.zeros(len(cross)), where=may_enter)
+        events[active[may_leave]] = base[may_leave] / slope[may_leave]
         penalty = min(penalty, events.max(initial=0.0))
 
         reached = np.count_nonzero(penalties >= penalty * (1 - _TIE))
-        path[solved:reached] = (level + penalties[solved:reached, None] * drift) * active
+        path[solved:reached, active] = base - penalties[solved:reached, None] * slope
         solved = reached
         if solved == len(penalties):
             return np.where(np.abs(path) > _TIE * start, path, 0.0)
 
-        k = np.argmax(events >= penalty * (1 - _TIE))
-        signs[k] = 0.0 if active[k] else np.sign(level[k])
-        _sweep(table, k)
+        feature = np.argmax(events >= penalty * (1 - _TIE))
+        if signs[feature]:
+            model.remove(feature)
+            signs[feature] = 0.0
+        else:
+            signs[feature], sizes = np.sign(level[feature]), np.full(len(cross), _TIE * start)
+            sizes[active] += np.abs(base - penalty * slope)
+            _enter(model, feature, signs, sizes)
     raise ArithmeticError("The LASSO path does not end; the features are too close to collinear.")

@@ -7,19 +7,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerpress.functions.columns import ColumnOrName, as_column
+from tickerpress.functions.columns import ColumnOrName
 from tickerpress.functions.sentiment import PROBABILITIES
 from tickerpress.functions.text import text_hash
 from tickerpress.models.text_models import MAX_TOKENS, TextModel
 from tickerpress.operators.joins import join_lookup
 from tickerpress.operators.sentiment import with_sentiment_scores
 
-BATCH_SIZE = 16
 
-
-def model_output(
-    text: ColumnOrName, model: TextModel, batch_size: int = BATCH_SIZE, max_tokens: int = MAX_TOKENS
-) -> Column:
+def model_output(text: ColumnOrName, model: TextModel, batch_size: int = 16, max_tokens: int = MAX_TOKENS) -> Column:
     """The model's ``array<float>`` for each text; a null text counts as empty.
 
     Texts of similar length are batched together, to save padding. Output of the wrong width, or that is not
@@ -44,20 +40,22 @@ def model_output(
 
 
 def embed_text(
-    df: DataFrame, text: ColumnOrName, model: TextModel, name: str = "embedding", batch_size: int = BATCH_SIZE
+    df: DataFrame, text: str, model: TextModel, name: str = "embedding", keep_text: bool = True
 ) -> DataFrame:
-    """Add :func:`model_output` to rows whose texts may recur. Rows with equal texts get the very same vector."""
-    text = F.coalesce(as_column(text), F.lit(""))
-    keyed = df.withColumn("_text_hash", text_hash(text))
-    distinct = keyed.select("_text_hash", text.alias("text")).dropDuplicates(["_text_hash"])
-    vectors = distinct.select("_text_hash", model_output("text", model, batch_size).alias(name))
-    return join_lookup(keyed, vectors, ["_text_hash"]).drop("_text_hash")
+    """Add :func:`model_output` to rows whose texts may recur. Rows with equal texts get the very same vector.
+
+    Without ``keep_text`` the text column is dropped before the vectors are joined back, and so is not shuffled.
+    """
+    keyed = df.withColumn("_text_hash", text_hash(F.coalesce(text, F.lit(""))))
+    distinct = keyed.select("_text_hash", text).dropDuplicates(["_text_hash"])
+    vectors = distinct.select("_text_hash", model_output(text, model).alias(name))
+    return join_lookup(keyed if keep_text else keyed.drop(text), vectors, ["_text_hash"], "left").drop("_text_hash")
 
 
-def score_sentiment(df: DataFrame, text: str, classifier: TextModel, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Add ``has_text``, the classifier's three probabilities and the ``sentiment_score``, which are 0 without text."""
+def score_sentiment(df: DataFrame, text: str, classifier: TextModel) -> DataFrame:
+    """Replace the text by ``has_text``, three probabilities and the ``sentiment_score``, which are 0 without text."""
     if classifier.width != len(PROBABILITIES):
         raise ValueError("A sentiment classifier must give three logits: positive, negative and neutral.")
     flagged = df.withColumn("has_text", F.col(text).isNotNull())
-    with_logits = embed_text(flagged, text, classifier, "_logits", batch_size)
+    with_logits = embed_text(flagged, text, classifier, "_logits", keep_text=False)
     return with_sentiment_scores(with_logits, "_logits", F.col("has_text")).drop("_logits")

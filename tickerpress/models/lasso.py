@@ -41,7 +41,7 @@ def _candidates(everything: Moments, folds: int, steps: int) -> tuple[float, np.
     """The least penalty that zeroes every coefficient, and the penalties to try: none if there is nothing to choose."""
     _, cross, _ = everything.standardized()
     highest = float(np.abs(cross).max())
-    if highest <= 1e-12 * np.sqrt(everything.scatter[-1, -1] / everything.n):
+    if highest <= 1e-12 * (everything.high[-1] - everything.low[-1]):
         return 0.0, np.empty(0)
     if everything.n < folds:
         return highest, np.empty(0)

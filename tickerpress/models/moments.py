@@ -1,5 +1,6 @@
 """Mergeable first and second moments per group and fold: all that a linear model needs to know of its rows."""
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -24,46 +25,64 @@ def symmetric(triangle: np.ndarray, width: int) -> np.ndarray:
     return matrix
 
 
+def _compact(factor: np.ndarray) -> np.ndarray:
+    """A factor of the cross products or, once it has too many rows to be the smaller form, the products themselves."""
+    return factor if 2 * len(factor) < factor.shape[1] else factor.T @ factor
+
+
 @dataclass(frozen=True)
 class Moments:
-    """Row count, means, extremes and centred cross products of a matrix whose last column is the target."""
+    """Row count, means, extremes and centred cross products of a matrix whose last column is the target.
+
+    ``spread`` holds the cross products as a square matrix or, for few rows of many features, as a short factor of it.
+    """
 
     n: int
     mean: np.ndarray
     low: np.ndarray
     high: np.ndarray
-    scatter: np.ndarray
+    spread: np.ndarray
 
     @classmethod
     def of(cls, matrix: np.ndarray) -> "Moments":
         mean = matrix.mean(axis=0)
-        centred = matrix - mean
-        return cls(len(matrix), mean, matrix.min(axis=0), matrix.max(axis=0), centred.T @ centred)
+        return cls(len(matrix), mean, matrix.min(axis=0), matrix.max(axis=0), _compact(matrix - mean))
+
+    @property
+    def is_factored(self) -> bool:
+        return len(self.spread) < len(self.mean)
+
+    def scatter(self) -> np.ndarray:
+        return self.spread.T @ self.spread if self.is_factored else self.spread
 
     def merge(self, other: "Moments") -> "Moments":
         """The moments of both sets of rows, without cancellation (Chan, Golub and LeVeque, 1979)."""
         n, gap = self.n + other.n, other.mean - self.mean
-        scatter = self.scatter + other.scatter + np.outer(gap, gap * (self.n * other.n / n))
+        between = gap * math.sqrt(self.n * other.n / n)
+        if self.is_factored and other.is_factored:
+            spread = _compact(np.vstack([self.spread, other.spread, between]))
+        else:
+            spread = self.scatter() + other.scatter() + np.outer(between, between)
         mean = self.mean + gap * (other.n / n)
-        return Moments(n, mean, np.minimum(self.low, other.low), np.maximum(self.high, other.high), scatter)
+        return Moments(n, mean, np.minimum(self.low, other.low), np.maximum(self.high, other.high), spread)
 
     def to_bytes(self) -> bytes:
-        triangle = self.scatter[np.tri(len(self.mean), dtype=bool)]
-        return np.concatenate([[self.n, len(self.mean)], self.mean, self.low, self.high, triangle]).tobytes()
+        cells = self.spread.ravel() if self.is_factored else self.spread[np.tri(len(self.mean), dtype=bool)]
+        return np.concatenate([[self.n, *self.spread.shape], self.mean, self.low, self.high, cells]).tobytes()
 
     @classmethod
     def from_bytes(cls, packed: bytes) -> "Moments":
         values = np.frombuffer(packed)
-        n, width = int(values[0]), int(values[1])
-        mean, low, high, triangle = np.split(values[2:], [width, 2 * width, 3 * width])
-        return cls(n, mean, low, high, symmetric(triangle, width))
+        n, rows, width = map(int, values[:3])
+        mean, low, high, cells = np.split(values[3:], [width, 2 * width, 3 * width])
+        return cls(n, mean, low, high, cells.reshape(rows, width) if rows < width else symmetric(cells, width))
 
     def standardized(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The features' correlations, their standardised covariances with the target, and the scale of each.
 
         The scale is one over the population deviation, and 0 for a constant feature.
         """
-        covariance = self.scatter / self.n
+        covariance = self.scatter() / self.n
         varies = (self.low < self.high) & (covariance.diagonal() > 0)
         scale = np.divide(1, np.sqrt(covariance.diagonal()), out=np.zeros(len(varies)), where=varies)[:-1]
         return covariance[:-1, :-1] * np.outer(scale, scale), covariance[:-1, -1] * scale * varies[-1], scale
@@ -71,8 +90,8 @@ class Moments:
     def squared_errors(self, intercepts: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
         """The sum of squared residuals of these rows under each of several linear models."""
         weights = np.column_stack([-coefficients, np.ones(len(coefficients))])
-        spread = np.einsum("ij,ij->i", weights @ self.scatter, weights)
-        return np.maximum(spread, 0.0) + self.n * (weights @ self.mean - intercepts) ** 2
+        about_mean = np.einsum("ij,ij->i", weights @ self.scatter(), weights)
+        return np.maximum(about_mean, 0.0) + self.n * (weights @ self.mean - intercepts) ** 2
 
 
 def _moments_row(group: str, fold: int, origin: int, moments: Moments) -> pa.RecordBatch:

@@ -9,6 +9,7 @@ from tickerpress.functions.numbers import bar_return, binarize, finite, growth
 from tickerpress.functions.times import BLOCK_HOURS, wall_clock
 from tickerpress.functions.windows import pct_change
 
+BAR_KEY = ("symbol", "bar_time")
 PRICES = ("open_price", "high_price", "low_price", "close_price")
 OHLCV = (*PRICES, "volume")
 
@@ -32,7 +33,7 @@ def latest_versions(rows: DataFrame, keys: Sequence[str], version: str) -> DataF
 def current_bars(bars: DataFrame) -> DataFrame:
     """One bar per symbol and time, with corrections applied and repeats and untimed rows dropped."""
     timed = finite_prices(bars.where(F.col("bar_time").isNotNull()))
-    return latest_versions(timed, ["symbol", "bar_time"], "bar_id")
+    return latest_versions(timed, BAR_KEY, "bar_id")
 
 
 def current_quotes(quotes: DataFrame) -> DataFrame:

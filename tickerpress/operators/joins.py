@@ -1,6 +1,6 @@
 """Many-to-one joins that stay balanced whatever the size of the lookup side and the skew of the other."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,11 +58,22 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return Lookup(lookup, keys).join_to(rows, how)
 
 
-def label_symbols(rows: DataFrame, tracked: DataFrame, kind: str | None = None) -> DataFrame:
-    """Add ``kind`` and ``display_name`` where a symbol is tracked. With ``kind``, keep only such symbols.
+def merge_rows(
+    stored: DataFrame, arrived: DataFrame, arrived_keys: Lookup, combine: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Merge new rows into a table with one row per key, where ``combine`` reduces rows to one per key.
+
+    If the new keys fit a broadcast, the stored rows that they don't touch pass through without a shuffle.
+    """
+    if not arrived_keys.fits_broadcast:
+        return combine(stored.unionByName(arrived))
+    merged = combine(arrived_keys.join_to(stored, "left_semi").unionByName(arrived))
+    return merged.unionByName(arrived_keys.join_to(stored, "left_anti"))
+
+
+def label_symbols(rows: DataFrame, tracked: DataFrame) -> DataFrame:
+    """Add ``kind`` and ``display_name``, null where a symbol is not tracked.
 
     The tracked list is a stored table, so Spark checks its size and broadcasts it by itself.
     """
-    if kind is None:
-        return rows.join(tracked, "symbol", "left")
-    return rows.join(tracked.where(F.col("kind") == kind), "symbol")
+    return rows.join(tracked, "symbol", "left")

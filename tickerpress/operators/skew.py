@@ -14,13 +14,11 @@ SALT = "_salt"
 _MAX_HOT_KEYS = 100_000
 
 
-def salt_hot_keys(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str], spread_by: Sequence[str] | None = None
-) -> tuple[DataFrame, DataFrame]:
+def salt_hot_keys(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Add the column :data:`SALT` to both sides, so that no value of keys and salt holds too many ``rows``.
 
-    A hot key's rows are dealt out by a hash of ``spread_by`` (all columns by default), which a retried task
-    repeats exactly. Its ``partners`` are copied to every salt. Other keys get salt 0 and are not copied.
+    A hot key's rows are dealt out by a hash of their content, which a retried task repeats exactly. Its ``partners``
+    are copied to every salt. Other keys get salt 0 and are not copied.
     """
     limit = max_group_rows(rows.sparkSession)
     key_hash = F.xxhash64(*keys)
@@ -38,6 +36,6 @@ def salt_hot_keys(
         return df.withColumn("_key_hash", F.xxhash64(*as_in_rows)).join(F.broadcast(hot), "_key_hash", "left")
 
     salts = F.coalesce("_salts", F.lit(1))
-    dealt = with_salts(rows).withColumn(SALT, F.pmod(F.xxhash64(*(spread_by or rows.columns)), salts))
+    dealt = with_salts(rows).withColumn(SALT, F.pmod(F.xxhash64(*rows.columns), salts))
     copied = with_salts(partners).withColumn(SALT, F.explode(F.sequence(F.lit(0).cast("bigint"), salts - 1)))
     return dealt.drop("_key_hash", "_salts"), copied.drop("_key_hash", "_salts")

@@ -82,6 +82,7 @@ from tickerpress.plans.news.embeddings import (
     article_feature_vectors,
     embed_all_articles,
     embed_unique_articles,
+    encode_articles,
     lagged_embeddings_4h,
     lagged_embeddings_minute,
 )
@@ -140,6 +141,7 @@ __all__ = [
     "direction_study_minute",
     "embed_all_articles",
     "embed_unique_articles",
+    "encode_articles",
     "fund_daily_bars",
     "fund_daily_features",
     "fund_direction_predictions",

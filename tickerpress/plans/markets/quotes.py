@@ -17,19 +17,20 @@ from tickerpress.sources.outputs import Outputs
 from tickerpress.sources.tables import load_table, tracked_names
 
 
+def _labelled_returns(spark: SparkSession, data_dir: str, quotes: DataFrame) -> DataFrame:
+    return label_symbols(close_to_close_returns(current_quotes(quotes)), load_table(spark, data_dir, "tracked_symbols"))
+
+
 def quote_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute every quoted security's close-to-close daily returns, labelled where it is tracked."""
-    returns = close_to_close_returns(current_quotes(load_table(spark, data_dir, "daily_quotes")))
-    labelled = label_symbols(returns, load_table(spark, data_dir, "tracked_symbols"))
+    labelled = _labelled_returns(spark, data_dir, load_table(spark, data_dir, "daily_quotes"))
     return labelled.select("symbol", "quote_date", "kind", "display_name", "close_price", "daily_return")
 
 
 def _sector_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    tracked = load_table(spark, data_dir, "tracked_symbols")
-    quotes = load_table(spark, data_dir, "daily_quotes")
-    of_funds = label_symbols(quotes, tracked, "sector").select(*quotes.columns)
-    returns = close_to_close_returns(current_quotes(of_funds)).where(F.col("daily_return").isNotNull())
-    labelled = label_symbols(returns, tracked, "sector")
+    funds = list(tracked_names(spark, data_dir, "sector"))
+    quotes = load_table(spark, data_dir, "daily_quotes").where(F.col("symbol").isin(funds))
+    labelled = _labelled_returns(spark, data_dir, quotes).where(F.col("daily_return").isNotNull())
     return labelled.select("symbol", "quote_date", F.col("display_name").alias("sector"), "daily_return")
 
 

@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerpress.concurrency import together
 from tickerpress.functions.vectors import EMBEDDING_WIDTH, feature_names, name_list
 from tickerpress.models.inference import embed_text, model_output
-from tickerpress.models.text_models import STAND_IN_ENCODER, TextModel
+from tickerpress.models.text_models import STAND_IN_CLASSIFIER, STAND_IN_ENCODER, TextModel
 from tickerpress.operators.articles import dedup_articles, tidy_articles
 from tickerpress.operators.features import NewsSequence, feature_vectors
 from tickerpress.operators.ordering import number_rows
@@ -56,6 +57,28 @@ def embed_all_articles(
     return table.select("scrape_id", "published_at", "text", "embedding")
 
 
+def encode_articles(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    encoder: TextModel = STAND_IN_ENCODER,
+    classifier: TextModel = STAND_IN_CLASSIFIER,
+) -> DataFrame:
+    """Make the input table ``article_encodings`` with supplied models, so that the studies can use their output.
+
+    Give the input folder as ``output_dir`` to put the table in place. Rows without a full text get no logits. The
+    default models are stand-ins without trained weights.
+    """
+    scraped = tidy_articles(load_table(spark, data_dir, "scraped_articles"))
+    texts, full_texts = scraped.select("scrape_id", "text"), scraped.select("scrape_id", "article_text").dropna()
+    embeddings, logits = together(
+        spark,
+        lambda: embed_text(texts, "text", encoder, keep_text=False),
+        lambda: embed_text(full_texts, "article_text", classifier, "logits", keep_text=False),
+    )
+    return Outputs(spark, output_dir).table("article_encodings.parquet", embeddings.join(logits, "scrape_id", "left"))
+
+
 def block_sequence(grid: DataFrame, encodings: DataFrame) -> NewsSequence:
     """The grid's rows, placeholders included. An article uses the embedding of its first copy."""
     return NewsSequence(grid.select("row_no", *GRID_KEY, "block_no", "first_scrape_id"), "first_scrape_id", encodings)

@@ -2,11 +2,13 @@
 
 import re
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
+_OBSERVATION_SECONDS = 5
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,7 +35,14 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def materialize_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """Like :func:`materialize`, also returning the named aggregates, gathered in the same pass."""
-    observation = Observation()
-    stored = materialize(df.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    return stored, observation.get
+    """Like :func:`materialize`, also returning the named aggregates, gathered in the same pass.
+
+    They travel on Spark's listener bus, which may drop them under load. Then they are computed from the checkpoint.
+    """
+    named = [value.alias(name) for name, value in aggregates.items()]
+    observation, observed = Observation(), {}
+    stored = materialize(df.observe(observation, *named))
+    waiter = threading.Thread(target=lambda: observed.update(observation.get), daemon=True)
+    waiter.start()
+    waiter.join(_OBSERVATION_SECONDS)
+    return stored, observed or stored.agg(*named).first().asDict()

@@ -13,10 +13,11 @@ from itertools import islice
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickerpress.operators.bars import OHLCV
 from tickerpress.operators.ordering import number_rows
-from tickerpress.sources.tables import SCHEMAS, empty_table
+from tickerpress.sources.tables import SCHEMAS
 
 # The columns of the scraper's and the fund vendor's CSV files, by the name they have in the table.
 SCRAPER_HEADERS = {
@@ -45,7 +46,7 @@ def _from_file_name(pattern: str) -> Column:
 
 
 def _as_table(df: DataFrame, table: str) -> DataFrame:
-    fields = empty_table(df.sparkSession, table).schema
+    fields = StructType.fromDDL(SCHEMAS[table])
     return df.select(*(F.col(field.name).try_cast(field.dataType).alias(field.name) for field in fields))
 
 

@@ -63,9 +63,10 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
-def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    """No rows, with the declared schema of an input table."""
-    return spark.read.schema(SCHEMAS[name]).parquet()
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(1).select(F.lit(None).cast(row_type).alias("row")).select("row.*").limit(0)
 
 
 def short_list(df: DataFrame, what: str) -> list[Row]:
