@@ -88,6 +88,12 @@ def test_vectors_are_cut_padded_and_filled(spark):
     assert evaluate(spark, vectors.count_missing(fixed), "array<float>", rows) == [0, 0, 2, 2, 1, 3]
 
 
+def test_term_counts_become_an_mllib_vector(spark):
+    vector = vectors.sparse_ml_vector(F.lit(4), "x.indices", "x.counts")
+    (found,) = evaluate(spark, vector, "struct<indices: array<int>, counts: array<bigint>>", [([0, 2], [3, 1])])
+    assert found.toArray().tolist() == [3, 0, 1, 0]
+
+
 def test_feature_names_state_their_true_offset():
     assert vectors.feature_names(2, [0, 5]) == ["emb_1", "emb_2", "emb_1_lag5", "emb_2_lag5"]
     assert vectors.EmbeddingFeature.parse("emb_70_lag1") == (70, 1)

@@ -29,6 +29,14 @@ def test_copies_merge_field_by_field(spark):
     ]
 
 
+def test_articles_of_the_same_second_are_ordered_by_their_whole_text(spark):
+    texts = [opening * 300 + ending for ending in "😀zｚaZ" for opening in "cab"]
+    rows = [(n, date(2024, 1, 1), "09:00:00", None, text, None, None, None) for n, text in enumerate(texts)]
+    with settings(spark, AS_IF_HUGE):
+        numbered = tuples(dedup_articles(input_frame(spark, "scraped_articles", rows), ["first_scrape_id"]))
+    assert [texts[first] for _, first in numbered] == sorted(texts)
+
+
 def test_the_grid_covers_only_dates_with_news_and_numbers_its_rows(spark):
     moments = [datetime(2024, 1, 1, 5), datetime(2024, 1, 1, 6), datetime(2024, 1, 3, 23), None]
     articles = spark.createDataFrame(list(enumerate(moments, 1)), "article_no bigint, published_at timestamp_ntz")

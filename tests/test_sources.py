@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, input_frame, settings, stated, tuples, write_inputs
 from tickerpress import plans, scratch
+from tickerpress.operators.lists import MAX_LIST_ENTRIES, short_list
 from tickerpress.scratch import new_folder, shared_folder
 from tickerpress.sources import landed
 from tickerpress.sources.files import read_csv, read_table, write_table
 from tickerpress.sources.news_responses import ingest_responses
 from tickerpress.sources.sentiment_files import daily_sentiment_by_file, resolve_columns
-from tickerpress.sources.tables import MAX_LIST_ENTRIES, SchemaError, load_table, short_list
+from tickerpress.sources.tables import SchemaError, load_table
 
 NOW = datetime(2024, 1, 1)
 

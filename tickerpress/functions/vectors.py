@@ -1,12 +1,14 @@
-"""Embedding vectors and the names of their dimensions. Dimensions count from 1."""
+"""Vectors, and the names of an embedding's dimensions, which count from 1."""
 
 import math
 import re
 from collections.abc import Iterable
 from typing import NamedTuple
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickerpress.functions.columns import ColumnOrName, as_column
 from tickerpress.functions.numbers import finite
@@ -73,3 +75,10 @@ def fill_vector(vector: ColumnOrName, value: float = 0.0) -> Column:
 def count_missing(vector: ColumnOrName) -> Column:
     """The number of elements that :func:`fill_vector` replaces."""
     return F.when(_all_finite(vector), 0).otherwise(F.size(F.filter(vector, lambda element: finite(element).isNull())))
+
+
+def sparse_ml_vector(size: ColumnOrName, indices: ColumnOrName, values: ColumnOrName) -> Column:
+    """An MLlib sparse vector from ascending indices and their values, so that term counts can feed any estimator."""
+    fields = {"type": F.lit(0), "size": size, "indices": indices, "values": values}
+    stored = F.to_json(F.struct(F.struct(*(as_column(value).alias(name) for name, value in fields.items())).alias("v")))
+    return F.from_json(stored, StructType().add("v", VectorUDT()))["v"]

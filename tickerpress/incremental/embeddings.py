@@ -15,6 +15,7 @@ from tickerpress.session import compute_partitions
 
 _log = logging.getLogger(__name__)
 
+_MIN_TEXTS_PER_TASK = 500
 _SCHEMA = "text_hash binary, first_scrape_id bigint, run_no int, embedding array<float>"
 
 
@@ -35,9 +36,10 @@ class EmbeddingStore:
         firsts = texts.groupBy(text_hash("text").alias("text_hash")).agg(F.min("scrape_id").alias("scrape_id"))
         unknown = firsts.join(self.table.read(), "text_hash", "left_anti")
         lacking, found = materialize_and_measure(unknown, texts=F.count("*"))
+        tasks = min(compute_partitions(self.table.spark), found["texts"] // _MIN_TEXTS_PER_TASK + 1)
         encoded = (
             lacking.join(texts, "scrape_id")
-            .repartition(compute_partitions(self.table.spark), "text_hash")
+            .repartition(tasks, "text_hash")
             .withColumnRenamed("scrape_id", "first_scrape_id")
             .withColumns({"run_no": F.lit(run_no), "embedding": model_output("text", self.encoder)})
         )

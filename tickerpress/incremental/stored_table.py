@@ -25,21 +25,22 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition: str):
         self.spark, self.path, self.partition = spark, str(path).rstrip("/"), partition
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._seen = {"number": 0, "batch_no": None, "changed": [], "folders": {}}
 
     def _version_path(self, number: int) -> str:
         return f"{self.path}/versions/{number}.json"
 
     def _latest(self) -> dict:
         """The newest version. Versions are numbered without gaps, so it is found by bisection."""
-        number, step = 0, 1
+        number, step = self._seen["number"], 1
         while step:
             if filesystem.exists(self.spark, self._version_path(number + step)):
                 number, step = number + step, step * 2
             else:
                 step //= 2
-        if not number:
-            return {"number": 0, "batch_no": None, "changed": [], "folders": {}}
-        return json.loads(filesystem.read_text(self.spark, self._version_path(number)))
+        if number > self._seen["number"]:
+            self._seen = json.loads(filesystem.read_text(self.spark, self._version_path(number)))
+        return self._seen
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The distinct partitions of some rows, as text."""

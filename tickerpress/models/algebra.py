@@ -12,39 +12,50 @@ _NEGLIGIBLE_WEIGHT = 1e-4
 
 
 class _ActiveSet:
-    """The features in a regression, with the inverse of their correlation matrix kept current as they change."""
+    """The features in a regression, with their rows of the correlation matrix and the inverse of their own block."""
 
     def __init__(self, gram: np.ndarray):
-        self.gram, self.members, self.inverse = gram, np.empty(0, np.intp), np.empty((0, 0))
+        self.gram, self.members = gram, np.empty(0, np.intp)
+        self._rows, self._block, self._inverse = (np.zeros(gram.shape) for _ in range(3))
+
+    def rows(self) -> np.ndarray:
+        return self._rows[: len(self.members)]
 
     def solve(self, right: np.ndarray) -> np.ndarray:
         """Regression weights of the members for each row of ``right``. An inverse that has drifted is made anew."""
-        own = self.gram.take(self.members[:, None] * len(self.gram) + self.members)
-        weights = right @ self.inverse
-        residual = right - weights @ own
+        k = len(self.members)
+        block, inverse = self._block[:k, :k], self._inverse[:k, :k]
+        weights = right @ inverse
+        residual = right - weights @ block
         if np.abs(residual).sum() > _DRIFT * np.abs(right).sum():
-            self.inverse = np.linalg.inv(own)
-            return np.linalg.solve(own, right.T).T
-        return weights + residual @ self.inverse
+            inverse[:] = np.linalg.inv(block)
+            return np.linalg.solve(block, right.T).T
+        return weights + residual @ inverse
 
     def add(self, feature: int) -> bool:
         """Take the feature in, unless the members already explain it."""
-        shared = self.gram[feature, self.members]
-        weights = self.solve(shared)
-        unexplained = self.gram[feature, feature] - shared @ weights
-        if unexplained <= _DEPENDENT * (1 + weights @ weights):
+        k, members = len(self.members), np.append(self.members, feature)
+        shared = self.gram[feature, members]
+        border = np.append(-self.solve(shared[:k]), 1.0)
+        unexplained = shared @ border
+        if unexplained <= _DEPENDENT * (border @ border):
             return False
-        border = np.append(weights, -1.0)
-        grown = np.outer(border, border / unexplained)
-        grown[:-1, :-1] += self.inverse
-        self.members, self.inverse = np.append(self.members, feature), grown
+        self.members, self._rows[k] = members, self.gram[feature]
+        self._block[k, : k + 1] = self._block[: k + 1, k] = shared
+        self._inverse[k, : k + 1] = self._inverse[: k + 1, k] = 0.0
+        self._inverse[: k + 1, : k + 1] += np.outer(border, border / unexplained)
         return True
 
     def remove(self, feature: int) -> None:
-        stays = self.members != feature
-        (border,) = self.inverse[~stays]
-        shrunk = self.inverse - np.outer(border, border / border[~stays])
-        self.members, self.inverse = self.members[stays], shrunk[np.ix_(stays, stays)]
+        """Drop a member; the last one takes its slot."""
+        k, slot = len(self.members), np.argmax(self.members == feature)
+        border = self._inverse[slot, :k]
+        self._inverse[:k, :k] -= np.outer(border, border / border[slot])
+        self.members = np.where(self.members == feature, self.members[-1], self.members)[:-1]
+        self._rows[slot] = self._rows[k - 1]
+        for square in (self._block, self._inverse):
+            square[slot, :k] = square[k - 1, :k]
+            square[:k, slot] = square[:k, k - 1]
 
 
 def solve_least_squares(gram: np.ndarray, cross: np.ndarray, max_rank: int) -> np.ndarray:
@@ -80,7 +91,7 @@ def solve_lasso_path(gram: np.ndarray, cross: np.ndarray, penalties: np.ndarray)
         # Coefficients are base - penalty * slope; covariances with the residual are level + penalty * drift.
         active = model.members
         base, slope = lines = model.solve(np.array([cross[active], signs[active]]))
-        explained, drift = lines @ gram[active]
+        explained, drift = lines @ model.rows()
         level = cross - explained
 
         closing_speed = 1 - np.sign(level) * drift

@@ -21,11 +21,11 @@ from tickerpress.functions.numbers import finite
 from tickerpress.functions.vectors import name_list
 from tickerpress.models.algebra import solve_lasso_path
 from tickerpress.models.moments import Moments, fold_moments
+from tickerpress.operators.lists import short_list
 from tickerpress.operators.metrics import regression_metrics
 from tickerpress.operators.splits import FOLDS, SEED, assign_folds
 from tickerpress.scratch import materialize
 from tickerpress.session import compute_partitions
-from tickerpress.sources.tables import short_list
 
 STEPS = 100
 

@@ -96,5 +96,7 @@ def dedup_articles(scraped: DataFrame, columns: Sequence[str] = ARTICLE_FIELDS)
     """
     sort_only = [name for name in ("published_at", "text") if name not in columns]
     articles = distinct_articles(scraped).select(*columns, *sort_only)
-    order = [F.asc_nulls_last("published_at"), "text"]
-    return number_rows(articles, order, "article_no", drop=sort_only).select("article_no", *columns)
+    by_time = F.asc_nulls_last("published_at")
+    # Articles are sorted by their whole text. Only the boundaries between slices make do with its opening.
+    boundaries = [by_time, F.substring("text", 1, 128)]
+    return number_rows(articles, [by_time, "text"], "article_no", sort_only, boundaries).select("article_no", *columns)

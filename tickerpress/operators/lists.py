@@ -1,0 +1,13 @@
+"""Lists that don't grow with the data, such as the tracked symbols or the stop words."""
+
+from pyspark.sql import DataFrame, Row
+
+MAX_LIST_ENTRIES = 20_000
+
+
+def short_list(df: DataFrame, what: str) -> list[Row]:
+    """The sorted rows of such a list, so that they can become constants of a plan. Its size is checked."""
+    rows = df.limit(MAX_LIST_ENTRIES + 1).collect()
+    if len(rows) > MAX_LIST_ENTRIES:
+        raise ValueError(f"The list of {what} has over {MAX_LIST_ENTRIES} entries.")
+    return sorted(rows)

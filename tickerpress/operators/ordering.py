@@ -14,6 +14,8 @@ from tickerpress.functions.columns import ColumnOrName
 from tickerpress.operators.joins import join_lookup
 from tickerpress.scratch import materialize
 
+Order = Sequence[ColumnOrName]
+
 _SLICE, _POSITION, _CHUNK = "_slice", "_position", "_chunk"
 
 # monotonically_increasing_id() keeps a row's position within its partition in the lower 33 bits.
@@ -22,9 +24,9 @@ _POSITION_MASK = (1 << 33) - 1
 CHUNK_ROWS = 1024
 
 
-def _sorted_slices(df: DataFrame, order: Sequence[ColumnOrName], drop: Sequence[str] = ()) -> DataFrame:
+def _sorted_slices(df: DataFrame, order: Order, drop: Sequence[str] = (), slice_by: Order = ()) -> DataFrame:
     """Tag rows with their slice and position in it. The checkpoint pins the sampled slice boundaries."""
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order).drop(*drop)
+    ordered = df.repartitionByRange(*(slice_by or order)).sortWithinPartitions(*order).drop(*drop)
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
     return materialize(ordered.withColumns({_SLICE: F.spark_partition_id(), _POSITION: position}))
 
@@ -35,12 +37,13 @@ def _join_slice_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str])
     return join_lookup(rows.withColumn("_part", part), summary.withColumn("_part", part).drop(*by, _SLICE), ["_part"])
 
 
-def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str, drop: Sequence[str] = ()) -> DataFrame:
+def number_rows(df: DataFrame, order: Order, name: str, drop: Sequence[str] = (), slice_by: Order = ()) -> DataFrame:
     """Number all rows 1..N without gaps. The result is materialised, with its partitions in that order.
 
-    ``drop`` names wide columns that only serve the sort and need not be kept.
+    Two options help with wide sort keys. ``drop`` names columns that only serve the sort. ``slice_by`` is a shorter
+    key that never contradicts ``order``; it keeps small the sample from which Spark picks the slice boundaries.
     """
-    slices = _sorted_slices(df, order, drop)
+    slices = _sorted_slices(df, order, drop, slice_by)
     sizes = dict(map(tuple, slices.groupBy(_SLICE).count().collect()))
     first_numbers = [1]
     for index in range(max(sizes, default=0)):
@@ -49,7 +52,7 @@ def number_rows(df: DataFrame, order: Sequence[ColumnOrName], name: str, drop: S
     return slices.withColumn(name, first_number + F.col(_POSITION)).drop(_SLICE, _POSITION)
 
 
-def number_within(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], name: str, size: str) -> DataFrame:
+def number_within(df: DataFrame, by: Sequence[str], order: Order, name: str, size: str) -> DataFrame:
     """Number each group's rows from 1 in the column ``name``, and give the group's row count in ``size``."""
     slices = _sorted_slices(df, [*by, *order])
     group = Window.partitionBy(*by)
@@ -64,7 +67,7 @@ def number_within(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName
     return _join_slice_summary(slices, summary, by).select(*df.columns, number.alias(name), size)
 
 
-def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], values: Sequence[str]) -> DataFrame:
+def running_totals(df: DataFrame, by: Sequence[str], order: Order, values: Sequence[str]) -> DataFrame:
     """For each of the non-null ``values``, add ``<value>_so_far`` (this row included) and ``<value>_total``."""
     slices = _sorted_slices(df, [*by, *order])
     group = Window.partitionBy(*by)

@@ -1,19 +1,19 @@
 """Estimates from mergeable sketches, whose size does not grow with the data."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerpress.functions.columns import ColumnOrName, as_column
-
 _MERGE_GROUPS = 64
 
 
-def distinct_estimate(value: ColumnOrName) -> Column:
-    """Aggregate: the number of distinct non-null values, with a standard error under 1%."""
-    value = as_column(value)
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), 14))
+def distinct_estimates(df: DataFrame, by: Sequence[str], **values: Column) -> DataFrame:
+    """Per group, its ``n_rows`` and the number of distinct non-null ``values``, with a standard error under 1%."""
+    hashes = (F.when(value.isNotNull(), F.xxhash64(value)).alias(name) for name, value in values.items())
+    estimates = (F.hll_sketch_estimate(F.hll_sketch_agg(name, 14)).alias(name) for name in values)
+    return df.select(*by, *hashes).groupBy(*by).agg(F.count("*").alias("n_rows"), *estimates)
 
 
 def frequent_items(df: DataFrame, column: str, min_share: float) -> DataFrame:

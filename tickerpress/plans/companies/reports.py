@@ -10,6 +10,7 @@ from tickerpress.functions.vectors import EMBEDDING_WIDTH
 from tickerpress.operators import triggers
 from tickerpress.operators.features import NewsSequence
 from tickerpress.operators.joins import Lookup
+from tickerpress.operators.lists import short_list
 from tickerpress.operators.ranking import with_place
 from tickerpress.operators.reshape import melt_metrics
 from tickerpress.plans.companies.direction import MINUTE_FEATURES, minute_direction
@@ -19,7 +20,7 @@ from tickerpress.plans.news.embeddings import load_minute_sequence
 from tickerpress.plans.news.triggers import find_triggers, load_articles_in_sequence
 from tickerpress.scratch import materialize
 from tickerpress.sources.outputs import Outputs
-from tickerpress.sources.tables import short_list, stop_list
+from tickerpress.sources.tables import stop_list
 
 
 def deliver_trigger_report(

@@ -55,7 +55,7 @@ class _Stages:
         self.companies = tracked_companies(spark, data_dir)
         self.stop_words = stop_list(spark, data_dir)
         sizes = {name: filesystem.total_bytes(spark, table_path(data_dir, name)) for name in _INPUTS}
-        self._made_from = json.dumps({"data_dir": str(data_dir), "bytes": sizes, "width": width})
+        self._made_from = json.dumps({"data_dir": str(data_dir).rstrip("/"), "bytes": sizes, "width": width})
 
     def _marker(self, stage: str) -> str:
         return f"{self.outputs.path(stage)}/_STAGE_FINISHED"

@@ -14,7 +14,7 @@ from tickerpress.operators.grid import block_grid, block_spine
 from tickerpress.operators.ranking import histogram
 from tickerpress.operators.reshape import conform
 from tickerpress.operators.sentiment import class_counts
-from tickerpress.operators.sketches import distinct_estimate, frequent_items
+from tickerpress.operators.sketches import distinct_estimates, frequent_items
 from tickerpress.operators.terms import remove_stop_words
 from tickerpress.scratch import materialize
 from tickerpress.sources.files import read_csv
@@ -52,6 +52,7 @@ def _profile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the profile needs of each scraped row."""
     return tidy_articles(load_table(spark, data_dir, "scraped_articles")).select(
         minute_start("published_at").alias("minute_start"),
+        F.col("text").isNotNull().alias("has_text"),
         word_count("text").alias("words"),
         sentiment_class("sentiment").alias("sentiment_class"),
     )
@@ -67,7 +68,7 @@ def _mix_by_minute(rows: DataFrame) -> DataFrame:
 
 
 def _length_histogram(rows: DataFrame) -> DataFrame:
-    bins = histogram(rows, "words", WORDS_PER_BIN).dropna(subset="bin_no")
+    bins = histogram(rows.where("has_text"), "words", WORDS_PER_BIN)
     return bins.select((F.col("bin_no") * WORDS_PER_BIN).alias("bin_center"), F.col("n").alias("n_articles"))
 
 
@@ -114,15 +115,9 @@ def article_csv_roundtrip(spark: SparkSession, data_dir: str, output_dir: str |
 
 def approx_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each outlet's distinct texts and active minutes in one pass, from sketches of fixed size."""
-    return (
-        tidy_articles(load_table(spark, data_dir, "scraped_articles"))
-        .groupBy("source_title")
-        .agg(
-            F.count("*").alias("n_rows"),
-            distinct_estimate("text").alias("distinct_texts"),
-            distinct_estimate(minute_start("published_at")).alias("distinct_minutes"),
-        )
-    )
+    rows = tidy_articles(load_table(spark, data_dir, "scraped_articles"))
+    minute = minute_start("published_at")
+    return distinct_estimates(rows, ["source_title"], distinct_texts=F.col("text"), distinct_minutes=minute)
 
 
 def approx_top_terms(spark: SparkSession, data_dir: str, min_share: float = 0.0015) -> DataFrame:

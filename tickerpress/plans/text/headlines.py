@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpress.operators import terms
+from tickerpress.operators.lists import short_list
 from tickerpress.operators.ranking import top_rows
 from tickerpress.operators.terms import MIN_DOCUMENTS
 from tickerpress.scratch import materialize
 from tickerpress.sources.news_responses import HEADLINE_FIELDS, ingest_responses, number_headlines, response_headlines
 from tickerpress.sources.outputs import Outputs
-from tickerpress.sources.tables import load_table, short_list, stop_list
+from tickerpress.sources.tables import load_table, stop_list
 
 SEARCHED_FIELDS = ("title", "description", "content")
 

@@ -1,17 +1,24 @@
 """Session defaults, and the settings that decide when work is broadcast, salted or spread."""
 
 import re
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.tickerpress.maxGroupRows"
 MAX_FIT_CELLS = "spark.tickerpress.maxFitCells"
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SETTINGS_LOCK = threading.Lock()
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -41,7 +48,19 @@ def broadcast_budget(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions a shuffle starts with."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def shuffling_into(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Use another number of shuffle partitions, if one is given, for the streams started within the block."""
+    with _SETTINGS_LOCK:
+        before = shuffle_partitions(spark)
+        spark.conf.set(_SHUFFLE_PARTITIONS, partitions or before)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, before)
 
 
 def compute_partitions(spark: SparkSession) -> int:

@@ -2,10 +2,12 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickerpress.operators.lists import short_list
+
 _OHLCV = "open_price double, high_price double, low_price double, close_price double, volume bigint"
 
 SCHEMAS = {
@@ -28,8 +30,6 @@ SCHEMAS = {
 # Stored types that Parquet can read as the declared type without loss.
 _READABLE_AS = {("int", "bigint"), ("float", "double"), ("timestamp", "timestamp_ntz")}
 
-MAX_LIST_ENTRIES = 20_000
-
 
 class SchemaError(ValueError):
     """An input lacks a column that a job needs, or holds it in another type."""
@@ -69,14 +69,6 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(row_type).alias("row")).select("row.*").limit(0)
 
 
-def short_list(df: DataFrame, what: str) -> list[Row]:
-    """The sorted rows of a list that doesn't grow with the data, to become constants of a plan. Its size is checked."""
-    rows = df.limit(MAX_LIST_ENTRIES + 1).collect()
-    if len(rows) > MAX_LIST_ENTRIES:
-        raise ValueError(f"The list of {what} has over {MAX_LIST_ENTRIES} entries.")
-    return sorted(rows)
-
-
 def tracked_names(spark: SparkSession, data_dir: str, kind: str) -> dict[str, str]:
     """The display name of each tracked symbol of one kind, in symbol order."""
     tracked = load_table(spark, data_dir, "tracked_symbols").where(F.col("kind") == kind)

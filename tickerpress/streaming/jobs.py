@@ -21,6 +21,7 @@ from tickerpress.incremental.stored_table import StoredTable
 from tickerpress.operators.sentiment import daily_statistics
 from tickerpress.operators.terms import remove_stop_words
 from tickerpress.scratch import materialize
+from tickerpress.session import shuffling_into
 from tickerpress.sources.news_responses import distinct_headlines, response_headlines
 from tickerpress.sources.tables import SCHEMAS
 
@@ -38,18 +39,21 @@ class StreamJob:
     """A stream, the step that stores each of its micro-batches, and ``read``, which gives the table as it is now.
 
     The table and the stream's checkpoint lie under ``folder``; starting again with the same folder resumes the job.
+    ``state_partitions`` sizes Spark's state store, which the first start fixes for good.
     """
 
     stream: DataFrame
     store: Callable[[DataFrame, int], object]
     read: Callable[[], DataFrame]
     folder: str
+    state_partitions: int | None = None
 
     def start(self, **trigger) -> StreamingQuery:
         """Start the stream, with the keyword arguments of ``DataStreamWriter.trigger`` if any."""
         writer = self.stream.writeStream.outputMode("update").foreachBatch(self.store)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with shuffling_into(self.stream.sparkSession, self.state_partitions):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
         """Process all that has landed, stop, and return the table."""
@@ -57,7 +61,7 @@ class StreamJob:
         return self.read()
 
 
-def _keep_aggregate(totals: DataFrame, folder: str, key: Sequence[str]) -> StreamJob:
+def _keep_aggregate(totals: DataFrame, folder: str, key: Sequence[str], state_partitions: int) -> StreamJob:
     """Store a streaming aggregate, partitioned by its first key column. Updated rows replace the stored ones."""
     table = StoredTable(totals.sparkSession, f"{folder}/totals", totals.schema, key[0])
 
@@ -66,16 +70,22 @@ def _keep_aggregate(totals: DataFrame, folder: str, key: Sequence[str]) -> Strea
         partitions = table.partitions_of(updated)
         table.replace(partitions, table.read(partitions).join(updated, list(key), "left_anti").unionByName(updated))
 
-    return StreamJob(totals, store, table.read, folder)
+    return StreamJob(totals, store, table.read, folder, state_partitions)
 
 
 def daily_sentiment_job(scraped: DataFrame, folder: str) -> StreamJob:
-    """Keep the daily sentiment mean, deviation and count current as scraped rows arrive."""
-    return _keep_aggregate(daily_statistics(scraped), folder, ["news_date"])
+    """Keep the daily sentiment statistics current as scraped rows arrive. The state is a row per date."""
+    return _keep_aggregate(daily_statistics(scraped), folder, ["news_date"], state_partitions=4)
 
 
-def headline_terms_job(responses: DataFrame, folder: str, stop_words: Sequence[str]) -> StreamJob:
-    """Keep each language's word counts current as responses land. A response that comes again counts once."""
+def headline_terms_job(
+    responses: DataFrame, folder: str, stop_words: Sequence[str], state_partitions: int | None = None
+) -> StreamJob:
+    """Keep each language's word counts current as responses land. A response that comes again counts once.
+
+    The state holds a key per headline, by default in one partition per core.
+    """
+    state_partitions = state_partitions or responses.sparkSession.sparkContext.defaultParallelism
     headlines = distinct_headlines(response_headlines(responses), ["lang", "title"])
     titles = headlines.select("lang", letter_runs(clean_headline("title")).alias("words"))
     words = remove_stop_words(titles.select("*", F.posexplode_outer("words").alias("pos", "word")), stop_words)
@@ -85,7 +95,7 @@ def headline_terms_job(responses: DataFrame, folder: str, stop_words: Sequence[s
         .groupBy("lang", "word")
         .agg(F.count_if(first_in_title).alias("doc_freq"), F.count("*").alias("occurrences"))
     )
-    return _keep_aggregate(totals, folder, ["lang", "word"])
+    return _keep_aggregate(totals, folder, ["lang", "word"], state_partitions)
 
 
 def article_dedup_job(scraped: DataFrame, folder: str) -> StreamJob:
