@@ -46,6 +46,15 @@ def test_replacing_partitions_leaves_the_others_and_earlier_readers_alone(spark,
     assert len(table.unused_folders()) == 1
 
 
+def test_compaction_keeps_the_rows_and_the_memory_of_the_last_batch(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, "id bigint", "id")
+    for batch_no in range(3):
+        table.replace([str(batch_no)], spark.range(batch_no, batch_no + 1), batch_no)
+    table.compact()
+    assert tuples(table.read()) == [(0,), (1,), (2,)] and len(table.unused_folders()) == 3
+    assert [table.changed_by(batch_no) for batch_no in (1, 2, 3)] == [[], ["2"], None]
+
+
 def test_upserts_ignore_order_replays_and_stops(spark, odd_dir, tmp_path):
     rows = odd_tables()["company_bars"]
     first, second, third = (input_frame(spark, "company_bars", rows[part::3]) for part in range(3))

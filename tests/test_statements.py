@@ -79,6 +79,13 @@ def test_company_filter_and_column_pruning_reach_the_bar_scan(spark, small_dir,
     assert "high_price" not in scan and "volume" not in scan
 
 
+def test_the_panel_shuffles_grid_rows_once_before_prices_and_symbols_are_added(spark, small_dir, executed_plans):
+    plans.news_price_panel_4h(spark, small_dir)
+    above, below = executed_plans[-1].split("Exchange rangepartitioning")
+    assert "Generate explode" in above and "BroadcastHashJoin" in above
+    assert "Exchange hashpartitioning" not in above + below
+
+
 def test_block_news_never_shuffles_article_text(spark, small_dir):
     plan = physical_plan(plans.block_article_counts(spark, small_dir))
     assert not [line for line in plan.splitlines() if "Aggregate" in line and "text#" in line]

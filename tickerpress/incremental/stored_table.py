@@ -76,11 +76,15 @@ class StoredTable:
         version = {
             "number": latest["number"] + 1,
             "batch_no": latest["batch_no"] if batch_no is None else batch_no,
-            "changed": partitions,
+            "changed": latest["changed"] if batch_no is None else partitions,
             "folders": latest["folders"] | dict.fromkeys(partitions, folder),
         }
         filesystem.publish_text(self.spark, self._version_path(version["number"]), json.dumps(version))
 
+    def compact(self) -> None:
+        """Rewrite the table into one folder. Worth doing now and then, since a read plans one scan per folder."""
+        self.replace(self.partitions(), self.read())
+
     def unused_folders(self) -> list[str]:
         """The data folders that the current version no longer reads."""
         used = set(self._latest()["folders"].values())

@@ -37,6 +37,9 @@ class SymbolPrices:
 
     def beside(self, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
         """One row per news row and symbol, with that symbol's values of the row's period, else nulls."""
+        if order and self._packed.fits_broadcast:
+            # A broadcast join keeps this partitioning, so the sort below is local and the maps are never shuffled.
+            rows = rows.repartitionByRange(*map(F.asc_nulls_last, order))
         joined = self._packed.join_to(rows, "left")
         repeated = for_each_symbol(chronological(joined, order) if order else joined, self._symbols)
         own = repeated.withColumn("_own", F.try_element_at("_prices", F.col("symbol")))
