@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support import AS_IF_HUGE, assert_same_rows, settings, tuples
 from tickerpress.models.boosting import fit_boosted, mean_importance
-from tickerpress.models.trees import Block, BoostingSettings, add_trees, boost, quantile_edges
+from tickerpress.models.trees import BoostingSettings, HeldRows, add_trees, boost
 from tickerpress.plans.companies.direction import DirectionStudy
 from tickerpress.plans.funds.direction import predict_later_days
 from tickerpress.session import MAX_FIT_CELLS, MAX_GROUP_ROWS
@@ -30,12 +30,13 @@ def exhaustive_tree(x: np.ndarray, gradient: np.ndarray, curvature: np.ndarray,
     return values
 
 
-def test_trees_equal_those_of_an_exhaustive_search():
+def test_trees_equal_those_of_an_exhaustive_search(monkeypatch):
+    monkeypatch.setattr("tickerpress.models.trees.BLOCK_ROWS", 150)
     rng = np.random.default_rng(0)
     x = rng.integers(0, 12, size=(400, 3)).astype(float)
     label = (x[:, 0] + x[:, 1] + rng.normal(size=400) * 3 > 11).astype(int)
     x[rng.random(x.shape) < 0.1] = np.nan
-    trees, _ = boost(Block.of(x, label, np.ones(400, bool), quantile_edges(x, 64)), BoostingSettings(4, depth=2))
+    trees, _ = boost(HeldRows(x, label, np.ones(400, bool), 64), BoostingSettings(4, depth=2))
     margin = np.zeros(400)
     for _ in range(4):
         up = 1 / (1 + np.exp(-margin))

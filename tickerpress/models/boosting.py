@@ -20,7 +20,7 @@ from tickerpress.arrays import vector_matrix
 from tickerpress.concurrency import side_by_side
 from tickerpress.functions.numbers import binarize
 from tickerpress.functions.vectors import name_list
-from tickerpress.models.trees import NODE, Block, BoostingSettings, add_trees, boost, probability, quantile_edges
+from tickerpress.models.trees import NODE, Block, BoostingSettings, HeldRows, add_trees, boost, in_blocks, probability
 from tickerpress.operators.ordering import running_totals
 from tickerpress.operators.ranking import with_place
 from tickerpress.operators.reshape import assemble_features
@@ -58,9 +58,7 @@ def _model_row(group: str, trees: Sequence[np.ndarray], errors: np.ndarray) -> p
 
 
 def _fit_in_task(rows: pa.Table, settings: BoostingSettings) -> pa.Table:
-    features, label, is_fit = _training_arrays(rows)
-    block = Block.of(features, label, is_fit, quantile_edges(features[is_fit], settings.bins))
-    return _model_row(rows["group"][0].as_py(), *boost(block, settings))
+    return _model_row(rows["group"][0].as_py(), *boost(HeldRows(*_training_arrays(rows), settings.bins), settings))
 
 
 def _pack(block: Block) -> pa.RecordBatch:
@@ -133,7 +131,8 @@ def _score(rows: pa.Table, model: pa.Table) -> pa.Table:
         for name in NODE.names:
             nodes[name] = fields.field(name).to_numpy(zero_copy_only=False)
         trees = np.split(nodes, model["best_round"][0].as_py())
-        margin = add_trees(np.zeros(len(rows)), trees, vector_matrix(rows["features"], missing=np.nan))
+        blocks = in_blocks(vector_matrix(rows["features"], missing=np.nan))
+        margin = np.concatenate([add_trees(np.zeros(len(block)), trees, block) for block in blocks])
     return rows.drop_columns(["features", SALT]).append_column("up_probability", pa.array(probability(margin)))
 
 

@@ -28,6 +28,9 @@ NODE = np.dtype(
 _UNIT = 2.0**-20
 _MIN_GAIN = 1e-6
 
+# So many rows fit the processor's cache, which halves the time of a pass over them.
+BLOCK_ROWS = 10_000
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -59,21 +62,27 @@ def probability(margin: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margin / 2)
 
 
-def _route(tree: np.ndarray, features: np.ndarray, levels: int) -> np.ndarray:
-    """The node that each row reaches after going down so many levels; a row stays in a leaf."""
-    nodes, row_starts = np.zeros(len(features), np.intp), np.arange(len(features)) * features.shape[1]
+def in_blocks(rows: np.ndarray) -> list[np.ndarray]:
+    """The array, cut into pieces of :data:`BLOCK_ROWS` rows."""
+    return np.split(rows, range(BLOCK_ROWS, len(rows), BLOCK_ROWS))
+
+
+def _descend(tree: np.ndarray, features: np.ndarray, nodes: np.ndarray, levels: int) -> np.ndarray:
+    """The node that each row reaches from its own after going down so many levels; a row stays in a leaf."""
+    row_starts = np.arange(0, features.size, features.shape[1])
     for _ in range(levels):
         split_on = tree["feature"].take(nodes)
         values = features.take(row_starts + split_on)
         left = (values <= tree["threshold"].take(nodes)) | (np.isnan(values) & tree["missing_left"].take(nodes))
-        nodes = np.where(split_on < 0, nodes, 2 * nodes + 2 - left)
+        nodes = nodes + (split_on >= 0) * (nodes + 2 - left)
     return nodes
 
 
 def add_trees(margin: np.ndarray, trees: Sequence[np.ndarray], features: np.ndarray) -> np.ndarray:
     """The rows' margins after adding the leaf values of further trees."""
+    roots = np.zeros(len(features), np.intp)
     for tree in trees:
-        margin = margin + tree["value"].take(_route(tree, features, len(tree).bit_length() - 1))
+        margin = margin + tree["value"].take(_descend(tree, features, roots, len(tree).bit_length() - 1))
     return margin
 
 
@@ -87,7 +96,7 @@ def quantile_edges(features: np.ndarray, bins: int) -> np.ndarray:
 
 @dataclass
 class Block:
-    """:class:`TrainingRows` for the bounded number of rows that one task holds: a small group, or a shard of one."""
+    """Up to about :data:`BLOCK_ROWS` training rows, with where each stands in the finished and the growing trees."""
 
     features: np.ndarray
     label: np.ndarray
@@ -95,35 +104,56 @@ class Block:
     edges: np.ndarray
     cells: np.ndarray
     margin: np.ndarray
-    trees_in_margin: int = 0
+    up: np.ndarray
+    nodes: np.ndarray
+    level: int = 0
+    finished_trees: int = 0
 
     @classmethod
     def of(cls, features: np.ndarray, label: np.ndarray, is_fit: np.ndarray, edges: np.ndarray) -> "Block":
-        """Bin the rows. Every feature has one cell per edge, and a last one for missing values."""
-        width = edges.shape[1] + 1
+        """Bin the rows. Every feature has one histogram cell per edge, and a last one for missing values."""
+        width, margin = edges.shape[1] + 1, np.zeros(len(label))
         cells = [index * width + np.searchsorted(own, features[:, index]) for index, own in enumerate(edges)]
-        return cls(features, label, is_fit, edges, np.column_stack(cells).astype(np.int32), np.zeros(len(label)))
+        roots = np.zeros(len(label), np.intp)
+        return cls(features, label, is_fit, edges, np.array(cells, np.int32), margin, probability(margin), roots)
 
     def catch_up(self, trees: Sequence[np.ndarray]) -> "Block":
-        self.margin = add_trees(self.margin, trees[self.trees_in_margin :], self.features)
-        self.trees_in_margin = len(trees)
+        if len(trees) > self.finished_trees:
+            self.margin = add_trees(self.margin, trees[self.finished_trees :], self.features)
+            self.up, self.nodes = probability(self.margin), np.zeros_like(self.nodes)
+            self.level, self.finished_trees = 0, len(trees)
         return self
 
     def histogram(self, trees: Sequence[np.ndarray], growing: np.ndarray, level: int) -> np.ndarray:
-        up = probability(self.catch_up(trees).margin)
-        slots = _route(growing, self.features, level) - (2**level - 1)
+        up = self.catch_up(trees).up
+        self.nodes, self.level = _descend(growing, self.features, self.nodes, level - self.level), level
+        slots = self.nodes - (2**level - 1)
         counted = self.is_fit & (slots >= 0)
         shape = (2**level, len(self.edges), self.edges.shape[1] + 1)
-        cells = (np.maximum(slots, 0)[:, None] * (shape[1] * shape[2]) + self.cells).ravel()
+        cells = (self.cells + np.maximum(slots, 0) * (shape[1] * shape[2])).ravel()
         units = (np.rint(value / _UNIT) * counted for value in (up - self.label, up * (1 - up)))
-        sums = [np.bincount(cells, np.repeat(value, shape[1]), math.prod(shape)) for value in units]
+        sums = [np.bincount(cells, np.tile(value, shape[1]), math.prod(shape)) for value in units]
         return np.reshape(sums, (2, *shape))
 
     def mistakes(self, trees: Sequence[np.ndarray]) -> np.ndarray:
-        wrong = (probability(self.catch_up(trees).margin) > 0.5) != self.label
+        wrong = (self.catch_up(trees).up > 0.5) != self.label
         return np.array([[np.sum(wrong & rows), np.sum(rows)] for rows in (self.is_fit, ~self.is_fit)])
 
 
+class HeldRows:
+    """:class:`TrainingRows` for a group that is small enough for one task."""
+
+    def __init__(self, features: np.ndarray, label: np.ndarray, is_fit: np.ndarray, bins: int):
+        self.edges = quantile_edges(features[is_fit], bins)
+        self._blocks = [Block.of(*part, self.edges) for part in zip(*map(in_blocks, (features, label, is_fit)))]
+
+    def histogram(self, trees: Sequence[np.ndarray], growing: np.ndarray, level: int) -> np.ndarray:
+        return sum(block.histogram(trees, growing, level) for block in self._blocks)
+
+    def mistakes(self, trees: Sequence[np.ndarray]) -> np.ndarray:
+        return sum(block.mistakes(trees) for block in self._blocks)
+
+
 def _split_level(tree: np.ndarray, level: int, sums: np.ndarray, edges: np.ndarray, settings: BoostingSettings) -> bool:
     """Give each node of the level its best split, trying missing values on both sides; tell whether any has one."""
     total = sums[:, :, :1].sum(axis=-1)[..., None, None]

@@ -15,13 +15,19 @@ from tickerpress.sources.tables import load_table
 
 
 def block_sentiment_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every symbol and 4-hour block: how many distinct articles appeared, their sentiment, and the return."""
+    """For every symbol and 4-hour block: how many distinct articles appeared, their sentiment, and the return.
+
+    News is market-wide, so all symbols share a block's count and mean. Each distinct text weighs the same.
+    """
     articles = distinct_articles(load_table(spark, data_dir, "scraped_articles"))
     return with_block_news(block_bars(load_bars(spark, data_dir)), articles)
 
 
 def sentiment_return_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit, for every symbol, the straight line of its 4-hour return on the block's mean sentiment."""
+    """Fit, for every symbol, the straight line of its 4-hour return on the block's mean sentiment.
+
+    The slope is the symbol's sensitivity to tone. It is null where the sentiment never varies.
+    """
     lines = simple_regression(block_sentiment_returns(spark, data_dir), ["symbol"], "mean_sentiment", "bar_return")
     return lines.withColumnRenamed("n_rows", "n_blocks")
 
@@ -35,7 +41,10 @@ def _cases(spark: SparkSession, data_dir: str, score: Column) -> DataFrame:
 
 
 def sentiment_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tabulate the sign of each scraped row's sentiment against its block's direction, per company and pooled."""
+    """Tabulate the sign of each scraped row's sentiment against its block's direction, per company and pooled.
+
+    A classifier is only useful if it beats this. Four rows per company, zero counts included.
+    """
     cases = _cases(spark, data_dir, binarize("sentiment"))
     counts = metrics.confusion_counts(cases, ["symbol"], "direction", "score", weight="cases")
     pooled = F.sum("n").over(Window.partitionBy("predicted", "actual"))
@@ -47,10 +56,16 @@ def _sentiment_steps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each company's full ROC curve for sentiment as a score of the block's direction."""
+    """Trace each company's full ROC curve for sentiment as a score of the block's direction.
+
+    It shows what every possible sentiment threshold would achieve. One point per distinct score, plus the origin.
+    """
     return metrics.roc_curve(_sentiment_steps(spark, data_dir), ["symbol"])
 
 
 def sentiment_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per company how well sentiment ranks up blocks above down blocks, as the exact area under the curve."""
+    """Measure per company how well sentiment ranks up blocks above down blocks, as the exact area under the curve.
+
+    An area of 0.5 is chance. It is null for a company whose cases all have one direction.
+    """
     return metrics.roc_auc(_sentiment_steps(spark, data_dir), ["symbol"])

@@ -128,7 +128,12 @@ def direction_study_4h(
     grain: str = "bar",
     validate_on: str = VALIDATION,
 ) -> DataFrame:
-    """Classify each company's 4-hour high-to-high moves as up or down, and score the model on held-out rows."""
+    """Classify each company's 4-hour high-to-high moves as up or down, and score the model on held-out rows.
+
+    One row per company with at least 30 rows. The skipped companies, importances, ROC points and pooled confusion
+    matrix are written beside it. See :func:`load_high_return_rows` for ``grain`` and :class:`DirectionStudy` for
+    ``validate_on``.
+    """
     study = _block_study(spark, data_dir, features, grain, validate_on)
     return study.deliver(Outputs(spark, output_dir), "direction_study_4h", tracked_companies(spark, data_dir))
 
@@ -136,42 +141,63 @@ def direction_study_4h(
 def direction_study_minute(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, features: Sequence[str] = MINUTE_FEATURES
 ) -> DataFrame:
-    """Classify each company's move in the minute of an article as up or down, and score the model on held-out rows."""
+    """Classify each company's move in the minute of an article as up or down, and score the model on held-out rows.
+
+    One row per company with at least 30 rows, with the same side tables as the 4-hour study.
+    """
     study = _minute_study(spark, data_dir, features)
     return study.deliver(Outputs(spark, output_dir), "direction_study_minute", tracked_companies(spark, data_dir))
 
 
 def direction_predictions_4h(spark: SparkSession, data_dir: str, features: Sequence[str] = BLOCK_FEATURES) -> DataFrame:
-    """Score every labelled 4-hour row with its company's model, showing whether it served to fit, validate or test."""
+    """Score every labelled 4-hour row with its company's model, showing whether it served to fit, validate or test.
+
+    With it, the study's figures can be audited row by row.
+    """
     return _block_study(spark, data_dir, features).predictions()
 
 
 def direction_stopping_curve(spark: SparkSession, data_dir: str, features: Sequence[str] = BLOCK_FEATURES) -> DataFrame:
-    """Show each company's 4-hour error rates after every boosting round, and where early stopping ended the fit."""
+    """Show each company's 4-hour error rates after every boosting round, and where early stopping ended the fit.
+
+    A fitting error that falls while the validation error does not is the sign of overfitting.
+    """
     return _block_study(spark, data_dir, features).models.stopping_curve()
 
 
 def direction_roc_curve_4h(spark: SparkSession, data_dir: str, features: Sequence[str] = BLOCK_FEATURES) -> DataFrame:
-    """Trace the ROC curve of each company's 4-hour model on its test rows."""
+    """Trace the ROC curve of each company's 4-hour model on its test rows.
+
+    It shows the trade between hits and false alarms that the study's one AUC figure sums up.
+    """
     return _block_study(spark, data_dir, features).roc_curve()
 
 
 def direction_feature_importance(
     spark: SparkSession, data_dir: str, features: Sequence[str] = MINUTE_FEATURES
 ) -> DataFrame:
-    """Rank the features of each company's minute model by their share of gain, with their cover and frequency."""
+    """Rank the features of each company's minute model by their share of gain, with their cover and frequency.
+
+    It tells which features a model relies on. One row per company and feature that is used in a split.
+    """
     return _minute_study(spark, data_dir, features).models.importance()
 
 
 def direction_mean_importance(
     spark: SparkSession, data_dir: str, features: Sequence[str] = MINUTE_FEATURES
 ) -> DataFrame:
-    """Average each feature's gain over the companies whose minute model uses it."""
+    """Average each feature's gain over the companies whose minute model uses it.
+
+    It separates features that matter everywhere from those that matter for one company.
+    """
     return mean_importance(direction_feature_importance(spark, data_dir, features))
 
 
 def direction_pooled_confusion(
     spark: SparkSession, data_dir: str, features: Sequence[str] = MINUTE_FEATURES
 ) -> DataFrame:
-    """Pool the test rows of all companies' minute models into one confusion matrix."""
+    """Pool the test rows of all companies' minute models into one confusion matrix.
+
+    It shows at a glance whether the models lean toward one direction.
+    """
     return _minute_study(spark, data_dir, features).pooled_confusion()

@@ -35,7 +35,11 @@ MIN_BOOSTING_ROWS = 30
 
 
 def news_price_panel_4h(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Set every row of the 4-hour news grid beside each tracked company's bar and return of the same block."""
+    """Set every row of the 4-hour news grid beside each tracked company's bar and return of the same block.
+
+    This is the base table of the 4-hour study: one row per grid row and company, written in time order. Prices repeat
+    on a block's articles, and are null where the company has no bar.
+    """
     companies = tracked_companies(spark, data_dir)
     grid, prices = together(
         spark,
@@ -46,7 +50,10 @@ def news_price_panel_4h(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def news_price_panel_minute(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Set every scraped row that has a time beside each tracked company's bar and return of the same minute."""
+    """Set every scraped row that has a time beside each tracked company's bar and return of the same minute.
+
+    This is the base table of the minute study. Prices are null where that very minute has no bar.
+    """
     companies = tracked_companies(spark, data_dir)
     news = minute_news(load_table(spark, data_dir, "scraped_articles"))
     panel = minute_panel(news, minute_bars(load_bars(spark, data_dir, companies)), companies)
@@ -59,14 +66,21 @@ def load_high_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def panel_high_returns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give the 4-hour panel its high-to-high percent returns, from bar to bar and from row to row."""
+    """Give the 4-hour panel its high-to-high percent returns, from bar to bar and from row to row.
+
+    The first is the target of the regression and direction studies. The second is 0 on all but a block's first
+    article.
+    """
     grid, highs = load_together(spark, data_dir, load_grid, load_high_returns)
     panel = high_return_panel(grid, highs, tracked_companies(spark, data_dir))
     return Outputs(spark, output_dir).table("panel_high_returns", panel)
 
 
 def return_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each company's usable returns in both panels, and tell which models it has enough of them for."""
+    """Count each company's usable returns in both panels, and tell which models it has enough of them for.
+
+    Run it before the studies, to learn which companies they will skip. Two rows per tracked company.
+    """
     companies = tracked_companies(spark, data_dir)
     scraped = load_table(spark, data_dir, "scraped_articles")
     bars = load_bars(spark, data_dir, companies)
@@ -87,14 +101,21 @@ def return_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def panel_random_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Split each company's panel rows that have a return 70/30 at random, repeatably and stratified by direction."""
+    """Split each company's panel rows that have a return 70/30 at random, repeatably and stratified by direction.
+
+    Stratifying keeps the share of up moves the same on both sides. Another seed gives another split.
+    """
     grid, returns = load_together(spark, data_dir, load_grid, load_block_returns)
     labelled = returns.join_to(grid).select("symbol", *GRID_KEY, binarize("actual").alias("direction"))
     return random_split(labelled, ["symbol", "direction"], GRID_KEY, seed=seed)
 
 
 def panel_block_folds(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Deal each company's blocks into five folds, so that articles which share a price bar share a fold."""
+    """Deal each company's blocks into five folds, so that articles which share a price bar share a fold.
+
+    Folds dealt by row would put the same target on both sides of a validation. One row per panel row that has a
+    return.
+    """
     grid, returns = load_together(spark, data_dir, load_grid, load_block_returns)
     blocks = returns.join_to(grid.select("block_start").distinct()).drop("actual")
     folds = assign_folds(blocks, ["symbol"], ["block_start"], seed=seed, size="n_blocks")
@@ -102,7 +123,10 @@ def panel_block_folds(spark: SparkSession, data_dir: str, seed: int = SEED) -> D
 
 
 def article_price_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each tracked company's latest bar at the moment every scraped row was published, at most a day back."""
+    """Find each tracked company's latest bar at the moment every scraped row was published, at most a day back.
+
+    It gives a price where the same minute has no bar. Pairs without a bar in the last 24 hours are dropped.
+    """
     companies = tracked_companies(spark, data_dir)
     articles = timed_articles(load_table(spark, data_dir, "scraped_articles")).select("scrape_id", "published_at")
     bars = (
@@ -116,7 +140,10 @@ def article_price_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bar_news_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to every bar of every symbol the latest scraped row published within the day before it."""
+    """Attach to every bar of every symbol the latest scraped row published within the day before it.
+
+    It tells what the market had last read at each bar. Bars without such news are dropped.
+    """
     scraped = load_table(spark, data_dir, "scraped_articles")
     news = timed_articles(scraped).select("scrape_id", "published_at", "sentiment")
     bars = materialize(load_bars(spark, data_dir).select("symbol", "bar_time"))

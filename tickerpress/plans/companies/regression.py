@@ -71,7 +71,10 @@ def return_regression_study(
     features: Sequence[str] = BLOCK_FEATURES,
     grain: str = "bar",
 ) -> DataFrame:
-    """Regress each company's high-to-high return on the chosen features, and report the in-sample fit."""
+    """Regress each company's high-to-high return on the chosen features, and report the in-sample fit.
+
+    It tests whether a few features explain returns alone. One row per company; rows that lack a feature are left out.
+    """
     rows = load_high_return_rows(spark, data_dir, features, grain)
     return deliver_regression(Outputs(spark, output_dir), rows, features)
 
@@ -82,6 +85,9 @@ def row_return_regression(spark: SparkSession, data_dir: str, features: Sequence
 
 
 def regression_predictions(spark: SparkSession, data_dir: str, features: Sequence[str] = BLOCK_FEATURES) -> DataFrame:
-    """Set each company's high-to-high returns against its regression's fitted values, labelled with R-squared."""
+    """Set each company's high-to-high returns against its regression's fitted values, labelled with R-squared.
+
+    This is the table behind a chart of actual against predicted. A row that lacks a feature has no prediction.
+    """
     rows = materialize(load_high_return_rows(spark, data_dir, features, "bar"))
     return _labelled_predictions(rows, ols_fit(rows, ["symbol"], features, "actual"), features)

@@ -53,7 +53,11 @@ def deliver_trigger_report(
 def company_trigger_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, width: int = EMBEDDING_WIDTH
 ) -> DataFrame:
-    """Show per company the articles behind its strongest 4-hour feature, their sentiment and most frequent words."""
+    """Show per company the articles behind its strongest 4-hour feature, their sentiment and most frequent words.
+
+    It turns an anonymous dimension into stories that a person can read. One row per company that has a top feature;
+    the articles, word counts and sentiment histogram are written beside it.
+    """
     outputs = Outputs(spark, output_dir)
     stop_words = stop_list(spark, data_dir)
     (articles, sequence), returns = load_together(spark, data_dir, load_articles_in_sequence, load_block_returns)
@@ -62,7 +66,10 @@ def company_trigger_report(
 
 
 def company_leaderboard(spark: SparkSession, data_dir: str, width: int = EMBEDDING_WIDTH) -> DataFrame:
-    """Rank the companies on each metric of the minute study; coefficients are compared by their size."""
+    """Rank the companies on each metric of the minute study; coefficients are compared by their size.
+
+    This is the table behind the comparison charts. One row per metric and company; ties share a place.
+    """
     sequence, returns = load_together(spark, data_dir, load_minute_sequence, load_minute_returns)
 
     def selection_metrics() -> DataFrame:

@@ -55,6 +55,7 @@ def lasso_study_4h(
 ) -> DataFrame:
     """Select per company the embedding features that explain its 4-hour return.
 
+    One row per company with a return; errors are in-sample. Curves and coefficients are written beside the summary.
     The return is a fraction; ``scale=100`` fits it in percent.
     """
     return deliver_lasso(Outputs(spark, output_dir), "lasso_study_4h", _block_fit(spark, data_dir, width, scale))
@@ -63,20 +64,32 @@ def lasso_study_4h(
 def lasso_study_minute(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, width: int = EMBEDDING_WIDTH
 ) -> DataFrame:
-    """Select per company the embedding features that explain its return in the minute of publication."""
+    """Select per company the embedding features that explain its return in the minute of publication.
+
+    One row per company with a return; errors are in-sample. Curves and coefficients are written beside the summary.
+    """
     return deliver_lasso(Outputs(spark, output_dir), "lasso_study_minute", _minute_fit(spark, data_dir, width))
 
 
 def lasso_cv_curve(spark: SparkSession, data_dir: str, width: int = EMBEDDING_WIDTH) -> DataFrame:
-    """Trace each company's 4-hour LASSO path with its held-out error, to show how the penalty was chosen."""
+    """Trace each company's 4-hour LASSO path with its held-out error, to show how the penalty was chosen.
+
+    A flat curve means that the selected features deserve little trust. One row per company and step.
+    """
     return _block_fit(spark, data_dir, width).curve()
 
 
 def lasso_coefficients(spark: SparkSession, data_dir: str, width: int = EMBEDDING_WIDTH) -> DataFrame:
-    """List the features that each company's 4-hour LASSO keeps, with their signed coefficients."""
+    """List the features that each company's 4-hour LASSO keeps, with their signed coefficients.
+
+    With the intercept they are the whole model, on the features' own scale.
+    """
     return _block_fit(spark, data_dir, width).coefficients()
 
 
 def lasso_top_feature_votes(spark: SparkSession, data_dir: str, width: int = EMBEDDING_WIDTH) -> DataFrame:
-    """Find the ten features that are most often a company's strongest in the minute study, ties included."""
+    """Find the ten features that are most often a company's strongest in the minute study, ties included.
+
+    A feature that leads for many companies is more likely to carry a real signal.
+    """
     return feature_votes(_minute_fit(spark, data_dir, width).selection())

@@ -161,7 +161,10 @@ def run_company_study(
 def company_study_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pause_after: int = 4
 ) -> DataFrame:
-    """Run the 4-hour study in two sittings: up to the news-price panel, then the rest from the stored tables."""
+    """Run the 4-hour study in two sittings: up to the news-price panel, then the rest from the stored tables.
+
+    The result is that of the second :func:`run_company_study`, and so shows which stages it did not have to redo.
+    """
     folder = Outputs(spark, output_dir).folder
     run_company_study(spark, data_dir, folder, stop_after=pause_after)
     return run_company_study(spark, data_dir, folder)

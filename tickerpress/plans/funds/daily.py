@@ -21,18 +21,27 @@ NOT_FEATURES = ("symbol", "trade_date", "is_train", "direction")
 
 
 def fund_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll each fund's price lines up to daily bars, with the close-to-close return and its direction."""
+    """Roll each fund's price lines up to daily bars, with the close-to-close return and its direction.
+
+    Within a day, lines count in file order. The direction is the label of the fund study.
+    """
     return daily_bars(load_table(spark, data_dir, "fund_bars"))
 
 
 def fund_sentiment_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to each fund's trading day the sentiment of that date or the one before; other days are dropped."""
+    """Attach to each fund's trading day the sentiment of that date or the one before; other days are dropped.
+
+    Later news is never used. Returns are taken before days are dropped, so one may refer to a day that is gone.
+    """
     days, news = fund_daily_bars(spark, data_dir), daily_sentiment(spark, data_dir)
     return asof_join_daily(days, news, "trade_date", "news_date")
 
 
 def fund_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the 17 price and sentiment features and the direction label of every fund's days with news."""
+    """Build the 17 price and sentiment features and the direction label of every fund's days with news.
+
+    These are the inputs of the fund models. No value is null, and none depends on a later day or another fund.
+    """
     return daily_features(fund_sentiment_asof(spark, data_dir))
 
 
@@ -44,12 +53,18 @@ def split_and_scale(days: DataFrame) -> DataFrame:
 
 
 def fund_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split each fund's days 70/30 by time, and scale its features by the earlier days' median and quartiles."""
+    """Split each fund's days 70/30 by time, and scale its features by the earlier days' median and quartiles.
+
+    Scaling by training days only keeps the test days unseen. Funds with under five days are left out.
+    """
     return split_and_scale(fund_daily_features(spark, data_dir))
 
 
 def sentiment_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report per fund how well the sign of daily sentiment calls the day's direction, with an exact binomial test."""
+    """Report per fund how well the sign of daily sentiment calls the day's direction, with an exact binomial test.
+
+    This is the yardstick for the fund models. ``p_value`` is the chance that a fair coin does at least as well.
+    """
     call = binarize(F.round("sentiment_mean", 9))
     counts = confusion_counts(fund_sentiment_asof(spark, data_dir), ["symbol"], "direction", call)
     return classification_metrics(counts).select(

@@ -36,18 +36,27 @@ def predict_later_days(scaled: DataFrame, settings: BoostingSettings = FUND_BOOS
 
 
 def fund_direction_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit one boosted model per fund on its earlier days, and give the up-probability of each later day."""
+    """Fit one boosted model per fund on its earlier days, and give the up-probability of each later day.
+
+    Neither the later days nor other funds influence a model, and a rerun gives the same values.
+    """
     return predict_later_days(fund_scaled_features(spark, data_dir))
 
 
 def fund_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace the ROC curve of each fund's model on its later days."""
+    """Trace the ROC curve of each fund's model on its later days.
+
+    It shows the trade between hits and false alarms that the study's one AUC figure sums up.
+    """
     tested = fund_direction_predictions(spark, data_dir)
     return metrics.roc_curve(metrics.score_steps(tested, ["symbol"], "direction", "up_probability"), ["symbol"])
 
 
 def fund_direction_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit and test every fund's model and report all its metrics; also write ROC points and the funds skipped."""
+    """Fit and test every fund's model and report all its metrics; also write ROC points and the funds skipped.
+
+    One row per fund with at least five days that have news. All metrics are on the later days, and none is rounded.
+    """
     days = materialize(fund_daily_features(spark, data_dir))
     steps = metrics.score_steps(predict_later_days(split_and_scale(days)), ["symbol"], "direction", "up_probability")
     scores = metrics.classification_metrics(metrics.confusion_at(steps, ["symbol"]))

@@ -35,29 +35,44 @@ def load_minute_returns(spark: SparkSession, data_dir: str) -> Lookup:
 
 
 def bars_resample_4h(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll every symbol's bars up to 4-hour bars with their open-to-close return."""
+    """Roll every symbol's bars up to 4-hour bars with their open-to-close return.
+
+    These are the prices of the 4-hour study. One row per symbol and block that has a bar.
+    """
     return block_bars(load_bars(spark, data_dir))
 
 
 def bars_resample_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll every symbol's bars up to one bar per minute with its open-to-close return."""
+    """Roll every symbol's bars up to one bar per minute with its open-to-close return.
+
+    These are the prices of the minute study. Minutes without a bar have no row.
+    """
     return minute_bars(load_bars(spark, data_dir))
 
 
 def bars_chronological_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the corrected bars of all symbols as one numbered sequence in time order."""
+    """Publish the corrected bars of all symbols as one numbered sequence in time order.
+
+    A consumer can replay the market from it, or resume at a ``row_no``. Bars of equal time are ordered by symbol.
+    """
     numbered = number_rows(load_bars(spark, data_dir).drop("bar_id"), ["bar_time", "symbol"], "row_no")
     history = numbered.select("row_no", F.to_date("bar_time").alias("bar_date"), "bar_time", "symbol", *OHLCV)
     return Outputs(spark, output_dir).table("bar_history", history)
 
 
 def bar_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every bar its returns, and its trailing mean, volatility and relative volume over 3 and 5 bars."""
+    """Give every bar its returns, and its trailing mean, volatility and relative volume over 3 and 5 bars.
+
+    Frames count a symbol's bars and cross days. A statistic is null unless its frame is full of values.
+    """
     return rolling_bar_features(load_bars(spark, data_dir))
 
 
 def approx_return_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quartiles of every symbol's bar returns to within 0.1% of rank, for scaling very long series."""
+    """Estimate the quartiles of every symbol's bar returns to within 0.1% of rank, for scaling very long series.
+
+    Exact quartiles would need all of a symbol's returns in one place. Each estimate is a return that occurred.
+    """
     returns = load_bars(spark, data_dir).select("symbol", bar_return("open_price", "close_price").alias("value"))
     estimates = F.percentile_approx("value", [0.25, 0.5, 0.75], 1000)
     sketched = returns.dropna().groupBy("symbol").agg(F.count("*").alias("n_returns"), estimates.alias("quartiles"))

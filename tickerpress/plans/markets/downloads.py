@@ -13,7 +13,11 @@ from tickerpress.sources.tables import load_table, tracked_companies
 
 
 def hourly_bars_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the landed downloads into one table of hourly bars; failed downloads and bad lines are set aside."""
+    """Load the landed downloads into one table of hourly bars; failed downloads and bad lines are set aside.
+
+    Downloads overlap and revise each other, so the latest line wins for every symbol and time. No bad input stops the
+    load.
+    """
     downloads = load_table(spark, data_dir, "price_downloads")
     lines = download_lines(downloads)
     written = Outputs(spark, output_dir).tables(
@@ -31,7 +35,10 @@ def _wide_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_company_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Align the tracked companies' hourly bars on time in one wide table, with five columns per company."""
+    """Align the tracked companies' hourly bars on time in one wide table, with five columns per company.
+
+    This is the layout that spreadsheet users expect. Columns are named like ``abc_open``, and gaps stay null.
+    """
     wide = chronological(_wide_hourly_bars(spark, data_dir), ["bar_time"])
     return Outputs(spark, output_dir).table("hourly_company_table", wide)
 
@@ -45,5 +52,8 @@ def blocks_of_wide_bars(wide: DataFrame) -> DataFrame:
 
 
 def wide_bars_to_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the companies' wide hourly table into long 4-hour bars with their returns."""
+    """Turn the companies' wide hourly table into long 4-hour bars with their returns.
+
+    It is the way back from the spreadsheet layout. Every symbol gets a row in every block that the wide table covers.
+    """
     return blocks_of_wide_bars(_wide_hourly_bars(spark, data_dir))

@@ -22,7 +22,10 @@ def _labelled_returns(spark: SparkSession, data_dir: str, quotes: DataFrame) ->
 
 
 def quote_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute every quoted security's close-to-close daily returns, labelled where it is tracked."""
+    """Compute every quoted security's close-to-close daily returns, labelled where it is tracked.
+
+    Days without a close are skipped, so a return may span several days. A symbol's first return is null.
+    """
     labelled = _labelled_returns(spark, data_dir, load_table(spark, data_dir, "daily_quotes"))
     return labelled.select("symbol", "quote_date", "kind", "display_name", "close_price", "daily_return")
 
@@ -35,12 +38,18 @@ def _sector_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sector_return_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the long panel of date, sector and daily return from the adjusted closes of the sector funds."""
+    """Build the long panel of date, sector and daily return from the adjusted closes of the sector funds.
+
+    It lets sectors be compared around a news event. One row per fund and date that has a return.
+    """
     return Outputs(spark, output_dir).table("sector_return_panel", _sector_returns(spark, data_dir))
 
 
 def sector_sentiment_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate each sector's daily returns with the news sentiment of that day or, failing that, the day before."""
+    """Correlate each sector's daily returns with the news sentiment of that day or, failing that, the day before.
+
+    It shows which sectors are sensitive to the news. A sector's funds are pooled, and every fund-day weighs the same.
+    """
     news = daily_sentiment(spark, data_dir).select("news_date", "sentiment_mean")
     matched = asof_join_daily(_sector_returns(spark, data_dir), news, "quote_date", "news_date")
     return matched.groupBy("sector").agg(

@@ -27,7 +27,11 @@ WORDS_PER_BIN = 10
 
 
 def article_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the scraped copies of each text into one article, numbered in time order."""
+    """Merge the scraped copies of each text into one article, numbered in time order.
+
+    Outlets reprint stories, and a reprint is not new information. One row per distinct text, compared exactly, with
+    the first known date, time and title, the mean sentiment and all outlets.
+    """
     return dedup_articles(load_table(spark, data_dir, "scraped_articles"))
 
 
@@ -38,13 +42,20 @@ def load_grid(spark: SparkSession, data_dir: str, columns: Sequence[str] = ()) -
 
 
 def article_block_grid(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Lay the distinct articles on a dense grid of 4-hour blocks, with a placeholder row for each empty block."""
+    """Lay the distinct articles on a dense grid of 4-hour blocks, with a placeholder row for each empty block.
+
+    The grid is the time axis of the 4-hour study. It covers the dates that have news; articles without a time are
+    left out.
+    """
     grid = load_grid(spark, data_dir, GRID_FIELDS).drop("row_no")
     return Outputs(spark, output_dir).table("article_block_grid", grid)
 
 
 def block_article_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the distinct articles of every 4-hour block on a date with news, empty blocks included."""
+    """Count the distinct articles of every 4-hour block on a date with news, empty blocks included.
+
+    It shows where news is crowded and where the grid will hold placeholders.
+    """
     return block_spine(distinct_articles(load_table(spark, data_dir, "scraped_articles")))
 
 
@@ -73,12 +84,18 @@ def _length_histogram(rows: DataFrame) -> DataFrame:
 
 
 def minute_sentiment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the scraped rows of each minute, in total and by sentiment class."""
+    """Count the scraped rows of each minute, in total and by sentiment class.
+
+    This is the table behind a chart of tone over time. Copies count each time, and minutes without news have no row.
+    """
     return _mix_by_minute(_profile_rows(spark, data_dir))
 
 
 def word_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the scraped texts by length, in bins of ten words."""
+    """Count the scraped texts by length, in bins of ten words.
+
+    It exposes stubs and paywall notices, and how many texts exceed what an encoder reads. Copies count each time.
+    """
     return _length_histogram(_profile_rows(spark, data_dir))
 
 
@@ -106,7 +123,11 @@ def corpus_profile(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def article_csv_roundtrip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the scraped articles as CSV with the scraper's headers, and return what a reader gets back."""
+    """Export the scraped articles as CSV with the scraper's headers, and return what a reader gets back.
+
+    It proves that the exchange format loses nothing: multi-line text, quotes, blank rows and the difference between
+    null and empty all survive. Only a non-finite sentiment becomes null.
+    """
     scraped = load_table(spark, data_dir, "scraped_articles").withColumn("sentiment", finite("sentiment"))
     headed = conform(scraped, keep=list(SCRAPER_HEADERS), rename=SCRAPER_HEADERS)
     path = Outputs(spark, output_dir).export("scraped_articles_csv", headed)
@@ -114,14 +135,20 @@ def article_csv_roundtrip(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def approx_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each outlet's distinct texts and active minutes in one pass, from sketches of fixed size."""
+    """Estimate each outlet's distinct texts and active minutes in one pass, from sketches of fixed size.
+
+    A cheap way to see which outlets mostly reprint. One row per outlet; ``n_rows`` is exact.
+    """
     rows = tidy_articles(load_table(spark, data_dir, "scraped_articles"))
     minute = minute_start("published_at")
     return distinct_estimates(rows, ["source_title"], distinct_texts=F.col("text"), distinct_minutes=minute)
 
 
 def approx_top_terms(spark: SparkSession, data_dir: str, min_share: float = 0.0015) -> DataFrame:
-    """Find the words that make up at least 0.15% of the corpus, with estimated counts, in one pass."""
+    """Find the words that make up at least 0.15% of the corpus, with estimated counts, in one pass.
+
+    A quick look at what the corpus is about, without shuffling its whole vocabulary. Stop words are left out.
+    """
     texts = tidy_articles(load_table(spark, data_dir, "scraped_articles"))
     words = remove_stop_words(texts.select(F.explode(body_words("text")).alias("word")), stop_list(spark, data_dir))
     return frequent_items(words, "word", min_share).withColumnRenamed("total", "total_words")

@@ -100,7 +100,11 @@ def load_minute_sequence(spark: SparkSession, data_dir: str) -> NewsSequence:
 def lagged_embeddings_4h(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, lags: Sequence[int] = STORED_LAGS
 ) -> DataFrame:
-    """Give each row of the 4-hour grid its embedding and those one and five rows earlier."""
+    """Give each row of the 4-hour grid its embedding and those one and five rows earlier.
+
+    Lags let a model see that prices react late. They count rows of the one global sequence, placeholders included,
+    and cross dates.
+    """
     lagged = load_block_sequence(spark, data_dir).with_embeddings(GRID_KEY, lags)
     return Outputs(spark, output_dir).table("lagged_embeddings_4h", lagged)
 
@@ -108,7 +112,10 @@ def lagged_embeddings_4h(
 def lagged_embeddings_minute(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, lags: Sequence[int] = MINUTE_LAGS
 ) -> DataFrame:
-    """Give each scraped row that has a time its embedding and the one five rows earlier."""
+    """Give each scraped row that has a time its embedding and the one five rows earlier.
+
+    These are the features of the minute study. Copies are not merged, and rows are ordered by time, then id.
+    """
     lagged = load_minute_sequence(spark, data_dir).with_embeddings(["scrape_id", "published_at"], lags)
     return Outputs(spark, output_dir).table("lagged_embeddings_minute", lagged)
 
@@ -116,7 +123,10 @@ def lagged_embeddings_minute(
 def article_feature_vectors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, width: int = EMBEDDING_WIDTH
 ) -> DataFrame:
-    """Assemble each grid row's current and previous embedding into one zero-filled vector; write the feature names."""
+    """Assemble each grid row's current and previous embedding into one zero-filled vector; write the feature names.
+
+    These are the features of the 4-hour LASSO. ``n_filled`` counts the values of a row that were missing.
+    """
     names = spark.range(1).select(F.posexplode(name_list(feature_names(width, BLOCK_LAGS))).alias("index", "feature"))
     lagged = load_block_sequence(spark, data_dir).with_embeddings(GRID_KEY, BLOCK_LAGS)
     return Outputs(spark, output_dir).with_details(

@@ -14,7 +14,10 @@ from tickerpress.sources.tables import load_table
 
 
 def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the scraper's sentiment to a mean, sample deviation and count per publishing date."""
+    """Reduce the scraper's sentiment to a mean, sample deviation and count per publishing date.
+
+    It is the news side of the daily studies. Copies count each time, and an undefined statistic is 0.
+    """
     return daily_statistics(load_table(spark, data_dir, "scraped_articles"))
 
 
@@ -26,13 +29,20 @@ def _with_delivered_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_from_logits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the classifier outputs delivered for each scraped row into probabilities and a sentiment score."""
+    """Turn the classifier outputs delivered for each scraped row into probabilities and a sentiment score.
+
+    The score is the positive minus the negative probability. A row without a full text scores 0, and one without
+    three finite logits scores null.
+    """
     scored = _with_delivered_scores(spark, data_dir)
     return scored.select("scrape_id", "publish_date", *PROBABILITIES, "sentiment_score")
 
 
 def sentiment_score_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per outlet how closely the classifier's score follows the scraper's."""
+    """Measure per outlet how closely the classifier's score follows the scraper's.
+
+    It tells whether the two can stand in for each other. The scraper's score is taken as the truth.
+    """
     scored = _with_delivered_scores(spark, data_dir).where("has_text").withColumn("sentiment", finite("sentiment"))
     return regression_metrics(scored, ["source_title"], "sentiment", "sentiment_score")
 

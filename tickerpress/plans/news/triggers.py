@@ -19,7 +19,11 @@ CHOSEN_FEATURES = ("emb_70_lag1", "emb_13_lag1", "emb_59", "emb_48", "emb_71")
 
 
 def top_activations(spark: SparkSession, data_dir: str, width: int = EMBEDDING_WIDTH) -> DataFrame:
-    """Find, for every current and lagged embedding feature, the five grid rows where it is highest."""
+    """Find, for every current and lagged embedding feature, the five grid rows where it is highest.
+
+    A dimension has no meaning by itself, so it is read through the rows that excite it most. One row per feature and
+    place.
+    """
     lagged = load_block_sequence(spark, data_dir).with_embeddings(GRID_KEY, BLOCK_LAGS)
     leading = triggers.leading_activations(lagged, stacked_embeddings(width, BLOCK_LAGS))
     return triggers.peak_rows(leading, feature_names(width, BLOCK_LAGS))
@@ -39,12 +43,18 @@ def load_articles_in_sequence(spark: SparkSession, data_dir: str) -> tuple[DataF
 
 
 def trigger_articles(spark: SparkSession, data_dir: str, features: Sequence[str] = CHOSEN_FEATURES) -> DataFrame:
-    """List every article published in the blocks where one of the chosen features peaks."""
+    """List every article published in the blocks where one of the chosen features peaks.
+
+    All articles of a block share its price move, so any of them may be the cause. One row per feature and article.
+    """
     return find_triggers(*load_articles_in_sequence(spark, data_dir), features).articles()
 
 
 def trigger_top_terms(spark: SparkSession, data_dir: str, features: Sequence[str] = CHOSEN_FEATURES) -> DataFrame:
-    """Find the hundred most frequent words of each chosen feature's trigger articles."""
+    """Find the hundred most frequent words of each chosen feature's trigger articles.
+
+    This is the table behind a word cloud. Words are not stemmed, and must occur at least twice.
+    """
     found = find_triggers(*load_articles_in_sequence(spark, data_dir), features)
     return triggers.top_words(found.word_totals(stop_list(spark, data_dir)))
 
@@ -52,5 +62,8 @@ def trigger_top_terms(spark: SparkSession, data_dir: str, features: Sequence[str
 def trigger_sentiment_histogram(
     spark: SparkSession, data_dir: str, features: Sequence[str] = CHOSEN_FEATURES
 ) -> DataFrame:
-    """Count each chosen feature's trigger articles by sentiment bin and class."""
+    """Count each chosen feature's trigger articles by sentiment bin and class.
+
+    It shows whether a feature responds to good or to bad news. Bins are 0.1 wide.
+    """
     return triggers.sentiment_histogram(trigger_articles(spark, data_dir, features))

@@ -23,7 +23,10 @@ def load_headlines(spark: SparkSession, data_dir: str, columns: Sequence[str] =
 
 
 def headline_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Flatten the landed responses into numbered headlines and export them as CSV; failed calls are set aside."""
+    """Flatten the landed responses into numbered headlines and export them as CSV; failed calls are set aside.
+
+    A headline that came in several responses stays several rows, but a response that landed twice counts once.
+    """
     outputs = Outputs(spark, output_dir)
     headlines, failed = ingest_responses(load_table(spark, data_dir, "news_responses"))
     outputs.table("failed_responses", failed)
@@ -34,7 +37,10 @@ def headline_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
 def headline_search(
     spark: SparkSession, data_dir: str, groups: Sequence[str] = ("policy", "market"), limit: int = 100
 ) -> DataFrame:
-    """Find per language the newest hundred headlines that mention both a trade-policy and a market phrase."""
+    """Find per language the newest hundred headlines that mention both a trade-policy and a market phrase.
+
+    It repeats the search service's query on landed data, so the phrases can change without fetching again.
+    """
     phrases: dict[str, dict[str, list[str]]] = {}
     for lang, group, phrase in short_list(load_table(spark, data_dir, "search_phrases"), "search phrases"):
         phrases.setdefault(lang, {}).setdefault(group, []).append(phrase)
@@ -47,13 +53,19 @@ def headline_search(
 
 
 def headline_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the headlines and split them into words, without stop words."""
+    """Clean the headlines and split them into words, without stop words.
+
+    One row per occurrence, unstemmed. ``pos`` counts a title's words before the stop words go.
+    """
     stop_words = stop_list(spark, data_dir)
     return terms.title_words(load_headlines(spark, data_dir, ["title"]), ["document_id"], stop_words)
 
 
 def headline_document_frequency(spark: SparkSession, data_dir: str, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """Count in how many headlines each stem occurs, and show which stems survive pruning."""
+    """Count in how many headlines each stem occurs, and show which stems survive pruning.
+
+    It helps to choose ``min_documents``. One row per stem, rare ones included.
+    """
     matrix = terms.term_counts(terms.stem_tokens(headline_tokens(spark, data_dir)), "document_id")
     return terms.document_frequency(matrix).withColumn("kept", F.col("doc_freq") >= min_documents)
 
@@ -67,7 +79,10 @@ def load_headline_matrix(spark: SparkSession, data_dir: str, min_documents: int
 def headline_term_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, min_documents: int = MIN_DOCUMENTS
 ) -> DataFrame:
-    """Count the stems of every headline, keeping those found in at least three; write each step's table."""
+    """Count the stems of every headline, keeping those found in at least three; write each step's table.
+
+    This is the headlines' document-term matrix in long form: cells that are not listed are 0.
+    """
     outputs = Outputs(spark, output_dir)
     stop_words = stop_list(spark, data_dir)
     headlines = outputs.table("headlines", load_headlines(spark, data_dir))
@@ -77,7 +92,10 @@ def headline_term_matrix(
 
 
 def headline_sparse_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give each headline its sparse vector of stem counts over one shared vocabulary, and write that vocabulary."""
+    """Give each headline its sparse vector of stem counts over one shared vocabulary, and write that vocabulary.
+
+    :func:`tickerpress.functions.vectors.sparse_ml_vector` turns the three columns into input for MLlib.
+    """
     matrix = load_headline_matrix(spark, data_dir)
     vocabulary = terms.number_terms(matrix)
     vectors = terms.sparse_vectors(matrix, vocabulary, "document_id").select(

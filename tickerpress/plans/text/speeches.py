@@ -41,7 +41,10 @@ def load_speech_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def speech_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Assemble each speech file's rows or pages into one text and export them as CSV; unreadable files are listed."""
+    """Assemble each speech file's rows or pages into one text and export them as CSV; unreadable files are listed.
+
+    One row per file. The content is null for an unsupported file type, or where the text column is absent.
+    """
     outputs = Outputs(spark, output_dir)
     assembled = assemble_documents(speech_passages(load_table(spark, data_dir, "speech_rows")))
     documents = assembled.withColumnRenamed("text", "content")
@@ -51,12 +54,18 @@ def speech_documents(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def speech_clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strip markup, numbers and punctuation from every whole speech."""
+    """Strip markup, numbers and punctuation from every whole speech.
+
+    One row per file, in lower case with single spaces, ready to be split into words.
+    """
     return _clean_documents(load_clean_passages(spark, data_dir))
 
 
 def speech_term_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count the stems of every speech, rare ones included; write the cleaned texts, the tokens and the matrix."""
+    """Count the stems of every speech, rare ones included; write the cleaned texts, the tokens and the matrix.
+
+    This is the speeches' document-term matrix in long form: cells that are not listed are 0.
+    """
     outputs = Outputs(spark, output_dir)
     stop_words = stop_list(spark, data_dir)
     passages = materialize(load_clean_passages(spark, data_dir))

@@ -16,7 +16,10 @@ from tickerpress.sources.wide_csv import write_wide_csv
 
 
 def vocabulary_stems(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the word-to-stem dictionary of headlines and speeches, with each word's occurrences in both."""
+    """Build the word-to-stem dictionary of headlines and speeches, with each word's occurrences in both.
+
+    With it, a stem in either matrix can be traced back to the words it stands for.
+    """
     stop_words = stop_list(spark, data_dir)
     titles = distinct_headlines(response_headlines(load_table(spark, data_dir, "news_responses")), ["title"])
     words = {
