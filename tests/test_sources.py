@@ -1,5 +1,6 @@
 """Readers, writers and payload parsers. The broken payloads and odd texts are made up for these tests."""
 
+import codecs
 import os
 import random
 import time
@@ -55,7 +56,7 @@ def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
 
 def test_csv_from_other_tools_and_a_wrong_header(spark, tmp_path):
     path = tmp_path / "scores.csv"
-    path.write_bytes(b'Publish date,Sentiment\r\n2024-01-01,"0.5"\r\n,\r\n')
+    path.write_bytes(codecs.BOM_UTF8 + b'Publish date,Sentiment\r\n2024-01-01,"0.5"\r\n,\r\n')
     scores = read_csv(spark, str(path), "`Publish date` date, Sentiment double")
     assert tuples(scores) == [(None, None), (NOW.date(), 0.5)]
     with pytest.raises(SchemaError, match="is headed"):

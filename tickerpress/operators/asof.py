@@ -19,6 +19,7 @@ def asof_join(
     tolerance: str = "24 hours",
     prefer: Sequence[str] = (),
     tick: str = "1 microsecond",
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join each left row with the latest right row from ``tolerance`` before it up to its own time, both included.
 
@@ -28,7 +29,8 @@ def asof_join(
     Time is cut into buckets as long as the tolerance, and both sides are sorted together within each bucket, so no
     pairs are formed. The right side is first reduced to its latest row per ``tick``, plus one row that each bucket
     hands to the next. A coarse tick therefore bounds a bucket's right rows; it is exact as long as the times of at
-    least one side are whole ticks. Buckets with many left rows are salted.
+    least one side are whole ticks. Buckets with many left rows are salted. If ``left`` is costly to compute twice,
+    ``sized_like`` can give a cheaper table, with about the same keys and times, to find those buckets in.
     """
     values = [name for name in right.columns if name not in by]
     ranked = F.struct(right_time, *prefer, *(name for name in values if name not in (right_time, *prefer)))
@@ -44,10 +46,13 @@ def asof_join(
         .groupBy(*by, "_bucket", "_moment")
         .agg(F.max("_match").alias("_match"))
     )
-    probes = left.dropna(subset=[*by, left_time]).withColumns(
-        {"_bucket": F.window(left_time, tolerance)["start"], "_moment": F.col(left_time)}
-    )
-    probes, offers = salt_hot_keys(probes, offers, [*by, "_bucket"])
+
+    def in_buckets(rows: DataFrame) -> DataFrame:
+        placed = {"_bucket": F.window(left_time, tolerance)["start"], "_moment": F.col(left_time)}
+        return rows.dropna(subset=[*by, left_time]).withColumns(placed)
+
+    counted = in_buckets(left if sized_like is None else sized_like)
+    probes, offers = salt_hot_keys(in_buckets(left), offers, [*by, "_bucket"], counted)
     timeline = offers.unionByName(probes, allowMissingColumns=True).withColumn("_is_probe", F.col("_match").isNull())
     so_far = Window.partitionBy(*by, "_bucket", SALT).orderBy("_moment", "_is_probe")
     latest = F.last("_match", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, 0))

@@ -14,15 +14,18 @@ SALT = "_salt"
 _MAX_HOT_KEYS = 100_000
 
 
-def salt_hot_keys(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def salt_hot_keys(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], sized_like: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Add the column :data:`SALT` to both sides, so that no value of keys and salt holds too many ``rows``.
 
     A hot key's rows are dealt out by a hash of their content, which a retried task repeats exactly. Its ``partners``
-    are copied to every salt. Other keys get salt 0 and are not copied.
+    are copied to every salt. Other keys get salt 0 and are not copied. Keys are counted in an extra pass over
+    ``rows``, or over ``sized_like``, a cheaper table with about the same keys. The counts only affect the balance.
     """
     limit = max_group_rows(rows.sparkSession)
     key_hash = F.xxhash64(*keys)
-    sizes = rows.groupBy(key_hash.alias("_key_hash")).count()
+    sizes = (rows if sized_like is None else sized_like).groupBy(key_hash.alias("_key_hash")).count()
     hottest = sizes.where(F.col("count") > limit).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
     hot, found = materialize_and_measure(
         hottest.select("_key_hash", F.ceil(F.col("count") / limit).alias("_salts")), keys=F.count("*")

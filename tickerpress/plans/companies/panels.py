@@ -7,7 +7,7 @@ from tickerpress.concurrency import load_together, together
 from tickerpress.functions.numbers import binarize, finite
 from tickerpress.operators.articles import distinct_articles, timed_articles
 from tickerpress.operators.asof import asof_join
-from tickerpress.operators.bars import block_bars, minute_bars
+from tickerpress.operators.bars import BAR_KEY, block_bars, current_bars, minute_bars
 from tickerpress.operators.grid import block_spine
 from tickerpress.operators.joins import join_lookup
 from tickerpress.operators.panels import (
@@ -146,5 +146,6 @@ def bar_news_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     scraped = load_table(spark, data_dir, "scraped_articles")
     news = timed_articles(scraped).select("scrape_id", "published_at", "sentiment")
-    bars = materialize(load_bars(spark, data_dir).select("symbol", "bar_time"))
-    return asof_join(bars, news, "bar_time", "published_at", prefer=["scrape_id"], tick="1 second")
+    raw = load_table(spark, data_dir, "company_bars")
+    bars = current_bars(raw).select(*BAR_KEY)
+    return asof_join(bars, news, "bar_time", "published_at", prefer=["scrape_id"], tick="1 second", sized_like=raw)

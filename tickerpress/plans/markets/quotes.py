@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickerpress.functions.statistics import correlation
 from tickerpress.operators.asof import asof_join_daily
 from tickerpress.operators.bars import OHLCV, close_to_close_returns, current_quotes
-from tickerpress.operators.joins import label_symbols
+from tickerpress.operators.joins import Lookup, label_symbols
 from tickerpress.operators.ordering import chronological
 from tickerpress.operators.reshape import SUFFIXES, align_series, wide_bars_to_long
 from tickerpress.plans.news.sentiment import daily_sentiment
@@ -17,23 +17,20 @@ from tickerpress.sources.outputs import Outputs
 from tickerpress.sources.tables import load_table, tracked_names
 
 
-def _labelled_returns(spark: SparkSession, data_dir: str, quotes: DataFrame) -> DataFrame:
-    return label_symbols(close_to_close_returns(current_quotes(quotes)), load_table(spark, data_dir, "tracked_symbols"))
-
-
 def quote_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute every quoted security's close-to-close daily returns, labelled where it is tracked.
 
     Days without a close are skipped, so a return may span several days. A symbol's first return is null.
     """
-    labelled = _labelled_returns(spark, data_dir, load_table(spark, data_dir, "daily_quotes"))
+    returns = close_to_close_returns(current_quotes(load_table(spark, data_dir, "daily_quotes")))
+    labelled = label_symbols(returns, load_table(spark, data_dir, "tracked_symbols"))
     return labelled.select("symbol", "quote_date", "kind", "display_name", "close_price", "daily_return")
 
 
 def _sector_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    funds = list(tracked_names(spark, data_dir, "sector"))
-    quotes = load_table(spark, data_dir, "daily_quotes").where(F.col("symbol").isin(funds))
-    labelled = _labelled_returns(spark, data_dir, quotes).where(F.col("daily_return").isNotNull())
+    funds = Lookup(load_table(spark, data_dir, "tracked_symbols").where(F.col("kind") == "sector"), ["symbol"])
+    quotes = funds.join_to(load_table(spark, data_dir, "daily_quotes"), "left_semi")
+    labelled = funds.join_to(close_to_close_returns(current_quotes(quotes)).dropna(subset="daily_return"))
     return labelled.select("symbol", "quote_date", F.col("display_name").alias("sector"), "daily_return")
 
 
