@@ -96,7 +96,7 @@ def test_a_late_copy_changes_its_articles_date_and_no_other(spark, tmp_path):
     table = BlockReturnTable(spark, tmp_path)
     table.refresh(copy(1, 1, 0.5), bars, 0)
     untouched = table.table.read(["2024-01-02"]).inputFiles()
-    table.refresh(copy(2, 9, 1.0), bars.limit(0), 1)
+    table.refresh(copy(2, 2, 1.0), bars.limit(0), 1)
     assert [row[2:] for row in tuples(table.read())] == [(1, 0.75, 1, 1), (0, None, 1, 1)]
     assert table.table.read(["2024-01-02"]).inputFiles() == untouched
 

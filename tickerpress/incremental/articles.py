@@ -37,14 +37,15 @@ class ArticleTable:
         """Add scraped rows, and return the dates whose articles changed.
 
         Batch numbers must rise; a number that was already applied is a replay and adds nothing. A late copy may move
-        its article to another date, so the dates of the known texts are looked up as well as those in the batch.
+        its article to another date, so an article's date before the merge counts as well as that after it.
         """
         changed = self.table.changed_by(batch_no)
         if changed is None:
             arrived = materialize(self._summaries(batch))
             keys = Lookup(arrived.select("text_hash"), ["text_hash"])
             known = keys.join_to(self.table.read(), "left_semi")
-            changed = self.table.partitions_of(arrived.select(DATE).union(known.select(DATE)))
+            afterwards = _partitioned(combine_summaries(known.unionByName(arrived)))
+            changed = self.table.partitions_of(known.select(DATE).union(afterwards.select(DATE)))
             merged = merge_rows(self.table.read(changed).drop(DATE), arrived.drop(DATE), keys, combine_summaries)
             self.table.replace(changed, _partitioned(merged), batch_no)
         return changed
