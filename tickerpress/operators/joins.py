@@ -34,13 +34,17 @@ def _variable_bytes(value: Column, data_type: DataType) -> Column | None:
     return F.coalesce(size, F.lit(0))
 
 
+def row_bytes(table: DataFrame) -> Column:
+    """About the bytes that each row of the table takes in memory."""
+    return _variable_bytes(F.struct("*"), table.schema)
+
+
 class Lookup:
     """A table with few rows per key, computed once and measured, so that it can be joined and read many times."""
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
-        row_bytes = _variable_bytes(F.struct("*"), table.schema)
         self.keys = list(keys)
-        self.table, measured = materialize_and_measure(table, size=F.sum(row_bytes))
+        self.table, measured = materialize_and_measure(table, size=F.sum(row_bytes(table)))
         self.fits_broadcast = (measured["size"] or 0) <= broadcast_budget(table.sparkSession)
 
     def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:

@@ -51,16 +51,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
+@contextmanager
+def with_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a session setting this value within the block. If it has that value already, it is left alone."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before != value:
+            spark.conf.set(key, before)
+
+
 @contextmanager
 def shuffling_into(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """Use another number of shuffle partitions, if one is given, for the streams started within the block."""
-    with _SETTINGS_LOCK:
-        before = shuffle_partitions(spark)
-        spark.conf.set(_SHUFFLE_PARTITIONS, partitions or before)
-        try:
-            yield
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, before)
+    with _SETTINGS_LOCK, with_setting(spark, _SHUFFLE_PARTITIONS, str(partitions or shuffle_partitions(spark))):
+        yield
 
 
 def compute_partitions(spark: SparkSession) -> int:
