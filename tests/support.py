@@ -11,7 +11,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -169,3 +169,26 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def physical_plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recorded_plans(spark) -> Iterator[list[str]]:
+    """The plans of everything that is checkpointed, written or fetched within the block."""
+    seen, frame_type = [], type(spark.range(1))
+
+    def recording(action):
+        def record(target, *args, **options):
+            seen.append(physical_plan(target if isinstance(target, frame_type) else target._df))
+            return action(target, *args, **options)
+
+        return record
+
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, names in ((frame_type, ["checkpoint", "toArrow"]), (DataFrameWriter, ["save", "parquet"])):
+            for name in names:
+                patch.setattr(owner, name, recording(getattr(owner, name)))
+        yield seen

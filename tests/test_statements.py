@@ -1,41 +1,16 @@
 """Every job that has a SQL statement beside it returns what that statement says, by a plan that scales."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
-from tests.support import AS_IF_HUGE, JobResults, assert_same_rows, settings, sql_rows
+from tests.support import AS_IF_HUGE, JobResults, assert_same_rows, physical_plan, recorded_plans, settings, sql_rows
 from tickerpress import plans
 from tickerpress.plans.statements import statement
 
 STATED = sorted(path.stem for path in Path(plans.__file__).parent.rglob("*.sql") if path.stem in plans.__all__)
 
 
-def physical_plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
-@contextmanager
-def recorded_plans(spark) -> Iterator[list[str]]:
-    """The plans of everything that is checkpointed, written or fetched within the block."""
-    seen, frame_type = [], type(spark.range(1))
-
-    def recording(action):
-        def record(target, *args):
-            seen.append(physical_plan(target if isinstance(target, frame_type) else target._df))
-            return action(target, *args)
-
-        return record
-
-    with pytest.MonkeyPatch.context() as patch:
-        for owner, name in ((frame_type, "checkpoint"), (frame_type, "toArrow"), (DataFrameWriter, "save")):
-            patch.setattr(owner, name, recording(getattr(owner, name)))
-        yield seen
-
-
 @pytest.fixture
 def executed_plans(spark):
     with recorded_plans(spark) as seen:
