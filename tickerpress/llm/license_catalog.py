@@ -4,11 +4,15 @@ from typing import NamedTuple
 
 
 class Family(NamedTuple):
-    """``names`` fit into a sentence, ``identifiers`` are SPDX's, and ``wording`` stands on its own."""
+    """``names`` fit into a sentence, ``identifiers`` are SPDX's, and ``wording`` stands on its own.
+
+    ``phrases`` are too common to make a notice, but confirm one.
+    """
 
     names: tuple[str, ...] = ()
     identifiers: tuple[str, ...] = ()
     wording: tuple[str, ...] = ()
+    phrases: tuple[str, ...] = ()
 
 
 def _gnu(title: str, short: str, *versions: str) -> Family:
@@ -101,6 +105,7 @@ FAMILIES = {
             "This work is dedicated to the public domain.",
             "This work is in the public domain.",
         ),
+        phrases=("public domain",),
     ),
     "proprietary": Family(
         wording=(

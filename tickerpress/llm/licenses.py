@@ -73,9 +73,10 @@ def _catalog_examples() -> list[tuple[str, str, bool]]:
         return zlib.crc32(text.encode()) % _HELD_OUT_ONE_IN == 0
 
     def worn(text: str, family: str) -> list[tuple[str, str, bool]]:
-        """The text, and variants of it that lack an eighth of its words."""
+        """The text, and variants of it that lack a sixth of its lower-case words. Names decide the family."""
         words = text.split()
-        gaps = [chance.sample(range(len(words)), len(words) // 8) for _ in range(_WORDING_VARIANTS)]
+        plain = [at for at, word in enumerate(words) if word.islower()]
+        gaps = [chance.sample(plain, len(plain) // 6) for _ in range(_WORDING_VARIANTS)]
         variants = [" ".join(word for at, word in enumerate(words) if at not in lost) for lost in gaps]
         return [(variant, family, variant != text and held_out(variant)) for variant in (text, *variants)]
 
@@ -97,6 +98,7 @@ def _templates(spark: SparkSession) -> DataFrame:
         for text in (
             *family.names,
             *family.wording,
+            *family.phrases,
             *(frame.format(identifier) for identifier in family.identifiers for frame in IDENTIFIER_FRAMES),
         )
     ]
