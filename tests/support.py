@@ -2,7 +2,7 @@
 
 import inspect
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
@@ -11,6 +11,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -192,3 +193,11 @@ def recorded_plans(spark) -> Iterator[list[str]]:
             for name in names:
                 patch.setattr(owner, name, recording(getattr(owner, name)))
         yield seen
+
+
+@contextmanager
+def jobs_started(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Gives a function that counts the Spark jobs started since the block began."""
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    yield lambda: scheduler.numTotalJobs() - before

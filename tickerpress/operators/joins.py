@@ -34,26 +34,35 @@ def _variable_bytes(value: Column, data_type: DataType) -> Column | None:
     return F.coalesce(size, F.lit(0))
 
 
-def row_bytes(table: DataFrame) -> Column:
-    """About the bytes that each row of the table takes in memory."""
-    return _variable_bytes(F.struct("*"), table.schema)
-
-
 class Lookup:
-    """A table with few rows per key, computed once and measured, so that it can be joined and read many times."""
+    """A table with few rows per key, computed once and measured, so that it can be joined and read many times.
+
+    Further ``aggregates`` of the table are gathered in the same pass, into ``measured``.
+    """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], **aggregates: Column):
+        row_bytes = _variable_bytes(F.struct("*"), table.schema)
         self.keys = list(keys)
-        self.table, measured = materialize_and_measure(table, size=F.sum(row_bytes(table)))
-        self.fits_broadcast = (measured["size"] or 0) <= broadcast_budget(table.sparkSession)
+        self.table, self.measured = materialize_and_measure(table, size=F.sum(row_bytes), **aggregates)
+        self.is_empty = not self.measured["size"]
+        self.fits_broadcast = (self.measured["size"] or 0) <= broadcast_budget(table.sparkSession)
+
+    @property
+    def hinted(self) -> DataFrame:
+        """The table for a plain join, by broadcast only if it fits. That is enough for rows without hot keys."""
+        return self.table.hint("broadcast" if self.fits_broadcast else "merge")
+
+    def join_to(self, rows: DataFrame, how: str = "inner", sized_like: DataFrame | None = None) -> DataFrame:
+        """Join ``rows`` (the left side) with the table: by broadcast if it fits, else with hot keys salted.
 
-    def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``rows`` (the left side) with the table: by broadcast if it fits, else with hot keys salted."""
+        Hot keys are found in ``sized_like`` if it is given, which spares a second pass over costly rows. Those of a
+        stream cannot be counted in advance.
+        """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"A lookup cannot be joined as {how!r}.")
-        if self.fits_broadcast:
-            return rows.join(F.broadcast(self.table), self.keys, how)
-        dealt, copied = salt_hot_keys(rows, self.table, self.keys)
+        if self.fits_broadcast or rows.isStreaming:
+            return rows.join(self.hinted, self.keys, how)
+        dealt, copied = salt_hot_keys(rows, self.table, self.keys, sized_like)
         return dealt.join(copied.hint("merge"), [*self.keys, SALT], how).drop(SALT)
 
 
@@ -69,7 +78,7 @@ def merge_rows(
 
     If the new keys fit a broadcast, the stored rows that they don't touch pass through without a shuffle.
     """
-    if not arrived_keys.fits_broadcast:
+    if not arrived_keys.fits_broadcast or not stored.inputFiles():
         return combine(stored.unionByName(arrived))
     merged = combine(arrived_keys.join_to(stored, "left_semi").unionByName(arrived))
     return merged.unionByName(arrived_keys.join_to(stored, "left_anti"))

@@ -10,43 +10,45 @@ from tickerpress.functions.times import minute_start
 from tickerpress.functions.windows import high_to_high_return
 from tickerpress.operators.articles import timed_articles
 from tickerpress.operators.bars import OHLCV
-from tickerpress.operators.joins import Lookup, join_lookup
+from tickerpress.operators.joins import Lookup
 from tickerpress.operators.ordering import chronological
 from tickerpress.operators.sentiment import block_sentiment
+from tickerpress.operators.symbols import Symbols
+from tickerpress.scratch import materialize
 
 GRID_KEY = ("block_start", "article_no")
 
 
-def for_each_symbol(rows: DataFrame, symbols: Sequence[str]) -> DataFrame:
-    """Repeat every row for each of a fixed list of symbols."""
-    return rows.select(F.explode(F.lit(list(symbols)).cast("array<string>")).alias("symbol"), "*")
-
-
 class SymbolPrices:
-    """The listed symbols' prices per period, packed into one map per period, which is no longer than the list.
+    """The listed symbols' prices per period.
 
-    News rows are repeated per symbol only after they are joined and sorted, so they are shuffled once, not once per
-    symbol.
+    Those of a short list are packed into one map per period. News rows are then repeated per symbol only after they
+    are joined and sorted, so they are shuffled once, not once per symbol.
     """
 
-    def __init__(self, bars: DataFrame, period: str, values: Sequence[str], symbols: Sequence[str]):
-        by_symbol = F.map_from_entries(F.collect_list(F.struct("symbol", F.struct(*values))))
-        listed = bars.where(F.col("symbol").isin(*symbols))
-        self._packed = Lookup(listed.groupBy(period).agg(by_symbol.alias("_prices")), [period])
-        self._symbols = symbols
+    def __init__(self, bars: DataFrame, period: str, values: Sequence[str], symbols: Symbols):
+        self._symbols, self._values = symbols, values
+        if symbols.are_few:
+            by_symbol = F.map_from_entries(F.collect_list(F.struct("symbol", F.struct(*values))))
+            self._prices = Lookup(symbols.keep(bars).groupBy(period).agg(by_symbol.alias("_prices")), [period])
+        else:
+            self._prices = Lookup(bars.select("symbol", period, *values), ["symbol", period])
 
     def beside(self, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
         """One row per news row and symbol, with that symbol's values of the row's period, else nulls."""
-        if order and self._packed.fits_broadcast:
+        if not self._symbols.are_few:
+            panel = self._prices.join_to(self._symbols.repeat(rows), "left")
+            return (chronological(panel, order) if order else panel).select("symbol", *rows.columns, *self._values)
+        if order and self._prices.fits_broadcast:
             # A broadcast join keeps this partitioning, so the sort below is local and the maps are never shuffled.
             rows = rows.repartitionByRange(*map(F.asc_nulls_last, order))
-        joined = self._packed.join_to(rows, "left")
-        repeated = for_each_symbol(chronological(joined, order) if order else joined, self._symbols)
+        joined = self._prices.join_to(rows, "left")
+        repeated = self._symbols.repeat(chronological(joined, order) if order else joined)
         own = repeated.withColumn("_own", F.try_element_at("_prices", F.col("symbol")))
         return own.select("symbol", *rows.columns, "_own.*")
 
 
-def block_prices(bars: DataFrame, symbols: Sequence[str]) -> SymbolPrices:
+def block_prices(bars: DataFrame, symbols: Symbols) -> SymbolPrices:
     """What the block panel shows of the block bars."""
     return SymbolPrices(bars, "block_start", [*OHLCV, "bar_return"], symbols)
 
@@ -62,7 +64,7 @@ def minute_news(scraped: DataFrame) -> DataFrame:
     return timed_articles(scraped).select("scrape_id", "published_at", minute, "sentiment")
 
 
-def minute_panel(news: DataFrame, bars: DataFrame, symbols: Sequence[str]) -> DataFrame:
+def minute_panel(news: DataFrame, bars: DataFrame, symbols: Symbols) -> DataFrame:
     """Every row of :func:`minute_news` with each symbol's bar of the same minute, and its return in both scales."""
     prices = SymbolPrices(bars, "minute_start", ["open_price", "close_price", "bar_return"], symbols)
     return prices.beside(news).withColumn("return_pct", F.col("bar_return") * 100)
@@ -87,7 +89,7 @@ def bar_high_returns(bars: DataFrame) -> DataFrame:
     )
 
 
-def high_return_panel(grid: DataFrame, bar_highs: DataFrame, symbols: Sequence[str]) -> DataFrame:
+def high_return_panel(grid: DataFrame, bar_highs: DataFrame, symbols: Symbols) -> DataFrame:
     """The panel of :func:`bar_high_returns`, with each high's percent change from the preceding panel row as well.
 
     The preceding row of a block's first row lies in the grid's previous block; that of any other row lies in its
@@ -115,7 +117,9 @@ def high_return_panel(grid: DataFrame, bar_highs: DataFrame, symbols: Sequence[s
 def with_block_news(bars: DataFrame, articles: DataFrame) -> DataFrame:
     """Each block bar's volume and return, beside the number and mean sentiment of the block's articles."""
     prices = bars.select("symbol", "block_start", "volume", "bar_return")
-    return join_lookup(prices, block_sentiment(articles), ["block_start"], "left").select(
+    news = Lookup(block_sentiment(articles), ["block_start"])
+    # A salted join reads its rows twice, and the rolled-up bars are far fewer than the raw ones behind them.
+    return news.join_to(prices if news.fits_broadcast else materialize(prices), "left").select(
         "symbol",
         "block_start",
         F.coalesce("article_count", F.lit(0)).alias("article_count"),
@@ -125,14 +129,14 @@ def with_block_news(bars: DataFrame, articles: DataFrame) -> DataFrame:
     )
 
 
-def coverage(periods: DataFrame, bars: DataFrame, period: str, symbols: Sequence[str]) -> DataFrame:
+def coverage(periods: DataFrame, bars: DataFrame, period: str, symbols: Symbols) -> DataFrame:
     """Each listed symbol's ``n_rows`` in a panel and the ``n_returns`` among them, counted without building it.
 
     ``periods`` gives the panel's ``n_rows`` in each period.
     """
     sizes = periods.select(period, "n_rows")
-    everyone = for_each_symbol(sizes.agg(F.sum("n_rows").alias("n_rows")), symbols)
-    priced = bars.where(F.col("bar_return").isNotNull() & F.col("symbol").isin(*symbols)).join(sizes, period)
+    everyone = symbols.repeat(sizes.agg(F.sum("n_rows").alias("n_rows")))
+    priced = symbols.keep(bars).where(F.col("bar_return").isNotNull()).join(sizes, period)
     return (
         everyone.unionByName(priced.select("symbol", F.col("n_rows").alias("n_returns")), allowMissingColumns=True)
         .groupBy("symbol")

@@ -10,7 +10,7 @@ from tickerpress.session import max_group_rows
 
 SALT = "_salt"
 
-# Bounds the broadcast list of hot keys. A key beyond it holds under 0.001% of the rows and simply stays whole.
+# The limit per key rises with the rows, so that fewer than so many keys can exceed it. That bounds their broadcast.
 _MAX_HOT_KEYS = 100_000
 
 
@@ -26,13 +26,12 @@ def salt_hot_keys(
     limit = max_group_rows(rows.sparkSession)
     key_hash = F.xxhash64(*keys)
     sizes = (rows if sized_like is None else sized_like).groupBy(key_hash.alias("_key_hash")).count()
-    hottest = sizes.where(F.col("count") > limit).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
-    hot, found = materialize_and_measure(
-        hottest.select("_key_hash", F.ceil(F.col("count") / limit).alias("_salts")), keys=F.count("*")
-    )
-    if not found["keys"]:
+    crowded, found = materialize_and_measure(sizes.where(F.col("count") > limit), rows=F.sum("count"))
+    if not found["rows"]:
         unsalted = F.lit(0).cast("bigint")
         return rows.withColumn(SALT, unsalted), partners.withColumn(SALT, unsalted)
+    limit = max(limit, found["rows"] / _MAX_HOT_KEYS)
+    hot = crowded.where(F.col("count") > limit).select("_key_hash", F.ceil(F.col("count") / limit).alias("_salts"))
 
     def with_salts(df: DataFrame) -> DataFrame:
         as_in_rows = [F.col(key).cast(rows.schema[key].dataType) for key in keys]

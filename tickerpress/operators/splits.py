@@ -6,15 +6,16 @@ layout, and unlike independent draws it gives sets of exact size.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerpress.operators.joins import join_lookup
+from tickerpress.operators.joins import Lookup, join_lookup
 from tickerpress.operators.ordering import number_within
 
 SEED = 123
 TRAIN_SHARE = 0.7
 FOLDS = 5
+LOTS = 1 << 16
 
 FIT, VALIDATION, TEST = "fit", "validation", "test"
 
@@ -62,6 +63,30 @@ def assign_folds(
     return _shuffled(df, by, key, seed, size).withColumn("fold", fold).drop("_draw")
 
 
+def lot(key: Sequence[str], seed: int = SEED) -> Column:
+    """A random number below :data:`LOTS` that a key draws, the same in every group."""
+    return F.pmod(F.xxhash64(F.lit(seed), *key), LOTS)
+
+
+class AlignedFolds:
+    """Near-equal folds per group that are ranges of the :func:`lot`, so a key has about the same fold in all groups.
+
+    They come from counts per lot, and no row is sorted. A fold's size is exact up to the rows of one lot.
+    """
+
+    def __init__(self, df: DataFrame, by: str, key: Sequence[str], folds: int = FOLDS, seed: int = SEED):
+        group, count = Window.partitionBy(by), F.col("count")
+        earlier, size = F.sum(count).over(group.orderBy("lot")) - count, F.sum(count).over(group)
+        counts = df.groupBy(by, lot(key, seed).alias("lot")).count()
+        placed = counts.withColumns({"share": earlier * folds / size, "size": size})
+        starts = F.array(*(F.min(F.when(F.col("share") >= fold, F.col("lot"))) for fold in range(folds)))
+        borders = placed.groupBy(by).agg(starts.alias("_starts"), F.max("size").alias("_size"))
+        lookup = Lookup(borders, [by], largest=F.max("_size"))
+        fold = F.size(F.filter("_starts", lambda start: start <= lot(key, seed)))
+        self.rows = lookup.join_to(df).select(*df.columns, fold.alias("fold"))
+        self.largest_group = lookup.measured["largest"] or 0
+
+
 def time_split(df: DataFrame, by: Sequence[str], date: str, share: float = TRAIN_SHARE) -> DataFrame:
     """Mark the first ``floor(n_rows * share)`` rows of each daily series as ``is_train``, and add ``n_rows``."""
     series = Window.partitionBy(*by).orderBy(date)
@@ -77,7 +102,9 @@ def group_sizes(df: DataFrame, by: str, listed: DataFrame | None = None) -> Data
     return counted.groupBy(by).agg(F.sum("n_rows").alias("n_rows"))
 
 
-def require_min_rows(df: DataFrame, by: str, minimum: int) -> DataFrame:
-    """Keep the groups that have at least ``minimum`` rows."""
+def require_min_rows(df: DataFrame, by: str, minimum: int, counted: str | None = None) -> DataFrame:
+    """Keep the groups that have at least ``minimum`` rows. ``counted`` names a column that has their sizes already."""
+    if counted:
+        return df.where(F.col(counted) >= minimum)
     enough = group_sizes(df, by).where(F.col("n_rows") >= minimum).select(by)
     return join_lookup(df, enough, [by], "left_semi").select(*df.columns)

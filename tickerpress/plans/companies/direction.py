@@ -13,8 +13,9 @@ from tickerpress.models.trees import BoostingSettings
 from tickerpress.operators import metrics
 from tickerpress.operators.features import NewsSequence
 from tickerpress.operators.joins import Lookup
-from tickerpress.operators.panels import GRID_KEY, for_each_symbol
-from tickerpress.operators.splits import SEED, TEST, VALIDATION, group_sizes, three_way_split
+from tickerpress.operators.panels import GRID_KEY
+from tickerpress.operators.splits import SEED, TEST, VALIDATION, group_sizes, require_min_rows, three_way_split
+from tickerpress.operators.symbols import Symbols
 from tickerpress.plans.companies.panels import MIN_BOOSTING_ROWS
 from tickerpress.plans.companies.regression import BLOCK_FEATURES, load_high_return_rows
 from tickerpress.plans.markets.bars import load_minute_returns
@@ -48,7 +49,7 @@ class DirectionStudy:
         labelled = rows.select("symbol", *key, binarize("actual").alias("direction"), *features)
         kept_back = 0.2 if validate_on == VALIDATION else 0.0
         self._split = three_way_split(labelled, ["symbol"], key, validation_share=kept_back, seed=seed)
-        self._rows = self._split.where(F.col("n_rows") >= MIN_BOOSTING_ROWS).drop("n_rows")
+        self._rows = require_min_rows(self._split, "symbol", MIN_BOOSTING_ROWS, counted="n_rows").drop("n_rows")
         self.models = fit_boosted(self._rows, features, "direction", COMPANY_BOOSTING, validate_on=validate_on)
 
     def predictions(self) -> DataFrame:
@@ -88,12 +89,11 @@ class DirectionStudy:
             .join(areas, "symbol")
         )
 
-    def skipped(self, companies: Sequence[str]) -> DataFrame:
+    def skipped(self, companies: Symbols) -> DataFrame:
         """The listed companies that have too few rows for a model."""
-        listed = for_each_symbol(self._split.sparkSession.range(1), companies)
-        return group_sizes(self._split, "symbol", listed).where(F.col("n_rows") < MIN_BOOSTING_ROWS)
+        return group_sizes(self._split, "symbol", companies.table).where(F.col("n_rows") < MIN_BOOSTING_ROWS)
 
-    def deliver(self, outputs: Outputs, name: str, companies: Sequence[str]) -> DataFrame:
+    def deliver(self, outputs: Outputs, name: str, companies: Symbols) -> DataFrame:
         """Write the results with the skipped companies, importances, ROC points and pooled confusion matrix."""
         return outputs.with_details(
             name,
@@ -135,7 +135,7 @@ def direction_study_4h(
     ``validate_on``.
     """
     study = _block_study(spark, data_dir, features, grain, validate_on)
-    return study.deliver(Outputs(spark, output_dir), "direction_study_4h", tracked_companies(spark, data_dir))
+    return study.deliver(Outputs(spark, output_dir, data_dir), "direction_study_4h", tracked_companies(spark, data_dir))
 
 
 def direction_study_minute(
@@ -145,8 +145,8 @@ def direction_study_minute(
 
     One row per company with at least 30 rows, with the same side tables as the 4-hour study.
     """
-    study = _minute_study(spark, data_dir, features)
-    return study.deliver(Outputs(spark, output_dir), "direction_study_minute", tracked_companies(spark, data_dir))
+    study, companies = _minute_study(spark, data_dir, features), tracked_companies(spark, data_dir)
+    return study.deliver(Outputs(spark, output_dir, data_dir), "direction_study_minute", companies)
 
 
 def direction_predictions_4h(spark: SparkSession, data_dir: str, features: Sequence[str] = BLOCK_FEATURES) -> DataFrame:

@@ -16,7 +16,6 @@ from tickerpress.operators.panels import (
     block_panel,
     block_prices,
     coverage,
-    for_each_symbol,
     high_return_panel,
     minute_news,
     minute_panel,
@@ -46,7 +45,7 @@ def news_price_panel_4h(spark: SparkSession, data_dir: str, output_dir: str | No
         lambda: load_grid(spark, data_dir, ["sentiment"]),
         lambda: block_prices(block_bars(load_bars(spark, data_dir, companies)), companies),
     )
-    return Outputs(spark, output_dir).table("news_price_panel_4h", block_panel(grid, prices))
+    return Outputs(spark, output_dir, data_dir).table("news_price_panel_4h", block_panel(grid, prices))
 
 
 def news_price_panel_minute(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -57,7 +56,7 @@ def news_price_panel_minute(spark: SparkSession, data_dir: str, output_dir: str
     companies = tracked_companies(spark, data_dir)
     news = minute_news(load_table(spark, data_dir, "scraped_articles"))
     panel = minute_panel(news, minute_bars(load_bars(spark, data_dir, companies)), companies)
-    return Outputs(spark, output_dir).table("news_price_panel_minute", panel)
+    return Outputs(spark, output_dir, data_dir).table("news_price_panel_minute", panel)
 
 
 def load_high_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +72,7 @@ def panel_high_returns(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     grid, highs = load_together(spark, data_dir, load_grid, load_high_returns)
     panel = high_return_panel(grid, highs, tracked_companies(spark, data_dir))
-    return Outputs(spark, output_dir).table("panel_high_returns", panel)
+    return Outputs(spark, output_dir, data_dir).table("panel_high_returns", panel)
 
 
 def return_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,12 +128,9 @@ def article_price_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     companies = tracked_companies(spark, data_dir)
     articles = timed_articles(load_table(spark, data_dir, "scraped_articles")).select("scrape_id", "published_at")
-    bars = (
-        load_table(spark, data_dir, "company_bars")
-        .where(F.col("symbol").isin(companies))
-        .select("symbol", "bar_time", "bar_id", finite("close_price").alias("close_price"), "volume")
-    )
-    wanted = for_each_symbol(articles, companies)
+    listed = companies.keep(load_table(spark, data_dir, "company_bars"))
+    bars = listed.select("symbol", "bar_time", "bar_id", finite("close_price").alias("close_price"), "volume")
+    wanted = companies.repeat(articles)
     matched = asof_join(wanted, bars, "published_at", "bar_time", by=["symbol"], prefer=["bar_id"], tick="1 second")
     return matched.select("scrape_id", "symbol", "published_at", "bar_time", "close_price", "volume")
 

@@ -76,7 +76,7 @@ def return_regression_study(
     It tests whether a few features explain returns alone. One row per company; rows that lack a feature are left out.
     """
     rows = load_high_return_rows(spark, data_dir, features, grain)
-    return deliver_regression(Outputs(spark, output_dir), rows, features)
+    return deliver_regression(Outputs(spark, output_dir, data_dir), rows, features)
 
 
 def row_return_regression(spark: SparkSession, data_dir: str, features: Sequence[str] = BLOCK_FEATURES) -> DataFrame:

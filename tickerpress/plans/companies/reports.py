@@ -1,7 +1,5 @@
 """Reports that draw on the fitted company models."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +8,6 @@ from tickerpress.functions.vectors import EMBEDDING_WIDTH
 from tickerpress.operators import triggers
 from tickerpress.operators.features import NewsSequence
 from tickerpress.operators.joins import Lookup
-from tickerpress.operators.lists import short_list
 from tickerpress.operators.ranking import with_place
 from tickerpress.operators.reshape import melt_metrics
 from tickerpress.plans.companies.direction import MINUTE_FEATURES, minute_direction
@@ -24,12 +21,12 @@ from tickerpress.sources.tables import stop_list
 
 
 def deliver_trigger_report(
-    outputs: Outputs, summary: DataFrame, articles: DataFrame, sequence: NewsSequence, stop_words: Sequence[str]
+    outputs: Outputs, summary: DataFrame, articles: DataFrame, sequence: NewsSequence, stop_words: Lookup
 ) -> DataFrame:
     """Explain each ``top_feature`` of a LASSO summary once, and write the findings for every company that has it."""
-    companies = Lookup(summary.select("symbol", F.col("top_feature").alias("feature")).dropna(), ["feature"])
-    features = sorted({row.feature for row in short_list(companies.table, "top features")})
-    found = find_triggers(articles, sequence, features)
+    leading = summary.select("symbol", F.col("top_feature").alias("feature")).dropna()
+    companies = Lookup(leading, ["feature"], features=F.collect_set("feature"))
+    found = find_triggers(articles, sequence, sorted(companies.measured["features"]))
     listed, words = side_by_side(outputs.spark, materialize, [found.articles(), found.word_totals(stop_words)])
     in_rank_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     findings = (
@@ -58,7 +55,7 @@ def company_trigger_report(
     It turns an anonymous dimension into stories that a person can read. One row per company that has a top feature;
     the articles, word counts and sentiment histogram are written beside it.
     """
-    outputs = Outputs(spark, output_dir)
+    outputs = Outputs(spark, output_dir, data_dir)
     stop_words = stop_list(spark, data_dir)
     (articles, sequence), returns = load_together(spark, data_dir, load_articles_in_sequence, load_block_returns)
     summary = outputs.table("lasso_selection_4h", fit_block_lasso(sequence, returns, width).selection())

@@ -11,7 +11,7 @@ from tickerpress.operators.features import daily_features
 from tickerpress.operators.metrics import classification_metrics, confusion_counts
 from tickerpress.operators.reshape import select_features
 from tickerpress.operators.scaling import robust_scale
-from tickerpress.operators.splits import time_split
+from tickerpress.operators.splits import require_min_rows, time_split
 from tickerpress.plans.news.sentiment import daily_sentiment
 from tickerpress.sources.tables import load_table
 
@@ -48,7 +48,7 @@ def fund_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_and_scale(days: DataFrame) -> DataFrame:
     """Split the daily features of funds with enough days by time, and scale them by their training days."""
     features = select_features(days, exclude=NOT_FEATURES)
-    split = time_split(days, ["symbol"], "trade_date").where(F.col("n_rows") >= MIN_FUND_DAYS)
+    split = require_min_rows(time_split(days, ["symbol"], "trade_date"), "symbol", MIN_FUND_DAYS, counted="n_rows")
     return robust_scale(split, ["symbol"], features).select(*NOT_FEATURES, *features)
 
 

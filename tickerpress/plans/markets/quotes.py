@@ -39,7 +39,7 @@ def sector_return_panel(spark: SparkSession, data_dir: str, output_dir: str | No
 
     It lets sectors be compared around a news event. One row per fund and date that has a return.
     """
-    return Outputs(spark, output_dir).table("sector_return_panel", _sector_returns(spark, data_dir))
+    return Outputs(spark, output_dir, data_dir).table("sector_return_panel", _sector_returns(spark, data_dir))
 
 
 def sector_sentiment_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def world_index_table(spark: SparkSession, data_dir: str, output_dir: str | None
     indices = load_table(spark, data_dir, "tracked_symbols").where(F.col("kind") == "index")
     quotes = current_quotes(load_table(spark, data_dir, "daily_quotes").where(F.col("symbol").isin(*names)))
     wide = align_series(quotes, labels, [suffix.title() for suffix in SUFFIXES])
-    written = Outputs(spark, output_dir).tables(
+    written = Outputs(spark, output_dir, data_dir).tables(
         world_indices=chronological(wide, ["bar_time"]),
         indices_without_quotes=indices.join(quotes.select("symbol").distinct(), "symbol", "left_anti"),
     )

@@ -17,7 +17,7 @@ from tickerpress.operators.sentiment import class_counts
 from tickerpress.operators.sketches import distinct_estimates, frequent_items
 from tickerpress.operators.terms import remove_stop_words
 from tickerpress.scratch import materialize
-from tickerpress.sources.files import read_csv
+from tickerpress.sources.files import read_table
 from tickerpress.sources.landed import SCRAPER_HEADERS
 from tickerpress.sources.outputs import Outputs
 from tickerpress.sources.tables import load_table, stop_list
@@ -48,7 +48,7 @@ def article_block_grid(spark: SparkSession, data_dir: str, output_dir: str | Non
     left out.
     """
     grid = load_grid(spark, data_dir, GRID_FIELDS).drop("row_no")
-    return Outputs(spark, output_dir).table("article_block_grid", grid)
+    return Outputs(spark, output_dir, data_dir).table("article_block_grid", grid)
 
 
 def block_article_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def corpus_profile(spark: SparkSession, data_dir: str, output_dir: str | None =
         F.round(F.avg("words"), 1).alias("mean_words"),
         *(F.round(share, 1).alias(f"{name.lower()}_pct") for name, share in shares.items()),
     )
-    return Outputs(spark, output_dir).with_details(
+    return Outputs(spark, output_dir, data_dir).with_details(
         "corpus_profile",
         profile,
         classes=rows.agg(*_class_mix()),
@@ -130,8 +130,8 @@ def article_csv_roundtrip(spark: SparkSession, data_dir: str, output_dir: str |
     """
     scraped = load_table(spark, data_dir, "scraped_articles").withColumn("sentiment", finite("sentiment"))
     headed = conform(scraped, keep=list(SCRAPER_HEADERS), rename=SCRAPER_HEADERS)
-    path = Outputs(spark, output_dir).export("scraped_articles_csv", headed)
-    return read_csv(spark, path, headed.schema).toDF(*SCRAPER_HEADERS)
+    path = Outputs(spark, output_dir, data_dir).export("scraped_articles_csv", headed)
+    return read_table(spark, path, headed.schema, "csv").toDF(*SCRAPER_HEADERS)
 
 
 def approx_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:

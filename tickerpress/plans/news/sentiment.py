@@ -54,7 +54,7 @@ def article_sentiment_scoring(
 
     The default classifier is a stand-in without trained weights.
     """
-    outputs = Outputs(spark, output_dir)
+    outputs = Outputs(spark, output_dir, data_dir)
     texts = load_table(spark, data_dir, "scraped_articles").select("scrape_id", "publish_date", "article_text")
     scores = outputs.table("article_sentiment", score_sentiment(texts, "article_text", classifier))
     outputs.export("dated_sentiment_csv", scores.select(F.col("publish_date").alias("date"), "sentiment_score"))

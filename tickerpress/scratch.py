@@ -1,7 +1,6 @@
 """Intermediate results that outlive any executor, kept in the cluster's shared checkpoint folder."""
 
 import re
-import tempfile
 import threading
 import uuid
 
@@ -10,14 +9,26 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 _OBSERVATION_SECONDS = 5
 
+_local_folder: str | None = None
+
+
+def use_local_folder(folder: str) -> None:
+    """Name the folder for local sessions that were started without ``spark.checkpoint.dir``. The caller owns it."""
+    global _local_folder
+    _local_folder = folder
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset. It then uses that of :func:`use_local_folder`, or one in its warehouse.
+    """
     folder = spark.conf.get(_CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError(f"Set {_CHECKPOINT_DIR} to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="tickerpress-")
+        spark.sparkContext.setCheckpointDir(_local_folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
+        return spark.sparkContext.getCheckpointDir()
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -34,15 +45,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """Like :func:`materialize`, also returning the named aggregates, gathered in the same pass.
-
-    They travel on Spark's listener bus, which may drop them under load. Then they are computed from the checkpoint.
-    """
-    named = [value.alias(name) for name, value in aggregates.items()]
-    observation, observed = Observation(), {}
-    stored = materialize(df.observe(observation, *named))
-    waiter = threading.Thread(target=lambda: observed.update(observation.get), daemon=True)
+def observed(observation: Observation) -> dict:
+    """The metrics of an action that has ended; none if Spark's listener bus has dropped them under load."""
+    metrics = {}
+    waiter = threading.Thread(target=lambda: metrics.update(observation.get), daemon=True)
     waiter.start()
     waiter.join(_OBSERVATION_SECONDS)
-    return stored, observed or stored.agg(*named).first().asDict()
+    return metrics
+
+
+def materialize_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`materialize`, also returning the named aggregates, gathered in the same pass where possible."""
+    named, observation = [value.alias(name) for name, value in aggregates.items()], Observation()
+    stored = materialize(df.observe(observation, *named))
+    return stored, observed(observation) or stored.agg(*named).first().asDict()

@@ -79,7 +79,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return spark.read.schema(schema).options(**options).csv(path)
 
 
-def read_table(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
     """Read a Parquet or headed CSV table with a declared schema, failing clearly where it differs."""
     readers = {"parquet": read_parquet, "csv": read_csv}
     if file_format not in readers:

@@ -1,8 +1,10 @@
 """Folder listings and small marker files, on whichever Hadoop file system a path names."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -16,10 +18,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in its one absolute spelling."""
     system, location = _resolve(spark, path)
-    return system.getContentSummary(location).getLength()
+    return system.makeQualified(location).toString()
+
+
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> int | None:
+    """A hash of the path, length and modification time of every file at or below the paths. No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -45,6 +53,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a UTF-8 file of any size."""
+    system, location = _resolve(spark, path)
+    reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(system.open(location), "UTF-8"))
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see whole or not at all. An existing file is never replaced."""
     system, location = _resolve(spark, path)

@@ -1,12 +1,14 @@
 """The folder in which a job leaves its named tables."""
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerpress.concurrency import side_by_side
-from tickerpress.scratch import new_folder
+from tickerpress.scratch import shared_folder
 from tickerpress.sources.files import write_table
+from tickerpress.sources.filesystem import qualified
 
 _log = logging.getLogger(__name__)
 
@@ -14,12 +16,14 @@ _log = logging.getLogger(__name__)
 class Outputs:
     """Writes each table to ``<folder>/<name>``, replacing that of an earlier run.
 
-    Without a folder, a new one under the shared checkpoint folder is used.
+    Without a folder, all jobs on the same ``data_dir`` use the same one under the shared checkpoint folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        self.spark = spark
-        self.folder = str(folder).rstrip("/") if folder else new_folder(spark, "output")
+    def __init__(self, spark: SparkSession, folder: str | None, data_dir: str = "."):
+        if not folder:
+            of_input = hashlib.sha256(qualified(spark, str(data_dir)).encode()).hexdigest()[:16]
+            folder = f"{shared_folder(spark)}/tickerpress/output-{of_input}"
+        self.spark, self.folder = spark, str(folder).rstrip("/")
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickerpress.operators.lists import short_list
+from tickerpress.operators.joins import Lookup
+from tickerpress.operators.symbols import Symbols
 
 _OHLCV = "open_price double, high_price double, low_price double, close_price double, volume bigint"
 
@@ -42,9 +43,9 @@ def require_columns(df: DataFrame, columns: Iterable[str], source: str) -> None:
         raise SchemaError(f"{source} lacks the column(s) {', '.join(missing)}; it has {', '.join(df.columns)}.")
 
 
-def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read Parquet with a declared schema. Spark alone would fill a missing column with nulls; this fails."""
-    declared, stored = StructType.fromDDL(schema), spark.read.parquet(path)
+    declared, stored = StructType.fromDDL(schema) if isinstance(schema, str) else schema, spark.read.parquet(path)
     require_columns(stored, declared.names, path)
     for field in declared:
         found, wanted = stored.schema[field.name].dataType.simpleString(), field.dataType.simpleString()
@@ -69,17 +70,20 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(row_type).alias("row")).select("row.*").limit(0)
 
 
+def _tracked(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    return load_table(spark, data_dir, "tracked_symbols").where(F.col("kind") == kind)
+
+
 def tracked_names(spark: SparkSession, data_dir: str, kind: str) -> dict[str, str]:
-    """The display name of each tracked symbol of one kind, in symbol order."""
-    tracked = load_table(spark, data_dir, "tracked_symbols").where(F.col("kind") == kind)
-    return dict(map(tuple, short_list(tracked.select("symbol", "display_name"), f"tracked {kind} symbols")))
+    """The display name of each tracked symbol of one kind, in symbol order, for tables with columns per symbol."""
+    return dict(sorted(_tracked(spark, data_dir, kind).select("symbol", "display_name").collect()))
 
 
-def tracked_companies(spark: SparkSession, data_dir: str) -> list[str]:
+def tracked_companies(spark: SparkSession, data_dir: str) -> Symbols:
     """The symbols of the companies under study."""
-    return list(tracked_names(spark, data_dir, "company"))
+    return Symbols(_tracked(spark, data_dir, "company"))
 
 
-def stop_list(spark: SparkSession, data_dir: str) -> list[str]:
+def stop_list(spark: SparkSession, data_dir: str) -> Lookup:
     """The words that text jobs ignore."""
-    return [row.word for row in short_list(load_table(spark, data_dir, "stop_words"), "stop words")]
+    return Lookup(load_table(spark, data_dir, "stop_words"), ["word"])
