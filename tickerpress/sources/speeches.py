@@ -62,5 +62,10 @@ def assemble_documents(passages: DataFrame, separator: str = "\n") -> DataFrame:
 
 def unreadable_files(documents: DataFrame) -> DataFrame:
     """The files of :func:`assemble_documents` that gave no text, with the reason."""
-    reason = F.when(F.col("file_path").endswith(".csv"), "no text column").otherwise("unsupported file type")
-    return documents.where(F.col("text").isNull()).select("doc_id", "file_path", reason.alias("reason"))
+    path, text = F.col("file_path"), F.col("text")
+    reason = (
+        F.when(path.endswith(".pdf") & (text == ""), "no extracted pages")
+        .when(text.isNull() & path.endswith(".csv"), "no text column")
+        .when(text.isNull(), "unsupported file type")
+    )
+    return documents.select("doc_id", "file_path", reason.alias("reason")).dropna(subset="reason")
