@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from tickerpress.functions.numbers import finite
 from tickerpress.functions.text import text_hash
 from tickerpress.functions.times import after_midnight, publish_timestamp, seconds_of_day
+from tickerpress.operators.joins import Lookup
 from tickerpress.operators.ordering import number_rows
+from tickerpress.scratch import materialize
 
 ARTICLE_FIELDS = ("first_scrape_id", "published_at", "title", "text", "sentiment", "sources", "copies")
 
 # Each of these is taken from the first copy that has it; "<name>_from" remembers that copy's scrape_id.
 _FIRST_KNOWN = ("publish_date", "publish_seconds", "title")
 
+_OPENING_CHARS = 64
+
 
 def article_text() -> Column:
     """A scraped row's text: the full text or, where that is null, the opening."""
@@ -47,8 +51,8 @@ def _merge_by_text(parts: DataFrame, outlets: Column) -> DataFrame:
     )
 
 
-def summarize_copies(scraped: DataFrame) -> DataFrame:
-    """One mergeable summary per distinct text.
+def summarize_copies(scraped: DataFrame, carried_chars: int | None = None) -> DataFrame:
+    """One mergeable summary per distinct whole text, which carries that text or its first ``carried_chars``.
 
     Copies are folded before the shuffle, so a text that recurs very often costs one row per task. The key is the
     text's digest, so a plan that doesn't need the text never shuffles it.
@@ -56,7 +60,7 @@ def summarize_copies(scraped: DataFrame) -> DataFrame:
     known = dict(zip(_FIRST_KNOWN, (F.col("publish_date"), seconds_of_day("publish_time"), F.col("article_title"))))
     copies = scraped.where(article_text().isNotNull()).select(
         text_hash(article_text()).alias("text_hash"),
-        article_text().alias("text"),
+        (article_text() if carried_chars is None else F.substring(article_text(), 1, carried_chars)).alias("text"),
         F.col("scrape_id").alias("first_scrape_id"),
         *(value.alias(name) for name, value in known.items()),
         *(F.when(value.isNotNull(), F.col("scrape_id")).alias(f"{name}_from") for name, value in known.items()),
@@ -89,14 +93,31 @@ def distinct_articles(scraped: DataFrame) -> DataFrame:
     return describe_articles(summarize_copies(scraped))
 
 
+def _with_tied_texts(articles: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add ``_whole``: the whole text of articles that share their time and opening with another, else null."""
+    keyed = articles.withColumn("_tie", F.xxhash64("published_at", "_opening"))
+    ties = Lookup(keyed.groupBy("_tie").count().where(F.col("count") > 1).select("_tie"), ["_tie"])
+    if ties.is_empty:
+        return articles.withColumn("_whole", F.lit(None).cast("string"))
+    tied = Lookup(ties.join_to(keyed, "left_semi"), ["first_scrape_id"])
+    fetched = texts.withColumnRenamed("text", "_whole").join(tied.hinted, "first_scrape_id")
+    return ties.join_to(keyed, "left_anti").unionByName(materialize(fetched), allowMissingColumns=True).drop("_tie")
+
+
 def dedup_articles(scraped: DataFrame, columns: Sequence[str] = ARTICLE_FIELDS) -> DataFrame:
-    """:func:`distinct_articles` with an ``article_no`` by time (nulls last), then text.
+    """:func:`distinct_articles` with an ``article_no`` by time (nulls last), then whole text.
 
-    The result is materialised, so name only the ``columns`` that are needed.
+    Articles are merged by digest and sorted by time and opening. Only those that tie on both have their whole text
+    fetched, and are sorted and sliced by it. The numbered rows are materialised, so name only the ``columns`` that
+    are needed. The text, if it is among them, is joined on afterwards.
     """
-    sort_only = [name for name in ("published_at", "text") if name not in columns]
-    articles = distinct_articles(scraped).select(*columns, *sort_only)
-    by_time = F.asc_nulls_last("published_at")
-    # Articles are sorted by their whole text. Only the boundaries between slices make do with its opening.
-    boundaries = [by_time, F.substring("text", 1, 128)]
-    return number_rows(articles, [by_time, "text"], "article_no", sort_only, boundaries).select("article_no", *columns)
+    texts = scraped.select(F.col("scrape_id").alias("first_scrape_id"), article_text().alias("text"))
+    narrow = dict.fromkeys(["first_scrape_id", "published_at", *(name for name in columns if name != "text")])
+    outlines = describe_articles(summarize_copies(scraped, _OPENING_CHARS))
+    articles = materialize(outlines.select(*narrow, F.col("text").alias("_opening")))
+    by_text = ["_opening", "_whole"]
+    order = [F.asc_nulls_last("published_at"), *by_text]
+    numbered = number_rows(_with_tied_texts(articles, texts), order, "article_no", drop=by_text)
+    if "text" in columns:
+        numbered = texts.join(numbered.hint("merge"), "first_scrape_id")
+    return numbered.select("article_no", *columns)

@@ -12,6 +12,7 @@ from tickerpress.operators.features import NewsSequence, stacked_embeddings
 from tickerpress.operators.grid import block_grid
 from tickerpress.operators.panels import GRID_KEY
 from tickerpress.plans.news.embeddings import BLOCK_LAGS, block_sequence, load_block_sequence
+from tickerpress.scratch import materialize
 from tickerpress.sources.tables import load_table, stop_list
 
 # The embedding features that the 4-hour study follows up.
@@ -38,7 +39,7 @@ def find_triggers(articles: DataFrame, sequence: NewsSequence, features: Sequenc
 def load_articles_in_sequence(spark: SparkSession, data_dir: str) -> tuple[DataFrame, NewsSequence]:
     """The whole numbered articles, and the news sequence of the 4-hour study that is made of them."""
     encodings = load_table(spark, data_dir, "article_encodings")
-    articles = dedup_articles(load_table(spark, data_dir, "scraped_articles"))
+    articles = materialize(dedup_articles(load_table(spark, data_dir, "scraped_articles")))
     return articles, block_sequence(block_grid(articles), encodings)
 
 
