@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_HUGE, assert_same_rows, settings, tuples
-from tickerpress.models.boosting import fit_boosted, mean_importance
-from tickerpress.models.trees import BoostingSettings, HeldRows, add_trees, boost
+from tests.support import AS_IF_HUGE, assert_same_rows, jobs_started, settings, tuples
+from tickerpress.models.boosting import boost, fit_boosted, mean_importance
+from tickerpress.models.trees import BoostingSettings, HeldRows, add_trees
+from tickerpress.operators.symbols import Symbols
 from tickerpress.plans.companies.direction import DirectionStudy
 from tickerpress.plans.funds.direction import predict_later_days
 from tickerpress.session import MAX_FIT_CELLS, MAX_GROUP_ROWS
@@ -76,10 +77,10 @@ def study(planted):
     return DirectionStudy(planted, ["key"], list("abc"))
 
 
-def test_planted_rules_are_learnt(study):
+def test_planted_rules_are_learnt(spark, study):
     results = {row.symbol: row for row in study.results().collect()}
     assert results["sign"].auc > 0.9 and results["gaps"].auc > 0.9 and results["noisy"].auc > 0.7
-    assert tuples(study.skipped(["sign", "tiny", "unpriced"])) == [("tiny", 29), ("unpriced", 0)]
+    assert tuples(study.skipped(Symbols.of(spark, ["sign", "tiny", "unpriced"]))) == [("tiny", 29), ("unpriced", 0)]
     leaders = study.models.importance().where("place = 1 AND gain > 0.9").select("symbol", "feature")
     assert tuples(leaders) == [("gaps", "b"), ("sign", "a")]
 
@@ -97,21 +98,39 @@ def test_stopping_can_watch_the_test_rows_instead(planted):
     assert watched.results().first().accuracy == round(1 - best.validation_error, 3)
 
 
-def test_a_group_spread_over_the_cluster_gets_the_very_same_model(spark, planted):
-    rows = planted.where("symbol IN ('noisy', 'tiny')").withColumns(
+@pytest.fixture(scope="module")
+def labelled(planted):
+    return planted.withColumns(
         {
             "b": F.expr("if(key % 7 = 0, NULL, round(b))"),
             "up": F.expr("int(actual > 0)"),
             "row_use": F.expr("if(key % 4 = 0, 'validation', 'fit')"),
         }
-    )
-    brief = BoostingSettings(rounds=7, depth=2, patience=6, rate=0.5)
-    in_task = fit_boosted(rows, list("abc"), "up", brief)
-    expected = in_task.predict(rows).toArrow()
-    with settings(spark, {**AS_IF_HUGE, MAX_FIT_CELLS: 100, MAX_GROUP_ROWS: 110}):
-        spread = fit_boosted(rows.repartition(3), list("abc"), "up", brief)
+    ).checkpoint()
+
+
+@pytest.mark.parametrize(
+    "rule",
+    [BoostingSettings(100, depth=4, patience=10), BoostingSettings(7, 2, 0.5, patience=6), BoostingSettings(2, 3)],
+)
+def test_groups_spread_over_the_cluster_get_the_very_same_models(spark, labelled, rule):
+    in_task = fit_boosted(labelled, list("abc"), "up", rule)
+    expected = in_task.predict(labelled).toArrow()
+    with settings(spark, {**AS_IF_HUGE, MAX_FIT_CELLS: 100, MAX_GROUP_ROWS: 250}):
+        spread = fit_boosted(labelled.repartition(3), list("abc"), "up", rule)
         assert_same_rows(spread.table, in_task.table, tolerance=0)
-        assert_same_rows(spread.predict(rows), expected, tolerance=0)
+        assert_same_rows(spread.predict(labelled), expected, tolerance=0)
+
+
+def test_more_spread_groups_take_no_more_jobs(spark, labelled):
+    counts = []
+    for copies in (1, 6):
+        names = F.explode(F.lit([f"copy {number}" for number in range(copies)]))
+        rows = labelled.where("symbol = 'noisy'").withColumn("symbol", names)
+        with settings(spark, {MAX_FIT_CELLS: 100}), jobs_started(spark) as count:
+            fit_boosted(rows, list("abc"), "up", BoostingSettings(rounds=3, depth=2, patience=10))
+            counts.append(count())
+    assert counts[1] <= counts[0]
 
 
 def test_fund_models_learn_from_their_own_earlier_days(planted):

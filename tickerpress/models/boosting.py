@@ -1,26 +1,25 @@
 """One boosted-tree classifier per group, for thousands of short series as well as for a few very long ones.
 
 Groups are counted first. A group within ``spark.tickerpress.maxFitCells`` is fitted by one task, all such groups in
-the same stage. A larger one stays spread over the cluster, and each tree level is a Spark aggregation of gradient
-histograms. The sums are exact, so both ways give the same model, whatever the order or layout of the rows. No step
-is random.
+the same stage. The larger ones stay spread over the cluster and grow together: one Spark aggregation of gradient
+histograms serves a tree level of them all. The sums are exact, so both ways give the same model, whatever the order or
+layout of the rows. No step is random.
 """
 
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Container, Generator, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerpress.arrays import vector_matrix
-from tickerpress.concurrency import side_by_side
 from tickerpress.functions.numbers import binarize
 from tickerpress.functions.vectors import name_list
-from tickerpress.models.trees import NODE, Block, BoostingSettings, HeldRows, add_trees, boost, in_blocks, probability
+from tickerpress.models.trees import NODE, Block, BoostingSettings, HeldRows, add_trees, growth, in_blocks, probability
 from tickerpress.operators.ordering import running_totals
 from tickerpress.operators.ranking import with_place
 from tickerpress.operators.reshape import assemble_features
@@ -34,8 +33,8 @@ _MODEL_SCHEMA = (
     "struct<feature: int, threshold: double, missing_left: boolean, value: double, gain: double, cover: double>>"
 )
 
-# A spread fit stores its rows' margins again after this many trees; until then, each pass replays the newer ones.
-_TREES_PER_CHECKPOINT = 5
+# A spread fit stores its rows' margins again after this many passes; until then, each replays the newer trees.
+_PASSES_PER_CHECKPOINT = 20
 
 
 def _training_arrays(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -57,68 +56,109 @@ def _model_row(group: str, trees: Sequence[np.ndarray], errors: np.ndarray) -> p
     )
 
 
+def _grow_together(fits: dict[str, Generator], sums_of: Callable[[dict], dict]) -> dict[str, tuple]:
+    """Run each group's :func:`growth` to its end. One call of ``sums_of`` answers all fits that are still going."""
+    asked, finished = {group: next(fit) for group, fit in fits.items()}, {}
+    while asked:
+        for group, sums in sums_of(asked).items():
+            try:
+                asked[group] = fits[group].send(sums)
+            except StopIteration as end:
+                finished[group] = end.value
+                del asked[group]
+    return finished
+
+
+def _sums(rows: HeldRows | Block, trees: Sequence[np.ndarray], growing: np.ndarray, level: int) -> tuple:
+    return rows.histogram(trees, growing, level), np.zeros((2, 2)) if level else rows.mistakes(trees)
+
+
+def boost(rows: HeldRows, settings: BoostingSettings) -> tuple[list[np.ndarray], np.ndarray]:
+    """The outcome of :func:`growth` for rows that are at hand."""
+    return _grow_together({"": growth(rows.edges, settings)}, lambda asked: {"": _sums(rows, *asked[""])})[""]
+
+
 def _fit_in_task(rows: pa.Table, settings: BoostingSettings) -> pa.Table:
     return _model_row(rows["group"][0].as_py(), *boost(HeldRows(*_training_arrays(rows), settings.bins), settings))
 
 
-def _pack(block: Block) -> pa.RecordBatch:
-    return pa.record_batch({"block": pa.array([pickle.dumps(vars(block))], pa.binary())})
+def _pack(group: str, block: Block) -> pa.RecordBatch:
+    return pa.record_batch({"group": [group], "block": pa.array([pickle.dumps(vars(block))], pa.binary())})
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
-    return (Block(**pickle.loads(packed.as_buffer())) for batch in batches for packed in batch["block"])
+def _unpack(batches: Iterator[pa.RecordBatch], wanted: Container[str]) -> Iterator[tuple[str, Block]]:
+    for batch in batches:
+        for group, packed in zip(batch["group"].to_pylist(), batch["block"]):
+            if group in wanted:
+                yield group, Block(**pickle.loads(packed.as_buffer()))
 
 
-def _spread_edges(rows: DataFrame, width: int, bins: int) -> np.ndarray:
-    """:func:`quantile_edges` of rows that don't fit one task, from a distributed sort of their distinct values."""
-    values = rows.where("is_fit").select(F.posexplode("features").alias("feature", "value"))
-    counts = values.where(F.abs("value") < np.inf).groupBy("feature", "value").agg(F.count("*").alias("n"))
-    ranked = running_totals(counts, ["feature"], ["value"], ["n"])
+def _spread_edges(rows: DataFrame, groups: Iterable[str], width: int, bins: int) -> dict[str, np.ndarray]:
+    """:func:`quantile_edges` of groups that don't fit one task, from one distributed sort of their distinct values."""
+    values = rows.where("is_fit").select("group", F.posexplode("features").alias("feature", "value"))
+    counts = values.where(F.abs("value") < np.inf).groupBy("group", "feature", "value").agg(F.count("*").alias("n"))
+    ranked = running_totals(counts, ["group", "feature"], ["value"], ["n"])
     first, last = F.expr(f"(n_so_far - n) * {bins} div n_total"), F.expr(f"n_so_far * {bins} div n_total")
-    edges = np.zeros((width, bins))
-    for feature, value, start, end in ranked.where(first < last).select("feature", "value", first, last).collect():
-        edges[feature, start:end] = value
+    cuts = ranked.where(first < last).select("group", "feature", "value", first, last)
+    edges = {group: np.zeros((width, bins)) for group in groups}
+    for group, feature, value, start, end in cuts.collect():
+        edges[group][feature, start:end] = value
     return edges
 
 
 class _SpreadRows:
-    """A large group's training rows as checkpointed shards. Every sum over them is one Spark aggregation."""
+    """The training rows of all large groups as checkpointed shards. One Spark aggregation sums a level of them all."""
+
+    def __init__(self, rows: DataFrame, sizes: dict[str, int], width: int, bins: int):
+        shards = -(-sum(sizes.values()) // max_group_rows(rows.sparkSession))
+        # Ranges leave few groups in a shard, so a task returns few histograms.
+        rows = materialize(rows.repartitionByRange(shards, "group", F.xxhash64("features")))
+        self.edges = edges = _spread_edges(rows, sizes, width, bins)
 
-    def __init__(self, rows: DataFrame, n_rows: int, width: int, bins: int):
-        rows = materialize(rows.repartition(-(-n_rows // max_group_rows(rows.sparkSession))))
-        self.edges = edges = _spread_edges(rows, width, bins)
-        self._shards, self._trees_in_margin = rows, 0
-        self._rewrite(lambda batches: (_pack(Block.of(*_training_arrays(batch), edges)) for batch in batches))
+        def binned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for group in batch["group"].unique().to_pylist():
+                    own = batch.filter(pc.equal(batch["group"], group))
+                    yield _pack(group, Block.of(*_training_arrays(own), edges[group]))
+
+        self._shards, self._passes = rows, 0
+        self._rewrite(binned)
 
     def _rewrite(self, change: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> None:
-        shards = materialize(self._shards.mapInArrow(change, "block binary"))
+        shards = materialize(self._shards.mapInArrow(change, "group string, block binary"))
         self.release()
         self._shards = shards.persist()
 
     def release(self) -> None:
         self._shards.unpersist()
 
-    def _total(self, measure: Callable[[Block], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+    def sums(self, asked: dict[str, tuple]) -> dict[str, tuple]:
+        """Each group's histogram and mistakes, for the finished trees, growing tree and level that it asks about."""
+
+        def caught_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_pack(group, block.catch_up(asked[group][0])) for group, block in _unpack(batches, asked))
+
         def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.ravel(sum(measure(block).astype(np.int64) for block in _unpack(batches)))
-            cells = np.flatnonzero(sums)
-            yield pa.record_batch({"cell": cells, "amount": sums[cells]})
+            totals = {}
+            for group, block in _unpack(batches, asked):
+                totals[group] = totals.get(group, 0) + np.append(*_sums(block, *asked[group])).astype(np.int64)
+            for group, total in totals.items():
+                cells = np.flatnonzero(total)
+                yield pa.record_batch({"group": pa.repeat(group, len(cells)), "cell": cells, "amount": total[cells]})
 
-        partial = self._shards.mapInArrow(task_sums, "cell bigint, amount bigint")
-        summed = partial.groupBy("cell").agg(F.sum("amount").alias("amount")).toArrow()
-        total = np.zeros(shape)
-        total.flat[summed["cell"].to_numpy()] = summed["amount"].to_numpy()
-        return total
+        self._passes += 1
+        if self._passes % _PASSES_PER_CHECKPOINT == 0:
+            self._rewrite(caught_up)
+        partial = self._shards.mapInArrow(task_sums, "group string, cell bigint, amount bigint")
+        summed = partial.groupBy("group", "cell").agg(F.sum("amount").alias("amount")).toArrow()
 
-    def histogram(self, trees: Sequence[np.ndarray], growing: np.ndarray, level: int) -> np.ndarray:
-        if len(trees) - self._trees_in_margin >= _TREES_PER_CHECKPOINT:
-            self._rewrite(lambda batches: (_pack(block.catch_up(trees)) for block in _unpack(batches)))
-            self._trees_in_margin = len(trees)
-        width, bins = self.edges.shape
-        return self._total(lambda block: block.histogram(trees, growing, level), (2, 2**level, width, bins + 1))
+        def of_group(group: str, level: int) -> tuple[np.ndarray, np.ndarray]:
+            own, (width, bins) = summed.filter(pc.equal(summed["group"], group)), self.edges[group].shape
+            total = np.zeros(2 * 2**level * width * (bins + 1) + 4)
+            total[own["cell"].to_numpy()] = own["amount"].to_numpy()
+            return total[:-4].reshape(2, -1, width, bins + 1), total[-4:].reshape(2, 2)
 
-    def mistakes(self, trees: Sequence[np.ndarray]) -> np.ndarray:
-        return self._total(lambda block: block.mistakes(trees), (2, 2))
+        return {group: of_group(group, level) for group, (_, _, level) in asked.items()}
 
 
 def _score(rows: pa.Table, model: pa.Table) -> pa.Table:
@@ -208,16 +248,17 @@ def fit_boosted(
     )
     oversized = group_sizes(training, "group").where(F.col("n_rows") * len(features) > max_fit_cells(spark))
     large = dict(map(tuple, oversized.collect()))
+    is_large = F.col("group").isin(*large)
 
-    def fit_spread(group: str) -> DataFrame:
-        spread = _SpreadRows(training.where(F.col("group") == group), large[group], len(features), settings.bins)
+    # Ranges are balanced by rows, whereas a hash would put several of a few groups into one task.
+    small = training.where(~is_large).repartitionByRange(2 * compute_partitions(spark), "group")
+    models = small.groupBy("group").applyInArrow(lambda group: _fit_in_task(group, settings), _MODEL_SCHEMA)
+    if large:
+        spread = _SpreadRows(training.where(is_large), large, len(features), settings.bins)
         try:
-            return spark.createDataFrame(_model_row(group, *boost(spread, settings)), _MODEL_SCHEMA)
+            fitted = _grow_together({group: growth(spread.edges[group], settings) for group in large}, spread.sums)
         finally:
             spread.release()
-
-    # Ranges are balanced by rows, whereas a hash would put several of a few groups into one task.
-    small = training.where(~F.col("group").isin(*large)).repartitionByRange(2 * compute_partitions(spark), "group")
-    in_task = small.groupBy("group").applyInArrow(lambda group: _fit_in_task(group, settings), _MODEL_SCHEMA)
-    models = reduce(DataFrame.unionByName, side_by_side(spark, fit_spread, large), in_task)
+        fitted_rows = pa.concat_tables(_model_row(group, *outcome) for group, outcome in fitted.items())
+        models = models.unionByName(spark.createDataFrame(fitted_rows, _MODEL_SCHEMA))
     return BoostedModels(by, features, materialize(models.withColumnRenamed("group", by)))

@@ -5,9 +5,8 @@ or the whole cluster, is decided in :mod:`tickerpress.models.boosting`.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Generator, Sequence
 from dataclasses import dataclass
-from typing import Protocol
 
 import numpy as np
 
@@ -45,18 +44,6 @@ class BoostingSettings:
     min_cover: float = 1.0
 
 
-class TrainingRows(Protocol):
-    """One group's rows, wherever they are kept. ``trees`` are always all the trees finished so far."""
-
-    edges: np.ndarray
-
-    def histogram(self, trees: Sequence[np.ndarray], growing: np.ndarray, level: int) -> np.ndarray:
-        """Gradient and curvature sums of the fitting rows, by node of that level, feature and bin."""
-
-    def mistakes(self, trees: Sequence[np.ndarray]) -> np.ndarray:
-        """The numbers of wrong and of all rows, for the fitting and for the validation rows."""
-
-
 def probability(margin: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return 0.5 + 0.5 * np.tanh(margin / 2)
@@ -125,6 +112,7 @@ class Block:
         return self
 
     def histogram(self, trees: Sequence[np.ndarray], growing: np.ndarray, level: int) -> np.ndarray:
+        """Gradient and curvature sums of the fitting rows, by node of that level, feature and bin."""
         up = self.catch_up(trees).up
         self.nodes, self.level = _descend(growing, self.features, self.nodes, level - self.level), level
         slots = self.nodes - (2**level - 1)
@@ -136,12 +124,13 @@ class Block:
         return np.reshape(sums, (2, *shape))
 
     def mistakes(self, trees: Sequence[np.ndarray]) -> np.ndarray:
+        """The numbers of wrong and of all rows, for the fitting and for the validation rows."""
         wrong = (self.catch_up(trees).up > 0.5) != self.label
         return np.array([[np.sum(wrong & rows), np.sum(rows)] for rows in (self.is_fit, ~self.is_fit)])
 
 
 class HeldRows:
-    """:class:`TrainingRows` for a group that is small enough for one task."""
+    """The sums of a group that is small enough for one task."""
 
     def __init__(self, features: np.ndarray, label: np.ndarray, is_fit: np.ndarray, bins: int):
         self.edges = quantile_edges(features[is_fit], bins)
@@ -181,21 +170,24 @@ def _split_level(tree: np.ndarray, level: int, sums: np.ndarray, edges: np.ndarr
     return bool(gains.max() > _MIN_GAIN)
 
 
-def boost(rows: TrainingRows, settings: BoostingSettings) -> tuple[list[np.ndarray], np.ndarray]:
-    """The trees up to the best round and, with early stopping, each round's fitting and validation error rates."""
-    trees, errors = [], np.empty((0, 2))
-    while len(trees) < settings.rounds:
+def growth(edges: np.ndarray, settings: BoostingSettings) -> Generator[tuple, tuple, tuple[list, np.ndarray]]:
+    """A fit that pauses for every pass over its rows, so that many fits can share their passes.
+
+    It yields the arguments of :meth:`Block.histogram`, and is sent that histogram with the finished trees' mistakes.
+    It returns the trees up to the best round and, with early stopping, each round's fitting and validation error.
+    """
+    trees, errors, stops_early = [], np.empty((0, 2)), settings.patience is not None
+    while stops_early or len(trees) < settings.rounds:
         tree = np.zeros(2 ** (settings.depth + 1) - 1, NODE)
         tree["feature"] = -1
         for level in range(settings.depth):
-            if not _split_level(tree, level, rows.histogram(trees, tree, level) * _UNIT, rows.edges, settings):
+            histogram, mistakes = yield trees, tree, level
+            if stops_early and trees and level == 0:
+                errors = np.vstack([errors, mistakes[:, 0] / np.maximum(mistakes[:, 1], 1)])
+                best_round = int(errors[:, 1].argmin()) + 1
+                if len(trees) == min(settings.rounds, best_round + settings.patience):
+                    return trees[:best_round], errors
+            if not _split_level(tree, level, histogram * _UNIT, edges, settings):
                 break
         trees.append(tree)
-        best_round = len(trees)
-        if settings.patience is not None:
-            wrong, counted = rows.mistakes(trees).T
-            errors = np.vstack([errors, wrong / np.maximum(counted, 1)])
-            best_round = int(errors[:, 1].argmin()) + 1
-            if len(trees) - best_round >= settings.patience:
-                break
-    return trees[:best_round], errors
+    return trees, errors
