@@ -1,19 +1,23 @@
 """The LASSO, against its optimality conditions, a brute-force cross-validation and MLlib."""
 
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as search_settings
 from hypothesis import strategies as st
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
+from pyspark.sql import functions as F
 
 from tests.support import AS_IF_HUGE, assert_same_rows, settings
 from tickerpress.models import moments
 from tickerpress.models.algebra import solve_lasso_path
 from tickerpress.models.lasso import lasso_cv
 from tickerpress.models.moments import Moments
-from tickerpress.operators.splits import assign_folds
+from tickerpress.operators.splits import AlignedFolds
 from tickerpress.session import MAX_FIT_CELLS
 
 NAMES = [f"x{number}" for number in range(1, 9)]
@@ -82,7 +86,7 @@ def fit(problem):
 
 def test_the_curve_equals_a_brute_force_cross_validation(problem, fit):
     x, y, _, targets = problem
-    dealt = assign_folds(targets.where("symbol = 'signal'"), ["symbol"], ["key"]).orderBy("key")
+    dealt = AlignedFolds(targets.where("symbol = 'signal'"), "symbol", ["key"]).rows.orderBy("key")
     fold = np.array([row.fold for row in dealt.collect()])
     curve = fit.curve().where("symbol = 'signal'").orderBy("step").toPandas()
     assert curve.step.tolist() == list(range(1, 101))
@@ -134,3 +138,35 @@ def test_the_fit_does_not_depend_on_chunks_partitions_or_merge_levels(spark, pro
     with settings(spark, {**AS_IF_HUGE, "spark.sql.execution.arrow.maxRecordsPerBatch": 3, MAX_FIT_CELLS: 50}):
         again = lasso_cv(problem[2].repartition(7), problem[3].repartition(3), ["key"], NAMES, "y")
         assert_same_rows(again.summary(), fit.summary())
+
+
+def test_folds_are_near_equal_in_every_group_and_aligned_across_large_ones(spark):
+    sizes = {"three": 3, "seven": 7, "hundred": 103, "large": 20_000, "larger": 30_000}
+    rows = spark.createDataFrame(sizes.items(), "g string, n int").select("g", F.explode(F.sequence(F.lit(1), "n")))
+    dealt = AlignedFolds(rows, "g", ["col"]).rows.toPandas()
+    for group, own in dealt.groupby("g"):
+        counts = own.fold.value_counts()
+        assert len(counts) == min(5, sizes[group]) and np.ptp(counts) <= 1 + sizes[group] // 5000
+    both = dealt.pivot(index="col", columns="g", values="fold").dropna(subset="large")
+    assert (both.large == both.larger).mean() > 0.98
+
+
+def test_a_task_merges_its_chunks_into_one_matrix_per_group_and_fold():
+    chunks = [((group, 1), np.random.default_rng(seed).normal(size=(30, 4))) for seed in range(9) for group in "ab"]
+    assert sorted((key, merged.n) for key, merged in moments.running_moments(chunks, 32)) == [
+        (("a", 1), 270),
+        (("b", 1), 270),
+    ]
+    assert sum(merged.n for _, merged in moments.running_moments(chunks, 20)) == 540
+
+
+def test_a_signal_is_found_among_1536_features_by_tasks_that_hold_one_fold(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(400, 1536)).astype(np.float32)
+    y = 2 * x[:, 1200] - x[:, 7] + rng.normal(size=400) / 10
+    vectors = spark.createDataFrame(pa.table({"key": range(400), "features": list(x)}))
+    targets = spark.createDataFrame(pa.table({"symbol": ["A"] * 400, "key": range(400), "y": y}))
+    wide = lasso_cv(vectors, targets, ["key"], [f"x{number}" for number in range(1536)], "y", steps=20)
+    assert {row.feature for row in wide.coefficients().where("abs(coefficient) > 0.5").collect()} == {"x1200", "x7"}
+    placed = Counter(wide.rows.select(F.spark_partition_id() + 1 == F.col("uses.fold")[0]).toPandas().iloc[:, 0])
+    assert placed[True] > 0.85 * 400

@@ -21,11 +21,10 @@ from tickerpress.functions.numbers import finite
 from tickerpress.functions.vectors import name_list
 from tickerpress.models.algebra import solve_lasso_path
 from tickerpress.models.moments import Moments, fold_moments
-from tickerpress.operators.lists import short_list
 from tickerpress.operators.metrics import regression_metrics
-from tickerpress.operators.splits import FOLDS, SEED, assign_folds
-from tickerpress.scratch import materialize
-from tickerpress.session import compute_partitions
+from tickerpress.operators.splits import FOLDS, LOTS, SEED, AlignedFolds, lot
+from tickerpress.scratch import materialize, materialize_and_measure
+from tickerpress.session import compute_partitions, max_fit_cells, max_group_rows
 
 STEPS = 100
 
@@ -113,6 +112,7 @@ class LassoFit:
     names: Sequence[str]
     rows: DataFrame
     steps: DataFrame
+    n_groups: int
 
     def _name(self, index: Column) -> Column:
         return F.get(name_list(self.names), index)
@@ -148,25 +148,35 @@ class LassoFit:
             "lambda_min",
         )
 
-    def predictions(self) -> DataFrame:
-        """Every row's key and ``target``, beside the value ``predicted`` by its group's chosen model."""
-        models = short_list(self.steps.where("is_chosen").select("group", "intercept", "coefficients"), "models")
-        by, groups = self.by, [model.group for model in models]
-        intercepts = np.array([model.intercept for model in models])
-        coefficients = np.array([model.coefficients for model in models])
+    def _predictions_of(self, models: DataFrame) -> DataFrame:
+        """The predictions of a number of models that is known to fit a broadcast."""
+        by, shared = self.by, self.rows.sparkSession.sparkContext.broadcast(models.toArrow())
 
         def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                fitted = vector_matrix(batch["features"], missing=0.0) @ coefficients.T + intercepts
-                uses, row = batch["uses"].flatten(), pc.list_parent_indices(batch["uses"]).to_numpy()
-                own = fitted[row, pc.index_in(uses.field("group"), pa.array(groups)).to_numpy()]
+            groups, intercepts, coefficients = shared.value.columns
+            for batch in batches if len(groups) else ():
+                features = vector_matrix(batch["features"], missing=0.0)
+                fitted = features @ vector_matrix(coefficients, missing=0.0).T + intercepts.to_numpy()
+                uses, row = batch["uses"].flatten(), pc.list_parent_indices(batch["uses"])
+                model = pc.index_in(uses.field("group"), groups)
+                own = fitted[row.to_numpy(), model.fill_null(0).to_numpy()]
                 keys = batch.drop_columns(["features", "uses"]).take(row)
                 columns = [uses.field("group"), *keys.columns, uses.field("target"), own]
-                yield pa.record_batch(columns, names=[by, *keys.column_names, "target", "predicted"])
+                yield pa.record_batch(columns, [by, *keys.column_names, "target", "predicted"]).filter(model.is_valid())
 
         schema = StructType([StructField(by, StringType()), *self.rows.drop("features", "uses").schema])
         return self.rows.mapInArrow(predict, schema.add("target", "double").add("predicted", "double"))
 
+    def predictions(self) -> DataFrame:
+        """Every row's key and ``target``, beside the value ``predicted`` by its group's chosen model.
+
+        The models are broadcast in portions of bounded size, with one pass over the rows for each.
+        """
+        models = self.steps.where("is_chosen").select("group", "intercept", "coefficients")
+        portions = self.n_groups * len(self.names) // max_fit_cells(self.rows.sparkSession) + 1
+        parts = (self._predictions_of(models.where(F.pmod(F.hash("group"), portions) == n)) for n in range(portions))
+        return reduce(DataFrame.union, parts)
+
     def selection(self) -> DataFrame:
         """Per group: the chosen penalty, the strongest feature (the earliest on ties) and all selected ones."""
         sizes = F.transform("terms", lambda term: F.abs(term["value"]))
@@ -190,6 +200,20 @@ class LassoFit:
         )
 
 
+def _with_uses(vectors: DataFrame, dealt: DataFrame, key: Sequence[str], task: Column, tasks: int) -> DataFrame:
+    """Each vector with the list of its uses. One shuffle both brings them together and places them in their task."""
+    uses = dealt.select(*key, F.struct("group", "fold", "target").alias("use"))
+    return (
+        uses.unionByName(vectors.select(*key, "features"), allowMissingColumns=True)
+        .withColumn("_task", task)
+        .repartitionById(tasks, "_task")
+        .groupBy("_task", *key)
+        .agg(F.first("features", ignorenulls=True).alias("features"), F.collect_list("use").alias("uses"))
+        .where(F.col("features").isNotNull() & (F.size("uses") > 0))
+        .drop("_task")
+    )
+
+
 def lasso_cv(
     vectors: DataFrame,
     targets: DataFrame,
@@ -211,13 +235,14 @@ def lasso_cv(
     """
     spark = vectors.sparkSession
     known = targets.select(F.col(by).alias("group"), *key, finite(target).alias("target")).dropna(subset="target")
-    dealt = assign_folds(known, ["group"], key, folds, seed)
-    uses = dealt.groupBy(*key).agg(F.collect_list(F.struct("group", "fold", "target")).alias("uses"))
-    rows = materialize(vectors.select(*key, "features").join(uses, list(key)))
+    dealt = AlignedFolds(known, "group", key, folds, seed)
+    tasks = folds * (dealt.largest_group // (folds * max_group_rows(spark)) + 1)
+    rows = materialize(_with_uses(vectors, dealt.rows, key, (lot(key, seed) * tasks / LOTS).cast("int"), tasks))
     fits = (
-        fold_moments(rows, len(names))
+        fold_moments(rows, len(names), tasks)
         .withColumn("held_out", F.explode(F.sequence(F.lit(_NO_FOLD), F.lit(folds))))
         .repartition(compute_partitions(spark), "group", "held_out")
     )
     paths = fits.groupBy("group", "held_out").applyInPandas(lambda parts: _fit_path(parts, folds, steps), _PATH_SCHEMA)
-    return LassoFit(by, names, rows, materialize(_cross_validate(paths)))
+    validated, measured = materialize_and_measure(_cross_validate(paths), groups=F.count_if("is_chosen"))
+    return LassoFit(by, names, rows, validated, measured["groups"])

@@ -1,57 +1,55 @@
-"""Ordinary least squares per group. Spark aggregates the covariances; only one small row per group is solved."""
+"""Ordinary least squares per group. Tasks reduce their rows to moments; only those are shuffled and solved."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tickerpress.arrays import vector_matrix
 from tickerpress.functions.statistics import squared_correlation, varies
 from tickerpress.models.algebra import solve_least_squares
-from tickerpress.models.moments import Moments, symmetric
+from tickerpress.models.moments import Moments, running_moments
 from tickerpress.operators.joins import join_lookup
 from tickerpress.operators.reshape import assemble_features
+from tickerpress.session import max_fit_cells
 
-_FIT_SCHEMA = "intercept double, coefficients array<double>, r_squared double"
+_FIT_SCHEMA = "n_rows bigint, intercept double, coefficients array<double>, r_squared double"
 
 
-def _solve(n: int, mean: np.ndarray, low: np.ndarray, high: np.ndarray, triangle: np.ndarray) -> tuple:
-    moments = Moments(n, mean, low, high, symmetric(triangle * n, len(mean)))
-    gram, cross, scale = moments.standardized()
-    standardized = solve_least_squares(gram, cross, max_rank=n - 1)
-    explained = np.nansum(standardized * cross)
-    coefficients = standardized * scale
-    return (
-        mean[-1] - np.nansum(coefficients * mean[:-1]),
-        [None if np.isnan(value) else value for value in coefficients],
-        min(1.0, explained / triangle[-1]) if explained > 0 else None,
-    )
+def _one_row(values: Sequence, schema: pa.Schema) -> pa.RecordBatch:
+    return pa.record_batch([[value] for value in values], schema=schema)
 
 
-def _solve_each(groups: pd.DataFrame) -> pd.DataFrame:
-    fits = [_solve(*group) for group in groups.itertuples(index=False)]
-    return pd.DataFrame(fits, columns=["intercept", "coefficients", "r_squared"])
+def _task_moments(batches: Iterator[pa.RecordBatch], schema: pa.Schema, max_cells: int) -> Iterator[pa.RecordBatch]:
+    by = schema.names[:-1]
 
+    def matrices() -> Iterator[tuple[tuple, np.ndarray]]:
+        for batch in batches:
+            values = vector_matrix(batch["features"], missing=np.nan)
+            numbered = pa.table(batch.select(by)).append_column("_row", pa.array(np.arange(len(batch))))
+            groups = numbered.group_by(by, use_threads=False).aggregate([("_row", "list")])
+            for key, rows in zip(groups.select(by).to_pylist(), groups["_row_list"]):
+                yield tuple(key.values()), values[rows.values.to_numpy()]
 
-def _covariances(rows: DataFrame, by: Sequence[str], width: int) -> DataFrame:
-    """Per group, the ``moments`` of the vector ``features``.
+    return (_one_row([*key, moments.to_bytes()], schema) for key, moments in running_moments(matrices(), max_cells))
 
-    There is one aggregate row per pair of features. One column per pair would be too wide for Spark to compile.
-    """
-    pairs = F.expr("array({})".format(", ".join(f"({i} AS i, {j} AS j)" for i in range(width) for j in range(i + 1))))
-    x, y = F.get("features", F.col("i")), F.get("features", F.col("j"))
-    statistics = {"n": F.count("*"), "mean": F.avg(x), "low": F.min(x), "high": F.max(x), "pair": F.covar_pop(x, y)}
-    cells = (
-        rows.select(*by, "features", F.inline(pairs))
-        .groupBy(*by, "i", "j")
-        .agg(*(value.alias(name) for name, value in statistics.items()))
-        .groupBy(*by)
-        .agg(F.sort_array(F.collect_list(F.struct("i", "j", *statistics))).alias("cells"))
+
+def _solve(moments: Moments) -> tuple:
+    gram, cross, scale = moments.standardized()
+    standardized = solve_least_squares(gram, cross, max_rank=moments.n - 1)
+    explained = np.nansum(standardized * cross)
+    coefficients = standardized * scale
+    return (
+        moments.n,
+        moments.mean[-1] - np.nansum(coefficients * moments.mean[:-1]),
+        [None if np.isnan(value) else value for value in coefficients],
+        min(1.0, explained * moments.n / moments.scatter()[-1, -1]) if explained > 0 else None,
     )
-    own = F.filter("cells", lambda cell: cell["i"] == cell["j"])
-    per_feature = (own[name].alias(name) for name in ("mean", "low", "high"))
-    return cells.select(*by, F.struct(F.col("cells.n")[0].alias("n"), *per_feature, "cells.pair").alias("moments"))
 
 
 def ols_fit(df: DataFrame, by: Sequence[str], features: Sequence[str], target: str) -> DataFrame:
@@ -60,15 +58,18 @@ def ols_fit(df: DataFrame, by: Sequence[str], features: Sequence[str], target: s
     Incomplete rows are left out. A feature that is a linear combination of the intercept and earlier features has
     a null coefficient. ``r_squared`` is null if the target or the fitted value is constant.
     """
-    columns = [*features, target]
-    groups = _covariances(assemble_features(df.dropna(subset=columns).select(*by, *columns), columns), by, len(columns))
-    return groups.withColumn("fit", F.pandas_udf(_solve_each, _FIT_SCHEMA)("moments")).select(
-        *by,
-        F.col("moments.n").alias("n_rows"),
-        "fit.intercept",
-        *(F.get("fit.coefficients", index).alias(f"coef_{name}") for index, name in enumerate(features)),
-        "fit.r_squared",
-    )
+    columns, keys = [*features, target], df.select(*by).schema
+    reduced, fitted = (StructType([*keys, *StructType.fromDDL(rest)]) for rest in ("moments binary", _FIT_SCHEMA))
+    task_moments = partial(_task_moments, schema=to_arrow_schema(reduced), max_cells=max_fit_cells(df.sparkSession))
+
+    def fit(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (Moments.from_bytes(packed.as_py()) for batch in batches for packed in batch["moments"])
+        yield _one_row([*key, *_solve(reduce(Moments.merge, parts))], to_arrow_schema(fitted))
+
+    complete = assemble_features(df.dropna(subset=columns).select(*by, *columns), columns)
+    models = complete.mapInArrow(task_moments, reduced).groupBy(*by).applyInArrow(fit, fitted)
+    coefficients = (F.get("coefficients", index).alias(f"coef_{name}") for index, name in enumerate(features))
+    return models.select(*by, "n_rows", "intercept", *coefficients, "r_squared")
 
 
 def predict_linear(df: DataFrame, models: DataFrame, by: Sequence[str], features: Sequence[str]) -> DataFrame:

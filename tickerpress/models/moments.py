@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickerpress.arrays import vector_matrix
-from tickerpress.session import max_fit_cells, shuffle_partitions
+from tickerpress.session import max_fit_cells
 
 _FAN_IN = 256
+# A task's running moments may take as much memory as so many chunks of rows.
+_HELD_CHUNKS = 5
 _SCHEMA = "group string, fold int, origin int, moments binary"
 
 
@@ -112,14 +114,29 @@ def _chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordB
         yield pa.concat_batches(pending)
 
 
-def _chunk_moments(chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def running_moments(parts: Iterable[tuple[tuple, np.ndarray]], max_cells: int) -> Iterator[tuple[tuple, Moments]]:
+    """Merge matrices of rows into one :class:`Moments` per key, starting afresh whenever they exceed ``max_cells``."""
+    held: dict[tuple, Moments] = {}
+    cells = 0
+    for key, matrix in parts:
+        earlier = held.get(key)
+        held[key] = earlier.merge(Moments.of(matrix)) if earlier else Moments.of(matrix)
+        cells += held[key].spread.size - (earlier.spread.size if earlier else 0)
+        if cells > max_cells:
+            yield from held.items()
+            held, cells = {}, 0
+    while held:
+        yield held.popitem()
+
+
+def _fold_matrices(chunk: pa.RecordBatch) -> Iterator[tuple[tuple, np.ndarray]]:
     features = vector_matrix(chunk["features"], missing=0.0)
     uses = pa.Table.from_struct_array(chunk["uses"].flatten())
     uses = uses.append_column("row", pc.list_parent_indices(chunk["uses"]))
     parts = uses.group_by(["group", "fold"], use_threads=False).aggregate([("row", "list"), ("target", "list")])
     for group, fold, rows, targets in zip(parts["group"], parts["fold"], parts["row_list"], parts["target_list"]):
         matrix = np.column_stack([features[rows.values.to_numpy()], targets.values.to_numpy()])
-        yield _moments_row(group.as_py(), fold.as_py(), chunk["origin"][0].as_py(), Moments.of(matrix))
+        yield (group.as_py(), fold.as_py(), chunk["origin"][0].as_py()), matrix
 
 
 def _merge_parts(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,22 +144,21 @@ def _merge_parts(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch])
     yield _moments_row(*(value.as_py() for value in key), reduce(Moments.merge, parts))
 
 
-def fold_moments(rows: DataFrame, width: int) -> DataFrame:
+def fold_moments(rows: DataFrame, width: int, origins: int) -> DataFrame:
     """One row per ``group`` and ``fold``, with the packed :class:`Moments` of its features and target.
 
     Groups share their feature vectors. So each of the ``rows`` holds one vector, ``features``, of the given width
-    (missing values count as 0), and its ``uses``: a short list of ``group``, ``fold`` and ``target``. Tasks reduce
-    their rows to moments, and these are merged in a tree.
+    (missing values count as 0), and its ``uses``: a short list of ``group``, ``fold`` and ``target``. A task reduces
+    its rows to one matrix per group and fold, and these are merged in a tree. That shrinks the data most if the
+    ``origins`` partitions of ``rows`` are long and each holds a single fold.
     """
-    spark = rows.sparkSession
-    chunk_rows = max(1, max_fit_cells(spark) // width)
+    max_cells = max_fit_cells(rows.sparkSession)
 
     def partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches, chunk_rows):
-            yield from _chunk_moments(chunk)
+        matrices = (part for chunk in _chunks(batches, max_cells // width) for part in _fold_matrices(chunk))
+        return (_moments_row(*key, moments) for key, moments in running_moments(matrices, _HELD_CHUNKS * max_cells))
 
-    tagged = rows.select("features", "uses", F.spark_partition_id().alias("origin"))
-    parts, origins = tagged.mapInArrow(partial_moments, _SCHEMA), shuffle_partitions(spark)
+    parts = rows.select("features", "uses", F.spark_partition_id().alias("origin")).mapInArrow(partial_moments, _SCHEMA)
     while True:
         origins = -(-origins // _FAN_IN)
         gathered = parts.withColumn("origin", F.col("origin") % origins).groupBy("group", "fold", "origin")
