@@ -3,16 +3,20 @@
 from contextlib import contextmanager
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.odd_tables import odd_tables
 from tests.support import AS_IF_HUGE, assert_same_rows, input_frame, settings, sql_rows, tuples
 from tickerpress import plans
-from tickerpress.incremental.bars import BarTable
+from tickerpress.incremental import stored_table
+from tickerpress.incremental.articles import ArticleTable
+from tickerpress.incremental.bars import BarTable, BlockBarTable
 from tickerpress.incremental.embeddings import EmbeddingStore
 from tickerpress.incremental.panels import BlockReturnTable
+from tickerpress.incremental.partitions import PARTITION
 from tickerpress.incremental.stored_table import StoredTable
-from tickerpress.models.text_models import STAND_IN_ENCODER
+from tickerpress.models.text_models import STAND_IN_ENCODER, HashedWords, OnnxTransformer
 from tickerpress.plans.statements import statement
 from tickerpress.sources import filesystem
 
@@ -32,27 +36,60 @@ def stopping_before_commit(table: str = ""):
         yield
 
 
+def written_files(folder) -> set:
+    return set(folder.rglob("*.*"))
+
+
 def test_replacing_partitions_leaves_the_others_and_earlier_readers_alone(spark, tmp_path):
-    schema, awkward = "part string, n int", "it's \"a\" \\ ${x}\x01"
-    table = StoredTable(spark, tmp_path, schema, "part")
+    schema = f"{PARTITION} bigint, n int"
+    table = StoredTable(spark, tmp_path, schema)
     assert table.read().count() == 0
-    first = [("a", 1), ("b", 2), (awkward, 3)]
-    table.replace(["a", "b", awkward], spark.createDataFrame(first, schema))
+    first = [(-5, 1), (0, 2), (2**40, 3)]
+    table.replace([-5, 0, 2**40], spark.createDataFrame(first, schema))
     before = table.read()
-    table.replace(["a", "b"], spark.createDataFrame([("a", 9)], schema))
-    assert tuples(table.read()) == [("a", 9), (awkward, 3)] and tuples(before) == first
+    table.replace([-5, 0], spark.createDataFrame([(-5, 9)], schema))
+    assert tuples(table.read()) == [(-5, 9), (2**40, 3)] and tuples(before) == first
     assert table.unused_folders() == []
-    table.replace([awkward], table.read([]))
+    table.replace([2**40], table.read([]))
     assert len(table.unused_folders()) == 1
 
 
-def test_compaction_keeps_the_rows_and_the_memory_of_the_last_batch(spark, tmp_path):
-    table = StoredTable(spark, tmp_path, "id bigint", "id")
-    for batch_no in range(3):
-        table.replace([str(batch_no)], spark.range(batch_no, batch_no + 1), batch_no)
-    table.compact()
-    assert tuples(table.read()) == [(0,), (1,), (2,)] and len(table.unused_folders()) == 3
-    assert [table.changed_by(batch_no) for batch_no in (1, 2, 3)] == [[], ["2"], None]
+def test_updates_keep_the_folders_few_and_remember_what_they_changed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_FOLDERS", 4)
+    table = StoredTable(spark, tmp_path, f"{PARTITION} bigint")
+    for number in range(9):
+        table.replace([number], spark.range(number, number + 1).toDF(PARTITION), last=number)
+    assert tuples(table.read()) == [(number,) for number in range(9)] and len(table.unused_folders()) >= 5
+    assert table.changed_since(7) == {7, 8} and table.latest()["notes"] == {"last": 8}
+
+
+def test_a_late_bar_rewrites_only_its_bucket_and_a_replay_writes_nothing(spark, tmp_path):
+    def bar(number: int, symbol: int, day: int, high: float) -> tuple:
+        return number, f"S{symbol}", datetime(2024, 1, day, 5), 1.0, high, 1.0, 2.0, 1
+
+    history = input_frame(spark, "company_bars", [bar(n, n % 64, 1 + n // 64, 9.0) for n in range(128)])
+    late = input_frame(spark, "company_bars", [bar(500, 7, 1, 3.0)])
+    blocks = BlockBarTable(spark, tmp_path)
+    blocks.update(history)
+    before = written_files(tmp_path)
+    blocks.update(late.union(history))
+    rewritten = [path for path in written_files(tmp_path) - before if path.suffix == ".parquet"]
+    assert len({value for path in rewritten for value in pq.read_table(path)[PARTITION].to_pylist()}) == 1
+    assert tuples(blocks.read().groupBy("high_price").count()) == [(3, 1), (9, 127)]
+    before = written_files(tmp_path)
+    for replayed in (late, history):
+        blocks.update(replayed)
+    assert written_files(tmp_path) == before
+    with pytest.raises(ValueError, match="was written with"):
+        BlockBarTable(spark, tmp_path, buckets=4)
+
+
+def test_article_batches_may_come_out_of_order_but_count_once(spark, tmp_path):
+    for batch_no in (0, 2, 1, 2, 0, 1, 5):
+        batch = input_frame(spark, "scraped_articles", [{"scrape_id": batch_no, "article_text": "text"}])
+        table = ArticleTable(spark, tmp_path)
+        table.merge(batch, batch_no)
+    assert table.read().first().copies == 4 and table.table.latest()["notes"]["applied"] == [[0, 2], [5, 5]]
 
 
 def test_upserts_ignore_order_replays_and_stops(spark, odd_dir, tmp_path):
@@ -95,10 +132,11 @@ def test_a_late_copy_changes_its_articles_date_and_no_other(spark, tmp_path):
     bars = input_frame(spark, "company_bars", rows)
     table = BlockReturnTable(spark, tmp_path)
     table.refresh(copy(1, 1, 0.5), bars, 0)
-    untouched = table.table.read(["2024-01-02"]).inputFiles()
+    second_day = [max(table.table.partitions())]
+    untouched = table.table.read(second_day).inputFiles()
     table.refresh(copy(2, 2, 1.0), bars.limit(0), 1)
     assert [row[2:] for row in tuples(table.read())] == [(1, 0.75, 1, 1), (0, None, 1, 1)]
-    assert table.table.read(["2024-01-02"]).inputFiles() == untouched
+    assert table.table.read(second_day).inputFiles() == untouched
 
 
 def test_a_backfill_encodes_each_text_once(spark, odd_dir, tmp_path):
@@ -121,10 +159,13 @@ def test_a_backfill_encodes_each_text_once(spark, odd_dir, tmp_path):
     assert_same_rows(store.read().drop("text_hash", "run_no"), expected.select("first_scrape_id", "embedding"))
 
 
-def test_a_stopped_backfill_leaves_nothing_behind(spark, tmp_path):
+def test_a_stopped_backfill_leaves_nothing_behind_and_a_second_encoder_is_refused(spark, tmp_path):
     scraped = input_frame(spark, "scraped_articles", [{"scrape_id": 1, "article_text": "text"}])
     store = EmbeddingStore(spark, tmp_path, STAND_IN_ENCODER)
     with stopping_before_commit():
         store.backfill(scraped)
     assert store.read().count() == 0
     assert store.backfill(scraped) == 1 and store.read().first().run_no == 1
+    for other in (HashedWords(8), OnnxTransformer("model.onnx", "tokenizer.json", STAND_IN_ENCODER.width)):
+        with pytest.raises(ValueError, match="was written with"):
+            EmbeddingStore(spark, tmp_path, other)

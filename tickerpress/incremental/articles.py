@@ -1,54 +1,67 @@
 """The stored table of distinct articles, which absorbs scraped copies however late they come."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerpress.incremental.bars import DATE
+from tickerpress.incremental.partitions import BUCKETS, PARTITION, by_day_and_bucket, in_buckets_of, partitions_of
 from tickerpress.incremental.stored_table import StoredTable
 from tickerpress.operators.articles import combine_summaries, describe_articles, summarize_copies
 from tickerpress.operators.joins import Lookup, merge_rows
 from tickerpress.scratch import materialize
 from tickerpress.sources.tables import SCHEMAS, no_rows
 
-# Articles that have no date yet are kept in the partition of this one.
-_UNDATED = "1970-01-01"
-
 
-def _partitioned(summaries: DataFrame) -> DataFrame:
-    return summaries.withColumn(DATE, F.coalesce("publish_date", F.to_date(F.lit(_UNDATED))))
+def _with_number(ranges: list[list[int]], number: int) -> list[list[int]]:
+    """Closed ranges of numbers, with one more number in them."""
+    joined: list[list[int]] = []
+    for first, last in sorted([*ranges, [number, number]]):
+        if joined and joined[-1][1] + 1 == first:
+            first = joined.pop()[0]
+        joined.append([first, last])
+    return joined
 
 
 class ArticleTable:
-    """One mergeable summary per distinct text, partitioned by the article's date.
+    """One mergeable summary per distinct text, divided by the article's date and into ``buckets`` by its digest.
 
     With ``keep_text=False`` only the text's digest is stored, which is enough to count articles and average them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keep_text: bool = True):
-        self.keep_text = keep_text
-        layout = self._summaries(no_rows(spark, SCHEMAS["scraped_articles"]))
-        self.table = StoredTable(spark, path, layout.schema, DATE)
+    def __init__(self, spark: SparkSession, path: str, keep_text: bool = True, buckets: int = BUCKETS):
+        self.keep_text, self.buckets = keep_text, buckets
+        layout = self._partitioned(self._summaries(no_rows(spark, SCHEMAS["scraped_articles"])))
+        self.table = StoredTable(spark, path, layout.schema, keep_text=keep_text, buckets=buckets)
 
     def _summaries(self, scraped: DataFrame) -> DataFrame:
-        summaries = _partitioned(summarize_copies(scraped))
-        return summaries if self.keep_text else summaries.withColumn("text", F.lit(None).cast("string"))
+        return summarize_copies(scraped, None if self.keep_text else 0)
 
-    def merge(self, batch: DataFrame, batch_no: int) -> list[str]:
-        """Add scraped rows, and return the dates whose articles changed.
+    def _partitioned(self, summaries: DataFrame) -> DataFrame:
+        return by_day_and_bucket(summaries, "publish_date", "text_hash", self.buckets)
 
-        Batch numbers must rise; a number that was already applied is a replay and adds nothing. A late copy may move
-        its article to another date, so an article's date before the merge counts as well as that after it.
+    def merge(self, batch: DataFrame, batch_no: int, feed: str = "") -> None:
+        """Add scraped rows. Batches may come in any order; a number that was applied before is a replay.
+
+        Copies are counted, so only its number tells a replay from a new batch. Numbers mean something only within one
+        ``feed``, such as a stream with its checkpoint, and the batches of a second feed are refused.
         """
-        changed = self.table.changed_by(batch_no)
-        if changed is None:
-            arrived = materialize(self._summaries(batch))
-            keys = Lookup(arrived.select("text_hash"), ["text_hash"])
-            known = keys.join_to(self.table.read(), "left_semi")
-            afterwards = _partitioned(combine_summaries(known.unionByName(arrived)))
-            changed = self.table.partitions_of(known.select(DATE).union(afterwards.select(DATE)))
-            merged = merge_rows(self.table.read(changed).drop(DATE), arrived.drop(DATE), keys, combine_summaries)
-            self.table.replace(changed, _partitioned(merged), batch_no)
-        return changed
-
-    def read(self, dates: list[str] | None = None) -> DataFrame:
-        return describe_articles(self.table.read(dates))
+        notes = {"feed": feed, "applied": []} | self.table.latest()["notes"]
+        if notes["feed"] != feed:
+            raise ValueError(f"{self.table.path} holds batches of the feed {notes['feed']!r}, not of {feed!r}.")
+        if any(first <= batch_no <= last for first, last in notes["applied"]):
+            return
+        arrived = materialize(self._summaries(batch))
+        placed = self._partitioned(arrived).select("text_hash", PARTITION)
+        keys = Lookup(placed, ["text_hash"], partitions=F.collect_set(PARTITION))
+        # A known text may lie under any date, but only in its own bucket. A late copy may move it to another date.
+        searched = self.table.read(in_buckets_of(self.table.partitions(), keys.measured["partitions"]))
+        known = searched.join(keys.hinted, "text_hash", "left_semi")
+        afterwards = self._partitioned(combine_summaries(known.drop(PARTITION).unionByName(arrived)))
+        changed = partitions_of(known.select(PARTITION).union(afterwards.select(PARTITION)))
+        merged = merge_rows(self.table.read(changed).drop(PARTITION), arrived, keys, combine_summaries)
+        applied = _with_number(notes["applied"], batch_no)
+        self.table.replace(changed, self._partitioned(merged), feed=feed, applied=applied)
+
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        return describe_articles(self.table.read(partitions))

@@ -1,55 +1,64 @@
 """Stored price bars that absorb new, late, repeated and corrected rows."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerpress.incremental.partitions import BUCKETS, PARTITION, among, by_day_and_bucket, partitions_of
 from tickerpress.incremental.stored_table import StoredTable
 from tickerpress.operators.bars import BAR_KEY, block_bars, current_bars
 from tickerpress.operators.joins import Lookup, merge_rows
 from tickerpress.sources.tables import SCHEMAS, no_rows
 
-DATE = "partition_date"
-
 
-def with_date(rows: DataFrame, time: str) -> DataFrame:
-    """Add the date by which stored tables are partitioned."""
-    return rows.withColumn(DATE, F.to_date(time))
+class BarTable:
+    """The current bar of every symbol and time. The content depends on neither the order nor repeats of batches.
 
+    Each day is divided into ``buckets`` by symbol. Choose so many that one holds at most a few hundred megabytes.
+    """
 
-class BarTable:
-    """The current bar of every symbol and time. The content depends on neither the order nor repeats of batches."""
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
+        self.buckets = buckets
+        layout = self.partitioned(current_bars(no_rows(spark, SCHEMAS["company_bars"])))
+        self.table = StoredTable(spark, path, layout.schema, buckets=buckets)
 
-    def __init__(self, spark: SparkSession, path: str):
-        layout = with_date(current_bars(no_rows(spark, SCHEMAS["company_bars"])), "bar_time")
-        self.table = StoredTable(spark, path, layout.schema, DATE)
+    def partitioned(self, rows: DataFrame, time: str = "bar_time") -> DataFrame:
+        """Add the partition in which the bars of each row's symbol and time lie."""
+        return by_day_and_bucket(rows, time, "symbol", self.buckets)
 
-    def upsert(self, batch: DataFrame) -> list[str]:
-        """Merge raw bars into the dates they fall on, and return those dates."""
-        keys = Lookup(batch.select(*BAR_KEY).dropna(), BAR_KEY)
-        dates = self.table.partitions_of(with_date(keys.table, "bar_time"))
-        if dates:
-            merged = merge_rows(self.read(dates), batch, keys, current_bars)
-            self.table.replace(dates, with_date(merged, "bar_time"))
-        return dates
+    def upsert(self, batch: DataFrame) -> None:
+        """Merge raw bars. Only partitions that gain a bar or a correction are rewritten, so a replay writes nothing."""
+        timed = self.partitioned(batch.dropna(subset="bar_time"))
+        keys = Lookup(timed.select(*BAR_KEY, "bar_id", PARTITION), BAR_KEY, partitions=F.collect_set(PARTITION))
+        changed = set(keys.measured["partitions"])
+        if revisited := changed & self.table.partitions():
+            stored = keys.join_to(self.read(revisited), "left_semi").select(*BAR_KEY, F.col("bar_id").alias("known"))
+            compared = keys.table.where(among(revisited)).join(stored, list(BAR_KEY), "left")
+            changed -= revisited - partitions_of(compared.where("known IS NULL OR known < bar_id"))
+        if changed:
+            arrived = timed.where(~among(revisited - changed)).drop(PARTITION)
+            self.table.replace(changed, self.partitioned(merge_rows(self.read(changed), arrived, keys, current_bars)))
 
-    def read(self, dates: list[str] | None = None) -> DataFrame:
-        return self.table.read(dates).drop(DATE)
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        return self.table.read(partitions).drop(PARTITION)
 
 
 class BlockBarTable:
-    """4-hour bars. A correction can lower a high, so a date's blocks are rolled up again from its stored bars."""
+    """4-hour bars. A correction can lower a high, so a partition's blocks are rolled up again from its stored bars."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.bars = BarTable(spark, f"{path}/bars")
-        self.table = StoredTable(spark, f"{path}/blocks", self._blocks([]).schema, DATE)
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
+        self.bars = BarTable(spark, f"{path}/bars", buckets)
+        self.table = StoredTable(spark, f"{path}/blocks", self._blocks([]).schema)
 
-    def _blocks(self, dates: list[str]) -> DataFrame:
-        return with_date(block_bars(self.bars.read(dates)), "block_start")
+    def _blocks(self, partitions: Iterable[int]) -> DataFrame:
+        return self.bars.partitioned(block_bars(self.bars.read(partitions)), "block_start")
 
     def update(self, batch: DataFrame) -> None:
-        """Apply a batch of raw bars. Doing so again is harmless."""
-        dates = self.bars.upsert(batch)
-        self.table.replace(dates, self._blocks(dates))
+        """Apply a batch of raw bars, and whatever an update that was stopped has left undone."""
+        self.bars.upsert(batch)
+        if stale := self.bars.table.changed_since(self.table.latest()["notes"].get("bars", 0)):
+            self.table.replace(stale, self._blocks(stale), bars=self.bars.table.latest()["number"])
 
     def read(self) -> DataFrame:
-        return self.table.read().drop(DATE)
+        return self.table.read().drop(PARTITION)

@@ -1,11 +1,13 @@
 """A store of embeddings that only ever encodes the texts it lacks."""
 
+import dataclasses
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpress.functions.text import text_hash
+from tickerpress.incremental.partitions import PARTITION
 from tickerpress.incremental.stored_table import StoredTable
 from tickerpress.models.inference import model_output
 from tickerpress.models.text_models import TextModel
@@ -16,15 +18,24 @@ from tickerpress.session import compute_partitions
 _log = logging.getLogger(__name__)
 
 _MIN_TEXTS_PER_TASK = 500
-_SCHEMA = "text_hash binary, first_scrape_id bigint, run_no int, embedding array<float>"
+_SCHEMA = f"text_hash binary, first_scrape_id bigint, {PARTITION} bigint, embedding array<float>"
+
+
+def _identity(encoder: TextModel) -> str:
+    """The encoder's ``name`` if it has one; else its fields if it is a data class; else its class."""
+    described = repr(encoder) if dataclasses.is_dataclass(encoder) else type(encoder).__qualname__
+    return getattr(encoder, "name", described)
 
 
 class EmbeddingStore:
-    """One embedding per distinct text, made by one ``encoder``. Each run adds a partition, whole or not at all."""
+    """One embedding per distinct text. Each run adds a partition, whole or not at all.
+
+    Vectors of different models cannot be compared, so the store refuses any encoder but the one that first wrote it.
+    """
 
     def __init__(self, spark: SparkSession, path: str, encoder: TextModel):
         self.encoder = encoder
-        self.table = StoredTable(spark, path, _SCHEMA, "run_no")
+        self.table = StoredTable(spark, path, _SCHEMA, encoder=_identity(encoder), width=encoder.width)
 
     def backfill(self, scraped: DataFrame) -> int:
         """Encode and add the texts of the scraped rows that are not yet stored, and return how many there were.
@@ -41,11 +52,12 @@ class EmbeddingStore:
             lacking.join(texts, "scrape_id")
             .repartition(tasks, "text_hash")
             .withColumnRenamed("scrape_id", "first_scrape_id")
-            .withColumns({"run_no": F.lit(run_no), "embedding": model_output("text", self.encoder)})
+            .withColumns({PARTITION: F.lit(run_no).cast("bigint"), "embedding": model_output("text", self.encoder)})
         )
-        self.table.replace([str(run_no)], encoded if found["texts"] else self.table.read([]))
+        self.table.replace([run_no], encoded if found["texts"] else self.table.read([]))
         _log.info("Run %d encoded %d texts into %s", run_no, found["texts"], self.table.path)
         return found["texts"]
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        run_no = F.col(PARTITION).cast("int").alias("run_no")
+        return self.table.read().select("text_hash", "first_scrape_id", run_no, "embedding")

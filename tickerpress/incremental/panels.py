@@ -1,17 +1,19 @@
-"""Stored tables that set news beside prices, refreshed only on the dates that a batch affects."""
+"""Stored tables that set news beside prices, refreshed only where a batch has changed either."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickerpress.concurrency import together
 from tickerpress.incremental.articles import ArticleTable
-from tickerpress.incremental.bars import DATE, BarTable, with_date
+from tickerpress.incremental.bars import BarTable
+from tickerpress.incremental.partitions import BUCKETS, PARTITION, by_day_and_bucket, on_days_of, partitions_of
 from tickerpress.incremental.stored_table import StoredTable
 from tickerpress.operators.bars import block_bars, minute_bars
 from tickerpress.operators.joins import join_lookup
 from tickerpress.operators.panels import minute_news, with_block_news
+from tickerpress.operators.symbols import Symbols
+from tickerpress.scratch import materialize
 
 _BLOCK_RETURNS = (
     "symbol string, block_start timestamp_ntz, article_count bigint, mean_sentiment double, "
@@ -21,61 +23,75 @@ _MINUTE_NEWS = "scrape_id bigint, minute_start timestamp_ntz, sentiment double"
 _MINUTE_MOVES = f"symbol string, {_MINUTE_NEWS}, open_price double, close_price double, bar_return double"
 
 
+def _catch_up(
+    table: StoredTable, news: StoredTable, bars: StoredTable, build: Callable[[set[int], set[int]], DataFrame]
+) -> None:
+    """Rebuild what is stale in a table that is divided like the bars, even if an earlier update was stopped.
+
+    ``build`` gets the partitions whose bars have changed, and all stale ones: also those on days with changed news.
+    """
+    built_from = table.latest()["notes"]
+    repriced = bars.changed_since(built_from.get("bars", 0))
+    new_news = news.changed_since(built_from.get("news", 0))
+    if repriced or new_news:
+        stale = repriced | on_days_of(bars.partitions(), new_news)
+        table.replace(stale, build(repriced, stale), bars=bars.latest()["number"], news=news.latest()["number"])
+
+
 class BlockReturnTable:
     """Every symbol's 4-hour volume and return, beside the block's article count and mean sentiment."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.articles = ArticleTable(spark, f"{path}/articles", keep_text=False)
-        self.bars = BarTable(spark, f"{path}/bars")
-        self.table = StoredTable(spark, f"{path}/block_returns", f"{_BLOCK_RETURNS}, {DATE} date", DATE)
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
+        self.articles = ArticleTable(spark, f"{path}/articles", keep_text=False, buckets=buckets)
+        self.bars = BarTable(spark, f"{path}/bars", buckets)
+        self.table = StoredTable(spark, f"{path}/block_returns", f"{_BLOCK_RETURNS}, {PARTITION} bigint")
+
+    def _build(self, repriced: set[int], stale: set[int]) -> DataFrame:
+        prices = ["symbol", "block_start", "volume", "bar_return"]
+        unchanged_prices = self.table.read(stale - repriced).select(*prices)
+        blocks = block_bars(self.bars.read(repriced)).select(*prices).union(unchanged_prices)
+        articles = self.articles.read(on_days_of(self.articles.table.partitions(), stale))
+        return self.bars.partitioned(with_block_news(blocks, articles), "block_start")
 
     def refresh(self, scraped: DataFrame, bars: DataFrame, batch_no: int) -> None:
-        """Apply one batch of scraped rows and raw bars.
+        """Apply one batch of scraped rows and raw bars, in any order of numbers.
 
-        Batch numbers must rise. After a stop, give the same batch again: no row of it is counted twice.
+        After a stop, give the same batch again: no row of it is counted twice.
         """
-        if self.table.changed_by(batch_no) is not None:
-            return
-        news_dates, bar_dates = together(
-            self.table.spark, lambda: self.articles.merge(scraped, batch_no), lambda: self.bars.upsert(bars)
-        )
-        dates = sorted({*news_dates, *bar_dates})
-        prices = ["symbol", "block_start", "volume", "bar_return"]
-        unchanged_prices = self.table.read(set(news_dates) - set(bar_dates)).select(*prices)
-        blocks = block_bars(self.bars.read(bar_dates)).select(*prices).union(unchanged_prices)
-        refreshed = with_block_news(blocks, self.articles.read(dates))
-        self.table.replace(dates, with_date(refreshed, "block_start"), batch_no)
+        together(self.table.spark, lambda: self.articles.merge(scraped, batch_no), lambda: self.bars.upsert(bars))
+        _catch_up(self.table, self.articles.table, self.bars.table, self._build)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop(DATE)
+        return self.table.read().drop(PARTITION)
 
 
 class MinuteMoveTable:
     """Each listed company's price move in the minute of every scraped row, whichever of the two arrives first."""
 
-    def __init__(self, spark: SparkSession, path: str, companies: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, companies: Symbols, buckets: int = BUCKETS):
         self.companies = companies
-        self.news = StoredTable(spark, f"{path}/news", f"{_MINUTE_NEWS}, {DATE} date", DATE)
-        self.bars = BarTable(spark, f"{path}/bars")
-        self.table = StoredTable(spark, f"{path}/minute_moves", f"{_MINUTE_MOVES}, {DATE} date", DATE)
-
-    def _add_news(self, scraped: DataFrame) -> list[str]:
-        arrived = with_date(minute_news(scraped).drop("published_at"), "minute_start")
-        dates = self.news.partitions_of(arrived)
-        if dates:
-            self.news.replace(dates, self.news.read(dates).unionByName(arrived).dropDuplicates(["scrape_id"]))
-        return dates
+        self.news = StoredTable(spark, f"{path}/news", f"{_MINUTE_NEWS}, {PARTITION} bigint")
+        self.bars = BarTable(spark, f"{path}/bars", buckets)
+        self.table = StoredTable(spark, f"{path}/minute_moves", f"{_MINUTE_MOVES}, {PARTITION} bigint")
+
+    def _add_news(self, scraped: DataFrame) -> None:
+        timed = minute_news(scraped).drop("published_at")
+        arrived = by_day_and_bucket(timed, "minute_start", "scrape_id", self.bars.buckets)
+        known = self.news.read(partitions_of(arrived))
+        new = materialize(arrived.dropDuplicates(["scrape_id"]).join(known, "scrape_id", "left_anti"))
+        if changed := partitions_of(new):
+            self.news.replace(changed, self.news.read(changed).unionByName(new))
+
+    def _build(self, _: set[int], stale: set[int]) -> DataFrame:
+        minutes = minute_bars(self.bars.read(stale))
+        moves = minutes.select("symbol", "minute_start", "open_price", "close_price", "bar_return")
+        news = self.news.read(on_days_of(self.news.partitions(), stale))
+        return self.bars.partitioned(join_lookup(news, moves, ["minute_start"]), "minute_start")
 
     def update(self, scraped: DataFrame, bars: DataFrame) -> None:
-        """Apply one batch of scraped rows and raw bars. Doing so again is harmless."""
-        listed = bars.where(F.col("symbol").isin(*self.companies))
-        news_dates, bar_dates = together(
-            self.table.spark, lambda: self._add_news(scraped), lambda: self.bars.upsert(listed)
-        )
-        dates = sorted({*news_dates, *bar_dates})
-        minutes = minute_bars(self.bars.read(dates))
-        moves = minutes.select("symbol", "minute_start", "open_price", "close_price", "bar_return")
-        self.table.replace(dates, join_lookup(self.news.read(dates), moves, ["minute_start"]))
+        """Apply one batch of scraped rows and raw bars. Doing so again writes nothing."""
+        together(self.table.spark, lambda: self._add_news(scraped), lambda: self.bars.upsert(self.companies.keep(bars)))
+        _catch_up(self.table, self.news, self.bars.table, self._build)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop(DATE)
+        return self.table.read().drop(PARTITION)

@@ -6,32 +6,40 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickerpress.incremental.partitions import PARTITION, among
 from tickerpress.sources import filesystem
 from tickerpress.sources.tables import no_rows
 
+# A read plans one scan per folder. Beyond so many, an update takes the smaller half of them along into its own.
+MAX_FOLDERS = 16
+
 
 class StoredTable:
-    """A table with one writer, divided into partitions by a non-null column such as a date.
+    """A table with one writer, divided by the integer column :data:`PARTITION`.
 
     Overwriting partitions in place deletes before it writes, so a stop in between loses rows. Here an update goes to
-    a new folder, and takes effect when a small numbered file is added that names the folder of every partition.
-    That file also records the number of the batch, so that a batch which is replayed is recognised. Nothing is ever
-    deleted; :meth:`unused_folders` tells a retention job what it may remove.
+    a new folder, and takes effect when a small numbered file is added that lists the partitions of every folder.
+    Nothing is ever deleted; :meth:`unused_folders` tells a retention job what it may remove. A table that was
+    written with other ``settings`` is refused.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition: str):
-        self.spark, self.path, self.partition = spark, str(path).rstrip("/"), partition
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, **settings: object):
+        self.spark, self.path = spark, str(path).rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._seen = {"number": 0, "batch_no": None, "changed": [], "folders": {}}
+        self._seen = {"number": 0, "settings": settings, "notes": {}, "folders": {}, "changed": []}
+        if (stored := self.latest()["settings"]) != settings:
+            raise ValueError(f"{self.path} was written with {stored}, not with {settings}.")
 
     def _version_path(self, number: int) -> str:
         return f"{self.path}/versions/{number}.json"
 
-    def _latest(self) -> dict:
-        """The newest version. Versions are numbered without gaps, so it is found by bisection."""
+    def _version(self, number: int) -> dict:
+        return json.loads(filesystem.read_text(self.spark, self._version_path(number)))
+
+    def latest(self) -> dict:
+        """The newest version, with its ``number`` and ``notes``. Numbers have no gaps, so bisection finds it."""
         number, step = self._seen["number"], 1
         while step:
             if filesystem.exists(self.spark, self._version_path(number + step)):
@@ -39,54 +47,41 @@ class StoredTable:
             else:
                 step //= 2
         if number > self._seen["number"]:
-            self._seen = json.loads(filesystem.read_text(self.spark, self._version_path(number)))
+            self._seen = self._version(number)
         return self._seen
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The distinct partitions of some rows, as text."""
-        return sorted(str(row[0]) for row in rows.select(self.partition).distinct().collect())
-
-    def partitions(self) -> list[str]:
+    def partitions(self) -> set[int]:
         """The partitions that have been written."""
-        return sorted(self._latest()["folders"])
+        return set().union(*self.latest()["folders"].values())
 
-    def changed_by(self, batch_no: int) -> list[str] | None:
-        """``None`` if the batch is still to be applied; else what it changed, or nothing once a later batch is in."""
-        latest = self._latest()
-        if latest["batch_no"] is None or batch_no > latest["batch_no"]:
-            return None
-        return latest["changed"] if batch_no == latest["batch_no"] else []
+    def changed_since(self, number: int) -> set[int]:
+        """The partitions that were replaced after that version."""
+        return set().union(*(self._version(later + 1)["changed"] for later in range(number, self.latest()["number"])))
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all, as they are now. Later updates don't affect the result."""
-        folders = self._latest()["folders"]
-        by_folder: dict[str, list[str]] = {}
-        for partition in sorted(folders if partitions is None else folders.keys() & set(partitions)):
-            by_folder.setdefault(folders[partition], []).append(partition)
-        reader, column = self.spark.read.schema(self.schema), F.col(self.partition)
-        parts = [reader.parquet(f"{self.path}/{folder}").where(column.isin(own)) for folder, own in by_folder.items()]
+        wanted, reader = None if partitions is None else set(partitions), self.spark.read.schema(self.schema)
+        chosen = {name: own if wanted is None else wanted & set(own) for name, own in self.latest()["folders"].items()}
+        parts = [reader.parquet(f"{self.path}/data/{name}").where(among(own)) for name, own in chosen.items() if own]
         return reduce(DataFrame.union, parts) if parts else no_rows(self.spark, self.schema)
 
-    def replace(self, partitions: Iterable[str], rows: DataFrame, batch_no: int | None = None) -> None:
-        """Make ``rows`` the content of the given partitions, all at once. Other partitions stay as they are."""
-        latest, partitions, folder = self._latest(), sorted(partitions), f"data/{uuid.uuid4().hex}"
-        if partitions:
-            # Sorted files let a later read skip other partitions' pages, and a crowded date stays spread over tasks.
-            rows.select(*self.schema.names).sortWithinPartitions(self.partition).write.parquet(f"{self.path}/{folder}")
-        version = {
-            "number": latest["number"] + 1,
-            "batch_no": latest["batch_no"] if batch_no is None else batch_no,
-            "changed": latest["changed"] if batch_no is None else partitions,
-            "folders": latest["folders"] | dict.fromkeys(partitions, folder),
-        }
-        filesystem.publish_text(self.spark, self._version_path(version["number"]), json.dumps(version))
-
-    def compact(self) -> None:
-        """Rewrite the table into one folder. Worth doing now and then, since a read plans one scan per folder."""
-        self.replace(self.partitions(), self.read())
+    def replace(self, partitions: Iterable[int], rows: DataFrame, **notes: object) -> None:
+        """Make ``rows`` the content of the given partitions, and record the ``notes``, all at once."""
+        latest, changed, name = self.latest(), set(partitions), uuid.uuid4().hex
+        folders = {folder: left for folder, own in latest["folders"].items() if (left := sorted(set(own) - changed))}
+        if changed:
+            crowded = sorted(folders, key=lambda folder: len(folders[folder])) if len(folders) >= MAX_FOLDERS else []
+            moved = [partition for folder in crowded[: len(crowded) // 2] for partition in folders.pop(folder)]
+            rows = rows.select(*self.schema.names)
+            # Sorted files let a later read skip other partitions' pages, and a crowded one stays spread over tasks.
+            written = (rows.union(self.read(moved)) if moved else rows).sortWithinPartitions(PARTITION)
+            written.write.parquet(f"{self.path}/data/{name}")
+            folders[name] = sorted(changed.union(moved))
+        number, notes = latest["number"] + 1, latest["notes"] | notes
+        version = latest | {"number": number, "notes": notes, "folders": folders, "changed": sorted(changed)}
+        filesystem.publish_text(self.spark, self._version_path(number), json.dumps(version))
 
     def unused_folders(self) -> list[str]:
         """The data folders that the current version no longer reads."""
-        used = set(self._latest()["folders"].values())
-        names = filesystem.list_names(self.spark, f"{self.path}/data")
-        return [f"{self.path}/data/{name}" for name in names if f"data/{name}" not in used]
+        used, names = self.latest()["folders"], filesystem.list_names(self.spark, f"{self.path}/data")
+        return [f"{self.path}/data/{name}" for name in names if name not in used]

@@ -6,6 +6,7 @@ stored tables, which each micro-batch merges into. Every sink is idempotent, so
 checkpoint a restart neither loses nor doubles a row.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -17,14 +18,20 @@ from tickerpress.functions.text import clean_headline, letter_runs
 from tickerpress.incremental.articles import ArticleTable
 from tickerpress.incremental.bars import BlockBarTable
 from tickerpress.incremental.panels import MinuteMoveTable
+from tickerpress.incremental.partitions import BUCKETS, PARTITION
 from tickerpress.incremental.stored_table import StoredTable
+from tickerpress.operators.joins import Lookup
 from tickerpress.operators.sentiment import daily_statistics
+from tickerpress.operators.symbols import Symbols
 from tickerpress.operators.terms import remove_stop_words
-from tickerpress.scratch import materialize
+from tickerpress.scratch import materialize_and_measure
 from tickerpress.session import shuffling_into
-from tickerpress.sources.news_responses import distinct_headlines, response_headlines
+from tickerpress.sources.filesystem import read_text
+from tickerpress.sources.news_responses import response_headlines
 from tickerpress.sources.tables import SCHEMAS
 
+_AGGREGATE_PARTITIONS = 4096
+
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The stream of Parquet files that land in or below a folder, with the declared schema of an input table."""
@@ -62,15 +69,16 @@ class StreamJob:
 
 
 def _keep_aggregate(totals: DataFrame, folder: str, key: Sequence[str], state_partitions: int) -> StreamJob:
-    """Store a streaming aggregate, partitioned by its first key column. Updated rows replace the stored ones."""
-    table = StoredTable(totals.sparkSession, f"{folder}/totals", totals.schema, key[0])
+    """Store a streaming aggregate, divided by a hash of its key. Updated rows replace the stored ones."""
+    totals = totals.withColumn(PARTITION, F.pmod(F.xxhash64(*key), _AGGREGATE_PARTITIONS))
+    table = StoredTable(totals.sparkSession, f"{folder}/totals", totals.schema)
 
     def store(batch: DataFrame, _: int) -> None:
-        updated = materialize(batch)
-        partitions = table.partitions_of(updated)
-        table.replace(partitions, table.read(partitions).join(updated, list(key), "left_anti").unionByName(updated))
+        updated, found = materialize_and_measure(batch, partitions=F.collect_set(PARTITION))
+        untouched = table.read(found["partitions"]).join(updated, list(key), "left_anti")
+        table.replace(found["partitions"], untouched.unionByName(updated))
 
-    return StreamJob(totals, store, table.read, folder, state_partitions)
+    return StreamJob(totals, store, lambda: table.read().drop(PARTITION), folder, state_partitions)
 
 
 def daily_sentiment_job(scraped: DataFrame, folder: str) -> StreamJob:
@@ -79,14 +87,14 @@ def daily_sentiment_job(scraped: DataFrame, folder: str) -> StreamJob:
 
 
 def headline_terms_job(
-    responses: DataFrame, folder: str, stop_words: Sequence[str], state_partitions: int | None = None
+    responses: DataFrame, folder: str, stop_words: Lookup, state_partitions: int | None = None
 ) -> StreamJob:
     """Keep each language's word counts current as responses land. A response that comes again counts once.
 
-    The state holds a key per headline, by default in one partition per core.
+    The state holds a key per response and a row per word, by default in one partition per core.
     """
     state_partitions = state_partitions or responses.sparkSession.sparkContext.defaultParallelism
-    headlines = distinct_headlines(response_headlines(responses), ["lang", "title"])
+    headlines = response_headlines(responses.dropDuplicates(["response_id"]))
     titles = headlines.select("lang", letter_runs(clean_headline("title")).alias("words"))
     words = remove_stop_words(titles.select("*", F.posexplode_outer("words").alias("pos", "word")), stop_words)
     first_in_title = F.array_position("words", F.col("word")) == F.col("pos") + 1
@@ -98,21 +106,31 @@ def headline_terms_job(
     return _keep_aggregate(totals, folder, ["lang", "word"], state_partitions)
 
 
-def article_dedup_job(scraped: DataFrame, folder: str) -> StreamJob:
-    """Keep the table of distinct articles current as scraped copies arrive, in any order."""
-    table = ArticleTable(scraped.sparkSession, f"{folder}/articles")
-    return StreamJob(scraped, table.merge, table.read, folder)
+def article_dedup_job(scraped: DataFrame, folder: str, buckets: int = BUCKETS) -> StreamJob:
+    """Keep the table of distinct articles current as scraped copies arrive, in any order.
+
+    A stream whose checkpoint was reset would count every copy again, so the table refuses it.
+    """
+    table = ArticleTable(scraped.sparkSession, f"{folder}/articles", buckets=buckets)
+
+    def store(batch: DataFrame, batch_no: int) -> None:
+        stream_id = json.loads(read_text(batch.sparkSession, f"{folder}/checkpoint/metadata"))["id"]
+        table.merge(batch, batch_no, feed=stream_id)
+
+    return StreamJob(scraped, store, table.read, folder)
 
 
-def block_bars_job(bars: DataFrame, folder: str) -> StreamJob:
+def block_bars_job(bars: DataFrame, folder: str, buckets: int = BUCKETS) -> StreamJob:
     """Keep 4-hour bars and returns current from a feed with repeats, corrections and late rows."""
-    table = BlockBarTable(bars.sparkSession, folder)
+    table = BlockBarTable(bars.sparkSession, folder, buckets)
     return StreamJob(bars, lambda batch, _: table.update(batch), table.read, folder)
 
 
-def minute_moves_job(scraped: DataFrame, bars: DataFrame, folder: str, companies: Sequence[str]) -> StreamJob:
+def minute_moves_job(
+    scraped: DataFrame, bars: DataFrame, folder: str, companies: Symbols, buckets: int = BUCKETS
+) -> StreamJob:
     """Match a stream of scraped rows with a stream of bars, giving each company's move in the article's minute."""
-    table = MinuteMoveTable(scraped.sparkSession, folder, companies)
+    table = MinuteMoveTable(scraped.sparkSession, folder, companies, buckets)
     news = scraped.select("scrape_id", "publish_date", "publish_time", "sentiment")
 
     def store(batch: DataFrame, _: int) -> None:
