@@ -1,15 +1,28 @@
 """The stem-based jobs, against counting in plain Python."""
 
 from collections import Counter
+from itertools import islice, product
+from string import ascii_lowercase
 
 import pandas as pd
 import pytest
 import regex
 
 from tests.plain_stemmer import stem
-from tests.support import AS_IF_HUGE, JobResults, settings, sql_rows, stated, tuples, written_csv
+from tests.support import (
+    AS_IF_HUGE,
+    JobResults,
+    recorded_plans,
+    settings,
+    sql_rows,
+    stated,
+    tuples,
+    write_inputs,
+    written_csv,
+)
+from tickerpress import plans
 from tickerpress.operators.terms import stem_tokens
-from tickerpress.sources.wide_csv import write_wide_csv
+from tickerpress.sources import wide_csv
 
 JOBS = [
     "term_matrix_wide_export",
@@ -74,6 +87,10 @@ def test_sparse_vectors_expand_to_the_matrix(jobs, data_dir):
 
 def test_speech_term_matrix(jobs, data_dir):
     assert jobs.rows("speech_term_matrix") == matrix(speech_words(data_dir))
+    written = jobs.written("speech_term_matrix", "speech_tokens").to_pandas()
+    tokens = written.sort_values(["doc_id", "passage_no", "pos"])
+    in_order = sorted(speech_words(data_dir), key=lambda token: token[0])
+    assert list(zip(tokens.doc_id, tokens.word, tokens.term)) == [(*token, stem(token[1])) for token in in_order]
 
 
 def test_vocabulary_stems(jobs, data_dir):
@@ -96,14 +113,38 @@ def test_wide_export_reads_back_as_both_matrices(jobs, data_dir):
         assert sizes[name][2:] == (len(set(documents)), len(set(terms)), len(cells), sum(counts))
 
 
-def test_every_part_of_a_wide_export_has_the_header(spark, tmp_path):
+def test_every_part_of_a_wide_export_has_the_header(spark, tmp_path, monkeypatch):
     cells = sorted({(n % 11, "abcdefg"[n % 7], n) for n in range(1, 40)})
     table = spark.createDataFrame(cells, "doc bigint, term string, n bigint")
-    assert write_wide_csv(table, "doc", f"{tmp_path}/wide", "none", cells_per_file=20).first().n_files == 4
+    monkeypatch.setattr(wide_csv, "_TERMS_PER_PIECE", 2)
+    monkeypatch.setattr(wide_csv, "_COPIES_PER_ROW", 3)
+    with recorded_plans(spark) as seen:
+        sizes = wide_csv.write_wide_csv(table, "doc", f"{tmp_path}/wide", "none", rows_per_file=3)
+    assert sizes.first().n_files == len(list(tmp_path.glob("wide/part-*"))) == 4
     assert cells_of(tmp_path / "wide") == cells
+    assert "SinglePartition" not in seen[-1] and not sizes.inputFiles()
+
+
+@pytest.mark.parametrize("job", [plans.headline_term_matrix, plans.speech_term_matrix])
+def test_the_corpus_is_tokenised_once_even_without_broadcasts(spark, odd_dir, job):
+    with settings(spark, AS_IF_HUGE), recorded_plans(spark) as seen:
+        job(spark, odd_dir)
+    assert "".join(seen).count("regexp_extract_all") == 1
+
+
+def test_a_long_stop_list_is_joined_like_any_table(spark, tmp_path):
+    rows = [("a.csv", 1, [{"col_name": "said", "cell_text": "ba be zzz"}])]
+    words = ["".join(letters) for letters in islice(product(ascii_lowercase, repeat=4), 30_000)] + ["be"]
+    data_dir = write_inputs(tmp_path, {"speech_rows": rows, "stop_words": [(word,) for word in words]})
+    assert tuples(plans.speech_term_matrix(spark, data_dir)) == [(1, "ba", 1), (1, "zzz", 1)]
+
+
+def test_sparse_vectors_can_come_in_the_type_of_mllib(spark, odd_dir, tmp_path):
+    for row in plans.headline_sparse_vectors(spark, odd_dir, tmp_path, for_mllib=True).collect():
+        assert (list(row.features.indices), list(row.features.values)) == (row.term_indices, row.term_counts)
 
 
 def test_a_caller_can_supply_the_stems(spark):
     tokens = spark.createDataFrame([("mice",), ("duties",)], ["word"])
     stems = spark.createDataFrame([("mice", "mouse")], ["word", "stem"])
-    assert tuples(stem_tokens(tokens, stems)) == [("duties", "duties"), ("mice", "mouse")]
+    assert tuples(stem_tokens(tokens, stems=stems)) == [("duties", "duties"), ("mice", "mouse")]

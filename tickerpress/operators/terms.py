@@ -1,7 +1,6 @@
 """From cleaned text to words, stems and document-term matrices, all in long form."""
 
-import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +8,9 @@ from pyspark.sql import functions as F
 from tickerpress.functions.columns import ColumnOrName
 from tickerpress.functions.stemming import english_stem
 from tickerpress.functions.text import clean_headline, letter_runs
-from tickerpress.operators.joins import join_lookup
+from tickerpress.operators.joins import Lookup, join_lookup
 from tickerpress.operators.ordering import number_rows
+from tickerpress.scratch import materialize
 
 MIN_DOCUMENTS = 3
 
@@ -21,25 +21,32 @@ def tokenize(documents: DataFrame, keys: Sequence[str], text: ColumnOrName) -> D
     return words.withColumn("pos", F.col("pos") + 1)
 
 
-def remove_stop_words(tokens: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+def remove_stop_words(tokens: DataFrame, stop_words: Lookup) -> DataFrame:
     """Drop the rows whose ``word`` is listed."""
-    return tokens.where(~F.col("word").isin(*stop_words))
+    return stop_words.join_to(tokens, "left_anti").select(*tokens.columns)
 
 
-def title_words(headlines: DataFrame, keys: Sequence[str], stop_words: Sequence[str]) -> DataFrame:
-    """The words of each cleaned ``title``, without stop words."""
-    return remove_stop_words(tokenize(headlines, keys, clean_headline("title")), stop_words)
+def title_words(headlines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The words of each cleaned ``title``."""
+    return tokenize(headlines, keys, clean_headline("title"))
 
 
-def stem_tokens(tokens: DataFrame, stems: DataFrame | None = None) -> DataFrame:
-    """Add each word's stem as ``term``. Every distinct word is stemmed once.
+def stem_tokens(tokens: DataFrame, stop_words: Lookup | None = None, stems: DataFrame | None = None) -> DataFrame:
+    """Drop the stop words, and add each other word's stem as ``term``.
 
-    ``stems`` may give a dictionary (``word``, ``stem``) to use instead; words it lacks stay as they are.
+    The tokens are computed once. Both steps work on the distinct words, and one join with that dictionary applies
+    them. ``stems`` may give a table (``word``, ``stem``) to use instead; words it lacks stay as they are.
     """
+    tokens = materialize(tokens)
+    words = tokens.select("word").distinct()
+    if stop_words is not None:
+        # Unless it is broadcast, the list must not be pushed below the aggregate, where it would meet every token.
+        words = (words if stop_words.fits_broadcast else materialize(words)).join(stop_words.hinted, "word", "anti")
     if stems is None:
-        stems = tokens.select("word").distinct().withColumn("stem", english_stem("word"))
-    stemmed = join_lookup(tokens, stems.select("word", "stem"), ["word"], "left")
-    return stemmed.select(*tokens.columns, F.coalesce("stem", "word").alias("term"))
+        dictionary = words.withColumn("term", english_stem("word"))
+    else:
+        dictionary = words.join(stems, "word", "left").select("word", F.coalesce("stem", "word").alias("term"))
+    return join_lookup(tokens, dictionary, ["word"]).select(*tokens.columns, "term")
 
 
 def term_counts(tokens: DataFrame, document: str) -> DataFrame:
@@ -52,10 +59,11 @@ def document_frequency(matrix: DataFrame) -> DataFrame:
     return matrix.groupBy("term").agg(F.count("*").alias("doc_freq"), F.sum("n").alias("occurrences"))
 
 
-def prune_rare_terms(tokens: DataFrame, document: str, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """Keep every occurrence of the terms found in at least ``min_documents`` documents."""
-    common = document_frequency(term_counts(tokens, document)).where(F.col("doc_freq") >= min_documents)
-    return join_lookup(tokens, common.select("term"), ["term"], "left_semi").select(*tokens.columns)
+def prune_rare_terms(matrix: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """Of a matrix, which is computed once, the cells of the terms found in at least ``min_documents`` documents."""
+    matrix = materialize(matrix)
+    common = document_frequency(matrix).where(F.col("doc_freq") >= min_documents)
+    return join_lookup(matrix, common.select("term"), ["term"], "left_semi").select(*matrix.columns)
 
 
 def number_terms(matrix: DataFrame) -> DataFrame:
@@ -71,14 +79,18 @@ def sparse_vectors(matrix: DataFrame, vocabulary: DataFrame, document: str) -> D
     return vectors.select(document, "cells.term_index", "cells.n").toDF(document, "term_indices", "term_counts")
 
 
-def mentions_all_groups(fields: Sequence[str], phrases: Mapping[str, Sequence[Sequence[str]]]) -> Column:
-    """Whether, from each phrase group of the row's ``lang``, some phrase occurs within one of the fields.
+def phrase_groups(phrases: DataFrame, groups: Sequence[str]) -> Lookup:
+    """Per ``lang``, the lower-cased phrases of each of the named groups, as ``groups``."""
+    lists = (F.collect_set(F.when(F.col("phrase_group") == group, F.lower("phrase"))) for group in groups)
+    packed = F.array(*lists).cast("array<array<string>>")
+    return Lookup(phrases.groupBy("lang").agg(packed.alias("groups")), ["lang"])
 
-    ``phrases`` gives each language's groups. Phrases are literal, and case is ignored.
+
+def mentions_all_groups(fields: Sequence[str], groups: Column) -> Column:
+    """Whether, from each of a row's :func:`phrase_groups`, some phrase occurs within one of the fields.
+
+    Phrases are literal, and case is ignored.
     """
-    lowered = {lang: [[phrase.lower() for phrase in group] for group in groups] for lang, groups in phrases.items()}
-    by_language = F.from_json(F.lit(json.dumps(lowered)), "map<string, array<array<string>>>")
-    groups = F.try_element_at(by_language, F.col("lang"))
 
     def with_field(found: Column, field: Column) -> Column:
         return F.zip_with(found, groups, lambda earlier, group: earlier | F.exists(group, lambda p: field.contains(p)))

@@ -18,6 +18,7 @@ from tickerpress.operators.panels import GRID_KEY
 from tickerpress.operators.ranking import histogram, top_rows
 from tickerpress.operators.sentiment import class_counts
 from tickerpress.operators.terms import remove_stop_words
+from tickerpress.scratch import materialize
 from tickerpress.session import compute_partitions
 
 PEAKS = 5
@@ -70,16 +71,17 @@ class Triggers:
         found = self._blocks.join_to(self._articles)
         return found.select("feature", "article_no", "block_start", "title", "text", "sources", "sentiment")
 
-    def word_totals(self, stop_words: Sequence[str]) -> DataFrame:
+    def word_totals(self, stop_words: Lookup) -> DataFrame:
         """How often (``n``) each unstemmed word occurs in a feature's articles.
 
         Peaks gather in the most crowded blocks, so the texts are spread out first, and each is split only once.
         """
         texts = self._blocks.join_to(self._articles.select("block_start", "article_no", "text"), "left_semi")
         spread = texts.repartition(compute_partitions(texts.sparkSession), "article_no")
-        words = remove_stop_words(spread.select("block_start", F.explode(body_words("text")).alias("word")), stop_words)
-        per_block = words.groupBy("block_start", "word").agg(F.count("*").alias("n"))
-        return self._blocks.join_to(per_block).groupBy("feature", "word").agg(F.sum("n").alias("n"))
+        words = spread.select("block_start", F.explode(body_words("text")).alias("word"))
+        per_block = materialize(words.groupBy("block_start", "word").agg(F.count("*").alias("n")))
+        counted = self._blocks.join_to(remove_stop_words(per_block, stop_words))
+        return counted.groupBy("feature", "word").agg(F.sum("n").alias("n"))
 
 
 def top_words(totals: DataFrame, min_count: int = 2, k: int = 100) -> DataFrame:

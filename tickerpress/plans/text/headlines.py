@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerpress.concurrency import together
+from tickerpress.functions.vectors import sparse_ml_vector
 from tickerpress.operators import terms
-from tickerpress.operators.lists import short_list
 from tickerpress.operators.ranking import top_rows
 from tickerpress.operators.terms import MIN_DOCUMENTS
-from tickerpress.scratch import materialize
 from tickerpress.sources.news_responses import HEADLINE_FIELDS, ingest_responses, number_headlines, response_headlines
 from tickerpress.sources.outputs import Outputs
 from tickerpress.sources.tables import load_table, stop_list
@@ -27,7 +27,7 @@ def headline_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     A headline that came in several responses stays several rows, but a response that landed twice counts once.
     """
-    outputs = Outputs(spark, output_dir)
+    outputs = Outputs(spark, output_dir, data_dir)
     headlines, failed = ingest_responses(load_table(spark, data_dir, "news_responses"))
     outputs.table("failed_responses", failed)
     outputs.export("headlines_csv", headlines)
@@ -41,24 +41,33 @@ def headline_search(
 
     It repeats the search service's query on landed data, so the phrases can change without fetching again.
     """
-    phrases: dict[str, dict[str, list[str]]] = {}
-    for lang, group, phrase in short_list(load_table(spark, data_dir, "search_phrases"), "search phrases"):
-        phrases.setdefault(lang, {}).setdefault(group, []).append(phrase)
-    wanted = {lang: [own.get(group, []) for group in groups] for lang, own in phrases.items()}
-    listed = response_headlines(load_table(spark, data_dir, "news_responses"))
-    flagged = listed.withColumn("qualifies", terms.mentions_all_groups(SEARCHED_FIELDS, wanted))
-    found = number_headlines(flagged, ["lang", "published_at", "title", "qualifies"]).where("qualifies")
+    phrases = terms.phrase_groups(load_table(spark, data_dir, "search_phrases"), groups)
+    responses = load_table(spark, data_dir, "news_responses")
+    listed = phrases.join_to(response_headlines(responses), "left", sized_like=responses)
+    # Every headline takes a number, but only those that qualify carry their title through the sort.
+    qualifies = terms.mentions_all_groups(SEARCHED_FIELDS, F.col("groups"))
+    match = F.when(qualifies, F.struct("lang", "published_at", "title"))
+    numbered = number_headlines(listed.withColumn("match", match), ["match"])
+    found = numbered.where(F.col("match").isNotNull()).select("document_id", "match.*")
     newest = top_rows(found, ["lang"], [F.desc_nulls_last("published_at"), "document_id"], limit)
     return newest.select("lang", "place", "document_id", "published_at", "title")
 
 
+def _load_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return terms.title_words(load_headlines(spark, data_dir, ["title"]), ["document_id"])
+
+
+def _load_unpruned_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    stemmed = terms.stem_tokens(_load_title_words(spark, data_dir), stop_list(spark, data_dir))
+    return terms.term_counts(stemmed, "document_id")
+
+
 def headline_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the headlines and split them into words, without stop words.
 
     One row per occurrence, unstemmed. ``pos`` counts a title's words before the stop words go.
     """
-    stop_words = stop_list(spark, data_dir)
-    return terms.title_words(load_headlines(spark, data_dir, ["title"]), ["document_id"], stop_words)
+    return terms.remove_stop_words(_load_title_words(spark, data_dir), stop_list(spark, data_dir))
 
 
 def headline_document_frequency(spark: SparkSession, data_dir: str, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -66,14 +75,13 @@ def headline_document_frequency(spark: SparkSession, data_dir: str, min_document
 
     It helps to choose ``min_documents``. One row per stem, rare ones included.
     """
-    matrix = terms.term_counts(terms.stem_tokens(headline_tokens(spark, data_dir)), "document_id")
+    matrix = _load_unpruned_matrix(spark, data_dir)
     return terms.document_frequency(matrix).withColumn("kept", F.col("doc_freq") >= min_documents)
 
 
 def load_headline_matrix(spark: SparkSession, data_dir: str, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """The pruned document-term matrix of the headlines, cheap to read more than once."""
-    matrix = materialize(terms.term_counts(terms.stem_tokens(headline_tokens(spark, data_dir)), "document_id"))
-    return terms.prune_rare_terms(matrix, "document_id", min_documents)
+    return terms.prune_rare_terms(_load_unpruned_matrix(spark, data_dir), min_documents)
 
 
 def headline_term_matrix(
@@ -83,22 +91,33 @@ def headline_term_matrix(
 
     This is the headlines' document-term matrix in long form: cells that are not listed are 0.
     """
-    outputs = Outputs(spark, output_dir)
-    stop_words = stop_list(spark, data_dir)
-    headlines = outputs.table("headlines", load_headlines(spark, data_dir))
-    stemmed = terms.stem_tokens(terms.title_words(headlines, ["document_id"], stop_words))
-    tokens = outputs.table("headline_tokens_pruned", terms.prune_rare_terms(stemmed, "document_id", min_documents))
-    return outputs.table("headline_term_matrix", terms.term_counts(tokens, "document_id"))
+    outputs = Outputs(spark, output_dir, data_dir)
+    stop_words, headlines = together(
+        spark, lambda: stop_list(spark, data_dir), lambda: outputs.table("headlines", load_headlines(spark, data_dir))
+    )
+    stemmed = terms.stem_tokens(terms.title_words(headlines, ["document_id"]), stop_words)
+    occurrences = F.collect_list(F.struct("pos", "word")).alias("occurrences")
+    cells = stemmed.groupBy("document_id", "term").agg(F.count("*").alias("n"), occurrences)
+    kept = terms.prune_rare_terms(cells, min_documents)
+    written = outputs.tables(
+        headline_tokens_pruned=kept.select("document_id", F.inline("occurrences"), "term"),
+        headline_term_matrix=kept.drop("occurrences"),
+    )
+    return written["headline_term_matrix"]
 
 
-def headline_sparse_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def headline_sparse_vectors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, for_mllib: bool = False
+) -> DataFrame:
     """Give each headline its sparse vector of stem counts over one shared vocabulary, and write that vocabulary.
 
-    :func:`tickerpress.functions.vectors.sparse_ml_vector` turns the three columns into input for MLlib.
+    ``for_mllib`` adds the same vector as ``features``, in the type that MLlib's estimators take.
     """
     matrix = load_headline_matrix(spark, data_dir)
     vocabulary = terms.number_terms(matrix)
     vectors = terms.sparse_vectors(matrix, vocabulary, "document_id").select(
         "document_id", F.lit(vocabulary.count()).alias("vocabulary_size"), "term_indices", "term_counts"
     )
-    return Outputs(spark, output_dir).with_details("headline_sparse_vectors", vectors, vocabulary=vocabulary)
+    if for_mllib:
+        vectors = vectors.withColumn("features", sparse_ml_vector("vocabulary_size", "term_indices", "term_counts"))
+    return Outputs(spark, output_dir, data_dir).with_details("headline_sparse_vectors", vectors, vocabulary=vocabulary)

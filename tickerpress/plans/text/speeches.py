@@ -1,9 +1,8 @@
 """Speech files: their assembled texts, cleaned transcripts and stems."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerpress.concurrency import together
 from tickerpress.operators import terms
 from tickerpress.operators.joins import join_lookup
 from tickerpress.operators.ordering import number_rows
@@ -18,26 +17,24 @@ def load_clean_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_passages(speech_passages(load_table(spark, data_dir, "speech_rows")))
 
 
-def passage_words(passages: DataFrame, keys: Sequence[str], stop_words: Sequence[str]) -> DataFrame:
-    """The words of cleaned passages, without stop words."""
-    return terms.remove_stop_words(terms.tokenize(passages, keys, "text"), stop_words)
-
-
 def _clean_documents(passages: DataFrame) -> DataFrame:
     return assemble_documents(passages, separator=" ").drop("n_rows").withColumnRenamed("text", "clean_text")
 
 
-def _stemmed_tokens(passages: DataFrame, documents: DataFrame, stop_words: Sequence[str]) -> DataFrame:
-    numbered = join_lookup(passages, documents.select("file_path", "doc_id"), ["file_path"])
-    return terms.stem_tokens(passage_words(numbered, ["doc_id", "passage_no"], stop_words))
+def _stemmed_tokens(spark: SparkSession, data_dir: str, passages: DataFrame) -> DataFrame:
+    stop_words, files = together(
+        spark,
+        lambda: stop_list(spark, data_dir),
+        lambda: number_rows(passages.select("file_path").distinct(), ["file_path"], "doc_id"),
+    )
+    numbered = join_lookup(passages, files, ["file_path"])
+    return terms.stem_tokens(terms.tokenize(numbered, ["doc_id", "passage_no"], "text"), stop_words)
 
 
 def load_speech_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document-term matrix of the speeches. No document is ever assembled for it."""
-    stop_words = stop_list(spark, data_dir)
     passages = materialize(load_clean_passages(spark, data_dir))
-    files = number_rows(passages.select("file_path").distinct(), ["file_path"], "doc_id")
-    return terms.term_counts(_stemmed_tokens(passages, files, stop_words), "doc_id")
+    return terms.term_counts(_stemmed_tokens(spark, data_dir, passages), "doc_id")
 
 
 def speech_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -45,7 +42,7 @@ def speech_documents(spark: SparkSession, data_dir: str, output_dir: str | None
 
     One row per file. The content is null for an unsupported file type, or where the text column is absent.
     """
-    outputs = Outputs(spark, output_dir)
+    outputs = Outputs(spark, output_dir, data_dir)
     assembled = assemble_documents(speech_passages(load_table(spark, data_dir, "speech_rows")))
     documents = assembled.withColumnRenamed("text", "content")
     outputs.table("unreadable_speech_files", unreadable_files(assembled))
@@ -66,9 +63,11 @@ def speech_term_matrix(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     This is the speeches' document-term matrix in long form: cells that are not listed are 0.
     """
-    outputs = Outputs(spark, output_dir)
-    stop_words = stop_list(spark, data_dir)
+    outputs = Outputs(spark, output_dir, data_dir)
     passages = materialize(load_clean_passages(spark, data_dir))
-    documents = outputs.table("speech_clean_text", _clean_documents(passages))
-    tokens = outputs.table("speech_tokens", _stemmed_tokens(passages, documents, stop_words))
-    return outputs.table("speech_term_matrix", terms.term_counts(tokens, "doc_id"))
+
+    def write_matrix() -> DataFrame:
+        tokens = outputs.table("speech_tokens", _stemmed_tokens(spark, data_dir, passages))
+        return outputs.table("speech_term_matrix", terms.term_counts(tokens, "doc_id"))
+
+    return together(spark, write_matrix, lambda: outputs.table("speech_clean_text", _clean_documents(passages)))[0]

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tickerpress.concurrency import side_by_side
 from tickerpress.functions.stemming import english_stem
 from tickerpress.operators.reshape import stack_tables
-from tickerpress.operators.terms import title_words
+from tickerpress.operators.terms import title_words, tokenize
 from tickerpress.plans.text.headlines import load_headline_matrix
-from tickerpress.plans.text.speeches import load_clean_passages, load_speech_matrix, passage_words
+from tickerpress.plans.text.speeches import load_clean_passages, load_speech_matrix
+from tickerpress.scratch import materialize
 from tickerpress.sources.news_responses import distinct_headlines, response_headlines
 from tickerpress.sources.outputs import Outputs
 from tickerpress.sources.tables import load_table, stop_list
@@ -20,14 +21,14 @@ def vocabulary_stems(spark: SparkSession, data_dir: str) -> DataFrame:
 
     With it, a stem in either matrix can be traced back to the words it stands for.
     """
-    stop_words = stop_list(spark, data_dir)
     titles = distinct_headlines(response_headlines(load_table(spark, data_dir, "news_responses")), ["title"])
     words = {
-        "headline": title_words(titles, [], stop_words),
-        "speech": passage_words(load_clean_passages(spark, data_dir), [], stop_words),
+        "headline": title_words(titles, []),
+        "speech": tokenize(load_clean_passages(spark, data_dir), [], "text"),
     }
     occurrences = (F.count_if(F.col("corpus") == corpus).alias(f"n_{corpus}") for corpus in words)
-    vocabulary = stack_tables(words, "corpus").groupBy("word").agg(*occurrences)
+    counted = materialize(stack_tables(words, "corpus").groupBy("word").agg(*occurrences))
+    vocabulary = counted.join(stop_list(spark, data_dir).hinted, "word", "left_anti")
     return vocabulary.select("word", english_stem("word").alias("stem"), "n_headline", "n_speech")
 
 
@@ -38,7 +39,7 @@ def term_matrix_wide_export(
 
     Returns the size of each written matrix. ``compression="none"`` gives plain files.
     """
-    outputs = Outputs(spark, output_dir)
+    outputs = Outputs(spark, output_dir, data_dir)
     matrices = {"headline": (load_headline_matrix, "document_id"), "speech": (load_speech_matrix, "doc_id")}
 
     def export(name: str) -> DataFrame:

@@ -1,67 +1,85 @@
 """A document-term matrix as CSV with one column per term, for tools that cannot read the long form.
 
-A vocabulary can hold far more terms than a DataFrame can have columns. So each line is built as text, straight from
-the document's sparse vector, and the header is built by Spark and placed at the top of every part file.
+A vocabulary can hold far more terms than a DataFrame can have columns. So each line is built as text by the task that
+writes it: a document's from its non-zero cells, and the header from pieces of the vocabulary.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerpress.operators.terms import number_terms, sparse_vectors
+from tickerpress.concurrency import together
+from tickerpress.operators.joins import join_lookup
+from tickerpress.operators.terms import number_terms
 from tickerpress.scratch import materialize_and_measure
+from tickerpress.session import compute_partitions
 from tickerpress.sources.files import write_table
 
-CELLS_PER_FILE = 32_000_000
+ROWS_PER_FILE = 10_000
 _TERMS_PER_PIECE = 10_000
+_COPIES_PER_ROW = 100
 
 
 def _in_order(position: str, text: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(position, text)))[text], ",")
+    return F.sort_array(F.collect_list(F.struct(position, text)))
 
 
-def _header(vocabulary: DataFrame, document: str) -> DataFrame:
-    """One row with the header line. Terms are letters and marks only, so none needs quoting."""
-    pieces = vocabulary.groupBy(F.floor(F.col("term_index") / _TERMS_PER_PIECE).alias("piece"))
-    joined = pieces.agg(_in_order("term_index", "term").alias("terms")).agg(_in_order("piece", "terms").alias("terms"))
-    return joined.select(F.concat_ws(",", F.lit(document), F.nullif("terms", F.lit(""))).alias("line"))
+def _header_pieces(vocabulary: DataFrame, document: str, files: int) -> DataFrame:
+    """The pieces of the header, once for each file. Terms are letters and marks only, so none needs quoting."""
+    joined = F.array_join(_in_order("term_index", "term")["term"], ",").alias("text")
+    pieces = vocabulary.groupBy(F.floor(F.col("term_index") / _TERMS_PER_PIECE).alias("place")).agg(joined)
+    first_column = vocabulary.sparkSession.range(1, numPartitions=1).select(F.lit(-1), F.lit(document))
+    # Copying in two steps spreads the copies over tasks, however few the pieces are.
+    first_file = F.explode(F.sequence(F.lit(0), F.lit(files - 1), F.lit(_COPIES_PER_ROW)))
+    last_file = F.least(F.col("file_no") + _COPIES_PER_ROW, F.lit(files)) - 1
+    return (
+        pieces.union(first_column)
+        .withColumn("file_no", first_file)
+        .repartition(compute_partitions(vocabulary.sparkSession), "place", "file_no")
+        .withColumn("file_no", F.explode(F.sequence("file_no", last_file)))
+    )
 
 
 def _dense_line(document: str, n_terms: int) -> Column:
-    def cell(index: Column, position: Column) -> Column:
-        skipped = index - F.coalesce(F.get("term_indices", position - 1), F.lit(-1)) - 1
-        return F.concat(F.repeat(F.lit(",0"), skipped), F.lit(","), F.get("term_counts", position).cast("string"))
+    def with_zeros(cell: Column, position: Column) -> Column:
+        skipped = cell["place"] - F.coalesce(F.get("cells", position - 1)["place"], F.lit(-1)) - 1
+        return F.concat(F.repeat(F.lit(",0"), skipped), F.lit(","), cell["text"])
 
-    trailing = F.repeat(F.lit(",0"), n_terms - 1 - F.element_at("term_indices", -1))
-    return F.concat(F.col(document).cast("string"), F.array_join(F.transform("term_indices", cell), ""), trailing)
+    trailing = F.repeat(F.lit(",0"), n_terms - 1 - F.element_at("cells", -1)["place"])
+    return F.concat(F.col(document).cast("string"), F.array_join(F.transform("cells", with_zeros), ""), trailing)
 
 
 def write_wide_csv(
-    matrix: DataFrame, document: str, path: str, compression: str = "gzip", cells_per_file: int = CELLS_PER_FILE
+    matrix: DataFrame, document: str, path: str, compression: str = "gzip", rows_per_file: int = ROWS_PER_FILE
 ) -> DataFrame:
     """Write the matrix as headed CSV files with one line per document, and describe them in one row.
 
     Zeros are spelled out only after the last shuffle, and they compress to almost nothing.
     """
-    matrix, cells = materialize_and_measure(matrix, nonzero=F.count("*"), total=F.sum("n"))
-    vocabulary = number_terms(matrix)
-    n_terms = vocabulary.count()
-    vectors, found = materialize_and_measure(sparse_vectors(matrix, vocabulary, document), rows=F.count("*"))
-    files = max(1, -(-found["rows"] * n_terms // cells_per_file))
-    rows = vectors.withColumn("file_no", F.pmod(F.hash(document), F.lit(files)))
-    headers = _header(vocabulary, document).withColumn("file_no", F.explode(F.sequence(F.lit(0), F.lit(files - 1))))
+    spark = matrix.sparkSession
+    matrix, measured = materialize_and_measure(matrix, nonzero=F.count("*"), total=F.sum("n"))
+    vocabulary, n_documents = together(spark, lambda: number_terms(matrix), matrix.select(document).distinct().count)
+    n_terms, files = vocabulary.count(), max(1, -(-n_documents // rows_per_file))
+    cells = join_lookup(matrix, vocabulary, ["term"]).select(
+        F.pmod(F.hash(document), files).alias("file_no"),
+        document,
+        F.col("term_index").alias("place"),
+        F.col("n").cast("string").alias("text"),
+    )
+    line = F.when(F.col(document).isNull(), F.array_join("cells.text", ",")).otherwise(_dense_line(document, n_terms))
     lines = (
-        rows.unionByName(headers, allowMissingColumns=True)
+        cells.unionByName(_header_pieces(vocabulary, document, files), allowMissingColumns=True)
         .repartitionById(files, "file_no")
+        .groupBy("file_no", document)
+        .agg(_in_order("place", "text").alias("cells"))
         .sortWithinPartitions(F.asc_nulls_first(document))
-        .select(F.coalesce("line", _dense_line(document, n_terms)).alias("line"))
+        .select(line)
     )
     write_table(lines, path, "text", compression=compression)
-
-    is_header = F.col("value").startswith(document)
-    return matrix.sparkSession.read.text(path).agg(
-        F.count_if(is_header).alias("n_files"),
-        F.count_if(~is_header).alias("n_documents"),
-        F.lit(n_terms).cast("bigint").alias("n_terms"),
-        F.lit(cells["nonzero"]).cast("bigint").alias("n_nonzero"),
-        F.lit(cells["total"] or 0).cast("bigint").alias("n_occurrences"),
-    )
+    sizes = {
+        "n_files": files,
+        "n_documents": n_documents,
+        "n_terms": n_terms,
+        "n_nonzero": measured["nonzero"],
+        "n_occurrences": measured["total"] or 0,
+    }
+    return spark.range(1).select(*(F.lit(size).cast("bigint").alias(name) for name, size in sizes.items()))
