@@ -10,7 +10,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.odd_tables import odd_tables
-from tests.support import JobResults, assert_same_rows, pairwise_auc, sql_rows, stated, tuples, write_inputs
+from tests.support import (
+    JobResults,
+    assert_same_rows,
+    input_table,
+    pairwise_auc,
+    sql_rows,
+    stated,
+    tuples,
+    write_inputs,
+)
 from tickerpress import plans
 from tickerpress.plans.companies import study
 from tickerpress.plans.companies.regression import BLOCK_FEATURES
@@ -89,6 +98,12 @@ def test_the_regression_agrees_with_numpy(jobs, odd_dir, job, target):
         assert models[symbol][1:] == pytest.approx((len(own), *beta, np.corrcoef(x @ beta, own[target])[0, 1] ** 2))
 
 
+def test_the_regression_summary_says_that_it_is_in_sample(jobs):
+    summary = jobs.detail("return_regression_study", "r_squared")
+    assert_same_rows(summary.select([0, 1]), jobs.table("return_regression_study").select(["symbol", "r_squared"]))
+    assert set(summary["measured_on"].to_pylist()) == {"in-sample"}
+
+
 def test_regression_predictions_keep_incomplete_rows(jobs, odd_dir):
     expected = high_return_rows(odd_dir, "bar_high_return")
     rows = jobs.frame("regression_predictions").merge(expected, "outer", ["symbol", *KEY])
@@ -157,7 +172,9 @@ def test_the_trigger_report_explains_each_top_feature(spark, small_dir, tmp_path
     peaks = stated("top_activations", small_dir)
     articles = stated("article_block_grid", small_dir).query("article_no > 0")
     words = plans.trigger_top_terms(spark, small_dir, sorted(set(selection.top_feature))).orderBy("place").toPandas()
-    delivered = pd.read_parquet(tmp_path / "company_trigger_report_articles")
+    delivered, counts, bins = (
+        pd.read_parquet(tmp_path / f"company_trigger_report_{name}") for name in ("articles", "words", "sentiment")
+    )
     for row in report:
         blocks = set(peaks[peaks.feature == row.top_feature].block_start)
         own = articles[articles.block_start.isin(blocks)]
@@ -165,6 +182,10 @@ def test_the_trigger_report_explains_each_top_feature(spark, small_dir, tmp_path
         assert row[2:7] == (len(blocks), len(own), up, len(own) - up - down, down)
         assert row.top_words == words[words.feature == row.top_feature].word.tolist()
         assert sorted(delivered[delivered.symbol == row.symbol].article_no) == sorted(own.article_no)
+        classes = bins[bins.symbol == row.symbol].groupby("sentiment_class").n_articles.sum()
+        assert (classes.sum(), classes.get("Positive", 0), classes.get("Negative", 0)) == (len(own), up, down)
+        ranked = counts[(counts.symbol == row.symbol) & (counts.n > 1)].sort_values(["n", "word"], ascending=[0, 1])
+        assert ranked.word.tolist()[:100] == row.top_words
 
 
 def test_splits_and_folds_cover_exactly_the_rows_with_a_return(spark, jobs, odd_dir):
@@ -223,3 +244,23 @@ def test_schemas_are_checked_before_any_stage_runs(spark, odd_dir, tmp_path):
     with pytest.raises(SchemaError, match="embedding"):
         plans.run_company_study(spark, f"{tmp_path}/in", tmp_path / "run")
     assert not (tmp_path / "run").exists()
+
+
+def test_an_edit_that_keeps_the_size_of_the_input_is_noticed(spark, tmp_path):
+    data_dir = write_inputs(tmp_path / "in", {})
+    path, sizes = tmp_path / "in/scraped_articles.parquet/part-0.parquet", set()
+    for sentiment in (0.5, -0.5):
+        row = {"scrape_id": 1, "article_text": "a", "sentiment": sentiment}
+        pq.write_table(input_table("scraped_articles", [row]), path)
+        sizes.add(path.stat().st_size)
+        assert not plans.run_company_study(spark, data_dir, tmp_path / "run", stop_after=1).first().reused
+    assert len(sizes) == 1 and pd.read_parquet(tmp_path / "run/article_dedup").sentiment.tolist() == [-0.5]
+
+
+def test_another_width_and_other_features_redo_only_the_models(spark, odd_dir, finished_run, tmp_path, caplog):
+    shutil.copytree(finished_run[0], tmp_path / "run")
+    log = plans.company_study_run(spark, odd_dir, tmp_path / "run", width=4, features=["emb_2_lag5"])
+    assert [row.reused for row in sorted(log.collect())] == [True] * 6 + [False] * 3
+    assert pd.read_parquet(tmp_path / "run/return_regression_study").columns[3:-1].tolist() == ["coef_emb_2_lag5"]
+    assert (pd.read_parquet(tmp_path / "run/lasso_study_4h_coefficients").feature_no <= 8).all()
+    assert "but only 4 are used" in caplog.text

@@ -1,8 +1,9 @@
 """Which current and lagged embedding dimensions explain a company's return, by cross-validated LASSO."""
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpress.concurrency import load_together
@@ -14,15 +15,26 @@ from tickerpress.operators.panels import GRID_KEY
 from tickerpress.operators.ranking import feature_votes
 from tickerpress.plans.markets.bars import load_block_returns, load_minute_returns
 from tickerpress.plans.news.embeddings import BLOCK_LAGS, MINUTE_LAGS, load_block_sequence, load_minute_sequence
+from tickerpress.scratch import observed
 from tickerpress.sources.outputs import Outputs
 
+_log = logging.getLogger(__name__)
+
 
 def select_dimensions(
     lagged: DataFrame, returns: DataFrame, key: Sequence[str], lags: Sequence[int], width: int
 ) -> LassoFit:
-    """Fit each company's return, ``actual``, on all dimensions of the embeddings at the given lags."""
-    vectors = lagged.select(*key, stacked_embeddings(width, lags).alias("features"))
-    return lasso_cv(vectors, returns, key, feature_names(width, lags), "actual")
+    """Fit each company's return, ``actual``, on ``width`` dimensions of the embeddings at the given lags.
+
+    Embeddings that have more dimensions are reported in a warning.
+    """
+    lengths = Observation()
+    watched = lagged.observe(lengths, F.max(F.array_size("embedding")).alias("longest"))
+    vectors = watched.select(*key, stacked_embeddings(width, lags).alias("features"))
+    fit = lasso_cv(vectors, returns, key, feature_names(width, lags), "actual")
+    if (longest := observed(lengths).get("longest") or 0) > width:
+        _log.warning("Embeddings have up to %d dimensions, but only %d are used. Set width to use all.", longest, width)
+    return fit
 
 
 def fit_block_lasso(sequence: NewsSequence, returns: Lookup, width: int, scale: float = 1) -> LassoFit:
@@ -58,7 +70,8 @@ def lasso_study_4h(
     One row per company with a return; errors are in-sample. Curves and coefficients are written beside the summary.
     The return is a fraction; ``scale=100`` fits it in percent.
     """
-    return deliver_lasso(Outputs(spark, output_dir), "lasso_study_4h", _block_fit(spark, data_dir, width, scale))
+    fit = _block_fit(spark, data_dir, width, scale)
+    return deliver_lasso(Outputs(spark, output_dir, data_dir), "lasso_study_4h", fit)
 
 
 def lasso_study_minute(
@@ -68,7 +81,8 @@ def lasso_study_minute(
 
     One row per company with a return; errors are in-sample. Curves and coefficients are written beside the summary.
     """
-    return deliver_lasso(Outputs(spark, output_dir), "lasso_study_minute", _minute_fit(spark, data_dir, width))
+    fit = _minute_fit(spark, data_dir, width)
+    return deliver_lasso(Outputs(spark, output_dir, data_dir), "lasso_study_minute", fit)
 
 
 def lasso_cv_curve(spark: SparkSession, data_dir: str, width: int = EMBEDDING_WIDTH) -> DataFrame:

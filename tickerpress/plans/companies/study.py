@@ -1,6 +1,7 @@
 """The whole 4-hour study as one resumable run, from the raw tables to written results."""
 
 import json
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from tickerpress.plans.companies.reports import deliver_trigger_report
 from tickerpress.plans.companies.selection import deliver_lasso, select_dimensions
 from tickerpress.plans.news.corpus import GRID_FIELDS
 from tickerpress.plans.news.embeddings import BLOCK_LAGS, STORED_LAGS, block_sequence
-from tickerpress.plans.news.triggers import CHOSEN_FEATURES
+from tickerpress.scratch import new_folder
 from tickerpress.sources import filesystem
 from tickerpress.sources.files import is_complete
 from tickerpress.sources.outputs import Outputs
@@ -46,16 +47,26 @@ _INPUTS = ("scraped_articles", "article_encodings", "company_bars", "tracked_sym
 class _Stages:
     """One method per stage, named after the table it writes. Making this object checks every input's schema."""
 
-    def __init__(self, outputs: Outputs, data_dir: str, width: int):
+    def __init__(self, outputs: Outputs, data_dir: str, width: int, features: Sequence[str]):
         spark = outputs.spark
-        self.outputs, self.width = outputs, width
+        self.outputs, self.width, self.features = outputs, width, list(features)
+        self._dimensions = [EmbeddingFeature.parse(name) for name in features if name != "block_no"]
+        self._lags = sorted({*STORED_LAGS, *(feature.lag for feature in self._dimensions)} - {0})
         self.scraped = load_table(spark, data_dir, "scraped_articles")
         self.encodings = load_table(spark, data_dir, "article_encodings")
         self.bars = load_table(spark, data_dir, "company_bars")
         self.companies = tracked_companies(spark, data_dir)
         self.stop_words = stop_list(spark, data_dir)
-        sizes = {name: filesystem.total_bytes(spark, table_path(data_dir, name)) for name in _INPUTS}
-        self._made_from = json.dumps({"data_dir": str(data_dir).rstrip("/"), "bytes": sizes, "width": width})
+        self._inputs = filesystem.fingerprint(spark, [table_path(data_dir, name) for name in _INPUTS])
+
+    def _made_from(self, stage: str) -> str:
+        """The state of the input files, and the parameter on which the stage's tables depend."""
+        parameters = {
+            "lagged_embeddings_4h": self._lags,
+            **dict.fromkeys(["lasso_study_4h", REPORT], self.width),
+            **dict.fromkeys(["return_regression_study", "direction_study_4h"], self.features),
+        }
+        return json.dumps({"inputs": self._inputs, "parameter": parameters.get(stage)})
 
     def _marker(self, stage: str) -> str:
         return f"{self.outputs.path(stage)}/_STAGE_FINISHED"
@@ -63,17 +74,17 @@ class _Stages:
     def is_finished(self, stage: str) -> bool:
         spark, marker = self.outputs.spark, self._marker(stage)
         written = is_complete(spark, self.outputs.path(stage)) and filesystem.exists(spark, marker)
-        return written and filesystem.read_text(spark, marker) == self._made_from
+        return written and filesystem.read_text(spark, marker) == self._made_from(stage)
 
     def run(self, stage: str) -> None:
         getattr(self, stage)()
-        filesystem.publish_text(self.outputs.spark, self._marker(stage), self._made_from)
+        filesystem.publish_text(self.outputs.spark, self._marker(stage), self._made_from(stage))
 
     def read(self, stage: str) -> DataFrame:
         return self.outputs.spark.read.parquet(self.outputs.path(stage))
 
     def _company_bars(self) -> DataFrame:
-        return self.read("bars_resample_4h").where(F.col("symbol").isin(self.companies))
+        return self.companies.keep(self.read("bars_resample_4h"))
 
     @cached_property
     def _sequence(self) -> NewsSequence:
@@ -83,12 +94,12 @@ class _Stages:
     def _high_return_rows(self) -> DataFrame:
         chosen = [
             dimension(lagged_name("embedding", feature.lag), feature.dimension).alias(feature.name)
-            for feature in map(EmbeddingFeature.parse, CHOSEN_FEATURES)
+            for feature in self._dimensions
         ]
         ordinals = self.read("article_block_grid").select(*GRID_KEY, "block_no")
         features = self.read("lagged_embeddings_4h").select(*GRID_KEY, *chosen).join(ordinals, list(GRID_KEY))
         returns = self.read("panel_high_returns").select("symbol", *GRID_KEY, F.col("bar_high_return").alias("actual"))
-        return returns.dropna(subset="actual").join(features, list(GRID_KEY)).select(*returns.columns, *BLOCK_FEATURES)
+        return returns.dropna(subset="actual").join(features, list(GRID_KEY)).select(*returns.columns, *self.features)
 
     def article_dedup(self) -> None:
         self.outputs.table("article_dedup", dedup_articles(self.scraped))
@@ -105,7 +116,7 @@ class _Stages:
         self.outputs.table("news_price_panel_4h", panel)
 
     def lagged_embeddings_4h(self) -> None:
-        self.outputs.table("lagged_embeddings_4h", self._sequence.with_embeddings(GRID_KEY, STORED_LAGS))
+        self.outputs.table("lagged_embeddings_4h", self._sequence.with_embeddings(GRID_KEY, self._lags))
 
     def panel_high_returns(self) -> None:
         highs = bar_high_returns(self._company_bars())
@@ -118,10 +129,10 @@ class _Stages:
         deliver_lasso(self.outputs, "lasso_study_4h", fit)
 
     def return_regression_study(self) -> None:
-        deliver_regression(self.outputs, self._high_return_rows(), BLOCK_FEATURES)
+        deliver_regression(self.outputs, self._high_return_rows(), self.features)
 
     def direction_study_4h(self) -> None:
-        study = DirectionStudy(self._high_return_rows(), GRID_KEY, BLOCK_FEATURES)
+        study = DirectionStudy(self._high_return_rows(), GRID_KEY, self.features)
         study.deliver(self.outputs, "direction_study_4h", self.companies)
 
     def company_trigger_report(self) -> None:
@@ -130,17 +141,23 @@ class _Stages:
 
 
 def run_company_study(
-    spark: SparkSession, data_dir: str, output_dir: str, stop_after: int | None = None, width: int = EMBEDDING_WIDTH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    stop_after: int | None = None,
+    width: int = EMBEDDING_WIDTH,
+    features: Sequence[str] = BLOCK_FEATURES,
 ) -> DataFrame:
     """Run the 4-hour study into a folder, or go on where an earlier start on the same input stopped.
 
-    A stage counts as finished once all its tables are committed. It is reused unless the input's place or size has
-    changed, or a table it reads had to be made again. Independent stages run at the same time. ``stop_after`` ends
-    the run after that stage number; a full run ends with the trigger report. Returns each stage's row count, and
-    whether it was reused.
+    A stage counts as finished once all its tables are committed. It is reused unless an input file's path, length
+    or modification time has changed, or one of its parameters, or a table it reads had to be made again. Independent
+    stages run at the same time. ``stop_after`` ends the run after that stage number; a full run ends with the trigger
+    report. ``width`` is that of the embeddings, and ``features`` are those of the regression and the boosted trees.
+    Returns each stage's row count, and whether it was reused.
     """
-    outputs = Outputs(spark, output_dir)
-    stages = _Stages(outputs, data_dir, width)
+    outputs = Outputs(spark, output_dir, data_dir)
+    stages = _Stages(outputs, data_dir, width, features)
     wanted, reused = list(STAGES)[:stop_after], set()
     for stage in wanted:
         if stages.is_finished(stage) and reused.issuperset(STAGES[stage]):
@@ -159,12 +176,18 @@ def run_company_study(
 
 
 def company_study_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pause_after: int = 4
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pause_after: int = 4,
+    width: int = EMBEDDING_WIDTH,
+    features: Sequence[str] = BLOCK_FEATURES,
 ) -> DataFrame:
     """Run the 4-hour study in two sittings: up to the news-price panel, then the rest from the stored tables.
 
     The result is that of the second :func:`run_company_study`, and so shows which stages it did not have to redo.
+    Without ``output_dir``, it starts in a new, empty folder.
     """
-    folder = Outputs(spark, output_dir).folder
-    run_company_study(spark, data_dir, folder, stop_after=pause_after)
-    return run_company_study(spark, data_dir, folder)
+    folder = output_dir or new_folder(spark, "study")
+    run_company_study(spark, data_dir, folder, pause_after, width, features)
+    return run_company_study(spark, data_dir, folder, None, width, features)
