@@ -57,3 +57,19 @@ def test_no_rows_give_no_rows(rows):
 def test_a_preview_starts_with_the_earliest_rows(spark):
     rows = spark.createDataFrame([(None,), (2,), (1,)], "t int")
     assert tuples(ordering.chronological(rows, ["t"], limit=2)) == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("back", [1, 5, 300])
+def test_series_windows_reach_across_the_slices_of_hot_groups(spark, back):
+    rows = spark.range(900).selectExpr(
+        "if(id % 3 = 0, 'hot', string(id % 40)) AS g",
+        "TIMESTAMP_NTZ '2024-03-10' + make_dt_interval(0, 0, 0, id * id / 50) AS at",
+        "id",
+    )
+
+    def compute(df, window):
+        return df.withColumns({"earlier": F.lag("id", back).over(window)})
+
+    with settings(spark, AS_IF_HUGE):
+        expected = compute(rows, Window.partitionBy("g").orderBy("at"))
+        assert_same_rows(ordering.over_series(rows, "g", "at", back, compute), expected)

@@ -4,7 +4,7 @@ import codecs
 import os
 import random
 import time
-from datetime import date, datetime
+from datetime import datetime
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -12,11 +12,18 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, input_frame, settings, stated, tuples, write_inputs
+from tests.support import (
+    assert_same_rows,
+    input_frame,
+    input_table,
+    recorded_plans,
+    settings,
+    stated,
+    tuples,
+    write_inputs,
+)
 from tickerpress import plans, scratch
-from tickerpress.operators.lists import MAX_LIST_ENTRIES, short_list
 from tickerpress.scratch import new_folder, shared_folder
-from tickerpress.sources import landed
 from tickerpress.sources.files import read_csv, read_table, write_table
 from tickerpress.sources.news_responses import ingest_responses
 from tickerpress.sources.sentiment_files import daily_sentiment_by_file, resolve_columns
@@ -72,9 +79,15 @@ def test_a_missing_or_mistyped_column_is_named(spark, tmp_path):
         load_table(spark, str(tmp_path), "stop_words")
 
 
-def test_a_list_that_is_not_short_is_refused(spark):
-    with pytest.raises(ValueError, match="list of numbers"):
-        short_list(spark.range(MAX_LIST_ENTRIES + 1), "numbers")
+def test_a_rerun_without_a_folder_replaces_the_output_of_the_same_input(spark, tmp_path):
+    def run(folder: str, close: float):
+        pq.write_table(input_table("company_bars", [(1, "A", NOW, 1, 1, 1, close)]), f"{folder}/company_bars.parquet")
+        history = plans.bars_chronological_export(spark, folder)
+        assert [row.close_price for row in history.collect()] == [close]
+        return os.path.dirname(history.inputFiles()[0])
+
+    (tmp_path / "other").mkdir()
+    assert run(str(tmp_path), 1.0) == run(f"{tmp_path}/", 2.0) != run(f"{tmp_path}/other", 3.0)
 
 
 def test_scratch_space_follows_the_session_and_is_never_local_on_a_cluster(spark):
@@ -163,49 +176,16 @@ def test_files_are_written_in_time_order(spark, odd_dir, tmp_path, job, table, o
     assert len(parts) > 1 and values == sorted(values)
 
 
-def land(folder, files: dict[str, str]) -> str:
-    for age, (name, content) in enumerate(files.items()):
-        path = folder / name
-        path.parent.mkdir(exist_ok=True)
-        path.write_bytes(content.encode())
-        os.utime(path, (age * 3600, age * 3600))
-    return str(folder)
-
+def test_downloads_are_parsed_once(spark, odd_dir):
+    with recorded_plans(spark) as seen:
+        plans.hourly_bars_ingest(spark, odd_dir)
+    assert "".join(seen).count("FileScan") == 1
 
-def test_speech_files_keep_their_own_headers_and_line_order(spark, tmp_path):
-    files = {"a (1).csv": '\ufeffwho,said\r\nX,"two\nlines"\r\n,b\r\n', "b.csv": "flex-auto\nc\n", "c.txt": "x\ny"}
-    rows = tuples(landed.csv_rows(spark, land(tmp_path, files)), "file_path", "row_no")
-    assert [(path.rsplit("/", 1)[1], row_no, cells) for path, row_no, cells in rows] == [
-        ("a (1).csv", 1, [("who", "X"), ("said", "two\nlines")]),
-        ("a (1).csv", 2, [("who", None), ("said", "b")]),
-        ("b.csv", 1, [("flex-auto", "c")]),
-    ]
 
-
-def test_article_files_may_spell_and_order_their_headers_differently(spark, tmp_path):
-    files = {
-        "1.csv": "Sentiment,Publish date,Article_Text\n0.5,2024-01-01,first\n,,\n",
-        "2.csv": "Publish_date,Publish_time,Extra\nnever,09:00:00,x\n",
-    }
-    assert tuples(landed.article_files(spark, land(tmp_path, files))) == [
-        (1, date(2024, 1, 1), None, None, "first", None, None, 0.5),
-        (2, *[None] * 7),
-        (3, None, "09:00:00", *[None] * 5),
-    ]
-
-
-def test_fund_files_are_named_after_their_symbol(spark, tmp_path):
-    files = {"abc_cleaned.csv": "Local Date,Close,Open,High,Low,Volume\n2024-01-01,2,1,3,0.5,700.0\n2024-01-01,x,,,,\n"}
-    assert tuples(landed.fund_files(spark, land(tmp_path, files))) == [
-        (1, "ABC", date(2024, 1, 1), 1, 3, 0.5, 2, 700),
-        (2, "ABC", date(2024, 1, 1), *[None] * 5),
-    ]
-
-
-def test_saved_answers_are_numbered_in_the_order_they_were_fetched(spark, tmp_path):
-    folder = land(tmp_path, {"monday/B.X.csv": "old", "friday/B.X.csv": "new", "fr_1.json": "{}"})
-    assert tuples(landed.download_files(spark, folder)) == [
-        (1, "B.X", datetime(1970, 1, 1, 0), "old"),
-        (2, "B.X", datetime(1970, 1, 1, 1), "new"),
-    ]
-    assert tuples(landed.response_files(spark, folder)) == [(1, "fr", datetime(1970, 1, 1, 2), 200, "{}")]
+def test_headlines_are_exported_and_failed_responses_written(spark, tmp_path):
+    payload = '{"articles": [{"title": "a, \\"b\\"\\nc", "publishedAt": "2024-01-01T00:00:00Z"}]}'
+    responses = [(1, "en", NOW, 200, payload), (2, "fr", NOW, 500, payload)]
+    headlines = plans.headline_ingest(spark, write_inputs(tmp_path / "in", {"news_responses": responses}), tmp_path)
+    (exported,) = read_csv(spark, f"{tmp_path}/headlines_csv", headlines.schema).collect()
+    assert (exported.document_id, exported.title, exported.published_at) == (1, 'a, "b"\nc', NOW)
+    assert tuples(spark.read.parquet(f"{tmp_path}/failed_responses")) == [(2, "fr", "status is not 200")]

@@ -94,3 +94,28 @@ def test_a_result_survives_the_loss_of_all_that_executors_hold(spark, odd_dir, n
         for rdd in range(first_rdd, context.newRddId()):
             context.env().blockManager().removeRdd(rdd)
         assert_same_rows(result, before)
+
+
+def test_a_long_list_of_companies_is_joined_to_the_same_results(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("tickerpress.operators.symbols.MAX_CONSTANTS", 2)
+    names = ["news_price_panel_4h", "news_price_panel_minute", "panel_high_returns", "return_coverage"]
+    names += ["article_price_asof", "sentiment_confusion"]
+    results = JobResults(spark, odd_dir, tmp_path, names)
+    for name in names:
+        assert_same_rows(results.table(name), sql_rows(statement(name), odd_dir))
+
+
+def test_bars_are_scanned_once_for_block_news_even_without_broadcasts(spark, odd_dir, executed_plans):
+    with settings(spark, AS_IF_HUGE):
+        plans.block_sentiment_returns(spark, odd_dir).toArrow()
+    assert "".join(executed_plans).count("FileScan parquet [bar_id") == 1
+
+
+def test_rolling_features_neither_sample_nor_store_the_bars(spark, small_dir, executed_plans):
+    plan = physical_plan(plans.bar_rolling_features(spark, small_dir))
+    assert plan.count("Exchange") == 2 and not [seen for seen in executed_plans if "close_price" in seen]
+
+
+def test_fund_scores_need_no_global_sort(spark, small_dir):
+    plan = physical_plan(plans.fund_roc_curve(spark, small_dir)).split("FlatMapCoGroupsInArrow")[0]
+    assert plan.count("Exchange") == 1 and "rangepartitioning" not in plan

@@ -18,11 +18,13 @@ from tickerpress.functions.vectors import (
     lagged_name,
 )
 from tickerpress.functions.windows import FRAME_SIZES
-from tickerpress.operators.ordering import number_rows, with_lookback
+from tickerpress.operators.ordering import over_series, with_lookback
 from tickerpress.operators.reshape import fill_missing
 
 
-def rolling_bar_features(bars: DataFrame, sizes: Sequence[int] = FRAME_SIZES) -> DataFrame:
+def rolling_bar_features(
+    bars: DataFrame, sizes: Sequence[int] = FRAME_SIZES, sized_like: DataFrame | None = None
+) -> DataFrame:
     """Each current bar's returns, and its trailing mean close, volatility and relative volume for every size."""
 
     def compute(rows: DataFrame, window: WindowSpec) -> DataFrame:
@@ -38,8 +40,8 @@ def rolling_bar_features(bars: DataFrame, sizes: Sequence[int] = FRAME_SIZES) ->
         return rows.withColumns(returns).withColumns(trailing)
 
     inputs = ("high_price", "close_price", "volume")
-    numbered = number_rows(bars.select("symbol", "bar_time", *inputs), ["symbol", "bar_time"], "row_no")
-    return with_lookback(numbered, "row_no", max(sizes), compute, by=["symbol"]).drop("row_no", *inputs)
+    series = bars.select("symbol", "bar_time", *inputs)
+    return over_series(series, "symbol", "bar_time", max(sizes), compute, sized_like).drop(*inputs)
 
 
 def daily_features(days: DataFrame, sizes: Sequence[int] = FRAME_SIZES) -> DataFrame:

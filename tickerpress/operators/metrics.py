@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerpress.functions.columns import ColumnOrName, as_column
@@ -88,21 +88,31 @@ def classification_metrics(counts: DataFrame) -> DataFrame:
     )
 
 
-def score_steps(df: DataFrame, by: Sequence[str], actual: str, score: str, weight: str | None = None) -> DataFrame:
+def score_steps(
+    df: DataFrame, by: Sequence[str], actual: str, score: str, weight: str | None = None, short_groups: bool = False
+) -> DataFrame:
     """The basis of ROC analysis: one row per group and distinct score (``threshold``), from the highest down.
 
     ``up`` and ``down`` count the cases with that score, ``point`` is 1, and each of the three has its running and
-    its group total. Cases are counted per score before they are sorted, and no group is sorted in one task.
+    its group total. Cases are counted per score before they are sorted, and no group is sorted in one task, unless
+    the caller knows of ``short_groups``, such as daily series. One shuffle then serves both steps.
     """
+    cases = df.dropna(subset=[actual, score])
     steps = (
-        df.dropna(subset=[actual, score])
+        (cases.repartition(*by) if short_groups else cases)
         .groupBy(*by, (F.col(score) + 0.0).alias("threshold"))
         .agg(
             _weighted_count(F.col(actual) == 1, weight).alias("up"),
             _weighted_count(F.col(actual) == 0, weight).alias("down"),
+            F.lit(1).alias("point"),
         )
     )
-    return running_totals(steps.withColumn("point", F.lit(1)), by, [F.desc("threshold")], ["up", "down", "point"])
+    counts = ["up", "down", "point"]
+    if not short_groups:
+        return running_totals(steps, by, [F.desc("threshold")], counts)
+    ordered = Window.partitionBy(*by).orderBy(F.desc("threshold"))
+    frames = {"so_far": ordered, "total": ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)}
+    return steps.withColumns({f"{name}_{kind}": F.sum(name).over(frames[kind]) for kind in frames for name in counts})
 
 
 def roc_curve(steps: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -9,10 +9,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tickerpress.functions.columns import ColumnOrName
-from tickerpress.operators.joins import join_lookup
+from tickerpress.operators.joins import Lookup, join_lookup
 from tickerpress.scratch import materialize
+from tickerpress.session import max_group_rows, shuffle_partitions
 
 Order = Sequence[ColumnOrName]
 
@@ -24,9 +26,9 @@ _POSITION_MASK = (1 << 33) - 1
 CHUNK_ROWS = 1024
 
 
-def _sorted_slices(df: DataFrame, order: Order, drop: Sequence[str] = (), slice_by: Order = ()) -> DataFrame:
+def _sorted_slices(df: DataFrame, order: Order, drop: Sequence[str] = ()) -> DataFrame:
     """Tag rows with their slice and position in it. The checkpoint pins the sampled slice boundaries."""
-    ordered = df.repartitionByRange(*(slice_by or order)).sortWithinPartitions(*order).drop(*drop)
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order).drop(*drop)
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
     return materialize(ordered.withColumns({_SLICE: F.spark_partition_id(), _POSITION: position}))
 
@@ -37,13 +39,12 @@ def _join_slice_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str])
     return join_lookup(rows.withColumn("_part", part), summary.withColumn("_part", part).drop(*by, _SLICE), ["_part"])
 
 
-def number_rows(df: DataFrame, order: Order, name: str, drop: Sequence[str] = (), slice_by: Order = ()) -> DataFrame:
+def number_rows(df: DataFrame, order: Order, name: str, drop: Sequence[str] = ()) -> DataFrame:
     """Number all rows 1..N without gaps. The result is materialised, with its partitions in that order.
 
-    Two options help with wide sort keys. ``drop`` names columns that only serve the sort. ``slice_by`` is a shorter
-    key that never contradicts ``order``; it keeps small the sample from which Spark picks the slice boundaries.
+    ``drop`` names columns that only serve the sort.
     """
-    slices = _sorted_slices(df, order, drop, slice_by)
+    slices = _sorted_slices(df, order, drop)
     sizes = dict(map(tuple, slices.groupBy(_SLICE).count().collect()))
     first_numbers = [1]
     for index in range(max(sizes, default=0)):
@@ -109,6 +110,50 @@ def with_lookback(
     return compute(chunked, window).where(F.col(_CHUNK) == own).drop(_CHUNK)
 
 
+def _time_slices(rows: DataFrame, time: str, sized_like: DataFrame, count: int) -> DataFrame:
+    """Add the slice of each row's time, where ``count`` slices share the rows of ``sized_like`` about evenly."""
+    shares = F.from_json(F.lit(str([step / count for step in range(count)])), "array<double>")
+    starts = F.percentile_approx(time, shares, 10 * count).cast("array<string>")
+    listed = sized_like.agg(F.array_join(starts, ",")).first()[0]
+    start_of = F.split(F.lit(listed), ",").cast(ArrayType(rows.schema[time].dataType))
+    rows = rows.withColumn(_SLICE, F.lit(0))
+    for bit in reversed(range(count.bit_length())):
+        further = F.col(_SLICE) + (1 << bit)
+        reached = F.get(start_of, further) <= F.col(time)
+        rows = rows.withColumn(_SLICE, F.when(reached, further).otherwise(F.col(_SLICE)))
+    return rows
+
+
+def over_series(
+    df: DataFrame,
+    by: str,
+    time: str,
+    rows: int,
+    compute: Callable[[DataFrame, WindowSpec], DataFrame],
+    sized_like: DataFrame | None = None,
+) -> DataFrame:
+    """Evaluate window functions that look back at most ``rows`` rows, over each group's series of distinct times.
+
+    The rows are shuffled once. Hot groups are cut into slices of time, and only the first and last ``rows`` of each
+    slice meet again. ``sized_like`` is a cheaper table with about the same groups and times; it only affects balance.
+    """
+    sized_like, limit = df if sized_like is None else sized_like, max_group_rows(df.sparkSession)
+    hot = Lookup(sized_like.groupBy(by).count().where(F.col("count") > limit), [by], rows=F.sum("count"))
+    whole = Window.partitionBy(by).orderBy(time)
+    if hot.is_empty:
+        return compute(df, whole)
+    count = min(-(-hot.measured["rows"] // limit), shuffle_partitions(df.sparkSession))
+    sliced = _time_slices(df.join(hot.hinted, by, "left"), time, sized_like.join(hot.hinted, by, "left_semi"), count)
+    sliced = sliced.select(*df.columns, F.when(F.col("count").isNotNull(), F.col(_SLICE)).alias(_SLICE))
+    in_slice = Window.partitionBy(by, _SLICE).orderBy(time)
+    ends = {"_opens": F.lag(time, rows), "_closes": F.lead(time, rows)}
+    is_cut = F.col(_SLICE).isNotNull()
+    marked = sliced.withColumns({name: is_cut & beyond.over(in_slice).isNull() for name, beyond in ends.items()})
+    inner = compute(marked, in_slice).where(~F.col("_opens"))
+    borders = compute(marked.where(F.col("_opens") | F.col("_closes")), whole).where("_opens")
+    return inner.unionByName(borders).drop(_SLICE, *ends)
+
+
 def chronological(df: DataFrame, order: Sequence[str], limit: int | None = None) -> DataFrame:
     """Sort by time columns, rows without a time last; with ``limit``, only a preview of the first rows."""
     ordered = df.orderBy(*(F.asc_nulls_last(name) for name in order))

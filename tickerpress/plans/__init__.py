@@ -60,7 +60,12 @@ from tickerpress.plans.markets.bars import (
     bars_resample_4h,
     bars_resample_minute,
 )
-from tickerpress.plans.markets.downloads import hourly_bars_ingest, hourly_company_table, wide_bars_to_blocks
+from tickerpress.plans.markets.downloads import (
+    downloads_to_company_bars,
+    hourly_bars_ingest,
+    hourly_company_table,
+    wide_bars_to_blocks,
+)
 from tickerpress.plans.markets.quotes import (
     quote_daily_returns,
     sector_return_panel,
@@ -139,6 +144,7 @@ __all__ = [
     "direction_stopping_curve",
     "direction_study_4h",
     "direction_study_minute",
+    "downloads_to_company_bars",
     "embed_all_articles",
     "embed_unique_articles",
     "encode_articles",

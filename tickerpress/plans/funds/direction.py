@@ -35,6 +35,10 @@ def predict_later_days(scaled: DataFrame, settings: BoostingSettings = FUND_BOOS
     return models.predict(days.where(~F.col("is_train")).drop("is_train"))
 
 
+def _score_steps(tested: DataFrame) -> DataFrame:
+    return metrics.score_steps(tested, ["symbol"], "direction", "up_probability", short_groups=True)
+
+
 def fund_direction_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one boosted model per fund on its earlier days, and give the up-probability of each later day.
 
@@ -48,8 +52,7 @@ def fund_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It shows the trade between hits and false alarms that the study's one AUC figure sums up.
     """
-    tested = fund_direction_predictions(spark, data_dir)
-    return metrics.roc_curve(metrics.score_steps(tested, ["symbol"], "direction", "up_probability"), ["symbol"])
+    return metrics.roc_curve(_score_steps(fund_direction_predictions(spark, data_dir)), ["symbol"])
 
 
 def fund_direction_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -58,7 +61,7 @@ def fund_direction_study(spark: SparkSession, data_dir: str, output_dir: str | N
     One row per fund with at least five days that have news. All metrics are on the later days, and none is rounded.
     """
     days = materialize(fund_daily_features(spark, data_dir))
-    steps = metrics.score_steps(predict_later_days(split_and_scale(days)), ["symbol"], "direction", "up_probability")
+    steps = materialize(_score_steps(predict_later_days(split_and_scale(days))))
     scores = metrics.classification_metrics(metrics.confusion_at(steps, ["symbol"]))
     results = (
         scores.join(metrics.roc_auc(steps, ["symbol"]), "symbol")
@@ -72,7 +75,7 @@ def fund_direction_study(spark: SparkSession, data_dir: str, output_dir: str | N
         )
     )
     all_funds = group_sizes(days, "symbol", listed=load_table(spark, data_dir, "fund_bars"))
-    return Outputs(spark, output_dir).with_details(
+    return Outputs(spark, output_dir, data_dir).with_details(
         "fund_direction_study",
         results,
         roc_curves=metrics.roc_curve(steps, ["symbol"]),

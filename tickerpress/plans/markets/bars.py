@@ -9,14 +9,15 @@ from tickerpress.operators.features import rolling_bar_features
 from tickerpress.operators.joins import Lookup
 from tickerpress.operators.ordering import number_rows
 from tickerpress.operators.panels import known_returns
+from tickerpress.operators.symbols import Symbols
 from tickerpress.sources.outputs import Outputs
 from tickerpress.sources.tables import load_table, tracked_companies
 
 
-def load_bars(spark: SparkSession, data_dir: str, symbols: list[str] | None = None) -> DataFrame:
+def load_bars(spark: SparkSession, data_dir: str, symbols: Symbols | None = None) -> DataFrame:
     """The current bars of the given symbols, or of all."""
     bars = load_table(spark, data_dir, "company_bars")
-    return current_bars(bars if symbols is None else bars.where(F.col("symbol").isin(symbols)))
+    return current_bars(bars if symbols is None else symbols.keep(bars))
 
 
 def load_company_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def bars_chronological_export(spark: SparkSession, data_dir: str, output_dir: st
     """
     numbered = number_rows(load_bars(spark, data_dir).drop("bar_id"), ["bar_time", "symbol"], "row_no")
     history = numbered.select("row_no", F.to_date("bar_time").alias("bar_date"), "bar_time", "symbol", *OHLCV)
-    return Outputs(spark, output_dir).table("bar_history", history)
+    return Outputs(spark, output_dir, data_dir).table("bar_history", history)
 
 
 def bar_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,8 @@ def bar_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Frames count a symbol's bars and cross days. A statistic is null unless its frame is full of values.
     """
-    return rolling_bar_features(load_bars(spark, data_dir))
+    raw = load_table(spark, data_dir, "company_bars")
+    return rolling_bar_features(current_bars(raw), sized_like=raw)
 
 
 def approx_return_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from tickerpress.functions.times import parse_time_block, time_block
 from tickerpress.operators.bars import OHLCV, block_bars, finite_prices
-from tickerpress.operators.ordering import chronological
+from tickerpress.operators.ordering import chronological, number_rows
 from tickerpress.operators.reshape import align_series, wide_bars_to_long
+from tickerpress.scratch import materialize
 from tickerpress.sources.outputs import Outputs
 from tickerpress.sources.price_downloads import accepted_bars, download_lines, failed_downloads, rejected_lines
-from tickerpress.sources.tables import load_table, tracked_companies
+from tickerpress.sources.tables import load_table, tracked_names
 
 
 def hourly_bars_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -18,18 +19,27 @@ def hourly_bars_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
     Downloads overlap and revise each other, so the latest line wins for every symbol and time. No bad input stops the
     load.
     """
-    downloads = load_table(spark, data_dir, "price_downloads")
-    lines = download_lines(downloads)
-    written = Outputs(spark, output_dir).tables(
+    lines = materialize(download_lines(load_table(spark, data_dir, "price_downloads")))
+    written = Outputs(spark, output_dir, data_dir).tables(
         hourly_bars=accepted_bars(lines),
         rejected_lines=rejected_lines(lines),
-        failed_downloads=failed_downloads(downloads),
+        failed_downloads=failed_downloads(lines),
     )
     return written["hourly_bars"]
 
 
+def downloads_to_company_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Make the input table ``company_bars`` from the hourly downloads, so that the 4-hour study can run on them.
+
+    Give the input folder as ``output_dir`` to put the table in place. Bars are numbered by time, then symbol.
+    """
+    bars = accepted_bars(download_lines(load_table(spark, data_dir, "price_downloads")))
+    numbered = number_rows(bars, ["bar_time", "symbol"], "bar_id").select("bar_id", "symbol", "bar_time", *OHLCV)
+    return Outputs(spark, output_dir, data_dir).table("company_bars.parquet", numbered)
+
+
 def _wide_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    companies = tracked_companies(spark, data_dir)
+    companies = list(tracked_names(spark, data_dir, "company"))
     downloads = load_table(spark, data_dir, "price_downloads").where(F.col("symbol").isin(companies))
     return align_series(accepted_bars(download_lines(downloads)), {symbol: symbol.lower() for symbol in companies})
 
@@ -40,7 +50,7 @@ def hourly_company_table(spark: SparkSession, data_dir: str, output_dir: str | N
     This is the layout that spreadsheet users expect. Columns are named like ``abc_open``, and gaps stay null.
     """
     wide = chronological(_wide_hourly_bars(spark, data_dir), ["bar_time"])
-    return Outputs(spark, output_dir).table("hourly_company_table", wide)
+    return Outputs(spark, output_dir, data_dir).table("hourly_company_table", wide)
 
 
 def blocks_of_wide_bars(wide: DataFrame) -> DataFrame:

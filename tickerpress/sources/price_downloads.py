@@ -13,22 +13,14 @@ VENDOR_LAYOUTS = {
     "Datetime,Close,High,Low,Open,Volume": ("close_price", "high_price", "low_price", "open_price", "volume"),
 }
 
+_DOWNLOAD = ("download_id", "symbol", "fetched_at")
+
 
 def _header() -> Column:
     """The payload's first line that isn't empty."""
     return F.regexp_extract("payload", r"\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)", 1)
 
 
-def failed_downloads(downloads: DataFrame) -> DataFrame:
-    """The downloads that are skipped as a whole, with their symbol and the reason."""
-    reason = (
-        F.when(F.col("payload").isNull(), "no payload")
-        .when(_header() == "", "empty payload")
-        .when(~_header().isin(*VENDOR_LAYOUTS), "unknown header")
-    )
-    return downloads.select("download_id", "symbol", "fetched_at", reason.alias("reason")).dropna(subset="reason")
-
-
 def _field(name: str, pattern: str, data_type: str) -> Column:
     """One field of a split line, wherever its layout keeps it; null unless it is written as the pattern says."""
     positions = F.lit([fields.index(name) + 1 for fields in VENDOR_LAYOUTS.values()])
@@ -37,34 +29,46 @@ def _field(name: str, pattern: str, data_type: str) -> Column:
 
 
 def download_lines(downloads: DataFrame) -> DataFrame:
-    """Every data line of the usable downloads, parsed. ``reason`` tells why a line is rejected, else is null."""
-    layout = F.array_position(F.lit(list(VENDOR_LAYOUTS)), _header()).cast("int")
-    lines = F.array_remove(F.split("payload", r"\r?\n"), "")
+    """Every data line of the usable downloads, parsed, and one row without a ``line_no`` for each other download.
+
+    ``reason`` tells why a line or a download is rejected, else is null. Only a rejected line keeps its text.
+    """
+    layout = F.array_position(F.lit(list(VENDOR_LAYOUTS)), F.col("header")).cast("int")
+    failure = (
+        F.when(F.col("payload").isNull(), "no payload")
+        .when(F.col("header") == "", "empty payload")
+        .when(layout == 0, "unknown header")
+    )
+    lines = F.when(F.col("failure").isNull(), F.array_remove(F.split("payload", r"\r?\n"), ""))
     split = (
-        downloads.withColumn("layout", layout)
-        .where(F.col("layout") > 0)
-        .select("download_id", "symbol", "layout", F.posexplode(lines).alias("line_no", "line"))
-        .where(F.col("line_no") > 0)
+        downloads.withColumn("header", _header())
+        .withColumns({"layout": F.nullif(layout, F.lit(0)), "failure": failure})
+        .select(*_DOWNLOAD, "layout", "failure", F.posexplode_outer(lines).alias("line_no", "line"))
+        .where(~F.col("line_no").eqNullSafe(0))
         .withColumns({"fields": F.split("line", ","), "bar_time": wall_clock("line")})
     )
-    reason = F.when(F.size("fields") != len(OHLCV) + 1, "wrong number of fields").when(
+    fault = F.when(F.size("fields") != len(OHLCV) + 1, "wrong number of fields").when(
         F.col("bar_time").isNull(), "invalid time"
     )
     return split.select(
-        "download_id",
-        "symbol",
+        *_DOWNLOAD,
         "line_no",
-        "line",
+        F.when(fault.isNotNull(), F.col("line")).alias("line"),
         "bar_time",
         *(finite(_field(name, r"-?[0-9]+(?:\.[0-9]+)?", "double")).alias(name) for name in PRICES),
         _field("volume", "-?[0-9]+", "bigint").alias("volume"),
-        reason.alias("reason"),
+        F.coalesce("failure", fault).alias("reason"),
     )
 
 
+def failed_downloads(lines: DataFrame) -> DataFrame:
+    """The downloads that :func:`download_lines` skips as a whole, with their symbol and the reason."""
+    return lines.where(F.col("line_no").isNull()).select(*_DOWNLOAD, "reason")
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines of :func:`download_lines` that give no bar, as they came, with the reason."""
-    return lines.where(F.col("reason").isNotNull()).select("download_id", "symbol", "line_no", "line", "reason")
+    return lines.dropna(subset="line").select("download_id", "symbol", "line_no", "line", "reason")
 
 
 def accepted_bars(lines: DataFrame) -> DataFrame:
