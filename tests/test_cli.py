@@ -1,8 +1,13 @@
 """The command line."""
 
+import json
+
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
+from tests.support import input_table
+from tests.tiny_model import write_tiny_model
 from tickerpress import plans
 from tickerpress.cli import main
 
@@ -32,3 +37,36 @@ def test_an_unknown_parameter_is_refused(tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["run", "headline_search", str(tmp_path), str(tmp_path), "--set", "limt=3"])
     assert "it has: groups, limit" in capsys.readouterr().err
+
+
+def test_from_landed_files_and_an_own_model_to_a_panel_and_its_lasso(spark, tmp_path, caplog):
+    """The made-up share rises by one percent for each "one" in the day's article."""
+    days = {f"2024-01-{day:02d}": day * day % 7 for day in range(1, 29)}
+    news = ["When,Publish time,Article_Text", *(f"{day},09:00:00,{day} {'one ' * n}" for day, n in days.items())]
+    prices = ["date,1. open,2. high,3. low,4. close,5. volume"]
+    prices += [f"{day} 10:00:00,100,110,90,{100 + n},5" for day, n in days.items()]
+    for name, lines in {"news/all.csv": news, "news/readme.txt": ["hello"], "prices/ABC.csv": prices}.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("\n".join(lines))
+    data, out = f"{tmp_path}/data", f"{tmp_path}/out"
+    encoder, classifier = (json.dumps(write_tiny_model(tmp_path, width)) for width in (1, 3))
+
+    main(["import", "scraped_articles", f"{tmp_path}/news", data, "--set", 'field_map={"publish_date": "When"}'])
+    assert "1 files or lines were not imported" in caplog.text
+    main(["import", "price_downloads", f"{tmp_path}/prices", data])
+    pq.write_table(input_table("tracked_symbols", [("ABC", "company", "Abc")]), f"{data}/tracked_symbols.parquet")
+    main(["run", "downloads_to_company_bars", data, data])
+    main(["run", "encode_articles", data, data, "--set", f"encoder={encoder}", "--set", f"classifier={classifier}"])
+    main(["run", "news_price_panel_4h", data, out])
+    main(["run", "lasso_study_4h", data, out, "--set", "width=1"])
+
+    panel = pd.read_parquet(f"{out}/news_price_panel_4h")
+    assert len(panel) == 6 * len(days) and (100 * panel.bar_return.dropna()).round().tolist() == list(days.values())
+    (summary,) = pd.read_parquet(f"{out}/lasso_study_4h").itertuples()
+    assert (summary.top_feature, summary.top_coefficient) == ("emb_1", pytest.approx(0.01, rel=0.01))
+
+
+def test_a_model_that_is_no_json_object_is_refused(tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "embed_all_articles", str(tmp_path), str(tmp_path), "--set", "encoder=bert"])
+    assert "model_path" in capsys.readouterr().err

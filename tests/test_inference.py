@@ -15,6 +15,7 @@ from tests.support import (
     write_inputs,
     written_csv,
 )
+from tests.tiny_model import write_tiny_model
 from tickerpress import plans
 from tickerpress.models.inference import embed_text, model_output
 from tickerpress.models.text_models import MAX_TOKENS, STAND_IN_ENCODER, HashedWords, OnnxTransformer
@@ -79,6 +80,13 @@ def test_own_encodings_can_serve_as_input(spark, tmp_path):
     assert [row[2] for row in tuples(plans.sentiment_from_logits(spark, data_dir))] == [1 / 3, 0, 0]
 
 
+def test_a_stand_in_never_replaces_the_input(spark, tmp_path):
+    data_dir = write_inputs(tmp_path, {})
+    for models in ({}, {"encoder": model_of(1, len)}, {"classifier": model_of(3, len)}):
+        with pytest.raises(ValueError, match="stand-in"):
+            plans.encode_articles(spark, data_dir, f"file:{data_dir}/./", **models)
+
+
 def test_each_distinct_text_is_encoded_once(spark):
     calls = spark.sparkContext.accumulator(0)
     texts = spark.createDataFrame(list(enumerate(["a"] * 50 + ["b", "", None])), "id int, text string")
@@ -99,54 +107,7 @@ def test_unusable_model_output_fails_the_job(spark, output):
         evaluate(spark, model_output("x", model_of(2, lambda text: output)), "string", ["a"])
 
 
-def message(*fields: tuple[int, int | str | bytes]) -> bytes:
-    """Encode a protocol buffer message from (field number, value) pairs."""
-
-    def varint(number: int) -> bytes:
-        return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + varint(number >> 7)
-
-    encoded = b""
-    for number, value in fields:
-        value = value.encode() if isinstance(value, str) else value
-        if isinstance(value, int):
-            encoded += varint(number << 3) + varint(value)
-        else:
-            encoded += varint(number << 3 | 2) + varint(len(value)) + value
-    return encoded
-
-
-def tiny_onnx_model() -> bytes:
-    """A made-up network whose state at each token is the sum of the unmasked token ids from there on."""
-
-    def node(operator: str, inputs: list[str], output: str, **attributes: int) -> tuple:
-        options = ((5, message((1, name), (3, value), (20, 2))) for name, value in attributes.items())
-        return 1, message(*((1, name) for name in inputs), (2, output), (4, operator), *options)
-
-    def int64_tensor(name: str) -> bytes:
-        return message((1, name), (2, message((1, message((1, 7))))))
-
-    graph = message(
-        node("Constant", [], "tokens", value_int=1),
-        node("Constant", [], "last", value_int=2),
-        node("Mul", ["input_ids", "attention_mask"], "masked"),
-        node("CumSum", ["masked", "tokens"], "sums", reverse=1),
-        node("Unsqueeze", ["sums", "last"], "state"),
-        (2, "tiny"),
-        (11, int64_tensor("input_ids")),
-        (11, int64_tensor("attention_mask")),
-        (12, int64_tensor("state")),
-    )
-    return message((1, 8), (7, graph), (8, message((2, 14))))
-
-
 def test_an_onnx_model_is_truncated_padded_and_read_at_its_first_token(spark, tmp_path):
-    pytest.importorskip("onnxruntime")
-    tokenizers = pytest.importorskip("tokenizers")
-    tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel({"?": 0, "one": 1, "two": 2, "[PAD]": 3}, "?"))
-    tokenizer.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
-    tokenizer.enable_padding(pad_id=3)
-    tokenizer.save(str(tmp_path / "tokenizer.json"))
-    (tmp_path / "model.onnx").write_bytes(tiny_onnx_model())
-    model = OnnxTransformer(str(tmp_path / "model.onnx"), str(tmp_path / "tokenizer.json"), width=1)
+    model = OnnxTransformer(**write_tiny_model(tmp_path, width=1))
     texts = spark.createDataFrame([("one",), ("two one two",), ("one " * 600,)], ["text"]).coalesce(1)
     assert [row[0] for row in texts.select(model_output("text", model)).collect()] == [[1], [5], [512]]

@@ -4,11 +4,12 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
 from tickerpress import plans
+from tickerpress.models.text_models import OnnxTransformer, TextModel
 from tickerpress.session import build_session
 from tickerpress.sources.files import write_table
 from tickerpress.sources.landed import READERS
@@ -16,6 +17,8 @@ from tickerpress.sources.outputs import Outputs
 from tickerpress.sources.tables import stop_list, table_path, tracked_companies
 from tickerpress.streaming import jobs
 
+_log = logging.getLogger(__name__)
+
 # Each streaming job, with the input tables it reads as feeds and the fixed lists it needs.
 _STREAMS = {
     "article_dedup": (jobs.article_dedup_job, ["scraped_articles"], []),
@@ -37,16 +40,33 @@ def _parameter(text: str) -> tuple[str, object]:
         return name, value
 
 
+def _arguments_for(function: Callable, given: dict[str, object]) -> dict[str, object]:
+    """The given values, checked by name. A model is given as a JSON object with the fields of an ONNX model."""
+    parameters = inspect.signature(function).parameters
+    known = set(parameters) - {"spark", "folder", "data_dir", "output_dir"}
+    if unknown := given.keys() - known:
+        raise ValueError(f"There is no parameter {min(unknown)}; it has: {', '.join(sorted(known)) or 'none'}")
+    models = [name for name in given if parameters[name].annotation is TextModel]
+    try:
+        return given | {name: OnnxTransformer(**given[name]) for name in models}
+    except TypeError:
+        raise ValueError('Give a model as {"model_path": ..., "tokenizer_path": ..., "width": ...}.') from None
+
+
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
-    write_table(READERS[args.table](spark, args.folder), table_path(args.data_dir, args.table))
+    rows, rejected = READERS[args.table](spark, args.folder, **args.parameters)
+    write_table(rows, table_path(args.data_dir, args.table))
+    name = f"{args.table}_rejected.parquet"
+    if count := Outputs(spark, args.data_dir).table(name, rejected).count():
+        _log.warning("%d files or lines were not imported; %s lists them.", count, name)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    job, parameters = getattr(plans, args.job), dict(args.set)
+    job = getattr(plans, args.job)
     if "output_dir" in inspect.signature(job).parameters:
-        result = job(spark, args.data_dir, args.output_dir, **parameters)
+        result = job(spark, args.data_dir, args.output_dir, **args.parameters)
     else:
-        result = Outputs(spark, args.output_dir).table(args.job, job(spark, args.data_dir, **parameters))
+        result = Outputs(spark, args.output_dir).table(args.job, job(spark, args.data_dir, **args.parameters))
     result.show(args.show)
 
 
@@ -72,7 +92,9 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="run one job and write its tables")
     run.add_argument("job", choices=plans.__all__, metavar="job", help="a name given by 'list'")
-    run.add_argument("--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE", help="job parameter")
+
+    for command in (load, run):
+        command.add_argument("--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE")
 
     stream = commands.add_parser("stream", help="bring a stored table up to date with newly landed Parquet files")
     stream.add_argument("job", choices=_STREAMS)
@@ -93,10 +115,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name in plans.__all__:
             print(f"{name}: {inspect.getdoc(getattr(plans, name)).splitlines()[0]}")
         return
-    if args.command == "run":
-        known = set(inspect.signature(getattr(plans, args.job)).parameters) - {"spark", "data_dir", "output_dir"}
-        if unknown := dict(args.set).keys() - known:
-            parser.error(f"{args.job} has no parameter {min(unknown)}; it has: {', '.join(sorted(known)) or 'none'}")
+    if args.command in ("import", "run"):
+        function = READERS[args.table] if args.command == "import" else getattr(plans, args.job)
+        try:
+            args.parameters = _arguments_for(function, dict(args.set))
+        except ValueError as error:
+            parser.error(str(error))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tickerpress").setLevel(logging.INFO)
     {"import": _import, "run": _run, "stream": _stream}[args.command](build_session(), args)

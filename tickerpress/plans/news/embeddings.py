@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tickerpress.concurrency import together
 from tickerpress.functions.vectors import EMBEDDING_WIDTH, feature_names, name_list
 from tickerpress.models.inference import embed_text, model_output
-from tickerpress.models.text_models import STAND_IN_CLASSIFIER, STAND_IN_ENCODER, TextModel
+from tickerpress.models.text_models import STAND_IN_CLASSIFIER, STAND_IN_ENCODER, HashedWords, TextModel
 from tickerpress.operators.articles import dedup_articles, tidy_articles
 from tickerpress.operators.features import NewsSequence, feature_vectors
 from tickerpress.operators.ordering import number_rows
 from tickerpress.operators.panels import GRID_KEY, minute_news
 from tickerpress.operators.reshape import vector_to_columns
 from tickerpress.plans.news.corpus import load_grid
+from tickerpress.sources.filesystem import qualified
 from tickerpress.sources.outputs import Outputs
 from tickerpress.sources.tables import load_table
 
@@ -42,7 +43,7 @@ def embed_unique_articles(
     scraped = load_table(spark, data_dir, "scraped_articles")
     articles = dedup_articles(scraped, ["published_at", "title", "text", "sentiment", "sources"])
     embedded = articles.withColumn("embedding", model_output("text", encoder))
-    return _deliver(Outputs(spark, output_dir), "embedded_articles", embedded, encoder)
+    return _deliver(Outputs(spark, output_dir, data_dir), "embedded_articles", embedded, encoder)
 
 
 def embed_all_articles(
@@ -53,7 +54,7 @@ def embed_all_articles(
     A row without text is embedded as the empty string. The default encoder is a stand-in without trained weights.
     """
     embedded = embed_text(tidy_articles(load_table(spark, data_dir, "scraped_articles")), "text", encoder)
-    table = _deliver(Outputs(spark, output_dir), "embedded_copies", embedded, encoder)
+    table = _deliver(Outputs(spark, output_dir, data_dir), "embedded_copies", embedded, encoder)
     return table.select("scrape_id", "published_at", "text", "embedding")
 
 
@@ -67,8 +68,12 @@ def encode_articles(
     """Make the input table ``article_encodings`` with supplied models, so that the studies can use their output.
 
     Give the input folder as ``output_dir`` to put the table in place. Rows without a full text get no logits. The
-    default models are stand-ins without trained weights.
+    default models are stand-ins without trained weights, and their output is refused as input.
     """
+    outputs = Outputs(spark, output_dir, data_dir)
+    stands_in = isinstance(encoder, HashedWords) or isinstance(classifier, HashedWords)
+    if stands_in and qualified(spark, outputs.folder) == qualified(spark, str(data_dir)):
+        raise ValueError("A stand-in may not write into the input folder; supply both an encoder and a classifier.")
     scraped = tidy_articles(load_table(spark, data_dir, "scraped_articles"))
     texts, full_texts = scraped.select("scrape_id", "text"), scraped.select("scrape_id", "article_text").dropna()
     embeddings, logits = together(
@@ -76,7 +81,7 @@ def encode_articles(
         lambda: embed_text(texts, "text", encoder, keep_text=False),
         lambda: embed_text(full_texts, "article_text", classifier, "logits", keep_text=False),
     )
-    return Outputs(spark, output_dir).table("article_encodings.parquet", embeddings.join(logits, "scrape_id", "left"))
+    return outputs.table("article_encodings.parquet", embeddings.join(logits, "scrape_id", "left"))
 
 
 def block_sequence(grid: DataFrame, encodings: DataFrame) -> NewsSequence:
@@ -106,7 +111,7 @@ def lagged_embeddings_4h(
     and cross dates.
     """
     lagged = load_block_sequence(spark, data_dir).with_embeddings(GRID_KEY, lags)
-    return Outputs(spark, output_dir).table("lagged_embeddings_4h", lagged)
+    return Outputs(spark, output_dir, data_dir).table("lagged_embeddings_4h", lagged)
 
 
 def lagged_embeddings_minute(
@@ -117,7 +122,7 @@ def lagged_embeddings_minute(
     These are the features of the minute study. Copies are not merged, and rows are ordered by time, then id.
     """
     lagged = load_minute_sequence(spark, data_dir).with_embeddings(["scrape_id", "published_at"], lags)
-    return Outputs(spark, output_dir).table("lagged_embeddings_minute", lagged)
+    return Outputs(spark, output_dir, data_dir).table("lagged_embeddings_minute", lagged)
 
 
 def article_feature_vectors(
@@ -129,7 +134,7 @@ def article_feature_vectors(
     """
     names = spark.range(1).select(F.posexplode(name_list(feature_names(width, BLOCK_LAGS))).alias("index", "feature"))
     lagged = load_block_sequence(spark, data_dir).with_embeddings(GRID_KEY, BLOCK_LAGS)
-    return Outputs(spark, output_dir).with_details(
+    return Outputs(spark, output_dir, data_dir).with_details(
         "article_feature_vectors",
         feature_vectors(lagged, GRID_KEY, width, BLOCK_LAGS),
         names=names.select((F.col("index") + 1).alias("feature_no"), "feature"),
