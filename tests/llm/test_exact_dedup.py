@@ -4,7 +4,6 @@ import hashlib
 import random
 from collections import defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, clashes_survive, documents, ordered, prose, single_spaced, with_clashes

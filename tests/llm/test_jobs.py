@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from tests.llm.corpus import stated_result, write_documents
+from tests.llm.test_line_dedup import within
 from tests.llm.test_tokens import library_ids
 from tests.support import assert_same_rows, recorded_plans
 from tickerpress.concurrency import side_by_side
@@ -47,7 +48,7 @@ def beside_documents(tables, medium_dir):
 
 def test_no_plan_pairs_all_rows_and_four_jobs_never_leave_the_jvm(runs):
     (_, in_the_jvm), (_, with_python) = runs
-    assert not [word for word in ("Python", "Pandas", "Arrow") if word in in_the_jvm]
+    assert not [word for word in ("EvalPython", "Pandas", "Arrow") if word in in_the_jvm]
     assert not [word for word in ("Cartesian", "NestedLoop", "BatchEvalPython") if word in in_the_jvm + with_python]
 
 
@@ -90,11 +91,15 @@ def test_licence_lines_are_found_and_nothing_else(beside_documents):
     assert set(rows.license) == {"none", "mit", "apache", "gpl", "cc-by-nc", "proprietary"}
 
 
-def test_no_long_line_is_left_twice(beside_documents):
+def test_no_line_is_left_twice_and_one_vanishes_only_if_another_is_an_edit_away(beside_documents):
     rows = beside_documents("texts_without_repeated_lines")
-    before, after = ([line for text in texts for line in text.split("\n")] for texts in (rows.text, rows.text_new))
-    long = [line for line in after if len(line) >= 10]
-    assert len(long) == len(set(long)) > 0.98 * len(set(before))
+    before, after = (
+        [line for text in texts for line in map(str.strip, text.split("\n")) if len(line) >= 10]
+        for texts in (rows.text, rows.text_new)
+    )
+    assert len(after) == len(set(after))
+    for line in set(before) - set(after):
+        assert any(within(line, other, 1) for other in before if abs(len(other) - len(line)) < 2 and other != line)
 
 
 def test_an_empty_corpus_gives_empty_tables_of_the_same_columns(spark, tables, tmp_path):

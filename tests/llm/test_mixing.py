@@ -3,7 +3,6 @@
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, clashes_survive, documents, ordered, with_clashes
 from tests.support import AS_IF_HUGE, evaluate, settings, tuples
@@ -39,7 +38,7 @@ def test_what_full_sources_cannot_take_is_shared_again(spark, share, targets):
 
 
 def test_each_document_comes_floor_rate_times_or_once_more(spark):
-    docs = spark.range(9000).select(F.col("id").alias("doc_id"), F.expr("array('a', 'b', null)[id % 3]").alias("source"))
+    docs = spark.range(9000).selectExpr("id AS doc_id", "array('a', 'b', null)[id % 3] AS source")
     wanted = {"a": 0.25, "b": 3.0, None: 1.6}
     rates = spark.createDataFrame(wanted.items(), "source string, rate double")
     mixed = mix_sources(docs, rates).collect()

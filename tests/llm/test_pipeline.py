@@ -32,7 +32,7 @@ def test_planted_copies_go_and_clean_documents_stay(spark, tmp_path):
     assert sorted((row.doc_id, row.token_ids) for row in result) == [(n, library_ids(texts[n])) for n in mixed]
 
 
-@pytest.mark.parametrize(("stage", "count"), zip(corpus_pipeline.STAGES, [12, 9, 21, 21, 21]))
+@pytest.mark.parametrize(("stage", "count"), [*zip(corpus_pipeline.STAGES, [12, 9, 21, 21, 21])])
 def test_a_stage_takes_odd_rows(spark, stage, count):
     name, apply = stage
     texts = [*ODD_TEXTS, prose(random.Random(2), 100_000)]
