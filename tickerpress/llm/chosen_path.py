@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from tickerpress.functions.columns import named
 from tickerpress.llm.ragged import bytes_of, matrix_rows
 from tickerpress.llm.set_links import class_members, first_reachable, link_similar_sets, member_lists, set_digests
-from tickerpress.llm.staging import JoinSide, stage
+from tickerpress.llm.staging import join_side, stage
 from tickerpress.llm.tables import text_of, unused_name
 from tickerpress.llm.tasks import map_slices
 from tickerpress.llm.words import GOLDEN, scramble, shingle_sets
+from tickerpress.operators.joins import Lookup
 
 _TOKEN = np.dtype("<u2")
 _TOKENS_PER_STEP = 3
@@ -117,7 +118,7 @@ def _grow_trees(sketches: DataFrame, total: int, settings: ChosenPath) -> DataFr
     levels = []
     while True:
         children = _children(members, settings)
-        nodes = JoinSide(
+        nodes = join_side(
             children.groupBy("node")
             .agg(F.count("*").alias("population"), F.max("before").alias("before"), F.min("id").alias("anchor"))
             .where(F.col("population") > 1)
@@ -162,7 +163,7 @@ def _suspect_groups(sketches: DataFrame, total: int, settings: ChosenPath) -> Da
     return plausible.unionByName(final.where(~small).select(*plausible.columns))
 
 
-def _join(docs: DataFrame, settings: ChosenPath, id_col: str, text_col: str) -> tuple[DataFrame, JoinSide]:
+def _join(docs: DataFrame, settings: ChosenPath, id_col: str, text_col: str) -> tuple[DataFrame, Lookup]:
     texts = docs.select(named(id_col).cast("bigint").alias("id"), text_of(text_col).alias("item"))
     sketch = map_slices(partial(_sketch, settings=settings), F.col("item"), "size bigint, digest binary, tokens binary")
     sketches = stage(texts.select("id", sketch.alias("sketch")).select("id", "sketch.*"))

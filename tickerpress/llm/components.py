@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerpress.llm.staging import JoinSide, stage
+from tickerpress.llm.staging import join_side, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         links = stage(links.distinct())
         ends = links.unionByName(links.select(F.col("root").alias("id"), F.col("id").alias("root")))
-        lowest = JoinSide(
+        lowest = join_side(
             ends.groupBy(F.col("id").alias("node"))
             .agg(F.min("root").alias("lowest"), F.count("*").alias("degree"))
             .where((F.col("lowest") < F.col("node")) & (F.col("degree") > 1))
@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Large star: every node hands its greater neighbours to its lowest one.
         raised = links.join(lowest.hinted, "root", "left").select("id", F.coalesce("lowest", "root").alias("root"))
         # Small star: every node links itself and its lesser neighbours to the lowest of them.
-        forks = JoinSide(
+        forks = join_side(
             raised.groupBy("id")
             .agg(F.min("root").alias("lowest"), F.max("root").alias("highest"))
             .where(F.col("lowest") < F.col("highest"))

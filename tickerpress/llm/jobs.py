@@ -12,7 +12,7 @@ from tickerpress.llm.line_dedup import dedup_lines
 from tickerpress.llm.mixing import cyclic_weights, mix_sources, repetition_rates, source_sizes, word_total
 from tickerpress.llm.quality import score_quality, train_quality_model
 from tickerpress.llm.spot_signatures import matching_documents
-from tickerpress.llm.staging import JoinSide, stage
+from tickerpress.llm.staging import join_side, stage
 from tickerpress.llm.tables import load_documents, load_labels
 from tickerpress.llm.token_counts import count_tokens, frequent_pretokens
 from tickerpress.llm.vocabulary import Vocabulary
@@ -64,8 +64,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     rates = repetition_rates(cyclic_weights(source_sizes(sized, F.col("size"))))
     row, source = F.struct("doc_id", "source", "size").alias("row"), F.struct("source").alias("of_source")
     mixed = mix_sources(sized, rates, copy_col="copy")
-    copies = JoinSide(mixed.groupBy(row).agg(F.max("copy").alias("copies")))
-    targets = JoinSide(rates.select(source, "source_size", "target"))
+    copies = join_side(mixed.groupBy(row).agg(F.max("copy").alias("copies")))
+    targets = join_side(rates.select(source, "source_size", "target"))
     taken = F.col("size") * F.coalesce("copies", F.lit(0))
     return (
         sized.select("*", row, source)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickerpress.functions.columns import named
 from tickerpress.llm.license_catalog import FAMILIES, IDENTIFIER_FRAMES, NAME_FRAMES, ORDINARY, UNLISTED, Family
-from tickerpress.llm.staging import JoinSide, stage
+from tickerpress.llm.staging import join_side, stage
 from tickerpress.llm.tables import constant_rows
 
 NONE, UNKNOWN = "none", "unknown"
@@ -210,7 +210,7 @@ def scan_licenses(
         "overlap",
         (F.col("overlap") >= min_overlap).alias("confirmed"),
     )
-    found = JoinSide(
+    found = join_side(
         _classified_paragraphs(texts, model, separator)
         .withColumns({"top": _top_class(F.col("logits")), "probability": probability})
         .where(F.col("top") != NONE)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerpress.functions.columns import named
-from tickerpress.llm.staging import JoinSide, stage, stage_and_measure
+from tickerpress.llm.staging import join_side, stage, stage_and_measure
 from tickerpress.llm.tables import constant, unused_name
 
 # Pieces of at most this many characters emit their variants.
@@ -97,7 +97,7 @@ def _short_pieces(suspects: DataFrame, max_edits: int) -> DataFrame:
         for _ in range(steps):
             pieces = _move_block_into_key(pieces, max_edits)
         keys = pieces.groupBy("key").agg((F.min(owner) != F.max(owner)).alias("shared"))
-        shared = JoinSide(keys.where("shared").select("key"))
+        shared = join_side(keys.where("shared").select("key"))
         pieces, measured = stage_and_measure(pieces.join(shared.hinted, "key", "left_semi"), longest=F.max("shorter"))
         if (measured["longest"] or 0) <= _SHORT_PIECE:
             return pieces
@@ -117,9 +117,9 @@ def _variants(pieces: DataFrame, max_edits: int) -> DataFrame:
 def _near_repeats(lines: DataFrame, firsts: DataFrame, max_edits: int) -> DataFrame:
     """The places of the distinct lines that lie within ``max_edits`` of an earlier one, some more than once."""
     blocks = firsts.select("place", F.explode(F.array_distinct("keys")).alias("key"))
-    shared = JoinSide(blocks.groupBy("key").count().where(F.col("count") > 1).select("key"))
-    places = JoinSide(blocks.join(shared.hinted, "key", "left_semi").select("place").distinct())
-    suspects = JoinSide(lines.join(places.hinted, "place", "left_semi").select("place", "line"))
+    shared = join_side(blocks.groupBy("key").count().where(F.col("count") > 1).select("key"))
+    places = join_side(blocks.join(shared.hinted, "key", "left_semi").select("place").distinct())
+    suspects = join_side(lines.join(places.hinted, "place", "left_semi").select("place", "line"))
 
     # Lines that reach a variant by the same route differ only in the deleted characters, so the earliest stands for
     # them all. A variant has few routes, however many lines share it, and the join forms no other pairs.
@@ -127,7 +127,7 @@ def _near_repeats(lines: DataFrame, firsts: DataFrame, max_edits: int) -> DataFr
     earliest = variants.groupBy("key", "route").agg(F.min(F.struct("place", "piece")).alias("earlier")).drop("route")
     within_bound = partial(F.levenshtein, threshold=max_edits)
     pairs = (
-        variants.join(JoinSide(earliest).hinted, "key")
+        variants.join(join_side(earliest).hinted, "key")
         .where((F.col("earlier.place") < F.col("place")) & (within_bound("piece", "earlier.piece") >= 0))
         .select("place", F.col("earlier.place").alias("earlier"))
     )
@@ -180,7 +180,7 @@ def dedup_lines(
 def _rebuild_texts(docs: DataFrame, survivors: DataFrame, document: Column, min_chars: int, text_col: str) -> DataFrame:
     """Keep each document's short lines, and those whose ``numbers`` survived."""
     found, split, staying = (unused_name(docs, stem) for stem in ("survivors", "lines", "staying"))
-    side = JoinSide(survivors.select(F.struct("document", "numbers").alias(found)))
+    side = join_side(survivors.select(F.struct("document", "numbers").alias(found)))
     lines = F.col(split)
     short = F.transform(lines, lambda line, number: F.when(F.length(_trimmed(line)) < min_chars, number))
     numbers = F.sort_array(F.concat(F.array_compact(short), F.coalesce(F.col(found).numbers, F.array())))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerpress.functions.columns import named
-from tickerpress.llm.staging import JoinSide, stage
+from tickerpress.llm.staging import join_side, stage
 from tickerpress.llm.tables import constant_rows, unused_name
 from tickerpress.operators.ordering import number_rows
 
@@ -78,7 +78,7 @@ def mix_sources(
     of any column of that name. Rows of a source that ``rates`` lacks are left out, and an empty table stays empty.
     """
     name = unused_name(docs, "_source_rate")
-    plan = JoinSide(rates.select(F.struct("source", "rate").alias(name)))
+    plan = join_side(rates.select(F.struct("source", "rate").alias(name)))
     identity = F.coalesce(named(id_col).cast("string"), F.struct(*map(named, docs.columns)).cast("string"))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), identity), 11) / 2**53
     rate = F.col(name).rate

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tickerpress.llm.components import connected_components
 from tickerpress.llm.ragged import Ragged, matrix_rows, slices
-from tickerpress.llm.staging import JoinSide, stage, stage_and_measure
+from tickerpress.llm.staging import join_side, stage, stage_and_measure
 from tickerpress.llm.words import scramble
+from tickerpress.operators.joins import Lookup
 
 ToSets = Callable[[pa.Array], Ragged]
 
@@ -77,7 +78,7 @@ def _overlaps(sets: Ragged) -> np.ndarray:
     return overlaps
 
 
-def _tile_links(tiles: DataFrame, items: JoinSide, to_sets: ToSets, threshold: Fraction) -> DataFrame:
+def _tile_links(tiles: DataFrame, items: Lookup, to_sets: ToSets, threshold: Fraction) -> DataFrame:
     """Compare the members of each tile. ``label`` is what a member is known to be linked to; labels are linked."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +102,7 @@ def _dealt(parts: Column) -> Column:
     return F.pmod(F.xxhash64("anchor", "id"), parts)
 
 
-def _own_tiles(groups: DataFrame, large: JoinSide) -> DataFrame:
+def _own_tiles(groups: DataFrame, large: Lookup) -> DataFrame:
     """One tile per part of a group. The group's first member joins each of them, and so ties copies together."""
     tiles = groups.join(large.hinted, "anchor", "left").withColumn("tile", _dealt(F.coalesce("parts", F.lit(1))))
     tile = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
@@ -109,11 +110,11 @@ def _own_tiles(groups: DataFrame, large: JoinSide) -> DataFrame:
     return tiles.select(*anchors.columns).unionByName(anchors).withColumn("label", F.col("id"))
 
 
-def _outsider_tiles(groups: DataFrame, roots: JoinSide) -> DataFrame | None:
+def _outsider_tiles(groups: DataFrame, roots: Lookup) -> DataFrame | None:
     """Tiles in which each member outside its group's main class meets every other member; none if there is none."""
     labelled = stage(groups.join(roots.hinted, "id", "left").withColumn("label", F.coalesce("root", "id")))
     classes = labelled.groupBy("anchor", "label").agg(F.sum("load").alias("load"))
-    divided = JoinSide(
+    divided = join_side(
         classes.groupBy("anchor")
         .agg(F.max(F.struct("load", "label")).alias("main"), F.sum("load").alias("load"))
         .where(F.col("load") > F.col("main.load"))
@@ -142,7 +143,7 @@ def link_similar_sets(
     items: DataFrame,
     to_sets: ToSets,
     threshold: float,
-) -> JoinSide:
+) -> Lookup:
     """Links ``(id, root)`` from each id to the smallest that it reaches over sets of this Jaccard similarity.
 
     ``sketches`` is a staged table with ``id``, the set's ``size`` and ``digest``, and whatever the search needs.
@@ -162,21 +163,21 @@ def link_similar_sets(
 
     load = F.least(F.greatest("size", F.lit(_PART_ELEMENTS // PART_SETS)), F.lit(_PART_ELEMENTS))
     groups = stage(propose(distinct, counted["sets"]).select("anchor", "id", load.alias("load")).distinct())
-    suspects = JoinSide(groups.select("id").distinct())
-    items = JoinSide(items.join(suspects.hinted, "id", "left_semi").distinct())
+    suspects = join_side(groups.select("id").distinct())
+    items = join_side(items.join(suspects.hinted, "id", "left_semi").distinct())
     parts = F.ceil(F.sum("load") / _PART_ELEMENTS).alias("parts")
-    large = JoinSide(groups.groupBy("anchor").agg(parts).where(F.col("parts") > 1))
+    large = join_side(groups.groupBy("anchor").agg(parts).where(F.col("parts") > 1))
 
     links = _tile_links(_own_tiles(groups, large), items, to_sets, least)
-    roots = JoinSide(connected_components(links.unionByName(copies)))
+    roots = join_side(connected_components(links.unionByName(copies)))
     rest = None if large.is_empty else _outsider_tiles(groups.join(large.hinted, "anchor", "left_semi"), roots)
     if rest is None:
         return roots
-    missed = JoinSide(_tile_links(rest, items, to_sets, least))
-    return roots if missed.is_empty else JoinSide(connected_components(roots.table.unionByName(missed.table)))
+    missed = join_side(_tile_links(rest, items, to_sets, least))
+    return roots if missed.is_empty else join_side(connected_components(roots.table.unionByName(missed.table)))
 
 
-def class_members(sketches: DataFrame, roots: JoinSide, id_name: str, size_name: str) -> DataFrame:
+def class_members(sketches: DataFrame, roots: Lookup, id_name: str, size_name: str) -> DataFrame:
     """Per row of ``sketches``: its id and set size under these names, ``component_id``, and whether it is ``kept``."""
     return sketches.join(roots.hinted, "id", "left").select(
         F.col("id").alias(id_name),

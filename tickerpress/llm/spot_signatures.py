@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tickerpress.functions.columns import named
 from tickerpress.llm.ragged import Ragged, bytes_of, elements_of, offsets_of
 from tickerpress.llm.set_links import class_members, exact_fraction, link_similar_sets
-from tickerpress.llm.staging import JoinSide, stage
+from tickerpress.llm.staging import join_side, stage
 from tickerpress.llm.tables import text_of
 from tickerpress.llm.tasks import map_slices
 from tickerpress.llm.words import GOLDEN, NUMBER, byte_classes, runs, scramble, span_hashes, value_hashes
@@ -119,7 +119,7 @@ def _index_lists(fingerprints: DataFrame, threshold: float) -> DataFrame:
     least = exact_fraction(threshold)
     version = F.hash("digest").alias("version")
     postings = fingerprints.select("id", version, "size", F.explode("item").alias("signature"))
-    shared = JoinSide(postings.groupBy("signature").count().where(F.col("count") > 1))
+    shared = join_side(postings.groupBy("signature").count().where(F.col("count") > 1))
     commonest = Window.partitionBy("id", "version").orderBy(F.desc("count"), "signature")
     partition = length_partition(F.col("size"), threshold)
     indexed = stage(
@@ -129,7 +129,7 @@ def _index_lists(fingerprints: DataFrame, threshold: float) -> DataFrame:
         .select("id", "size", "signature", F.explode(F.array(partition, partition + 1)).alias("partition"))
     )
     lists = indexed.groupBy("signature", "partition").agg(F.min("id").alias("anchor"), F.count("*").alias("members"))
-    return indexed.join(JoinSide(lists.where(F.col("members") > 1)).hinted, ["signature", "partition"])
+    return indexed.join(join_side(lists.where(F.col("members") > 1)).hinted, ["signature", "partition"])
 
 
 def matching_documents(

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerpress.operators.joins import row_bytes
+from tickerpress.operators.joins import Lookup
 from tickerpress.scratch import materialize, materialize_and_measure
-from tickerpress.session import broadcast_budget, with_setting
+from tickerpress.session import with_setting
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -22,15 +22,11 @@ def stage_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, d
         return materialize_and_measure(df, **aggregates)
 
 
-class JoinSide:
-    """The staged right side of many-to-one joins, with the aggregates that were measured on the way.
+def join_side(df: DataFrame, **aggregates: Column) -> Lookup:
+    """Stage the right side of many-to-one joins, and measure its ``rows`` and the named aggregates.
 
-    It is broadcast only if its measured size fits the session's threshold. Otherwise both sides are plainly shuffled
-    into a sort-merge join, the one shape in which adaptive execution splits a hot key over several tasks.
+    Its ``hinted`` form is broadcast only if the measured size fits the session's threshold. Otherwise both sides are
+    plainly shuffled into a sort-merge join, the shape in which adaptive execution splits a hot key over several tasks.
     """
-
-    def __init__(self, df: DataFrame, **aggregates: Column):
-        self.table, self.measured = stage_and_measure(df, rows=F.count("*"), size=F.sum(row_bytes(df)), **aggregates)
-        self.is_empty = not self.measured["rows"]
-        fits = (self.measured["size"] or 0) <= broadcast_budget(df.sparkSession)
-        self.hinted = self.table.hint("broadcast" if fits else "merge")
+    with with_setting(df.sparkSession, _RELEASE_SHUFFLES, "true"):
+        return Lookup(df, (), rows=F.count("*"), **aggregates)
