@@ -115,7 +115,7 @@ def _grow_trees(sketches: DataFrame, total: int, settings: ChosenPath) -> DataFr
     tree = F.explode(F.array(*(F.xxhash64(F.lit(settings.seed), F.lit(number)) for number in range(settings.trees))))
     members = sketches.select("*", tree.alias("node"), F.lit(total).alias("population"))
     shrinking = F.col("population") < F.col("before") * settings.threshold**_TOKENS_PER_STEP
-    levels = []
+    levels, tokens = [], sketches.select("id", "tokens")
     while True:
         children = _children(members, settings)
         nodes = join_side(
@@ -130,7 +130,8 @@ def _grow_trees(sketches: DataFrame, total: int, settings: ChosenPath) -> DataFr
         levels.append(placed.where(~F.col("open")))
         if not nodes.measured["open"]:
             return reduce(DataFrame.unionByName, levels)
-        members = stage(placed.where("open").join(sketches.select("id", "tokens").hint("merge"), "id"))
+        members = stage(placed.where("open").join(tokens.hint("merge"), "id"))
+        tokens = members.select("id", "tokens").distinct()
 
 
 def _compare_leaves(batches: Iterator[pa.RecordBatch], least_agreement: int) -> Iterator[pa.RecordBatch]:
