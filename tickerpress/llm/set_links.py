@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tickerpress.llm.components import connected_components
 from tickerpress.llm.ragged import Ragged, matrix_rows, slices
-from tickerpress.llm.staging import join_side, stage, stage_and_measure
+from tickerpress.llm.staging import fetch, join_side, stage, stage_and_measure
 from tickerpress.llm.words import scramble
 from tickerpress.operators.joins import Lookup
 
@@ -164,7 +164,7 @@ def link_similar_sets(
     load = F.least(F.greatest("size", F.lit(_PART_ELEMENTS // PART_SETS)), F.lit(_PART_ELEMENTS))
     groups = stage(propose(distinct, counted["sets"]).select("anchor", "id", load.alias("load")).distinct())
     suspects = join_side(groups.select("id").distinct())
-    items = join_side(items.join(suspects.hinted, "id", "left_semi").distinct())
+    items = join_side(fetch(items, suspects, "id").distinct())
     parts = F.ceil(F.sum("load") / _PART_ELEMENTS).alias("parts")
     large = join_side(groups.groupBy("anchor").agg(parts).where(F.col("parts") > 1))
 

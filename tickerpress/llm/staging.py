@@ -8,6 +8,8 @@ from tickerpress.scratch import materialize, materialize_and_measure
 from tickerpress.session import with_setting
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MAX_FILTER_WORDS = 1 << 20
+_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 6, 32
 
 
 def stage(df: DataFrame) -> DataFrame:
@@ -30,3 +32,22 @@ def join_side(df: DataFrame, **aggregates: Column) -> Lookup:
     """
     with with_setting(df.sparkSession, _RELEASE_SHUFFLES, "true"):
         return Lookup(df, (), rows=F.count("*"), **aggregates)
+
+
+def fetch(wide: DataFrame, wanted: Lookup, key: str) -> DataFrame:
+    """The rows whose ``key`` is in a :func:`join_side`, without shuffling the others if that can be avoided.
+
+    Keys that are too many to broadcast are first tested against a Bloom filter of at most a million 64-bit words. Only
+    beyond about 30 million keys, when that filter would pass most rows, are all of them shuffled.
+    """
+    keys = wanted.measured["rows"]
+    if not wanted.fits_broadcast and keys <= _MAX_FILTER_WORDS * _MOST_KEYS_PER_WORD:
+        hashed = F.xxhash64(key)
+        word = F.pmod(F.shiftright(hashed, 18), min(keys // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS))
+        places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+        first, second, third = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+        mask = first.bitwiseOR(second).bitwiseOR(third)
+        bits = wanted.table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+        may_be_wanted = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+        wide = wide.join(F.broadcast(bits), may_be_wanted, "left_semi")
+    return wide.join(wanted.hinted, key, "left_semi")
