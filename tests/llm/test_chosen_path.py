@@ -57,6 +57,7 @@ def test_crowds_hubs_chains_and_shared_passages(spark, tile_sizes):
     texts = [reworded(rng, original, rng.choice([1, 1, 1, 3, 6])) for _ in range(150)]
     texts += [hub, *(reworded(rng, hub, 3) for _ in range(60))]
     texts += [f"{passage} {prose(rng, 60)}" for _ in range(80)] + [original] * 100
+    texts += [f"{passage} {prose(rng, words)}" for words in range(15, 45)]
     texts += [drifting := reworded(rng, drifting, 3) for _ in range(12)]
     rows = list(zip(rng.sample(range(10_000), len(texts)), texts))
     with settings(spark, AS_IF_HUGE):
@@ -73,6 +74,18 @@ def test_a_crowd_of_near_copies_costs_linear_work(spark, tile_sizes):
     assert max(tile_sizes) < 60 and sum(tile_sizes) < 6 * len(rows)
 
 
+@pytest.mark.parametrize("with_bare_template", [False, True])
+def test_pages_from_one_template_are_not_compared_with_each_other(spark, tile_sizes, with_bare_template):
+    """Two pages have a similarity of 0.75, and a page and the bare template have 0.86."""
+    rng = random.Random(4)
+    template = prose(rng, 124)
+    rows = [(number, f"{template} {prose(rng, 20)}") for number in range(1500)]
+    rows += [(9999, template)] * with_bare_template
+    result = near_duplicates(documents(spark, rows), ChosenPath(leaf_size=50))
+    assert result.where("kept").count() == (1 if with_bare_template else 1500)
+    assert sum(tile_sizes) < 50 * len(rows)
+
+
 def test_pairs_exactly_at_the_threshold_are_found_with_the_stated_recall(spark):
     def text(pair: int, words: int) -> str:
         return " ".join(f"{pair}-{place}" for place in range(words))

@@ -2,7 +2,8 @@
 
 A search proposes groups such that similar sets share one. Here each group is compared on its full sets, in tiles of
 bounded size, and a tile returns one link per member rather than its pairs. A group of any size costs linear work if
-its members really are copies of each other; only those that stay outside its main class meet all the others.
+its members really are copies of each other. Those that stay outside its main class meet all others with which a link
+is still possible. If they are many, as with pages from one template, their private elements first rule out most pairs.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tickerpress.llm.components import connected_components
 from tickerpress.llm.ragged import Ragged, matrix_rows, slices
 from tickerpress.llm.staging import fetch, join_side, stage, stage_and_measure
+from tickerpress.llm.tasks import map_slices
 from tickerpress.llm.words import scramble
 from tickerpress.operators.joins import Lookup
 
@@ -25,6 +27,9 @@ ToSets = Callable[[pa.Array], Ragged]
 PART_SETS = 128
 _PART_ELEMENTS = 500_000
 _SLAB_CELLS = 1 << 22
+# Comparing so many parts of outsiders with everything costs less than counting their private elements.
+_FEW_PARTS = 4
+_MAIN, _FRINGE, _OUTSIDE = range(3)
 
 
 def exact_fraction(threshold: float) -> Fraction:
@@ -110,30 +115,67 @@ def _own_tiles(groups: DataFrame, large: Lookup) -> DataFrame:
     return tiles.select(*anchors.columns).unionByName(anchors).withColumn("label", F.col("id"))
 
 
-def _outsider_tiles(groups: DataFrame, roots: Lookup) -> DataFrame | None:
-    """Tiles in which each member outside its group's main class meets every other member; none if there is none."""
+def _divided_groups(groups: DataFrame, roots: Lookup) -> tuple[DataFrame, int]:
+    """The members of groups that span several classes, and the greatest load that is ``outside`` a main class."""
     labelled = stage(groups.join(roots.hinted, "id", "left").withColumn("label", F.coalesce("root", "id")))
     classes = labelled.groupBy("anchor", "label").agg(F.sum("load").alias("load"))
-    divided = join_side(
-        classes.groupBy("anchor")
-        .agg(F.max(F.struct("load", "label")).alias("main"), F.sum("load").alias("load"))
-        .where(F.col("load") > F.col("main.load"))
-        .select(
-            "anchor",
-            F.col("main.label").alias("main_label"),
-            F.ceil(F.col("main.load") / _PART_ELEMENTS).alias("inner"),
-            F.ceil((F.col("load") - F.col("main.load")) / _PART_ELEMENTS).alias("outer"),
-        )
+    main, rest = F.max(F.struct("load", "label")).label, F.sum("load") - F.max("load")
+    mains = classes.groupBy("anchor").agg(main.alias("main"), rest.alias("rest"))
+    divided = join_side(mains.where(F.col("rest") > 0), most=F.max("rest"))
+    members = labelled.join(divided.hinted, "anchor").withColumn("outside", F.col("label") != F.col("main"))
+    return members, divided.measured["most"] or 0
+
+
+def _margins(items: DataFrame, to_sets: ToSets, threshold: Fraction) -> DataFrame:
+    """Per id, a ``margin`` such that two sets can be similar only if their margins add up to 0 or more.
+
+    A private element, which no other set has, only enlarges unions. With the threshold t, the margin is proportional
+    to ``(1 - t) * shared - 2 * t * private``.
+    """
+
+    def elements(column: pa.Array) -> pa.Array:
+        values, offsets = to_sets(column)
+        return Ragged(values.view(np.int64), offsets).to_lists()
+
+    listed = map_slices(elements, F.col("item"), "array<bigint>").alias("elements")
+    sets = stage(items.select("id", F.xxhash64("item").alias("version"), listed))
+    private = (
+        sets.select("id", "version", F.explode("elements").alias("element"))
+        .groupBy("element")
+        .agg(F.first("id").alias("id"), F.first("version").alias("version"), F.count("*").alias("holders"))
+        .where(F.col("holders") == 1)
     )
-    if divided.is_empty:
-        return None
-    inner, outer, outside = F.col("inner"), F.col("outer"), F.col("label") != F.col("main_label")
+    gain, loss = threshold.denominator - threshold.numerator, threshold.denominator + threshold.numerator
+    terms = sets.select("id", "version", (gain * F.size("elements").cast("bigint")).alias("term"))
+    terms = terms.union(private.select("id", "version", F.lit(-loss)))
+    per_version = terms.groupBy("id", "version").agg(F.sum("term").alias("margin"))
+    return per_version.groupBy("id").agg(F.max("margin").alias("margin"))
+
+
+def _hopeful_members(members: DataFrame, items: Lookup, to_sets: ToSets, threshold: Fraction) -> DataFrame:
+    """The members whose margin leaves room for a link that is still missing. ``fringe`` ones cannot link each other."""
+    own_items = fetch(items.table, join_side(members.select("id").distinct()), "id")
+    members = stage(members.join(join_side(_margins(own_items, to_sets, threshold)).hinted, "id"))
+    margin, outside = F.col("margin"), F.col("outside")
+    greatest = F.max(margin).alias("best"), F.max(F.when(outside, margin)).alias("best_outside")
+    best = members.groupBy("anchor").agg(*greatest)
+    hopeful = margin + F.when(outside, F.col("best")).otherwise(F.col("best_outside")) >= 0
+    return stage(members.join(join_side(best).hinted, "anchor").where(hopeful).withColumn("fringe", margin < 0))
+
+
+def _outsider_tiles(members: DataFrame) -> DataFrame:
+    """Tiles in which every two members meet, unless both are in the main class or both are on its fringe."""
+    kind = F.when(~F.col("outside"), _MAIN).when(F.col("fringe"), _FRINGE).otherwise(_OUTSIDE)
+    kinds = [_MAIN, _FRINGE, _OUTSIDE]
+    counts = F.array(*(F.ceil(F.sum(F.when(kind == each, F.col("load"))) / _PART_ELEMENTS) for each in kinds))
+    parts = join_side(members.groupBy("anchor").agg(counts.alias("parts")))
+    own, other = _dealt(F.get("parts", kind)) * len(kinds) + kind, F.col("other") * len(kinds) + F.col("other_kind")
     return (
-        labelled.join(divided.hinted, "anchor")
-        .withColumn("own", F.when(outside, _dealt(outer)).otherwise(outer + _dealt(inner)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1)))
-        .where(F.col("own") != F.col("other"))
-        .select("anchor", F.struct(F.least("own", "other"), F.greatest("own", "other")).alias("tile"), "id", "label")
+        members.join(parts.hinted, "anchor")
+        .withColumn("other_kind", F.explode(F.lit(kinds)))
+        .where((kind == _OUTSIDE) | (kind != F.col("other_kind")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.get("parts", F.col("other_kind")) - 1)))
+        .select("anchor", F.struct(F.least(own, other), F.greatest(own, other)).alias("tile"), "id", "label")
     )
 
 
@@ -170,10 +212,16 @@ def link_similar_sets(
 
     links = _tile_links(_own_tiles(groups, large), items, to_sets, least)
     roots = join_side(connected_components(links.unionByName(copies)))
-    rest = None if large.is_empty else _outsider_tiles(groups.join(large.hinted, "anchor", "left_semi"), roots)
-    if rest is None:
+    if large.is_empty:
+        return roots
+    members, most_outside = _divided_groups(groups.join(large.hinted, "anchor", "left_semi"), roots)
+    if not most_outside:
         return roots
-    missed = join_side(_tile_links(rest, items, to_sets, least))
+    if most_outside > _FEW_PARTS * _PART_ELEMENTS:
+        members = _hopeful_members(members, items, to_sets, least)
+    else:
+        members = members.withColumn("fringe", F.lit(False))
+    missed = join_side(_tile_links(_outsider_tiles(members), items, to_sets, least))
     return roots if missed.is_empty else join_side(connected_components(roots.table.unionByName(missed.table)))
 
 
