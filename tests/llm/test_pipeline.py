@@ -30,6 +30,7 @@ def test_planted_copies_go_and_clean_documents_stay(spark, tmp_path):
     mixed = ids("source_mix")
     assert [{mixed.count(number) for number in range(first, 60, 3)} for first in range(3)] == [{0, 1}, {1}, {1, 2}]
     assert sorted((row.doc_id, row.token_ids) for row in result) == [(n, library_ids(texts[n])) for n in mixed]
+    assert all(row.lossless for row in result)
 
 
 @pytest.mark.parametrize(("stage", "count"), [*zip(corpus_pipeline.STAGES, [12, 9, 21, 21, 21])])

@@ -1,5 +1,6 @@
 """Encoding, decoding and counting, against the tokenizers library."""
 
+import dataclasses
 import os
 import random
 from pathlib import Path
@@ -67,6 +68,12 @@ def test_encoding_and_decoding_are_an_exact_round_trip(spark, rows, packed):
         assert ids == library_ids(row.text) and row.decoded == (row.text or "")
 
 
+def test_verification_notices_a_vocabulary_that_loses_text(spark):
+    broken = dataclasses.replace(VOCABULARY, byte_ids=VOCABULARY.byte_ids[list(bytes(range(256)).lower())])
+    verified = bpe.encode_and_verify(documents(spark, enumerate(["calm", "LOUD", None])), broken)
+    assert [row.lossless for row in sorted(verified.collect())] == [True, False, True]
+
+
 def test_ids_that_are_no_text_decode_as_in_the_library(spark):
     rng = random.Random(2)
     lists = [[rng.randrange(256) for _ in range(6)] for _ in range(300)] + [[50256, 99_999, 64], []]

@@ -7,6 +7,7 @@ that recur. Each distinct fragment of a batch is encoded once, on its own, and t
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -14,7 +15,7 @@ from pyspark.sql.types import BinaryType
 from tickerpress.functions.columns import named
 from tickerpress.llm.ragged import Ragged, bytes_of, elements_of
 from tickerpress.llm.tables import text_of
-from tickerpress.llm.tasks import map_slices, share
+from tickerpress.llm.tasks import map_slices, share, with_fields
 from tickerpress.llm.vocabulary import Vocabulary, cut_into_pieces
 
 PACKED_ID = np.dtype("<u4")
@@ -89,3 +90,17 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids",
     else:
         read, ids = elements_of, F.coalesce(F.array_compact(named(ids_col)), F.array())
     return docs.withColumn(text_col, map_slices(lambda column: _decode(read(column), tokens.value), ids, "string"))
+
+
+def encode_and_verify(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
+    """Add ``token_ids`` as :func:`encode` does, and ``lossless``: whether they decode to the text, in the same pass."""
+    shared = share(docs.sparkSession, (vocabulary, forced_boundaries(vocabulary)))
+
+    def compute(texts: pa.Array) -> pa.Array:
+        loaded, forced = shared.value
+        ids = _encode(texts, loaded, forced)
+        lossless = pc.equal(_decode(ids, loaded.tokens), texts)
+        return pa.StructArray.from_arrays([ids.to_lists(), lossless], ["token_ids", "lossless"])
+
+    fields = "token_ids array<int>, lossless boolean"
+    return with_fields(docs, map_slices(compute, text_of(text_col), fields, _SLICE_BYTES))
