@@ -7,7 +7,7 @@ the stage before it kept. Columns beyond those of ``documents`` are dropped, and
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerpress.llm.bpe import encode
+from tickerpress.llm.bpe import encode_and_verify
 from tickerpress.llm.chosen_path import drop_near_duplicates
 from tickerpress.llm.exact_dedup import drop_exact_duplicates
 from tickerpress.llm.language import keep_identified, train_language_model
@@ -41,10 +41,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text with its token ids and their number; a null text has none."""
-    encoded = encode(as_documents(docs), Vocabulary.load())
+    """Replace each row's text with its token ids, their number, and whether they decode to it; null is empty."""
+    encoded = encode_and_verify(as_documents(docs), Vocabulary.load())
     n_tokens = F.array_size("token_ids").cast("bigint")
-    return encoded.select("doc_id", "lang", "source", n_tokens.alias("n_tokens"), "token_ids")
+    return encoded.select("doc_id", "lang", "source", n_tokens.alias("n_tokens"), "token_ids", "lossless")
 
 
 STAGES = [
