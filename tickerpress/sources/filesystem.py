@@ -21,7 +21,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 def qualified(spark: SparkSession, path: str) -> str:
     """The path in its one absolute spelling."""
     system, location = _resolve(spark, path)
-    return system.makeQualified(location).toString()
+    return system.makeQualified(location).toString().rstrip("/")
 
 
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> int | None:
