@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerpress.functions.columns import named
-from tickerpress.llm.staging import join_side, stage, stage_and_measure
+from tickerpress.llm.staging import fetch, join_side, stage, stage_and_measure
 from tickerpress.llm.tables import constant, unused_name
 
 # Pieces of at most this many characters emit their variants.
@@ -118,8 +118,8 @@ def _near_repeats(lines: DataFrame, firsts: DataFrame, max_edits: int) -> DataFr
     """The places of the distinct lines that lie within ``max_edits`` of an earlier one, some more than once."""
     blocks = firsts.select("place", F.explode(F.array_distinct("keys")).alias("key"))
     shared = join_side(blocks.groupBy("key").count().where(F.col("count") > 1).select("key"))
-    places = join_side(blocks.join(shared.hinted, "key", "left_semi").select("place").distinct())
-    suspects = join_side(lines.join(places.hinted, "place", "left_semi").select("place", "line"))
+    places = join_side(fetch(blocks, shared, "key").select("place").distinct())
+    suspects = join_side(fetch(lines, places, "place").select("place", "line"))
 
     # Lines that reach a variant by the same route differ only in the deleted characters, so the earliest stands for
     # them all. A variant has few routes, however many lines share it, and the join forms no other pairs.
