@@ -15,13 +15,13 @@ from pyspark.sql.types import BinaryType
 from tickerpress.functions.columns import named
 from tickerpress.llm.ragged import Ragged, bytes_of, elements_of
 from tickerpress.llm.tables import text_of
-from tickerpress.llm.tasks import map_slices, share, with_fields
+from tickerpress.llm.tasks import share, stream_slices, with_fields
 from tickerpress.llm.vocabulary import Vocabulary, cut_into_pieces
 
 PACKED_ID = np.dtype("<u4")
 
 # Larger than other slices, because a fragment is encoded once per slice.
-_SLICE_BYTES = 1 << 22
+_SLICE_BYTES = 1 << 21
 
 
 def _byte_pairs(data: np.ndarray) -> np.ndarray:
@@ -75,7 +75,7 @@ def encode(
         return Ragged(ids.values.astype(PACKED_ID), ids.offsets).to_binary() if packed else ids.to_lists()
 
     ids_type = "binary" if packed else "array<int>"
-    return docs.withColumn(ids_col, map_slices(compute, text_of(text_col), ids_type, _SLICE_BYTES))
+    return docs.withColumn(ids_col, stream_slices(compute, text_of(text_col), ids_type, _SLICE_BYTES))
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
@@ -89,7 +89,7 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids",
         read, ids = _unpack, F.coalesce(named(ids_col), F.lit(b""))
     else:
         read, ids = elements_of, F.coalesce(F.array_compact(named(ids_col)), F.array())
-    return docs.withColumn(text_col, map_slices(lambda column: _decode(read(column), tokens.value), ids, "string"))
+    return docs.withColumn(text_col, stream_slices(lambda column: _decode(read(column), tokens.value), ids, "string"))
 
 
 def encode_and_verify(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
@@ -103,4 +103,4 @@ def encode_and_verify(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "
         return pa.StructArray.from_arrays([ids.to_lists(), lossless], ["token_ids", "lossless"])
 
     fields = "token_ids array<int>, lossless boolean"
-    return with_fields(docs, map_slices(compute, text_of(text_col), fields, _SLICE_BYTES))
+    return with_fields(docs, stream_slices(compute, text_of(text_col), fields, _SLICE_BYTES))

@@ -40,12 +40,30 @@ def map_slices(
     """Apply ``compute`` to a column, ``limit`` bytes of whole values at a time. No other column leaves the JVM."""
 
     def apply(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in slices(batch, limit)])
+        result = pa.concat_arrays([compute(part) for part in slices(batch, limit)])
+        pa.default_memory_pool().release_unused()
+        return result
 
     # The mark stops the optimizer from copying the call into every filter that reads its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(column)
 
 
+def stream_slices(
+    compute: Callable[[pa.Array], pa.Array], column: Column, result_type: str, limit: int = SLICE_BYTES
+) -> Column:
+    """:func:`map_slices` for results as large as their texts: each slice's goes back at once.
+
+    Spark gives every such column a Python worker of its own, whereas those of :func:`map_slices` share one.
+    """
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from map(compute, slices(batch, limit))
+        pa.default_memory_pool().release_unused()
+
+    return F.arrow_udf(apply, result_type).asNondeterministic()(column)
+
+
 def with_fields(df: DataFrame, record: Column) -> DataFrame:
     """Add a struct's fields as columns, in place of columns of the same names."""
     name = unused_name(df, "record")
