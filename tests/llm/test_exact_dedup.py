@@ -21,11 +21,11 @@ def expected(rows, among=None):
     for number, text in among or rows:
         groups[single_spaced(text)].append(number)
 
-    def verdict(number, text):
+    def outcome(number, text):
         keep = min((other for other in groups[text] if other is not None), default=None)
         return number, keep, len(groups[text]), number == keep, hashlib.sha256(text.encode()).hexdigest()
 
-    return ordered(verdict(number, single_spaced(text)) for number, text in rows)
+    return ordered(outcome(number, single_spaced(text)) for number, text in rows)
 
 
 def test_odd_rows(spark):
@@ -33,8 +33,8 @@ def test_odd_rows(spark):
 
 
 def test_colliding_keys_are_chained_and_told_apart_by_their_bytes(spark, tmp_path):
-    index, verdicts = HashIndex(spark, key_bits=2).insert(documents(spark, ODD_ROWS), f"{tmp_path}/index")
-    assert ordered(verdicts.collect()) == expected(ODD_ROWS)
+    index, outcomes = HashIndex(spark, key_bits=2).insert(documents(spark, ODD_ROWS), f"{tmp_path}/index")
+    assert ordered(outcomes.collect()) == expected(ODD_ROWS)
     chains = index.entries().groupBy("key").agg(F.sort_array(F.collect_list("chain"))).collect()
     assert len(chains) <= 4 and all(places == list(range(1, len(places) + 1)) for _, places in chains)
 
@@ -46,16 +46,16 @@ def test_the_directory_doubles_as_batches_fill_the_buckets(spark, tmp_path):
     small, _ = HashIndex(spark).insert(documents(spark, first), f"{tmp_path}/1", bucket_bytes=8000)
     with settings(spark, AS_IF_HUGE):
         reopened = HashIndex.open(spark, f"{tmp_path}/1")
-        large, verdicts = reopened.insert(documents(spark, second), f"{tmp_path}/2", bucket_bytes=8000)
-        assert ordered(verdicts.collect()) == expected(second, among=first + second)
+        large, outcomes = reopened.insert(documents(spark, second), f"{tmp_path}/2", bucket_bytes=8000)
+        assert ordered(outcomes.collect()) == expected(second, among=first + second)
     assert 0 < small.depth < large.depth and len(large.directory) == 2**large.depth > len(large.buckets)
     assert small.entries().count() == 60
     for entry in large.entries().select("key", F.input_file_name().alias("file")).collect():
         assert f"{large.buckets[large.directory[entry.key >> 63 - large.depth]].path}/" in entry.file
     assert large.entries().groupBy(F.input_file_name()).sum("size").agg(F.max("sum(size)")).first()[0] <= 8000
 
-    latest, verdict = large.insert(documents(spark, [(-1, "hot")]), f"{tmp_path}/3", bucket_bytes=8000)
-    assert verdict.first()[:4] == (-1, -1, 301, True) and len(set(large.buckets) - set(latest.buckets)) == 1
+    latest, outcome = large.insert(documents(spark, [(-1, "hot")]), f"{tmp_path}/3", bucket_bytes=8000)
+    assert outcome.first()[:4] == (-1, -1, 301, True) and len(set(large.buckets) - set(latest.buckets)) == 1
 
 
 def test_dropping_leaves_one_whole_row_per_text(spark):

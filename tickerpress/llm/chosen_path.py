@@ -182,7 +182,7 @@ def near_duplicates(
 
     Whole texts count, however long. One with fewer words than a shingle has a single shingle. Null and blank texts
     have none and are linked with nothing; so are rows without an id, whose component is null. Rows that share an id
-    are versions of one document: they get the same verdict, to which each one's links contribute. Other columns are
+    are versions of one document: they get the same outcome, to which each one's links contribute. Other columns are
     ignored, and an empty table gives no rows.
     """
     return class_members(*_join(docs, settings, id_col, text_col), id_col, "n_shingles")

@@ -191,7 +191,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """One row per input row: its integer id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Whole texts are equal if their bytes are, after :func:`single_spaced`; null counts as empty. Of equal texts the
-    smallest id is kept. A null id loses to any other. Repeated rows each count in ``group_size`` and share one verdict.
+    smallest id is kept. A null id loses to any other. Repeated rows each count in ``group_size`` and share one outcome.
     Other columns are ignored, and an empty table gives no rows.
     """
     return HashIndex(docs.sparkSession).insert(docs, None, id_col, text_col)[1]

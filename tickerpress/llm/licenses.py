@@ -222,10 +222,10 @@ def scan_licenses(
     )
     findings = F.coalesce("findings", F.array())
     families = F.array_distinct(F.filter(findings, lambda each: each.confirmed).family)
-    verdict = F.coalesce(F.get(families, 0), F.when(F.size(findings) > 0, UNKNOWN).otherwise(NONE))
+    outcome = F.coalesce(F.get(families, 0), F.when(F.size(findings) > 0, UNKNOWN).otherwise(NONE))
     return texts.join(found.hinted, "document", "left").select(
         F.col("document.id").alias(id_col),
-        verdict.alias("license"),
+        outcome.alias("license"),
         families.alias("families"),
         findings.alias("findings"),
     )

@@ -168,12 +168,12 @@ def dedup_lines(
         .agg(F.min("place").alias("place"), F.first("keys").alias("keys"))
         .drop("digest")
     )
-    verdicts = firsts.select("place.document", F.col("place.number").alias("first"))
+    outcomes = firsts.select("place.document", F.col("place.number").alias("first"))
     if max_edits:
         near = _near_repeats(lines, firsts, max_edits).select("place.document", F.col("place.number").alias("near"))
-        verdicts = verdicts.unionByName(near, allowMissingColumns=True)
+        outcomes = outcomes.unionByName(near, allowMissingColumns=True)
     unique = F.array_except(F.collect_list("first"), F.collect_set("near") if max_edits else F.array())
-    survivors = verdicts.groupBy("document").agg(unique.alias("numbers"))
+    survivors = outcomes.groupBy("document").agg(unique.alias("numbers"))
     return _rebuild_texts(docs, survivors, document, min_chars, text_col)
 
 

@@ -145,7 +145,7 @@ def matching_documents(
     ``component_id`` is the smallest id that a document reaches over matches, and only that document is kept.
 
     Null and empty texts match each other. Rows without an id match nothing, and their component is null. Rows that
-    share an id are versions of one document and get the same verdict. Other columns are ignored, and an empty table
+    share an id are versions of one document and get the same outcome. Other columns are ignored, and an empty table
     gives no rows.
     """
     signed = docs.select(named(id_col).cast("bigint").alias("id"), spot_signatures(text_col, rules).alias("item"))
