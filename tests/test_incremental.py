@@ -14,7 +14,7 @@ from tickerpress.incremental.articles import ArticleTable
 from tickerpress.incremental.bars import BarTable, BlockBarTable
 from tickerpress.incremental.embeddings import EmbeddingStore
 from tickerpress.incremental.panels import BlockReturnTable
-from tickerpress.incremental.partitions import PARTITION
+from tickerpress.incremental.partitions import PARTITION, among
 from tickerpress.incremental.stored_table import StoredTable
 from tickerpress.models.text_models import STAND_IN_ENCODER, HashedWords, OnnxTransformer
 from tickerpress.plans.statements import statement
@@ -54,6 +54,13 @@ def test_replacing_partitions_leaves_the_others_and_earlier_readers_alone(spark,
     assert len(table.unused_folders()) == 1
 
 
+@pytest.mark.parametrize("step", [7, 1001, 100_000])
+def test_short_and_long_lists_of_partitions_select_the_same_way(spark, step):
+    rows, wanted = spark.range(-40_000, 40_000).toDF(PARTITION), range(-25_000, 25_000, step)
+    assert [row[0] for row in tuples(rows.where(among(wanted)))] == list(wanted)
+    assert rows.where(~among(wanted)).count() == 80_000 - len(wanted)
+
+
 def test_updates_keep_the_folders_few_and_remember_what_they_changed(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored_table, "MAX_FOLDERS", 4)
     table = StoredTable(spark, tmp_path, f"{PARTITION} bigint")

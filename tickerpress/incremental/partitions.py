@@ -10,6 +10,7 @@ BUCKETS = 16
 
 # A partition's number is its day since 1970 times this, plus its bucket.
 _PER_DAY = 10_000
+_SHORT_LIST = 100
 
 
 def by_day_and_bucket(rows: DataFrame, time: str, key: str, buckets: int) -> DataFrame:
@@ -38,6 +39,20 @@ def partitions_of(rows: DataFrame) -> set[int]:
 
 
 def among(partitions: Iterable[int]) -> Column:
-    """Whether a row lies in one of these partitions, as a filter that reaches the Parquet scan."""
-    listed = ", ".join(f"{partition:d}L" for partition in partitions)
-    return F.expr(f"{PARTITION} IN ({listed})") if listed else F.lit(False)
+    """Whether a row lies in one of these partitions.
+
+    A list reaches the Parquet scan as it is. A long and dense one would be slow to plan, so it becomes a range for the
+    scan and one constant with the buckets of each day.
+    """
+    listed, own = sorted(partitions), F.col(PARTITION)
+    if not listed:
+        return F.lit(False)
+    first_day, last_day = listed[0] // _PER_DAY, listed[-1] // _PER_DAY
+    if len(listed) <= max(_SHORT_LIST, (last_day - first_day) // _SHORT_LIST):
+        return F.expr(f"{PARTITION} IN ({', '.join(f'{partition:d}L' for partition in listed)})")
+    by_day: list[list[int]] = [[] for _ in range(first_day, last_day + 1)]
+    for partition in listed:
+        by_day[partition // _PER_DAY - first_day].append(partition % _PER_DAY)
+    day = F.expr(f"int(({PARTITION} - ({first_day * _PER_DAY}L)) div {_PER_DAY})")
+    buckets = F.get(F.from_json(F.lit(str(by_day)), "array<array<bigint>>"), day)
+    return own.between(listed[0], listed[-1]) & F.array_contains(buckets, F.pmod(own, _PER_DAY))
