@@ -63,7 +63,7 @@ def test_symbols_are_found_from_column_names_and_incomplete_ones_are_skipped(spa
     names = [f"a_b.c_{suffix.title()}" for suffix in reshape.SUFFIXES] + ["short_open", "short_close", "note"]
     wide = spark.createDataFrame([(1, 4, 1, 2, 7, 1.0, 1.0, "x")], names)
     blocks = blocks_of_wide_bars(wide.withColumn("bar_time", F.expr("TIMESTAMP_NTZ '2024-01-01 05:00:00'")))
-    assert tuples(blocks.select("symbol", "interval_label", "volume", "bar_return")) == [("A_B.C", "04:00–08:00", 7, 1)]
+    assert tuples(blocks.select("symbol", "interval_label", "volume", "bar_return")) == [("a_b.c", "04:00–08:00", 7, 1)]
 
 
 def test_conform_selects_renames_casts_and_reorders(spark):

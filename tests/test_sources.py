@@ -153,11 +153,12 @@ def test_wide_price_tables_hold_five_columns_per_symbol(spark, odd_dir, tmp_path
     assert len(columns) == 21 and {"A & B. 500_Open", "Mute_Volume", "Été 40 (^TWO)_Low"} < set(columns)
     assert pq.read_table(tmp_path / "indices_without_quotes")["symbol"].to_pylist() == ["^MUTE"]
 
-    wide = plans.hourly_company_table(spark, odd_dir).toPandas().set_index("bar_time").sort_index()
+    wide = plans.hourly_company_table(spark, odd_dir, tmp_path).toPandas().set_index("bar_time").sort_index()
     long = stated("hourly_bars_ingest", odd_dir).query("symbol != 'OTHER'")
     closes = long.pivot(index="bar_time", columns="symbol", values="close_price")
-    assert wide["b_2.x_close"].fillna(-99).tolist() == closes["B_2.X"].fillna(-99).tolist()
-    assert wide.shape[1] == 20 and wide["none_open"].isna().all()
+    assert wide["B_2.X_close"].fillna(-99).tolist() == closes["B_2.X"].fillna(-99).tolist()
+    assert wide.shape[1] == 5 * long.symbol.nunique() and "NONE_open" not in wide
+    assert "NONE" in pq.read_table(tmp_path / "hourly_company_table_companies_without_bars")["symbol"].to_pylist()
 
 
 @pytest.mark.parametrize(

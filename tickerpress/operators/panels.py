@@ -12,12 +12,16 @@ from tickerpress.operators.articles import timed_articles
 from tickerpress.operators.bars import OHLCV
 from tickerpress.operators.joins import Lookup
 from tickerpress.operators.ordering import chronological
+from tickerpress.operators.reshape import SUFFIXES
 from tickerpress.operators.sentiment import block_sentiment
 from tickerpress.operators.symbols import Symbols
 from tickerpress.scratch import materialize
 
 GRID_KEY = ("block_start", "article_no")
 
+# What a block panel shows of each grid row.
+PANEL_NEWS = (*GRID_KEY, "block_no", "time_block", "article_count", "sentiment")
+
 
 class SymbolPrices:
     """The listed symbols' prices per period.
@@ -27,26 +31,43 @@ class SymbolPrices:
     """
 
     def __init__(self, bars: DataFrame, period: str, values: Sequence[str], symbols: Symbols):
-        self._symbols, self._values = symbols, values
+        self._symbols, self._period, self._values = symbols, period, values
         if symbols.are_few:
-            by_symbol = F.map_from_entries(F.collect_list(F.struct("symbol", F.struct(*values))))
-            self._prices = Lookup(symbols.keep(bars).groupBy(period).agg(by_symbol.alias("_prices")), [period])
+            self._prices = self._pack(bars)
         else:
             self._prices = Lookup(bars.select("symbol", period, *values), ["symbol", period])
 
+    def _pack(self, bars: DataFrame) -> Lookup:
+        by_symbol = F.map_from_entries(F.collect_list(F.struct("symbol", F.struct(*self._values))))
+        return Lookup(self._symbols.keep(bars).groupBy(self._period).agg(by_symbol.alias("_prices")), [self._period])
+
+    @staticmethod
+    def _with_packed(rows: DataFrame, packed: Lookup, order: Sequence[str]) -> DataFrame:
+        if order and packed.fits_broadcast:
+            # A broadcast join keeps this partitioning, so the sort below is local and the maps are never shuffled.
+            rows = rows.repartitionByRange(*map(F.asc_nulls_last, order))
+        joined = packed.join_to(rows, "left")
+        return chronological(joined, order) if order else joined
+
     def beside(self, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
         """One row per news row and symbol, with that symbol's values of the row's period, else nulls."""
         if not self._symbols.are_few:
             panel = self._prices.join_to(self._symbols.repeat(rows), "left")
             return (chronological(panel, order) if order else panel).select("symbol", *rows.columns, *self._values)
-        if order and self._prices.fits_broadcast:
-            # A broadcast join keeps this partitioning, so the sort below is local and the maps are never shuffled.
-            rows = rows.repartitionByRange(*map(F.asc_nulls_last, order))
-        joined = self._prices.join_to(rows, "left")
-        repeated = self._symbols.repeat(chronological(joined, order) if order else joined)
+        repeated = self._symbols.repeat(self._with_packed(rows, self._prices, order))
         own = repeated.withColumn("_own", F.try_element_at("_prices", F.col("symbol")))
         return own.select("symbol", *rows.columns, "_own.*")
 
+    def across(self, rows: DataFrame, suffixes: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+        """The wide form of :meth:`beside`: each news row once, with a column ``<symbol>_<suffix>`` for each value."""
+        packed = self._prices if self._symbols.are_few else self._pack(self._prices.table)
+        cells = [
+            F.try_element_at("_prices", F.lit(symbol))[value].alias(f"{symbol}_{suffix}")
+            for symbol in self._symbols.names()
+            for value, suffix in zip(self._values, suffixes, strict=True)
+        ]
+        return self._with_packed(rows, packed, order).select(*rows.columns, *cells)
+
 
 def block_prices(bars: DataFrame, symbols: Symbols) -> SymbolPrices:
     """What the block panel shows of the block bars."""
@@ -55,7 +76,18 @@ def block_prices(bars: DataFrame, symbols: Symbols) -> SymbolPrices:
 
 def block_panel(grid: DataFrame, prices: SymbolPrices) -> DataFrame:
     """Every grid row with each symbol's :func:`block_prices`, in time order."""
-    return prices.beside(grid.select(*GRID_KEY, "block_no", "time_block", "article_count", "sentiment"), GRID_KEY)
+    return prices.beside(grid.select(*PANEL_NEWS), GRID_KEY)
+
+
+def wide_block_panel(grid: DataFrame, prices: SymbolPrices) -> DataFrame:
+    """The :func:`block_panel` with one row per grid row, and columns from ``ABC_open`` to ``ABC_return`` per symbol."""
+    return prices.across(grid.select(*PANEL_NEWS), [*SUFFIXES, "return"], GRID_KEY)
+
+
+def with_idle_blocks(bars: DataFrame, symbols: Symbols) -> DataFrame:
+    """A block bar for every symbol in every block in which any has one. Those added have no prices and volume 0."""
+    everyone = symbols.repeat(bars.select("block_start").distinct())
+    return everyone.join(bars, ["symbol", "block_start"], "left").fillna(0, ["volume", "n_bars"])
 
 
 def minute_news(scraped: DataFrame) -> DataFrame:

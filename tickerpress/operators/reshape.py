@@ -105,8 +105,10 @@ def discover_series(columns: Sequence[str]) -> dict[str, list[str]]:
 
 def wide_bars_to_long(wide: DataFrame, time: str = "bar_time") -> DataFrame:
     """The inverse of :func:`align_series`: one row per time and discovered ``label``, even if its cells are null."""
-    series = [F.struct(F.lit(label), *map(named, own)) for label, own in discover_series(wide.columns).items()]
+    # Columns are addressed by position, because Spark cannot tell apart names that differ only in case.
+    slot = {name: f"_{index}" for index, name in enumerate(wide.columns)}
+    series = [F.struct(F.lit(label), *map(slot.get, own)) for label, own in discover_series(wide.columns).items()]
     fields = ", ".join(f"{name}: {'bigint' if name == 'volume' else 'double'}" for name in OHLCV)
     bar_type = f"struct<label: string, {fields}>"
     bars = F.array(*(bar.cast(bar_type) for bar in series)).cast(f"array<{bar_type}>")
-    return wide.select(named(time).alias("bar_time"), F.inline(bars))
+    return wide.toDF(*slot.values()).select(F.col(slot[time]).alias("bar_time"), F.inline(bars))

@@ -33,6 +33,10 @@ class Symbols:
     def _lookup(self) -> Lookup:
         return Lookup(self.table, ["symbol"], symbols=F.count("*"))
 
+    def names(self) -> list[str]:
+        """The sorted symbols, for tables that have columns per symbol."""
+        return self._constants if self.are_few else sorted(row.symbol for row in self.table.collect())
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``symbol`` is listed."""
         if self.are_few:

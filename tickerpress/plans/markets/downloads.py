@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerpress.concurrency import together
 from tickerpress.functions.times import parse_time_block, time_block
 from tickerpress.operators.bars import OHLCV, block_bars, finite_prices
 from tickerpress.operators.ordering import chronological, number_rows
 from tickerpress.operators.reshape import align_series, wide_bars_to_long
+from tickerpress.operators.symbols import Symbols
 from tickerpress.scratch import materialize
 from tickerpress.sources.outputs import Outputs
 from tickerpress.sources.price_downloads import accepted_bars, download_lines, failed_downloads, rejected_lines
-from tickerpress.sources.tables import load_table, tracked_names
+from tickerpress.sources.tables import load_table, tracked_companies
 
 
 def hourly_bars_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -38,32 +40,63 @@ def downloads_to_company_bars(spark: SparkSession, data_dir: str, output_dir: st
     return Outputs(spark, output_dir, data_dir).table("company_bars.parquet", numbered)
 
 
-def _wide_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    companies = list(tracked_names(spark, data_dir, "company"))
-    downloads = load_table(spark, data_dir, "price_downloads").where(F.col("symbol").isin(companies))
-    return align_series(accepted_bars(download_lines(downloads)), {symbol: symbol.lower() for symbol in companies})
+class CompanyDownloads:
+    """The tracked companies' downloads, parsed once: their hourly ``bars``, and the ``companies`` that have any."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.tracked = tracked_companies(spark, data_dir)
+        self._lines = materialize(download_lines(self.tracked.keep(load_table(spark, data_dir, "price_downloads"))))
+        self.bars = accepted_bars(self._lines)
+        self.companies = Symbols(materialize(self.bars.select("symbol").distinct()))
+
+    def wide(self) -> DataFrame:
+        """One row per time at which any company has a bar, with columns from ``ABC_open`` to ``ABC_volume``."""
+        return align_series(self.bars, {symbol: symbol for symbol in self.companies.names()})
+
+    def report(self, outputs: Outputs, job: str) -> None:
+        """Write what gave no prices, as side tables of a job: downloads, lines and whole companies."""
+        outputs.details(
+            job,
+            failed_downloads=failed_downloads(self._lines),
+            rejected_lines=rejected_lines(self._lines),
+            companies_without_bars=self.tracked.table.join(self.companies.table, "symbol", "left_anti"),
+        )
 
 
 def hourly_company_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Align the tracked companies' hourly bars on time in one wide table, with five columns per company.
 
-    This is the layout that spreadsheet users expect. Columns are named like ``abc_open``, and gaps stay null.
+    This is the layout that spreadsheet users expect. Columns are named like ``ABC_open``, and gaps stay null. A company
+    without any bar gets no columns, and is reported.
     """
-    wide = chronological(_wide_hourly_bars(spark, data_dir), ["bar_time"])
-    return Outputs(spark, output_dir, data_dir).table("hourly_company_table", wide)
+    downloads, outputs = CompanyDownloads(spark, data_dir), Outputs(spark, output_dir, data_dir)
+    wide = chronological(downloads.wide(), ["bar_time"])
+    together(
+        spark,
+        lambda: outputs.export("hourly_company_table", wide, "parquet"),
+        lambda: downloads.report(outputs, "hourly_company_table"),
+    )
+    return wide
 
 
 def blocks_of_wide_bars(wide: DataFrame) -> DataFrame:
     """Long 4-hour bars from a wide price table, whose symbols are found from its column names alone."""
-    bars = finite_prices(wide_bars_to_long(wide)).withColumn("symbol", F.upper("label"))
+    bars = finite_prices(wide_bars_to_long(wide)).withColumnRenamed("label", "symbol")
     blocks = block_bars(bars).withColumn("time_block", time_block("block_start"))
     labelled = blocks.withColumn("parts", parse_time_block("time_block"))
     return labelled.select("symbol", "time_block", "parts.*", *OHLCV, "bar_return")
 
 
-def wide_bars_to_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+def wide_bars_to_blocks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the companies' wide hourly table into long 4-hour bars with their returns.
 
     It is the way back from the spreadsheet layout. Every symbol gets a row in every block that the wide table covers.
+    Tracked companies without any bar get none, and are reported.
     """
-    return blocks_of_wide_bars(_wide_hourly_bars(spark, data_dir))
+    downloads, outputs = CompanyDownloads(spark, data_dir), Outputs(spark, output_dir, data_dir)
+    blocks, _ = together(
+        spark,
+        lambda: outputs.table("wide_bars_to_blocks", blocks_of_wide_bars(downloads.wide())),
+        lambda: downloads.report(outputs, "wide_bars_to_blocks"),
+    )
+    return blocks

@@ -20,12 +20,12 @@ blocks AS (
     FROM rolled
 )
 SELECT
-    upper(symbol) AS symbol,
+    symbol,
     strftime(block_start, '%Y-%m-%d ') || interval_label AS time_block,
     block_start::DATE AS block_date,
     interval_label, open_price, high_price, low_price, close_price,
     coalesce(volume, 0)::BIGINT AS volume,
     (close_price - open_price) / nullif(open_price, 0) AS bar_return
 FROM blocks
-JOIN tracked_symbols ON kind = 'company'
+JOIN tracked_symbols ON symbol IN (SELECT symbol FROM rolled)
 LEFT JOIN rolled USING (symbol, block_start)

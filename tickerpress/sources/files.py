@@ -1,10 +1,12 @@
 """Parquet and headed CSV tables. CSV written here reads back unchanged, multi-line text and nulls included."""
 
 import uuid
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tickerpress.session import with_setting
 from tickerpress.sources import filesystem
 from tickerpress.sources.tables import SchemaError, read_parquet
 
@@ -27,17 +29,22 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(spark, f"{path}/_SUCCESS")
 
 
-def write_table(df: DataFrame, path: str, file_format: str = "parquet", **options: str) -> None:
+def write_table(
+    df: DataFrame, path: str, file_format: str = "parquet", partition_by: str | None = None, **options: str
+) -> None:
     """Write a table, creating its folder and replacing an earlier table there.
 
-    A folder that holds something other than a table written by Spark is refused, not replaced.
+    A folder that holds something other than a table written by Spark is refused, not replaced. ``partition_by`` gives
+    each value of that column a subfolder. Column names may differ in case alone, as those named after symbols can.
     """
     spark = df.sparkSession
     if file_format not in _WRITE_OPTIONS:
         raise ValueError(f"Unknown format {file_format!r}; choose one of {', '.join(_WRITE_OPTIONS)}.")
     if filesystem.any_match(spark, path, "*") and not filesystem.any_match(spark, path, "{_SUCCESS,_temporary,part-*}"):
         raise FileExistsError(f"{path} holds something other than a written table; choose another path.")
-    df.write.mode("overwrite").format(file_format).options(**_WRITE_OPTIONS[file_format], **options).save(path)
+    case_matters = len({name.lower() for name in df.columns}) < len(df.columns)
+    with with_setting(spark, "spark.sql.caseSensitive", "true") if case_matters else nullcontext():
+        df.write.save(path, file_format, "overwrite", partition_by, **_WRITE_OPTIONS[file_format], **options)
 
 
 def _csv_layout(spark: SparkSession, path: str) -> tuple[list[str], str]:

@@ -42,6 +42,11 @@ class Outputs:
         """Write independent tables at the same time, and return them as stored."""
         return dict(zip(tables, side_by_side(self.spark, lambda name: self.table(name, tables[name]), tables)))
 
+    def details(self, name: str, **details: DataFrame) -> dict[str, DataFrame]:
+        """Write side tables named ``<name>_<detail>`` at the same time, and return each detail as stored."""
+        written = self.tables(**{f"{name}_{detail}": table for detail, table in details.items()})
+        return dict(zip(details, written.values()))
+
     def with_details(self, name: str, result: DataFrame, **details: DataFrame) -> DataFrame:
         """Write a result together with its side tables, named ``<name>_<detail>``, and return it as stored."""
         return self.tables(**{name: result}, **{f"{name}_{detail}": table for detail, table in details.items()})[name]
