@@ -4,7 +4,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import PythonException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerpress.functions.columns import ColumnOrName
@@ -15,6 +16,10 @@ from tickerpress.operators.joins import join_lookup
 from tickerpress.operators.sentiment import with_sentiment_scores
 
 
+class ModelError(RuntimeError):
+    """A supplied model cannot be loaded, or does not give what it declares."""
+
+
 def model_output(text: ColumnOrName, model: TextModel, batch_size: int = 16, max_tokens: int = MAX_TOKENS) -> Column:
     """The model's ``array<float>`` for each text; a null text counts as empty.
 
@@ -39,6 +44,15 @@ def model_output(text: ColumnOrName, model: TextModel, batch_size: int = 16, max
     return F.arrow_udf(run, "array<float>")(text)
 
 
+def require_working(spark: SparkSession, model: TextModel) -> None:
+    """Try the model on an executor, where its files must lie, so that a job fails before it has done any work."""
+    try:
+        spark.range(1, numPartitions=1).select(model_output(F.lit("trial"), model)).collect()
+    except PythonException as error:
+        cause = str(error).strip().splitlines()[-1]
+        raise ModelError(f"{model} cannot be loaded and run. {cause}") from error
+
+
 def embed_text(
     df: DataFrame, text: str, model: TextModel, name: str = "embedding", keep_text: bool = True
 ) -> DataFrame:

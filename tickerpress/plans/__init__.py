@@ -1,6 +1,6 @@
 """The jobs. Each takes a session and the folder of the input tables, and returns its result as a DataFrame.
 
-A job that delivers tables also takes an ``output_dir``; without one it writes to a new folder under the shared
+A job that delivers tables also takes an ``output_dir``; without one it writes under the shared
 checkpoint folder. A ``.sql`` file beside a job states its result in plain SQL, and the tests compare the two.
 """
 
@@ -21,6 +21,8 @@ from tickerpress.plans.companies.direction import (
     direction_study_4h,
     direction_study_minute,
 )
+from tickerpress.plans.companies.follow_up import selected_feature_study
+from tickerpress.plans.companies.hourly import hourly_news_panel, raw_news_study
 from tickerpress.plans.companies.panels import (
     article_price_asof,
     bar_news_asof,
@@ -163,6 +165,7 @@ __all__ = [
     "headline_tokens",
     "hourly_bars_ingest",
     "hourly_company_table",
+    "hourly_news_panel",
     "lagged_embeddings_4h",
     "lagged_embeddings_minute",
     "lasso_coefficients",
@@ -177,6 +180,7 @@ __all__ = [
     "panel_high_returns",
     "panel_random_split",
     "quote_daily_returns",
+    "raw_news_study",
     "regression_predictions",
     "return_coverage",
     "return_regression_study",
@@ -184,6 +188,7 @@ __all__ = [
     "run_company_study",
     "sector_return_panel",
     "sector_sentiment_correlation",
+    "selected_feature_study",
     "sentiment_classification_report",
     "sentiment_confusion",
     "sentiment_from_logits",

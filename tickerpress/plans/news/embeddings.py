@@ -33,6 +33,12 @@ def _deliver(outputs: Outputs, name: str, embedded: DataFrame, encoder: TextMode
     return table
 
 
+def embedded_articles(scraped: DataFrame, encoder: TextModel) -> DataFrame:
+    """The distinct articles, numbered in time order, each with its text's embedding."""
+    articles = dedup_articles(scraped, ["published_at", "title", "text", "sentiment", "sources"])
+    return articles.withColumn("embedding", model_output("text", encoder))
+
+
 def embed_unique_articles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, encoder: TextModel = STAND_IN_ENCODER
 ) -> DataFrame:
@@ -40,9 +46,7 @@ def embed_unique_articles(
 
     The default encoder is a stand-in without trained weights.
     """
-    scraped = load_table(spark, data_dir, "scraped_articles")
-    articles = dedup_articles(scraped, ["published_at", "title", "text", "sentiment", "sources"])
-    embedded = articles.withColumn("embedding", model_output("text", encoder))
+    embedded = embedded_articles(load_table(spark, data_dir, "scraped_articles"), encoder)
     return _deliver(Outputs(spark, output_dir, data_dir), "embedded_articles", embedded, encoder)
 
 
