@@ -5,10 +5,11 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.support import settings, tuples
+from tests.support import recorded_plans, settings, tuples
 from tickerpress import plans
 from tickerpress.sources import landed
-from tickerpress.sources.tables import SchemaError
+from tickerpress.sources.price_files import import_price_feeds
+from tickerpress.sources.tables import SchemaError, load_table
 
 
 def land(folder, files: dict[str, str]) -> str:
@@ -109,3 +110,51 @@ def test_saved_answers_are_numbered_in_the_order_they_were_fetched(spark, tmp_pa
     assert tuples(downloads) == [(1, "B.X", datetime(1970, 1, 1, 0), "old"), (2, "B.X", datetime(1970, 1, 1, 1), "new")]
     assert by_name(rejected) == [("fr_1.json", None, "unsupported file type")]
     assert tuples(landed.response_files(spark, folder).rows) == [(1, "fr", datetime(1970, 1, 1, 2), 200, "{}")]
+
+
+def test_a_bad_file_or_line_is_reported_and_the_import_goes_on(spark, tmp_path):
+    files = {
+        "symbol=a%2Fb+/1.csv": '\ufeffwhen,Close,Vol\r\n2024-01-01 00:00:00Z,NaN,1\r\n\r\n"no, ""time""",2,2\r\n',
+        "symbol=a%2Fb+/2.csv": 'Vol,"when",Close\n3,2024-01-02\n4,"2024-01-03 00:00:00,x","4"\n',
+        "symbol=c/1.csv": "when,Close\n2024-01-01 00:00:00,5\n",
+    }
+    folders, data_dir = {"daily_quotes": land(tmp_path / "landed", files)}, f"{tmp_path}/data"
+    lines = import_price_feeds(spark, folders, data_dir, {"daily_quotes": {"time": "when", "volume": "Vol"}})
+    assert tuples(lines.select("symbol", "line_no", "bar_time", "close_price", "volume")) == [
+        ("a/b+", 1, datetime(2024, 1, 1), None, 1),
+        ("a/b+", 4, datetime(2024, 1, 3), 4, 4),
+    ]
+    assert tuples(load_table(spark, data_dir, "daily_quotes").select("quote_id", "volume")) == [(1, 1), (4, 4)]
+    assert by_name(spark.read.parquet(f"{data_dir}/daily_quotes_rejected.parquet")) == [
+        ("1.csv", '"no, ""time""",2,2', "invalid time"),
+        ("2.csv", "3,2024-01-02", "wrong number of fields"),
+        ("1.csv", None, "no header for volume"),
+    ]
+
+
+def test_lines_are_numbered_without_being_sorted(spark, tmp_path):
+    folder = land(tmp_path, {"a.csv": "Date,Close,Article_Text\n2024-01-01,1,x\n"})
+    with recorded_plans(spark) as seen:
+        landed.fund_files(spark, folder).rows.toArrow()
+        landed.article_files(spark, folder).rows.toArrow()
+    sorts = [plan for plan in seen if "Exchange rangepartitioning" in plan]
+    assert sorts and not [plan for plan in sorts if "FileScan" in plan or ",position#" in plan]
+
+
+def test_a_folder_without_price_files_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        landed.bar_files(spark, land(tmp_path, {"prices.xlsx": "?"}))
+
+
+@pytest.mark.parametrize("header", ["emb_1,emb_3", "emb_0,emb_1", "emb_1,emb_01"])
+def test_dimension_numbers_must_run_from_one_without_gaps(spark, tmp_path, header):
+    with pytest.raises(SchemaError, match="without gaps"):
+        landed.encoding_files(spark, land(tmp_path, {"a.csv": f"{header}\n1,2\n"}))
+
+
+def test_imported_encodings_count_their_empty_cells(spark, tmp_path):
+    folder = land(tmp_path / "landed", {"a.csv": 'scrape_id,text,d2,d1\n7,"a\nb",,0.5\n8,,,\nnine,,1,1\n'})
+    assert tuples(landed.import_encodings(spark, folder, tmp_path, "d")) == [(7, 2, [0.5, None], 1), (8, 2, None, 2)]
+    assert tuples(load_table(spark, tmp_path, "article_encodings")) == [(7, [0.5, None], None), (8, None, None)]
+    rejected = spark.read.parquet(f"{tmp_path}/article_encodings_rejected.parquet")
+    assert by_name(rejected) == [("a.csv", "nine", "invalid scrape_id")]

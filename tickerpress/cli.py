@@ -9,16 +9,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from tickerpress import plans
+from tickerpress.models.inference import ModelError
 from tickerpress.models.text_models import OnnxTransformer, TextModel
 from tickerpress.session import build_session
-from tickerpress.sources.files import write_table
 from tickerpress.sources.landed import READERS
 from tickerpress.sources.outputs import Outputs
-from tickerpress.sources.tables import stop_list, table_path, tracked_companies
+from tickerpress.sources.tables import SchemaError, stop_list, table_path, tracked_companies
 from tickerpress.streaming import jobs
 
-_log = logging.getLogger(__name__)
-
 # Each streaming job, with the input tables it reads as feeds and the fixed lists it needs.
 _STREAMS = {
     "article_dedup": (jobs.article_dedup_job, ["scraped_articles"], []),
@@ -54,11 +52,7 @@ def _arguments_for(function: Callable, given: dict[str, object]) -> dict[str, ob
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
-    rows, rejected = READERS[args.table](spark, args.folder, **args.parameters)
-    write_table(rows, table_path(args.data_dir, args.table))
-    name = f"{args.table}_rejected.parquet"
-    if count := Outputs(spark, args.data_dir).table(name, rejected).count():
-        _log.warning("%d files or lines were not imported; %s lists them.", count, name)
+    READERS[args.table](spark, args.folder, **args.parameters).store(Outputs(spark, args.data_dir), args.table)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -123,4 +117,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error(str(error))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tickerpress").setLevel(logging.INFO)
-    {"import": _import, "run": _run, "stream": _stream}[args.command](build_session(), args)
+    try:
+        {"import": _import, "run": _run, "stream": _stream}[args.command](build_session(), args)
+    except (ModelError, SchemaError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")

@@ -10,7 +10,6 @@ import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import islice, zip_longest
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,11 +17,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerpress.concurrency import side_by_side
-from tickerpress.functions.times import local_wall_clock
-from tickerpress.operators.bars import OHLCV
+from tickerpress.operators.joins import join_lookup
 from tickerpress.operators.ordering import number_rows
+from tickerpress.scratch import materialize
 from tickerpress.session import with_setting
 from tickerpress.sources.filesystem import first_line
+from tickerpress.sources.lines import (
+    REJECTED,
+    SPLIT,
+    FieldMap,
+    Landed,
+    as_table,
+    from_file_name,
+    line_origin,
+    listed_files,
+    mapped_headers,
+    other_files,
+    plain_name,
+    split_summaries,
+    with_id_shift,
+)
+from tickerpress.sources.outputs import Outputs
+from tickerpress.sources.price_files import bar_files, fund_files, quote_files
 from tickerpress.sources.tables import SCHEMAS, SchemaError, no_rows
 
 # The columns of the scraper's CSV files, by the name they have in the table.
@@ -36,60 +52,20 @@ SCRAPER_HEADERS = {
     "sentiment": "Sentiment",
 }
 
-# How price vendors head each column, in order of preference.
-PRICE_HEADERS = {
-    "symbol": ("Symbol", "Ticker"),
-    "time": ("Local Date", "Datetime", "Timestamp", "Date"),
-    **dict(zip(OHLCV, (("Open",), ("High",), ("Low",), ("Close",), ("Volume",)))),
-}
-
-_REJECTED = "file_path string, line string, reason string"
 _ROWS_PER_BATCH = 10_000
 _CELLS = pa.list_(pa.struct([("col_name", pa.string()), ("cell_text", pa.string())]))
 _ROW = pa.schema([("file_path", pa.string()), ("row_no", pa.int64()), ("cells", _CELLS)])
 
-FieldMap = Mapping[str, str]
-Header = Sequence[str]
-
-
-class Landed(NamedTuple):
-    """The ``rows`` of an input table, and the files and lines that were ``rejected``."""
-
-    rows: DataFrame
-    rejected: DataFrame
-
-
-def _files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """One row per file. Its bytes are read only if ``content`` is used."""
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(folder)
-    return files.withColumnRenamed("path", "file_path")
-
-
-def _other_files(spark: SparkSession, folder: str, ending: str) -> DataFrame:
-    others = _files(spark, folder).where(~F.col("file_path").endswith(ending))
-    return others.select("file_path", F.lit(None).cast("string"), F.lit("unsupported file type")).toDF(
-        *StructType.fromDDL(_REJECTED).names
-    )
+# Spark's own limit on the fields of a CSV line; a line may have that many more than its header.
+_SPARE_FIELDS = 20_480
 
-
-def _from_file_name(pattern: str) -> Column:
-    return F.regexp_extract(F.substring_index("file_path", "/", -1), pattern, 1)
-
-
-def _as_table(df: DataFrame, table: str) -> DataFrame:
-    fields = StructType.fromDDL(SCHEMAS[table])
-    return df.select(*(F.col(field.name).try_cast(field.dataType).alias(field.name) for field in fields))
-
-
-def _plain(name: str) -> str:
-    """A header without what vendors vary: case, underscores and numbering such as ``1. open``."""
-    return re.sub(r"^\d+\. ", "", name).replace("_", " ").strip().lower()
+Header = Sequence[str]
 
 
 def _cell(header: Header, *names: str) -> Column | None:
     """The column under the first of these names that the header has."""
-    plain = [_plain(name) for name in header]
-    return next((F.col(f"_c{plain.index(name)}") for name in map(_plain, names) if name in plain), None)
+    plain = [plain_name(name) for name in header]
+    return next((F.col(f"_c{plain.index(name)}") for name in map(plain_name, names) if name in plain), None)
 
 
 def _csv_lines(
@@ -100,7 +76,7 @@ def _csv_lines(
     Only the headers are read here. Files with the same header share one scan, which splits large files over tasks
     unless fields may span lines.
     """
-    paths = [row.file_path for row in _files(spark, folder, "*.csv").select("file_path").collect()]
+    paths = [row.file_path for row in listed_files(spark, folder, "*.csv").select("file_path").collect()]
     if not paths:
         raise FileNotFoundError(f"{folder} holds no CSV file.")
     by_header: dict[str, list[str]] = {}
@@ -110,30 +86,33 @@ def _csv_lines(
     def scan(line: str, own: list[str]) -> DataFrame:
         header = next(csv.reader([line]), [])
         schema = ", ".join([*(f"_c{index} string" for index in range(len(header))), "line string"])
-        reader = spark.read.options(header=True, escape='"', multiLine=multi_line, columnNameOfCorruptRecord="line")
+        reader = spark.read.options(
+            header=True,
+            escape='"',
+            multiLine=multi_line,
+            maxColumns=len(header) + _SPARE_FIELDS,
+            columnNameOfCorruptRecord="line",
+        )
         try:
             picked = pick(header)
         except SchemaError as error:
             raise SchemaError(f"{own[0]} {error}") from None
         return reader.csv([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in own], schema).select(
-            F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file_path"),
-            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position"),
+            *line_origin(),
             "line",
             *((F.lit(None).cast("string") if value is None else value).alias(name) for name, value in picked.items()),
         )
 
     # Spark notices a wrong number of fields only if it parses them all.
     with with_setting(spark, "spark.sql.csv.parser.columnPruning.enabled", "false"):
-        scans = reduce(DataFrame.unionByName, (scan(*group) for group in by_header.items()))
-        lines = number_rows(scans, ["file_path", "position"], "line_id", drop=["position"])
+        lines = materialize(reduce(DataFrame.unionByName, (scan(*group) for group in by_header.items())))
+    shifts = with_id_shift(split_summaries(lines)).select(*SPLIT, "id_shift")
+    sound = join_lookup(lines.where(F.col("line").isNull()), shifts, SPLIT)
     malformed = lines.dropna(subset="line").select("file_path", "line", F.lit("wrong number of fields").alias("reason"))
-    return Landed(lines.where(F.col("line").isNull()), malformed.unionByName(_other_files(spark, folder, ".csv")))
-
-
-def _mapped(known: Mapping[str, Sequence[str]], field_map: FieldMap | None) -> dict[str, Sequence[str]]:
-    if unknown := set(field_map or ()) - set(known):
-        raise ValueError(f"{min(unknown)} cannot be mapped; the fields are {', '.join(known)}.")
-    return {**known, **{field: [name] for field, name in (field_map or {}).items()}}
+    return Landed(
+        sound.withColumn("line_id", F.col("position") + F.col("id_shift")),
+        malformed.unionByName(other_files(spark, folder, ".csv")),
+    )
 
 
 def article_files(
@@ -144,84 +123,72 @@ def article_files(
     ``field_map`` gives other headers than :data:`SCRAPER_HEADERS`. If no text holds a line break, turn ``multi_line``
     off, and a large file is read by many tasks.
     """
-    headers = _mapped({field: [name] for field, name in SCRAPER_HEADERS.items()}, field_map)
+    headers = mapped_headers({field: [name] for field, name in SCRAPER_HEADERS.items()}, field_map)
     lines, rejected = _csv_lines(
         spark, folder, lambda header: {field: _cell(header, *names) for field, names in headers.items()}, multi_line
     )
-    return Landed(_as_table(lines.withColumnRenamed("line_id", "scrape_id"), "scraped_articles"), rejected)
+    return Landed(as_table(lines.withColumnRenamed("line_id", "scrape_id"), "scraped_articles"), rejected)
 
 
-def encoding_files(
-    spark: SparkSession, folder: str, prefix: str = "emb_", logit_prefix: str = "logit_", multi_line: bool = True
-) -> Landed:
-    """The table ``article_encodings``, from CSV files with one column per dimension: ``<prefix>1`` onwards.
+def _vector(header: Header, prefix: str) -> Column | None:
+    """The columns that are named by the prefix and a number, as one array in the order of their numbers."""
+    matches = (re.fullmatch(rf"{re.escape(prefix)}([0-9]+)", name) for name in header)
+    places = sorted((int(found[1]), index) for index, found in enumerate(matches) if found)
+    for wanted, (number, index) in enumerate(places, 1):
+        if number != wanted:
+            raise SchemaError(f"has {header[index]} where {prefix}{wanted} is due; number them from 1 without gaps.")
+    cells = ", ".join(f"try_cast(_c{index} AS float)" for _, index in places)
+    return F.expr(f"array({cells})") if places else None
 
-    Lines without a ``scrape_id`` column are numbered as :func:`article_files` numbers the same files.
-    """
 
-    def vector(header: Header, start: str) -> Column | None:
-        numbers = (re.fullmatch(rf"{re.escape(start)}([0-9]+)", name) for name in header)
-        places = sorted((int(found[1]), index) for index, found in enumerate(numbers) if found)
-        cells = ", ".join(f"try_cast(_c{index} AS float)" for _, index in places)
-        return F.expr(f"array({cells})") if places else None
+def _encoding_lines(spark: SparkSession, folder: str, prefix: str, logit_prefix: str, multi_line: bool) -> Landed:
+    """The rows of :func:`encoding_files`, with their file's ``width`` and the number of cells that are missing."""
 
     def pick(header: Header) -> dict[str, Column | None]:
-        embedding, logits, own_id = vector(header, prefix), vector(header, logit_prefix), _cell(header, "scrape_id")
+        embedding, logits, own_id = _vector(header, prefix), _vector(header, logit_prefix), _cell(header, "scrape_id")
         if embedding is None:
             raise SchemaError(f"has no column {prefix}1.")
         logits = F.lit(None).cast("array<float>") if logits is None else logits
-        return {"has_id": F.lit(own_id is not None), "scrape_id": own_id, "embedding": embedding, "logits": logits}
+        return {"has_id": F.lit(own_id is not None), "own_id": own_id, "embedding": embedding, "logits": logits}
+
+    def filled(vector: str) -> Column:
+        return F.array_size(F.array_compact(vector))
 
     lines, rejected = _csv_lines(spark, folder, pick, multi_line)
-    scrape_id = F.when(F.col("has_id"), F.col("scrape_id").try_cast("bigint")).otherwise(F.col("line_id"))
-    return Landed(_as_table(lines.withColumn("scrape_id", scrape_id), "article_encodings"), rejected)
+    scrape_id = F.when(F.col("has_id"), F.col("own_id").try_cast("bigint")).otherwise(F.col("line_id"))
+    rows = lines.where(scrape_id.isNotNull()).select(
+        scrape_id.alias("scrape_id"),
+        F.array_size("embedding").alias("width"),
+        *(F.when(filled(vector) > 0, F.col(vector)).alias(vector) for vector in ("embedding", "logits")),
+        (F.array_size("embedding") - filled("embedding")).alias("n_missing"),
+    )
+    unnamed = lines.where(scrape_id.isNull()).select("file_path", "own_id", F.lit("invalid scrape_id"))
+    return Landed(rows, rejected.union(unnamed))
 
 
-def _price_lines(spark: SparkSession, folder: str, field_map: FieldMap | None) -> Landed:
-    """Lines with the fields of :data:`PRICE_HEADERS`, whose headers ``field_map`` may replace.
+def encoding_files(
+    spark: SparkSession, folder: str, prefix: str = "emb_", logit_prefix: str = "logit_", multi_line: bool = True
+) -> Landed:
+    """The table ``article_encodings``, from CSV files with one column per dimension: ``<prefix>1`` onwards.
 
-    Without a symbol column, the symbol is the file's name in upper case, less its ending ``.csv`` or ``_cleaned.csv``.
+    The columns may be any number, in any order; none at all, or a gap in their numbers, is an error. An empty cell is
+    null, and so is a vector of empty cells only. Lines without a ``scrape_id`` column are numbered as
+    :func:`article_files` numbers the same files.
     """
-    headers = _mapped(PRICE_HEADERS, field_map)
-
-    def pick(header: Header) -> dict[str, Column | None]:
-        found = {field: _cell(header, *names) for field, names in headers.items()}
-        if lacking := [field for field in ("time", "close_price") if found[field] is None]:
-            raise SchemaError(f"has no header for {' and '.join(lacking)}; name it in the field map.")
-        return found
-
-    lines, rejected = _csv_lines(spark, folder, pick, multi_line=False)
-    symbol = F.coalesce("symbol", F.upper(_from_file_name(r"^(.*?)(?:_cleaned)?\.csv$")))
-    return Landed(lines.withColumns({"symbol": symbol, "volume": F.col("volume").try_cast("decimal(25, 6)")}), rejected)
-
+    rows, rejected = _encoding_lines(spark, folder, prefix, logit_prefix, multi_line)
+    return Landed(as_table(rows, "article_encodings"), rejected)
 
-def _written_time() -> Column:
-    """The date and clock time as they are written; a zone offset is dropped and not applied."""
-    return F.regexp_extract("time", r"^\d{4}-\d\d-\d\d(?:[ T][\d:.]+)?", 0).try_cast("timestamp_ntz")
 
+def import_encodings(
+    spark: SparkSession, folder: str, data_dir: str, prefix: str = "emb_", logit_prefix: str = "logit_"
+) -> DataFrame:
+    """Write :func:`encoding_files` into ``data_dir``, replacing the table of an earlier run.
 
-def fund_files(spark: SparkSession, folder: str, field_map: FieldMap | None = None) -> Landed:
-    """The table ``fund_bars``, from price files. ``brk.a_cleaned.csv`` holds the symbol ``BRK.A``."""
-    lines, rejected = _price_lines(spark, folder, field_map)
-    return Landed(_as_table(lines.withColumn("local_date", _written_time()), "fund_bars"), rejected)
-
-
-def bar_files(spark: SparkSession, folder: str, field_map: FieldMap | None = None, zone: str | None = None) -> Landed:
-    """The table ``company_bars``, from price files. A later line, or one in a later path, corrects an earlier one.
-
-    If the vendor writes UTC, name the market's ``zone`` to get its wall-clock times.
+    Returns each record's embedding with its ``width`` and ``n_missing``, the number of its cells without a number.
     """
-    lines, rejected = _price_lines(spark, folder, field_map)
-    bar_time = local_wall_clock(_written_time(), zone) if zone else _written_time()
-    bars = lines.withColumns({"bar_id": F.col("line_id"), "bar_time": bar_time})
-    return Landed(_as_table(bars, "company_bars"), rejected)
-
-
-def quote_files(spark: SparkSession, folder: str, field_map: FieldMap | None = None) -> Landed:
-    """The table ``daily_quotes``, from files of adjusted daily prices."""
-    lines, rejected = _price_lines(spark, folder, field_map)
-    quotes = lines.withColumns({"quote_id": F.col("line_id"), "quote_time": _written_time()})
-    return Landed(_as_table(quotes, "daily_quotes"), rejected)
+    rows, rejected = _encoding_lines(spark, folder, prefix, logit_prefix, multi_line=True)
+    Landed(as_table(rows, "article_encodings"), rejected).store(Outputs(spark, data_dir), "article_encodings")
+    return rows.drop("logits")
 
 
 def _records(path: str, content: bytes) -> Iterator[dict]:
@@ -245,29 +212,29 @@ def speech_files(spark: SparkSession, folder: str) -> Landed:
     An empty cell is null, and cells beyond the header have no name. Any other file gets one row without cells, so
     that the speech jobs report it. A file is one speech with a header of its own, and is parsed by one task.
     """
-    parsed = _files(spark, folder, "*.csv").mapInArrow(_parse_files, SCHEMAS["speech_rows"])
-    others = _other_files(spark, folder, ".csv").select("file_path", F.lit(1).alias("row_no"))
-    return Landed(parsed.unionByName(others, allowMissingColumns=True), no_rows(spark, _REJECTED))
+    parsed = listed_files(spark, folder, "*.csv").mapInArrow(_parse_files, SCHEMAS["speech_rows"])
+    others = other_files(spark, folder, ".csv").select("file_path", F.lit(1).alias("row_no"))
+    return Landed(parsed.unionByName(others, allowMissingColumns=True), no_rows(spark, REJECTED))
 
 
 def _payloads(spark: SparkSession, folder: str, ending: str, table: str, known: Mapping[str, Column]) -> Landed:
     """Each file's text and the UTC time it was written, numbered in that order."""
     written = F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
-    files = _files(spark, folder, f"*{ending}").select(
+    files = listed_files(spark, folder, f"*{ending}").select(
         "file_path", written.alias("fetched_at"), F.col("content").cast("string").alias("payload")
     )
     numbered = number_rows(files, ["fetched_at", "file_path"], StructType.fromDDL(SCHEMAS[table]).names[0])
-    return Landed(_as_table(numbered.withColumns(known), table), _other_files(spark, folder, ending))
+    return Landed(as_table(numbered.withColumns(known), table), other_files(spark, folder, ending))
 
 
 def download_files(spark: SparkSession, folder: str) -> Landed:
     """The table ``price_downloads``, from vendor answers saved as ``<symbol>.csv`` in any subfolders."""
-    return _payloads(spark, folder, ".csv", "price_downloads", {"symbol": _from_file_name(r"^(.*)\.csv$")})
+    return _payloads(spark, folder, ".csv", "price_downloads", {"symbol": from_file_name(r"^(.*)\.csv$")})
 
 
 def response_files(spark: SparkSession, folder: str) -> Landed:
     """The table ``news_responses``, from search answers saved as JSON files whose names start with the language."""
-    known = {"lang": _from_file_name("^([a-z]*)"), "status_code": F.lit(200)}
+    known = {"lang": from_file_name("^([a-z]*)"), "status_code": F.lit(200)}
     return _payloads(spark, folder, ".json", "news_responses", known)
 
 
