@@ -65,3 +65,10 @@ def test_dropping_leaves_one_whole_row_per_text(spark):
     rows = [row[:2] for row in kept.collect()]
     assert set(rows) <= set(ODD_ROWS)
     assert ordered(row[::4] for row in expected(rows)) == ordered({row[::4] for row in expected(ODD_ROWS) if row[3]})
+
+
+def test_a_unique_text_stays_although_it_shares_its_id_with_a_copy(spark):
+    rows = [(1, "a"), (2, "a"), (2, "b"), (None, "a"), (None, "c"), (None, "c"), (3, "d")]
+    with settings(spark, AS_IF_HUGE):
+        kept = drop_exact_duplicates(spark.createDataFrame(rows, "key int, body string"), "key", "body").collect()
+    assert sorted(row[::-1] for row in kept) == [("a", 1), ("b", 2), ("c", None), ("d", 3)]

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerpress.functions.columns import named
-from tickerpress.llm.staging import stage
+from tickerpress.llm.staging import join_side, sift, stage
 from tickerpress.llm.tables import constant, unused_name
 from tickerpress.scratch import new_folder
 from tickerpress.session import compute_partitions
@@ -198,10 +198,15 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One unchanged row per distinct text: the one that :func:`exact_duplicates` keeps, or any one of a tie."""
-    index, _ = HashIndex(docs.sparkSession).insert(docs, None, id_col, text_col)
-    name = unused_name(docs, "identity")
-    own = F.struct(named(id_col).cast("bigint").alias("keep_id"), _digest(single_spaced(text_col)).alias("digest"))
+    """One unchanged row per distinct text: the one that :func:`exact_duplicates` keeps, or any one of a tie.
+
+    Rows for which the index has found no copy stay where they lie, and are not shuffled again.
+    """
+    doc_id, name = named(id_col).cast("bigint"), unused_name(docs, "identity")
+    index, outcomes = HashIndex(docs.sparkSession).insert(docs.select(doc_id, named(text_col)).toDF("doc_id", "text"))
+    copied = join_side(outcomes.where(F.col("group_size") > 1).select("doc_id"))
+    contested, unique = sift(docs, doc_id, copied, "doc_id")
+    own = F.struct(doc_id.alias("keep_id"), _digest(single_spaced(text_col)).alias("digest"))
     keepers = index.entries().select(F.struct("keep_id", "digest").alias(name))
-    kept = docs.withColumn(name, own).dropDuplicates([name]).join(keepers.hint("merge"), name, "left_semi")
-    return kept.select(*map(named, docs.columns))
+    kept = contested.withColumn(name, own).dropDuplicates([name]).join(keepers.hint("merge"), name, "left_semi")
+    return unique.union(kept.select(*map(named, docs.columns)))

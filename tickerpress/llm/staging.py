@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerpress.llm.tables import unused_name
 from tickerpress.operators.joins import Lookup
 from tickerpress.scratch import materialize, materialize_and_measure
 from tickerpress.session import with_setting
@@ -34,20 +35,33 @@ def join_side(df: DataFrame, **aggregates: Column) -> Lookup:
         return Lookup(df, (), rows=F.count("*"), **aggregates)
 
 
-def fetch(wide: DataFrame, wanted: Lookup, key: str) -> DataFrame:
-    """The rows whose ``key`` is in a :func:`join_side`, without shuffling the others if that can be avoided.
+def sift(wide: DataFrame, key: Column, listed: Lookup, listed_key: str) -> tuple[DataFrame, DataFrame]:
+    """Part rows, without a shuffle, into those whose ``key`` may be in a :func:`join_side` and those whose key is not.
 
-    Keys that are too many to broadcast are first tested against a Bloom filter of at most a million 64-bit words. Only
-    beyond about 30 million keys, when that filter would pass most rows, are all of them shuffled.
+    Rows of equal keys, null included, stay together; both keys must have the same type. The test is a Bloom filter of
+    at most a million 64-bit words. Beyond about 30 million keys it would pass most rows, so all count as possible.
     """
-    keys = wanted.measured["rows"]
-    if not wanted.fits_broadcast and keys <= _MAX_FILTER_WORDS * _MOST_KEYS_PER_WORD:
-        hashed = F.xxhash64(key)
-        word = F.pmod(F.shiftright(hashed, 18), min(keys // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS))
+    keys = listed.measured["rows"]
+    if keys > _MAX_FILTER_WORDS * _MOST_KEYS_PER_WORD:
+        return wide, wide.limit(0)
+
+    def word_and_mask(value: Column) -> tuple[Column, Column]:
+        hashed = F.xxhash64(value)
         places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
         first, second, third = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
-        mask = first.bitwiseOR(second).bitwiseOR(third)
-        bits = wanted.table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-        may_be_wanted = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-        wide = wide.join(F.broadcast(bits), may_be_wanted, "left_semi")
-    return wide.join(wanted.hinted, key, "left_semi")
+        words = min(keys // _KEYS_PER_WORD + 1, _MAX_FILTER_WORDS)
+        return F.pmod(F.shiftright(hashed, 18), words), first.bitwiseOR(second).bitwiseOR(third)
+
+    word, mask = word_and_mask(F.col(listed_key))
+    bloom = listed.table.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    name = unused_name(wide, "bloom")
+    packed = F.broadcast(bloom.select(F.struct("word", "bits").alias(name)))
+    word, mask = word_and_mask(key)
+    passes = (word == F.col(name).word) & (F.col(name).bits.bitwiseAND(mask) == mask)
+    return wide.join(packed, passes, "left_semi"), wide.join(packed, passes, "left_anti")
+
+
+def fetch(wide: DataFrame, wanted: Lookup, key: str) -> DataFrame:
+    """The rows whose ``key`` is in a :func:`join_side`. If that is too large to broadcast, they are sifted first."""
+    possible = wide if wanted.fits_broadcast else sift(wide, F.col(key), wanted, key)[0]
+    return possible.join(wanted.hinted, key, "left_semi")
