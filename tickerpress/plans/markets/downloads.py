@@ -1,7 +1,6 @@
 """Hourly bars from the vendors' downloads, in long and in wide form."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickerpress.concurrency import together
 from tickerpress.functions.times import parse_time_block, time_block
