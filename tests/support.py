@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -201,3 +202,20 @@ def jobs_started(spark: SparkSession) -> Iterator[Callable[[], int]]:
     scheduler = spark.sparkContext._jsc.sc().dagScheduler()
     before = scheduler.numTotalJobs()
     yield lambda: scheduler.numTotalJobs() - before
+
+
+@contextmanager
+def shuffled_join_groups(spark: SparkSession) -> Iterator[list[int]]:
+    """For each join made within the block whose right side is not broadcast, the most left rows that share a key."""
+    largest, frame_type = [], type(spark.range(1))
+    join = frame_type.join
+
+    def record(left, right, on=None, how=None):
+        keys = [on] if isinstance(on, str) else on
+        if isinstance(keys, list) and "strategy=merge" in right._jdf.queryExecution().analyzed().simpleString(1):
+            largest.append(left.groupBy(*keys).agg(F.count("*").alias("n")).agg(F.max("n")).first()[0] or 0)
+        return join(left, right, on, how)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "join", record)
+        yield largest

@@ -52,17 +52,19 @@ class Lookup:
         """The table for a plain join, by broadcast only if it fits. That is enough for rows without hot keys."""
         return self.table.hint("broadcast" if self.fits_broadcast else "merge")
 
-    def join_to(self, rows: DataFrame, how: str = "inner", sized_like: DataFrame | None = None) -> DataFrame:
+    def join_to(
+        self, rows: DataFrame, how: str = "inner", sized_like: DataFrame | None = None, count: Column | None = None
+    ) -> DataFrame:
         """Join ``rows`` (the left side) with the table: by broadcast if it fits, else with hot keys salted.
 
-        Hot keys are found in ``sized_like`` if it is given, which spares a second pass over costly rows. Those of a
-        stream cannot be counted in advance.
+        Hot keys are found in ``sized_like``, or by the table's own ``count`` of each key's rows, if either is given.
+        That spares a second pass over costly rows. The keys of a stream cannot be counted in advance.
         """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"A lookup cannot be joined as {how!r}.")
         if self.fits_broadcast or rows.isStreaming:
             return rows.join(self.hinted, self.keys, how)
-        dealt, copied = salt_hot_keys(rows, self.table, self.keys, sized_like)
+        dealt, copied = salt_hot_keys(rows, self.table, self.keys, sized_like, count)
         return dealt.join(copied.hint("merge"), [*self.keys, SALT], how).drop(SALT)
 
 

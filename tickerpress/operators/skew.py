@@ -1,10 +1,12 @@
 """Splitting hot keys, such as a crowded news block or a paywall notice, over several tasks."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerpress.functions.columns import named
 from tickerpress.scratch import materialize_and_measure
 from tickerpress.session import max_group_rows
 
@@ -14,18 +16,32 @@ SALT = "_salt"
 _MAX_HOT_KEYS = 100_000
 
 
+def _content_hash(rows: DataFrame) -> Column:
+    """A hash of all columns that Spark can hash, which it cannot if they hold maps or variants."""
+    hashable = [field.name for field in rows.schema if not re.search(r"map<|variant", field.dataType.simpleString())]
+    return F.xxhash64(*map(named, hashable))
+
+
 def salt_hot_keys(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str], sized_like: DataFrame | None = None
+    rows: DataFrame,
+    partners: DataFrame,
+    keys: Sequence[str],
+    sized_like: DataFrame | None = None,
+    count: Column | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Add the column :data:`SALT` to both sides, so that no value of keys and salt holds too many ``rows``.
 
     A hot key's rows are dealt out by a hash of their content, which a retried task repeats exactly. Its ``partners``
     are copied to every salt. Other keys get salt 0 and are not copied. Keys are counted in an extra pass over
-    ``rows``, or over ``sized_like``, a cheaper table with about the same keys. The counts only affect the balance.
+    ``rows``, or over ``sized_like``, a cheaper table with about the same keys. Neither is needed if a ``count`` of the
+    partners says for how many rows each stands. The counts only affect the balance.
     """
     limit = max_group_rows(rows.sparkSession)
-    key_hash = F.xxhash64(*keys)
-    sizes = (rows if sized_like is None else sized_like).groupBy(key_hash.alias("_key_hash")).count()
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema.toNullable()[key].dataType) for key in keys))
+    if count is None:
+        sizes = (rows if sized_like is None else sized_like).groupBy(key_hash.alias("_key_hash")).count()
+    else:
+        sizes = partners.where(count > limit).groupBy(key_hash.alias("_key_hash")).agg(F.sum(count).alias("count"))
     crowded, found = materialize_and_measure(sizes.where(F.col("count") > limit), rows=F.sum("count"))
     if not found["rows"]:
         unsalted = F.lit(0).cast("bigint")
@@ -34,10 +50,9 @@ def salt_hot_keys(
     hot = crowded.where(F.col("count") > limit).select("_key_hash", F.ceil(F.col("count") / limit).alias("_salts"))
 
     def with_salts(df: DataFrame) -> DataFrame:
-        as_in_rows = [F.col(key).cast(rows.schema[key].dataType) for key in keys]
-        return df.withColumn("_key_hash", F.xxhash64(*as_in_rows)).join(F.broadcast(hot), "_key_hash", "left")
+        return df.withColumn("_key_hash", key_hash).join(F.broadcast(hot), "_key_hash", "left")
 
     salts = F.coalesce("_salts", F.lit(1))
-    dealt = with_salts(rows).withColumn(SALT, F.pmod(F.xxhash64(*rows.columns), salts))
+    dealt = with_salts(rows).withColumn(SALT, F.pmod(_content_hash(rows), salts))
     copied = with_salts(partners).withColumn(SALT, F.explode(F.sequence(F.lit(0).cast("bigint"), salts - 1)))
     return dealt.drop("_key_hash", "_salts"), copied.drop("_key_hash", "_salts")
