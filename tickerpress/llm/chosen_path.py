@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tickerpress.functions.columns import named
 from tickerpress.llm.ragged import bytes_of, matrix_rows
 from tickerpress.llm.set_links import class_members, first_reachable, link_similar_sets, member_lists, set_digests
-from tickerpress.llm.staging import join_side, stage
+from tickerpress.llm.staging import join_side, sift, stage
 from tickerpress.llm.tables import text_of, unused_name
 from tickerpress.llm.tasks import map_slices
 from tickerpress.llm.words import GOLDEN, scramble, shingle_sets
@@ -124,9 +124,10 @@ def _grow_trees(sketches: DataFrame, total: int, settings: ChosenPath) -> DataFr
             .where(F.col("population") > 1)
             .withColumn("open", (F.col("population") > settings.leaf_size) & shrinking)
             .drop("before"),
+            "node",
             open=F.count_if("open"),
         )
-        placed = stage(children.drop("before").join(nodes.hinted, "node"))
+        placed = stage(nodes.join_to(children.drop("before"), count=F.col("population")))
         levels.append(placed.where(~F.col("open")))
         if not nodes.measured["open"]:
             return reduce(DataFrame.unionByName, levels)
@@ -191,7 +192,12 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, settings: ChosenPath = ChosenPath(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The rows that :func:`near_duplicates` keeps, with all their columns."""
+    """The rows that :func:`near_duplicates` keeps, with all their columns.
+
+    If the ids to drop are too many to broadcast, only the rows that may be among them are shuffled.
+    """
     _, roots = _join(docs, settings, id_col, text_col)
-    dropped = unused_name(docs, "dropped")
-    return docs.join(roots.hinted.select(F.col("id").alias(dropped)), named(id_col) == F.col(dropped), "left_anti")
+    doc_id, name = named(id_col).cast("bigint"), unused_name(docs, "dropped")
+    contested, clear = (docs, docs.limit(0)) if roots.fits_broadcast else sift(docs, doc_id, roots, "id")
+    dropped = roots.hinted.select(F.col("id").alias(name))
+    return contested.join(dropped, doc_id == F.col(name), "left_anti").union(clear)

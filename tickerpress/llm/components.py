@@ -10,7 +10,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Turn links ``(id, root)``, each with ``root < id``, into one link from every id to its component's smallest.
 
     That smallest id has no row of its own. Each step only aggregates and joins, so no neighbourhood is ever gathered,
-    and the links never become more.
+    a hub's links are spread over tasks, and the links never become more.
     """
     while True:
         links = stage(links.distinct())
@@ -19,20 +19,22 @@ def connected_components(links: DataFrame) -> DataFrame:
             ends.groupBy(F.col("id").alias("node"))
             .agg(F.min("root").alias("lowest"), F.count("*").alias("degree"))
             .where((F.col("lowest") < F.col("node")) & (F.col("degree") > 1))
-            .select(F.col("node").alias("root"), "lowest")
+            .select(F.col("node").alias("root"), "lowest"),
+            "root",
         )
         if lowest.is_empty:
             return links
         # Large star: every node hands its greater neighbours to its lowest one.
-        raised = links.join(lowest.hinted, "root", "left").select("id", F.coalesce("lowest", "root").alias("root"))
+        raised = lowest.join_to(links, "left").select("id", F.coalesce("lowest", "root").alias("root"))
         # Small star: every node links itself and its lesser neighbours to the lowest of them.
         forks = join_side(
             raised.groupBy("id")
             .agg(F.min("root").alias("lowest"), F.max("root").alias("highest"))
             .where(F.col("lowest") < F.col("highest"))
-            .drop("highest")
+            .drop("highest"),
+            "id",
         )
-        links = raised.join(forks.hinted, "id", "left").select(
+        links = forks.join_to(raised, "left", sized_like=links).select(
             F.when(F.col("root") > F.col("lowest"), F.col("root")).otherwise(F.col("id")).alias("id"),
             F.coalesce("lowest", "root").alias("root"),
         )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tickerpress.functions.columns import named
 from tickerpress.llm.staging import join_side, sift, stage
 from tickerpress.llm.tables import constant, unused_name
+from tickerpress.operators.skew import SALT, salt_hot_keys
 from tickerpress.scratch import new_folder
 from tickerpress.session import compute_partitions
 from tickerpress.sources.filesystem import publish_text, read_text
@@ -177,7 +178,8 @@ class HashIndex:
         publish_text(self.spark, f"{folder}/{_DIRECTORY_FILE}", json.dumps(layout))
 
         # The owners have compared the bytes, so a digest is enough to find a document's place in its key's chain.
-        found = probes.join(grown.entries().hint("merge"), ["key", "digest"])
+        dealt, copied = salt_hot_keys(probes.drop("size"), grown.entries(), ["key"], count=F.col("group_size"))
+        found = dealt.join(copied.hint("merge"), ["key", "digest", SALT])
         return grown, found.select(
             F.col("id").alias(id_col),
             "keep_id",

@@ -9,7 +9,7 @@ from tickerpress.llm.exact_dedup import exact_duplicates
 from tickerpress.llm.language import identify_language, train_language_model
 from tickerpress.llm.licenses import scan_licenses, train_license_model
 from tickerpress.llm.line_dedup import dedup_lines
-from tickerpress.llm.mixing import cyclic_weights, mix_sources, repetition_rates, source_sizes, word_total
+from tickerpress.llm.mixing import cyclic_weights, mix_sources, repetition_rates, source_key, source_sizes, word_total
 from tickerpress.llm.quality import score_quality, train_quality_model
 from tickerpress.llm.spot_signatures import matching_documents
 from tickerpress.llm.staging import join_side, stage
@@ -62,17 +62,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load_documents(spark, data_dir, "doc_id", "text", "source")
     sized = stage(docs.select("doc_id", "source", word_total().alias("size")))
     rates = repetition_rates(cyclic_weights(source_sizes(sized, F.col("size"))))
-    row, source = F.struct("doc_id", "source", "size").alias("row"), F.struct("source").alias("of_source")
+    row = F.struct("doc_id", "source", "size").alias("row")
     mixed = mix_sources(sized, rates, copy_col="copy")
     copies = join_side(mixed.groupBy(row).agg(F.max("copy").alias("copies")))
-    targets = join_side(rates.select(source, "source_size", "target"))
+    targets = join_side(rates.select(source_key(), "source_size", "target"), "source_key")
     taken = F.col("size") * F.coalesce("copies", F.lit(0))
-    return (
-        sized.select("*", row, source)
-        .join(copies.hinted, "row", "left")
-        .join(targets.hinted, "of_source")
-        .select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source")
-    )
+    keyed = sized.select("*", row, source_key())
+    report = targets.join_to(keyed.join(copies.hinted, "row", "left"), sized_like=keyed)
+    return report.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source")
 
 
 def token_count_report(

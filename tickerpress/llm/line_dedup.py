@@ -96,9 +96,10 @@ def _short_pieces(suspects: DataFrame, max_edits: int) -> DataFrame:
     while True:
         for _ in range(steps):
             pieces = _move_block_into_key(pieces, max_edits)
-        keys = pieces.groupBy("key").agg((F.min(owner) != F.max(owner)).alias("shared"))
-        shared = join_side(keys.where("shared").select("key"))
-        pieces, measured = stage_and_measure(pieces.join(shared.hinted, "key", "left_semi"), longest=F.max("shorter"))
+        keys = pieces.groupBy("key").agg((F.min(owner) != F.max(owner)).alias("shared"), F.count("*").alias("count"))
+        shared = join_side(keys.where("shared").drop("shared"), "key")
+        paired = shared.join_to(pieces, "left_semi", count=F.col("count"))
+        pieces, measured = stage_and_measure(paired, longest=F.max("shorter"))
         if (measured["longest"] or 0) <= _SHORT_PIECE:
             return pieces
 
@@ -117,17 +118,18 @@ def _variants(pieces: DataFrame, max_edits: int) -> DataFrame:
 def _near_repeats(lines: DataFrame, firsts: DataFrame, max_edits: int) -> DataFrame:
     """The places of the distinct lines that lie within ``max_edits`` of an earlier one, some more than once."""
     blocks = firsts.select("place", F.explode(F.array_distinct("keys")).alias("key"))
-    shared = join_side(blocks.groupBy("key").count().where(F.col("count") > 1).select("key"))
-    places = join_side(fetch(blocks, shared, "key").select("place").distinct())
+    shared = join_side(blocks.groupBy("key").count().where(F.col("count") > 1), "key")
+    places = join_side(fetch(blocks, shared, "key", F.col("count")).select("place").distinct())
     suspects = join_side(fetch(lines, places, "place").select("place", "line"))
 
     # Lines that reach a variant by the same route differ only in the deleted characters, so the earliest stands for
     # them all. A variant has few routes, however many lines share it, and the join forms no other pairs.
     variants = _variants(_short_pieces(suspects.table, max_edits), max_edits)
-    earliest = variants.groupBy("key", "route").agg(F.min(F.struct("place", "piece")).alias("earlier")).drop("route")
+    summary = F.min(F.struct("place", "piece")).alias("earlier"), F.count("*").alias("count")
+    earliest = join_side(variants.groupBy("key", "route").agg(*summary).drop("route"), "key")
     within_bound = partial(F.levenshtein, threshold=max_edits)
     pairs = (
-        variants.join(join_side(earliest).hinted, "key")
+        earliest.join_to(variants, count=F.col("count"))
         .where((F.col("earlier.place") < F.col("place")) & (within_bound("piece", "earlier.piece") >= 0))
         .select("place", F.col("earlier.place").alias("earlier"))
     )

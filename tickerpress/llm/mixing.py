@@ -1,7 +1,8 @@
 """Mixing sources to target weights, in DataFrame operations only.
 
 Sizes are summed per source, each source's target becomes a repetition rate, and documents are repeated where they lie.
-The table of sources is never collected, so a source may be as fine as a web host.
+The table of sources is never collected, so a source may be as fine as a web host. If it is then too large to
+broadcast, documents are shuffled to their rates, and those of a hot source are spread over tasks.
 """
 
 from collections.abc import Mapping, Sequence
@@ -20,6 +21,11 @@ def word_total(text_col: str = "text") -> Column:
     return F.coalesce(F.regexp_count(named(text_col), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
 
 
+def source_key(source_col: str = "source") -> Column:
+    """A source as the join key ``source_key``, under which null equals null."""
+    return F.struct(named(source_col).alias("source")).alias("source_key")
+
+
 def source_sizes(docs: DataFrame, size: Column, source_col: str = "source") -> DataFrame:
     """Per ``source``, the sum of a size such as words or tokens. Null is a source of its own, and a null size is 0."""
     total = F.coalesce(F.sum(size), F.lit(0)).alias("source_size")
@@ -77,11 +83,11 @@ def mix_sources(
     an id draws by its content. Rows keep their columns; ``copy_col``, if named, numbers a row's copies from 1 in place
     of any column of that name. Rows of a source that ``rates`` lacks are left out, and an empty table stays empty.
     """
-    name = unused_name(docs, "_source_rate")
-    plan = join_side(rates.select(F.struct("source", "rate").alias(name)))
+    plan = join_side(rates.select(source_key(), "rate"), "source_key")
     identity = F.coalesce(named(id_col).cast("string"), F.struct(*map(named, docs.columns)).cast("string"))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), identity), 11) / 2**53
-    rate = F.col(name).rate
-    copies = (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int")
-    planned = docs.join(plan.hinted, named(source_col).eqNullSafe(F.col(name).source))
-    return planned.withColumn(copy_col or name, F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies)))).drop(name)
+    rate, name = F.col("rate"), unused_name(docs, "_copy_number")
+    copies = (F.floor(rate) + (F.col("draw") < rate - F.floor(rate)).cast("int")).cast("int")
+    planned = plan.join_to(docs.select(source_key(source_col), draw.alias("draw"), F.struct("*").alias("row")))
+    mixed = planned.select("row.*", F.explode(F.when(copies > 0, F.sequence(F.lit(1), copies))).alias(name))
+    return mixed.withColumn(copy_col or name, F.col(name)).drop(name)

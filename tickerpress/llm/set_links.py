@@ -109,7 +109,8 @@ def _dealt(parts: Column) -> Column:
 
 def _own_tiles(groups: DataFrame, large: Lookup) -> DataFrame:
     """One tile per part of a group. The group's first member joins each of them, and so ties copies together."""
-    tiles = groups.join(large.hinted, "anchor", "left").withColumn("tile", _dealt(F.coalesce("parts", F.lit(1))))
+    sized = large.join_to(groups, "left", count=F.col("members"))
+    tiles = sized.withColumn("tile", _dealt(F.coalesce("parts", F.lit(1))))
     tile = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     anchors = large.table.select("anchor", F.col("anchor").alias("id"), tile.alias("tile"))
     return tiles.select(*anchors.columns).unionByName(anchors).withColumn("label", F.col("id"))
@@ -121,8 +122,8 @@ def _divided_groups(groups: DataFrame, roots: Lookup) -> tuple[DataFrame, int]:
     classes = labelled.groupBy("anchor", "label").agg(F.sum("load").alias("load"))
     main, rest = F.max(F.struct("load", "label")).label, F.sum("load") - F.max("load")
     mains = classes.groupBy("anchor").agg(main.alias("main"), rest.alias("rest"))
-    divided = join_side(mains.where(F.col("rest") > 0), most=F.max("rest"))
-    members = labelled.join(divided.hinted, "anchor").withColumn("outside", F.col("label") != F.col("main"))
+    divided = join_side(mains.where(F.col("rest") > 0), "anchor", most=F.max("rest"))
+    members = divided.join_to(labelled).withColumn("outside", F.col("label") != F.col("main"))
     return members, divided.measured["most"] or 0
 
 
@@ -160,7 +161,7 @@ def _hopeful_members(members: DataFrame, items: Lookup, to_sets: ToSets, thresho
     greatest = F.max(margin).alias("best"), F.max(F.when(outside, margin)).alias("best_outside")
     best = members.groupBy("anchor").agg(*greatest)
     hopeful = margin + F.when(outside, F.col("best")).otherwise(F.col("best_outside")) >= 0
-    return stage(members.join(join_side(best).hinted, "anchor").where(hopeful).withColumn("fringe", margin < 0))
+    return stage(join_side(best, "anchor").join_to(members).where(hopeful).withColumn("fringe", margin < 0))
 
 
 def _outsider_tiles(members: DataFrame) -> DataFrame:
@@ -168,10 +169,10 @@ def _outsider_tiles(members: DataFrame) -> DataFrame:
     kind = F.when(~F.col("outside"), _MAIN).when(F.col("fringe"), _FRINGE).otherwise(_OUTSIDE)
     kinds = [_MAIN, _FRINGE, _OUTSIDE]
     counts = F.array(*(F.ceil(F.sum(F.when(kind == each, F.col("load"))) / _PART_ELEMENTS) for each in kinds))
-    parts = join_side(members.groupBy("anchor").agg(counts.alias("parts")))
+    parts = join_side(members.groupBy("anchor").agg(counts.alias("parts")), "anchor")
     own, other = _dealt(F.get("parts", kind)) * len(kinds) + kind, F.col("other") * len(kinds) + F.col("other_kind")
     return (
-        members.join(parts.hinted, "anchor")
+        parts.join_to(members)
         .withColumn("other_kind", F.explode(F.lit(kinds)))
         .where((kind == _OUTSIDE) | (kind != F.col("other_kind")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.get("parts", F.col("other_kind")) - 1)))
@@ -200,21 +201,22 @@ def link_similar_sets(
         sketches.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"), *carried),
         sets=F.count("*"),
     )
-    originals = distinct.where(F.col("copies") > 1).select("digest", F.col("id").alias("root"))
-    copies = sketches.join(originals.hint("merge"), "digest").where(F.col("id") > F.col("root")).select("id", "root")
+    originals = distinct.where(F.col("copies") > 1).select("digest", F.col("id").alias("root"), "copies")
+    equal = join_side(originals, "digest").join_to(sketches.select("id", "digest"), count=F.col("copies"))
+    copies = equal.where(F.col("id") > F.col("root")).select("id", "root")
 
     load = F.least(F.greatest("size", F.lit(_PART_ELEMENTS // PART_SETS)), F.lit(_PART_ELEMENTS))
     groups = stage(propose(distinct, counted["sets"]).select("anchor", "id", load.alias("load")).distinct())
     suspects = join_side(groups.select("id").distinct())
     items = join_side(fetch(items, suspects, "id").distinct())
-    parts = F.ceil(F.sum("load") / _PART_ELEMENTS).alias("parts")
-    large = join_side(groups.groupBy("anchor").agg(parts).where(F.col("parts") > 1))
+    sizes = F.ceil(F.sum("load") / _PART_ELEMENTS).alias("parts"), F.count("*").alias("members")
+    large = join_side(groups.groupBy("anchor").agg(*sizes).where(F.col("parts") > 1), "anchor")
 
     links = _tile_links(_own_tiles(groups, large), items, to_sets, least)
     roots = join_side(connected_components(links.unionByName(copies)))
     if large.is_empty:
         return roots
-    members, most_outside = _divided_groups(groups.join(large.hinted, "anchor", "left_semi"), roots)
+    members, most_outside = _divided_groups(large.join_to(groups, "left_semi", count=F.col("members")), roots)
     if not most_outside:
         return roots
     if most_outside > _FEW_PARTS * _PART_ELEMENTS:

@@ -119,17 +119,18 @@ def _index_lists(fingerprints: DataFrame, threshold: float) -> DataFrame:
     least = exact_fraction(threshold)
     version = F.hash("digest").alias("version")
     postings = fingerprints.select("id", version, "size", F.explode("item").alias("signature"))
-    shared = join_side(postings.groupBy("signature").count().where(F.col("count") > 1))
+    shared = join_side(postings.groupBy("signature").count().where(F.col("count") > 1), "signature")
     commonest = Window.partitionBy("id", "version").orderBy(F.desc("count"), "signature")
     partition = length_partition(F.col("size"), threshold)
     indexed = stage(
-        postings.join(shared.hinted, "signature")
+        shared.join_to(postings, count=F.col("count"))
         .withColumn("rank", F.row_number().over(commonest).cast("bigint"))
         .where(F.col("rank") * least.denominator >= F.col("size") * least.numerator)
         .select("id", "size", "signature", F.explode(F.array(partition, partition + 1)).alias("partition"))
     )
     lists = indexed.groupBy("signature", "partition").agg(F.min("id").alias("anchor"), F.count("*").alias("members"))
-    return indexed.join(join_side(lists.where(F.col("members") > 1)).hinted, ["signature", "partition"])
+    filled = join_side(lists.where(F.col("members") > 1), "signature", "partition")
+    return filled.join_to(indexed, count=F.col("members"))
 
 
 def matching_documents(

@@ -25,14 +25,14 @@ def stage_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, d
         return materialize_and_measure(df, **aggregates)
 
 
-def join_side(df: DataFrame, **aggregates: Column) -> Lookup:
-    """Stage the right side of many-to-one joins, and measure its ``rows`` and the named aggregates.
+def join_side(df: DataFrame, *keys: str, **aggregates: Column) -> Lookup:
+    """Stage the right side of many-to-one joins on ``keys``, and measure its ``rows`` and the named aggregates.
 
-    Its ``hinted`` form is broadcast only if the measured size fits the session's threshold. Otherwise both sides are
-    plainly shuffled into a sort-merge join, the shape in which adaptive execution splits a hot key over several tasks.
+    It is broadcast only if the measured size fits the session's threshold. Otherwise both sides are shuffled:
+    ``join_to`` then salts the hot keys, and the ``hinted`` form serves joins on ids, where there are none.
     """
     with with_setting(df.sparkSession, _RELEASE_SHUFFLES, "true"):
-        return Lookup(df, (), rows=F.count("*"), **aggregates)
+        return Lookup(df, keys, rows=F.count("*"), **aggregates)
 
 
 def sift(wide: DataFrame, key: Column, listed: Lookup, listed_key: str) -> tuple[DataFrame, DataFrame]:
@@ -61,7 +61,12 @@ def sift(wide: DataFrame, key: Column, listed: Lookup, listed_key: str) -> tuple
     return wide.join(packed, passes, "left_semi"), wide.join(packed, passes, "left_anti")
 
 
-def fetch(wide: DataFrame, wanted: Lookup, key: str) -> DataFrame:
-    """The rows whose ``key`` is in a :func:`join_side`. If that is too large to broadcast, they are sifted first."""
+def fetch(wide: DataFrame, wanted: Lookup, key: str, count: Column | None = None) -> DataFrame:
+    """The rows whose ``key`` is in a :func:`join_side`. If that is too large to broadcast, they are sifted first.
+
+    Where many rows may share a key, the side's ``count`` of them tells which keys to salt.
+    """
     possible = wide if wanted.fits_broadcast else sift(wide, F.col(key), wanted, key)[0]
-    return possible.join(wanted.hinted, key, "left_semi")
+    if count is None:
+        return possible.join(wanted.hinted, key, "left_semi")
+    return wanted.join_to(possible, "left_semi", count=count)
