@@ -15,3 +15,8 @@ def test_chains_hubs_and_random_links(spark):
     table = spark.createDataFrame([(max(link), min(link)) for link in links], "id bigint, root bigint")
     expected = sorted((member, root) for member, root in smallest_reachable(links).items() if member != root)
     assert tuples(connected_components(table)) == expected
+
+
+def test_a_long_chain_takes_many_rounds_without_slowing_the_planner(spark):
+    roots = connected_components(spark.range(1, 5000).selectExpr("id", "id - 1 AS root"))
+    assert tuples(roots) == [(number, 0) for number in range(1, 5000)]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tickerpress.functions.columns import named
 from tickerpress.llm.ragged import bytes_of, matrix_rows
 from tickerpress.llm.set_links import class_members, first_reachable, link_similar_sets, member_lists, set_digests
-from tickerpress.llm.staging import join_side, sift, stage
+from tickerpress.llm.staging import join_side, sift, stage, stage_round
 from tickerpress.llm.tables import text_of, unused_name
 from tickerpress.llm.tasks import map_slices
 from tickerpress.llm.words import GOLDEN, scramble, shingle_sets
@@ -131,7 +131,7 @@ def _grow_trees(sketches: DataFrame, total: int, settings: ChosenPath) -> DataFr
         levels.append(placed.where(~F.col("open")))
         if not nodes.measured["open"]:
             return reduce(DataFrame.unionByName, levels)
-        members = stage(placed.where("open").join(tokens.hint("merge"), "id"))
+        members = stage_round(placed.where("open").join(tokens.hint("merge"), "id"))
         tokens = members.select("id", "tokens").distinct()
 
 

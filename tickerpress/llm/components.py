@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerpress.llm.staging import join_side, stage
+from tickerpress.llm.staging import join_side, stage_round
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,7 +13,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     a hub's links are spread over tasks, and the links never become more.
     """
     while True:
-        links = stage(links.distinct())
+        links = stage_round(links.distinct())
         ends = links.unionByName(links.select(F.col("root").alias("id"), F.col("id").alias("root")))
         lowest = join_side(
             ends.groupBy(F.col("id").alias("node"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerpress.functions.columns import named
-from tickerpress.llm.staging import fetch, join_side, stage, stage_and_measure
+from tickerpress.llm.staging import fetch, join_side, stage, stage_round
 from tickerpress.llm.tables import constant, unused_name
 
 # Pieces of at most this many characters emit their variants.
@@ -98,9 +98,8 @@ def _short_pieces(suspects: DataFrame, max_edits: int) -> DataFrame:
             pieces = _move_block_into_key(pieces, max_edits)
         keys = pieces.groupBy("key").agg((F.min(owner) != F.max(owner)).alias("shared"), F.count("*").alias("count"))
         shared = join_side(keys.where("shared").drop("shared"), "key")
-        paired = shared.join_to(pieces, "left_semi", count=F.col("count"))
-        pieces, measured = stage_and_measure(paired, longest=F.max("shorter"))
-        if (measured["longest"] or 0) <= _SHORT_PIECE:
+        pieces = stage_round(shared.join_to(pieces, "left_semi", count=F.col("count")))
+        if (pieces.agg(F.max("shorter")).first()[0] or 0) <= _SHORT_PIECE:
             return pieces
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickerpress.llm.tables import unused_name
 from tickerpress.operators.joins import Lookup
-from tickerpress.scratch import materialize, materialize_and_measure
+from tickerpress.scratch import materialize, materialize_and_measure, new_folder
 from tickerpress.session import with_setting
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -25,6 +25,19 @@ def stage_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, d
         return materialize_and_measure(df, **aggregates)
 
 
+def stage_round(df: DataFrame) -> DataFrame:
+    """Like :func:`stage`, for what a loop hands to its next round, as a table in the shared checkpoint folder.
+
+    A checkpoint inherits its plan's size estimate, and every join multiplies two such estimates. Their digits would
+    grow exponentially with the rounds, until planning never ends. A written table has its true size.
+    """
+    spark = df.sparkSession
+    folder = new_folder(spark, "round")
+    with with_setting(spark, _RELEASE_SHUFFLES, "true"):
+        df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def join_side(df: DataFrame, *keys: str, **aggregates: Column) -> Lookup:
     """Stage the right side of many-to-one joins on ``keys``, and measure its ``rows`` and the named aggregates.
 
