@@ -86,6 +86,18 @@ def test_pages_from_one_template_are_not_compared_with_each_other(spark, tile_si
     assert sum(tile_sizes) < 50 * len(rows)
 
 
+@pytest.mark.parametrize("bridged", [False, True])
+def test_two_crowds_just_under_the_threshold_are_not_compared_with_each_other(spark, tile_sizes, bridged):
+    """The crowds have a similarity of 0.74. The two shortened pages, one of each crowd, have exactly 0.8."""
+    rng = random.Random(5)
+    template, endings = prose(rng, 124), [[f"{side}{place}" for place in range(20)] for side in "ab"]
+    rows = [(number, " ".join([template, *endings[number % 2], str(number)])) for number in range(1500)]
+    rows += [(9000 + side, " ".join([template, *endings[side][:15]])) for side in (0, 1)] * bridged
+    result = near_duplicates(documents(spark, rows), ChosenPath(leaf_size=50))
+    assert {row.component_id for row in result.collect()} == ({0} if bridged else {0, 1})
+    assert sum(tile_sizes) < 6 * len(rows)
+
+
 def test_pairs_exactly_at_the_threshold_are_found_with_the_stated_recall(spark):
     def text(pair: int, words: int) -> str:
         return " ".join(f"{pair}-{place}" for place in range(words))

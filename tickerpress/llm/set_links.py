@@ -3,7 +3,8 @@
 A search proposes groups such that similar sets share one. Here each group is compared on its full sets, in tiles of
 bounded size, and a tile returns one link per member rather than its pairs. A group of any size costs linear work if
 its members really are copies of each other. Those that stay outside its main class meet all others with which a link
-is still possible. If they are many, as with pages from one template, their private elements first rule out most pairs.
+is still possible. If they are many, as with pages from one template or a second crowd of copies, the elements that are
+private to each class first rule out most pairs.
 """
 
 from collections.abc import Callable, Iterator
@@ -128,10 +129,10 @@ def _divided_groups(groups: DataFrame, roots: Lookup) -> tuple[DataFrame, int]:
 
 
 def _margins(items: DataFrame, to_sets: ToSets, threshold: Fraction) -> DataFrame:
-    """Per id, a ``margin`` such that two sets can be similar only if their margins add up to 0 or more.
+    """Per id, a ``margin`` such that sets of two classes can be similar only if their margins add up to 0 or more.
 
-    A private element, which no other set has, only enlarges unions. With the threshold t, the margin is proportional
-    to ``(1 - t) * shared - 2 * t * private``.
+    A private element, which no set with another ``label`` has, only enlarges their unions. With the threshold t, the
+    margin is proportional to ``(1 - t) * shared - 2 * t * private``, which is ``(1 + t) * shared - 2 * t * size``.
     """
 
     def elements(column: pa.Array) -> pa.Array:
@@ -139,23 +140,21 @@ def _margins(items: DataFrame, to_sets: ToSets, threshold: Fraction) -> DataFram
         return Ragged(values.view(np.int64), offsets).to_lists()
 
     listed = map_slices(elements, F.col("item"), "array<bigint>").alias("elements")
-    sets = stage(items.select("id", F.xxhash64("item").alias("version"), listed))
-    private = (
-        sets.select("id", "version", F.explode("elements").alias("element"))
-        .groupBy("element")
-        .agg(F.first("id").alias("id"), F.first("version").alias("version"), F.count("*").alias("holders"))
-        .where(F.col("holders") == 1)
-    )
-    gain, loss = threshold.denominator - threshold.numerator, threshold.denominator + threshold.numerator
-    terms = sets.select("id", "version", (gain * F.size("elements").cast("bigint")).alias("term"))
-    terms = terms.union(private.select("id", "version", F.lit(-loss)))
+    sets = stage(items.select("id", "label", F.xxhash64("item").alias("version"), listed))
+    held = sets.select("id", "label", "version", F.explode("elements").alias("element"))
+    spread = held.groupBy("element").agg((F.min("label") != F.max("label")).alias("shared"), F.count("*").alias("sets"))
+    shared = fetch(held, join_side(spread.where("shared").drop("shared"), "element"), "element", F.col("sets"))
+    gain, loss = threshold.denominator + threshold.numerator, 2 * threshold.numerator
+    terms = sets.select("id", "version", (-loss * F.size("elements").cast("bigint")).alias("term"))
+    terms = terms.union(shared.select("id", "version", F.lit(gain)))
     per_version = terms.groupBy("id", "version").agg(F.sum("term").alias("margin"))
     return per_version.groupBy("id").agg(F.max("margin").alias("margin"))
 
 
 def _hopeful_members(members: DataFrame, items: Lookup, to_sets: ToSets, threshold: Fraction) -> DataFrame:
-    """The members whose margin leaves room for a link that is still missing. ``fringe`` ones cannot link each other."""
-    own_items = fetch(items.table, join_side(members.select("id").distinct()), "id")
+    """The members whose margin leaves room for a link that is still missing. No two ``fringe`` ones can add one."""
+    labels = join_side(members.select("id", "label").distinct())
+    own_items = fetch(items.table, labels, "id").join(labels.hinted, "id")
     members = stage(members.join(join_side(_margins(own_items, to_sets, threshold)).hinted, "id"))
     margin, outside = F.col("margin"), F.col("outside")
     greatest = F.max(margin).alias("best"), F.max(F.when(outside, margin)).alias("best_outside")
