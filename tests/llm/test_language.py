@@ -78,7 +78,15 @@ def test_without_labels_nothing_is_identified_and_only_letterless_texts_go(spark
     assert [row.doc_id for row in keep_identified(docs, untrained).collect()] == [1]
 
 
-def test_a_model_beyond_its_size_bound_is_refused(spark, monkeypatch):
+def test_a_model_beyond_its_size_bound_becomes_the_model_of_fewer_buckets(spark, monkeypatch):
     monkeypatch.setattr(language, "_MAX_MODEL_CELLS", 2 << 8)
+    merged, direct = (train_language_model(documents(spark, TRAINING), bits=bits) for bits in (12, 7))
+    assert (merged.bits, merged.languages) == (7, list(SYLLABLES))
+    assert (merged.log_probabilities == direct.log_probabilities).all()
+    assert (merged.log_priors == direct.log_priors).all()
+
+
+def test_a_model_without_room_for_two_buckets_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(language, "_MAX_MODEL_CELLS", 5)
     with pytest.raises(ValueError, match="3 languages"):
         train_language_model(documents(spark, TRAINING), bits=8)

@@ -89,6 +89,17 @@ def _count_grams(batches: Iterator[pa.RecordBatch], longest_gram: int, bits: int
     yield from flush()
 
 
+def _within_bound(totals: DataFrame, languages: int, bits: int) -> tuple[DataFrame, int]:
+    """The counts in as many buckets as the model has room for, and their bits. A bucket is a hash's leading bits."""
+    room = (_MAX_MODEL_CELLS // max(languages, 1)).bit_length() - 1
+    if room >= bits:
+        return totals, bits
+    if room < 1:
+        raise ValueError(f"The labels name {languages} languages, too many for even two buckets each.")
+    merged = F.shiftright("bucket", bits - room).alias("bucket")
+    return totals.groupBy("lang", merged).agg(F.sum("n").alias("n")), room
+
+
 def train_language_model(
     docs: DataFrame,
     text_col: str = "text",
@@ -100,7 +111,8 @@ def train_language_model(
     """Count the n-grams of 1 to ``longest_gram`` characters, in ``2**bits`` buckets, of all labelled texts.
 
     Rows without a language or a letter teach nothing, and repeated rows count each time. With nothing to learn from,
-    the model knows no language. More languages than fit the model's size bound raise a ``ValueError``.
+    the model knows no language. With more languages than fit the model's size bound, 256 by default, neighbouring
+    buckets are merged until they do, which gives the model of fewer ``bits``.
     """
     labelled = docs.select(named(lang_col).cast("string").alias("lang"), text_of(text_col).alias("text"))
     usable = labelled.where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))
@@ -110,8 +122,7 @@ def train_language_model(
         per_task.groupBy("lang", "bucket").agg(F.sum("n").alias("n")),
         languages=F.count_if(F.col("bucket") == _DOCUMENTS),
     )
-    if measured["languages"] << bits > _MAX_MODEL_CELLS:
-        raise ValueError(f"{lang_col} holds {measured['languages']} languages, too many for {bits} bits of buckets.")
+    totals, bits = _within_bound(totals, measured["languages"], bits)
 
     table = totals.toArrow()
     languages = sorted(table["lang"].unique().to_pylist())
