@@ -19,29 +19,48 @@ from tickerpress.sources.outputs import Outputs
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the corpus's languages from its labelled rows; drop texts that are null, letterless or in none of them."""
+    """Learn the corpus's languages from its labelled rows; drop texts that are null, letterless or in none of them.
+
+    Whole texts are judged, however long. A row without ``lang`` teaches nothing but is judged like any other, as are
+    repeated rows and those with other nulls. A text that ties between two languages is not identified, and goes.
+    """
     docs = as_documents(docs)
     return keep_identified(docs, train_language_model(docs))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of texts that differ at most in their white space."""
+    """Keep one row, that with the smallest id, of texts that differ at most in their white space.
+
+    Whole texts are compared, and null equals empty. A null id loses to any other, and of repeated rows or a tie in
+    the id, one stays. Nulls in other columns are carried along.
+    """
     return drop_exact_duplicates(as_documents(docs))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by 80% of their five-word shingles. Rows without an id stay."""
+    """Keep the smallest id of each group linked by 80% of their five-word shingles.
+
+    Whole texts are compared. Null and blank texts, and rows without an id, are linked with nothing and stay. Rows that
+    share an id, repeated ones too, stay or go together. Nulls in other columns are carried along.
+    """
     return drop_near_duplicates(as_documents(docs))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin out documents until the sources weigh 1, 2, 3 in turn. A document's copies share its id."""
+    """Repeat or thin out documents until the sources weigh 1, 2, 3 in turn. A document's copies share its id.
+
+    Null is a source of its own, the last. Null and blank texts have no size but follow their source's rate, and a
+    source without any word goes. Rows that share an id draw alike, and a row without one draws by its content.
+    """
     docs = as_documents(docs)
     return mix_sources(docs, repetition_rates(cyclic_weights(source_sizes(docs, word_total()))))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text with its token ids, their number, and whether they decode to it; null is empty."""
+    """Replace each row's text with its token ids, their number, and whether they decode to it.
+
+    Nothing is truncated, and null and empty texts have no ids. Every row stays, also repeated ones and any with nulls.
+    """
     encoded = encode_and_verify(as_documents(docs), Vocabulary.load())
     n_tokens = F.array_size("token_ids").cast("bigint")
     return encoded.select("doc_id", "lang", "source", n_tokens.alias("n_tokens"), "token_ids", "lossless")
