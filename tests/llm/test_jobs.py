@@ -94,7 +94,7 @@ def test_licence_lines_are_found_and_nothing_else(beside_documents):
 def test_no_line_is_left_twice_and_one_vanishes_only_if_another_is_an_edit_away(beside_documents):
     rows = beside_documents("texts_without_repeated_lines")
     before, after = (
-        [line for text in texts for line in map(str.strip, text.split("\n")) if len(line) >= 10]
+        [line for text in texts for line in map(str.strip, text.split("\n")) if line]
         for texts in (rows.text, rows.text_new)
     )
     assert len(after) == len(set(after))

@@ -21,9 +21,10 @@ def expected(rows, max_edits):
         kept = []
         for line in text.split("\n"):
             bare = line.strip(" \t\v\f\r")
-            if len(bare) < 10 or not any(within(bare, other, max_edits) for other in earlier):
+            near = (within(bare, other, max_edits) for other in earlier if min(len(bare), len(other)) > max_edits)
+            if bare not in earlier and not any(near):
                 kept.append(line)
-            earlier += [bare] * (len(bare) >= 10)
+            earlier += [bare] * bool(bare)
         yield number, "\n".join(kept), text.count("\n") + 1, text.count("\n") + 1 - len(kept)
 
 
@@ -49,6 +50,20 @@ def test_exactly_the_lines_near_an_earlier_one_go(spark, max_edits, values):
         assert tuples(result(documents(spark, rows), max_edits=max_edits)) == list(expected(rows, max_edits))
 
 
+def test_short_lines_go_and_blank_ones_stay(spark):
+    rows = [(1, "Home\n\n*\nOK"), (2, " Home\n\n \t\n*\nHome!\nOk\n7\n7")]
+    assert tuples(result(documents(spark, rows))) == [(1, rows[0][1], 4, 0), (2, "\n \t\n7", 8, 5)]
+
+
+@pytest.mark.parametrize(("max_edits", "values"), [(0, {}), (1, AS_IF_HUGE), (2, {}), (3, {})])
+def test_lines_of_every_short_length_are_compared(spark, max_edits, values):
+    rng = random.Random(max_edits)
+    lines = ["".join(rng.choices("abcdé😀 ", k=rng.randint(0, 12))) for _ in range(300)]
+    rows = [(number, "\n".join(lines[number::50])) for number in range(50)]
+    with settings(spark, values):
+        assert tuples(result(documents(spark, rows), max_edits=max_edits)) == list(expected(rows, max_edits))
+
+
 def test_a_very_long_line_is_compared_whole(spark):
     line = prose(random.Random(1), 100_000)
     texts = [line, f"{line[:654_321]}#{line[654_321:]}", f"#{line[1:-1]}#", "the same line\n" * 50_000]

@@ -141,18 +141,22 @@ def _near_repeats(lines: DataFrame, firsts: DataFrame, max_edits: int) -> DataFr
 
 
 def dedup_lines(
-    docs: DataFrame, max_edits: int = 1, min_chars: int = 10, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, max_edits: int = 1, min_chars: int | None = None, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Remove from the texts every line within ``max_edits`` character edits of an earlier line of the corpus.
 
     Lines end at line feeds, and are compared whole but for the white space around them. Earlier means a smaller id,
-    then a smaller line number; the earlier line need not stay itself. Lines of under ``min_chars`` characters, blank
-    ones among them, are structure rather than content: they stay, and remove no other. ``max_edits`` is 0 to 3.
+    then a smaller line number; the earlier line need not stay itself. Blank lines are structure rather than content:
+    they stay, and remove no other. Every other line goes if it repeats an earlier one exactly, however short it is.
+
+    ``max_edits`` is 0 to 3. Edits are allowed between lines of at least ``min_chars`` characters, by default between
+    all that are longer than ``max_edits``: any two shorter ones are within the bound, even with nothing in common.
 
     Every row stays, with all its columns, and gets ``n_lines`` and ``n_removed`` in place of columns of those names.
     A null text stays null and has no lines; a text that loses all its lines becomes empty. Null ids come last, and
     different texts under one id are ordered by their hash. Repeated rows are one document and get the same result.
     """
+    min_chars = max_edits + 1 if min_chars is None else min_chars
     if not 0 <= max_edits <= 3 or min_chars <= max_edits:
         raise ValueError("max_edits must be 0 to 3, and min_chars must be greater.")
     document = _document(id_col, text_col)
@@ -161,10 +165,11 @@ def dedup_lines(
         .select("document", F.posexplode("lines").alias("number", "line"))
         .select(F.struct("document", "number").alias("place"), _trimmed(F.col("line")).alias("line"))
         .withColumn("length", F.length("line"))
-        .where(F.col("length") >= min_chars)
+        .where(F.col("length") > 0)
     )
+    keys = F.when(F.col("length") >= min_chars, _first_keys(max_edits))
     firsts = stage(
-        lines.select("place", F.unhex(F.md5("line")).alias("digest"), _first_keys(max_edits).alias("keys"))
+        lines.select("place", F.unhex(F.md5("line")).alias("digest"), keys.alias("keys"))
         .groupBy("digest")
         .agg(F.min("place").alias("place"), F.first("keys").alias("keys"))
         .drop("digest")
@@ -175,16 +180,16 @@ def dedup_lines(
         outcomes = outcomes.unionByName(near, allowMissingColumns=True)
     unique = F.array_except(F.collect_list("first"), F.collect_set("near") if max_edits else F.array())
     survivors = outcomes.groupBy("document").agg(unique.alias("numbers"))
-    return _rebuild_texts(docs, survivors, document, min_chars, text_col)
+    return _rebuild_texts(docs, survivors, document, text_col)
 
 
-def _rebuild_texts(docs: DataFrame, survivors: DataFrame, document: Column, min_chars: int, text_col: str) -> DataFrame:
-    """Keep each document's short lines, and those whose ``numbers`` survived."""
+def _rebuild_texts(docs: DataFrame, survivors: DataFrame, document: Column, text_col: str) -> DataFrame:
+    """Keep each document's blank lines, and those whose ``numbers`` survived."""
     found, split, staying = (unused_name(docs, stem) for stem in ("survivors", "lines", "staying"))
     side = join_side(survivors.select(F.struct("document", "numbers").alias(found)))
     lines = F.col(split)
-    short = F.transform(lines, lambda line, number: F.when(F.length(_trimmed(line)) < min_chars, number))
-    numbers = F.sort_array(F.concat(F.array_compact(short), F.coalesce(F.col(found).numbers, F.array())))
+    blank = F.transform(lines, lambda line, number: F.when(_trimmed(line) == "", number))
+    numbers = F.sort_array(F.concat(F.array_compact(blank), F.coalesce(F.col(found).numbers, F.array())))
     results = {
         text_col: F.array_join(F.transform(staying, lambda number: F.get(lines, number)), "\n"),
         "n_lines": F.coalesce(F.array_size(lines), F.lit(0)),
