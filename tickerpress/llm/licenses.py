@@ -3,11 +3,14 @@
 A multinomial logistic regression on the word n-grams of a paragraph tells ordinary text, the licence families of the
 catalogue and unknown licences apart. Held-out examples calibrate its probabilities and the threshold below which a
 family counts as unknown. A family is confirmed if the paragraph also contains one of that family's templates.
+Paragraphs over which a sentence runs on, such as hard-wrapped lines, are also judged together, as one passage.
 """
 
 import random
+import re
 import zlib
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
@@ -26,6 +29,16 @@ CLASSES = (NONE, UNKNOWN, *FAMILIES)
 # N-grams made only of numbers and these function words say nothing about a licence and are no features.
 _FILLER = r"(\d+|a|an|and|are|as|at|be|by|for|from|in|is|it|of|on|or|that|the|this|to|was|with|der|und|los)"
 _ONLY_FILLER = f"^{_FILLER}( {_FILLER})*$"
+_SENTENCE_END = r"[.!?][^\p{L}\p{N}.!?]*+$"
+# Neighbouring words of the stock wording, which holds together even where it has several sentences.
+_WORDING_PAIRS = sorted(
+    {
+        " ".join(pair)
+        for family in FAMILIES.values()
+        for text in family.wording
+        for pair in pairwise(re.findall(r"[^\W_]+", text.lower()))
+    }
+)
 _WORDING_VARIANTS = 12
 _TEMPERATURES = (0.5, 0.7, 1.0, 1.4, 2.0, 2.8, 4.0)
 _HELD_OUT_ONE_IN = 5
@@ -164,20 +177,53 @@ def train_license_model(
     return LicenseModel(stage(weights), fitted.interceptVector.tolist(), cue_words, *calibration, _templates(spark))
 
 
+def _passages(texts: DataFrame, separator: str) -> DataFrame:
+    """Each run of ``paragraphs`` that continue one another, as their words, and how many come ``before`` it."""
+    paragraphs, bounds = F.col("paragraphs"), F.col("bounds")
+
+    def is_bound(at: Column) -> Column:
+        last, first = F.try_element_at(F.get(paragraphs, at - 1), F.lit(-1)), F.get(F.get(paragraphs, at), 0)
+        pair = F.concat(last, F.lit(" "), first)
+        return pair.isNull() | (F.get("parts", at - 1).rlike(_SENTENCE_END) & ~pair.isin(_WORDING_PAIRS))
+
+    def passage(end: Column, at: Column) -> Column:
+        start = F.get(bounds, at)
+        return F.struct(start.alias("before"), F.slice(paragraphs, start + 1, end - start).alias("paragraphs"))
+
+    return (
+        texts.select("document", F.split("text", separator).alias("parts"))
+        .withColumn("paragraphs", F.transform("parts", _words))
+        .withColumn("bounds", F.filter(F.sequence(F.lit(0), F.array_size(paragraphs)), is_bound))
+        .select("document", F.inline(F.transform(F.array_remove(bounds, 0), passage)))
+    )
+
+
 def _classified_paragraphs(texts: DataFrame, model: LicenseModel, separator: str) -> DataFrame:
-    """The ``logits`` and known ``grams`` of paragraphs. One without a word of the model has no features, and no row."""
+    """The ``logits`` and known ``grams`` of paragraphs. One without a word of the model has no features, and no row.
+
+    ``number`` counts from 1 within a passage. A passage of several paragraphs has a row of its own, with number 0.
+    """
     words = F.col("words")
+    joined = F.when(F.array_size("paragraphs") > 1, F.flatten("paragraphs"))
     matched = (
-        texts.select("document", F.posexplode(F.transform(F.split("text", separator), _words)).alias("number", "words"))
+        _passages(texts, separator)
+        .select("document", "before", F.posexplode(F.concat(F.array(joined), "paragraphs")).alias("number", "words"))
         .where(F.exists(words, lambda word: word.isin(model.cue_words)))
-        .select("document", "number", F.explode_outer(_grams(words)).alias("gram"))
+        .select("document", "before", "number", F.explode_outer(_grams(words)).alias("gram"))
         .withColumn("gram", F.xxhash64("gram"))
         .join(F.broadcast(model.weights), "gram")
     )
     # A mean times the number of distinct n-grams is their sum, however often the row is repeated.
     grams = F.collect_set("gram")
     logits = [F.avg(F.col("weights")[at]) * F.size(grams) + bias for at, bias in enumerate(model.intercepts)]
-    return matched.groupBy("document", "number").agg(F.array(*logits).alias("logits"), grams.alias("grams"))
+    return matched.groupBy("document", "before", "number").agg(F.array(*logits).alias("logits"), grams.alias("grams"))
+
+
+def _passage_findings(whole: Column, own: Column) -> Column:
+    """The paragraphs' ``own`` findings. If the ``whole`` confirms a further family, it replaces the unconfirmed."""
+    confirmed = F.filter(own, lambda each: each.confirmed)
+    adds_family = whole.confirmed & ~F.array_contains(confirmed.family, whole.family)
+    return F.when(adds_family, F.concat(F.array(whole), confirmed)).otherwise(own)
 
 
 def scan_licenses(
@@ -195,6 +241,10 @@ def scan_licenses(
     that it contains (``overlap``), and whether that share reaches ``min_overlap`` (``confirmed``). ``license`` is the
     family of the first confirmed finding, else :data:`UNKNOWN` if there is any finding, else :data:`NONE`.
 
+    Consecutive paragraphs form a passage until one has no words, or ends a sentence outside stock wording. A passage is
+    judged like a paragraph, so a notice is found however it is wrapped. If that confirms a family which none of its
+    paragraphs does, the finding has the number of the first, and replaces their unconfirmed ones.
+
     Null and empty texts have no findings. Rows with a null or repeated id are each judged by their own text. Other
     columns are ignored, and an empty table gives no rows.
     """
@@ -204,12 +254,15 @@ def scan_licenses(
     predicted = F.when(F.col("probability") > model.min_probability, F.col("top")).otherwise(UNKNOWN)
     overlaps = F.transform("templates", lambda grams: F.size(F.array_intersect(grams, "grams")) / F.size(grams))
     finding = F.struct(
-        (F.col("number") + 1).alias("paragraph"),
+        (F.col("before") + F.greatest("number", F.lit(1))).alias("paragraph"),
         "family",
         "probability",
         "overlap",
         (F.col("overlap") >= min_overlap).alias("confirmed"),
     )
+    is_whole = F.col("number") == 0
+    whole, own = F.max(F.when(is_whole, finding)), F.sort_array(F.collect_list(F.when(~is_whole, finding)))
+    passage = F.struct("before", _passage_findings(F.col("whole"), F.col("own")).alias("findings"))
     found = join_side(
         _classified_paragraphs(texts, model, separator)
         .withColumns({"top": _top_class(F.col("logits")), "probability": probability})
@@ -217,8 +270,10 @@ def scan_licenses(
         .withColumn("family", predicted)
         .join(F.broadcast(model.templates), "family", "left")
         .withColumn("overlap", F.coalesce(F.array_max(overlaps), F.lit(0.0)))
+        .groupBy("document", "before")
+        .agg(whole.alias("whole"), own.alias("own"))
         .groupBy("document")
-        .agg(F.sort_array(F.collect_list(finding)).alias("findings"))
+        .agg(F.flatten(F.sort_array(F.collect_list(passage)).findings).alias("findings"))
     )
     findings = F.coalesce("findings", F.array())
     families = F.array_distinct(F.filter(findings, lambda each: each.confirmed).family)
