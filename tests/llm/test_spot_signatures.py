@@ -18,6 +18,9 @@ def chains(text: str | None, rules: SpotRules = SpotRules()) -> set:
             content = [later for later in words[place : place + 100] if later not in skipped]
             if chain := content[rules.distance - 1 :: rules.distance][: rules.chain_length]:
                 found.add((word, *chain))
+    if not found:
+        spans = (words[place : place + 100 : rules.distance] for place in range(len(words) - rules.distance))
+        found = {tuple(span[: rules.chain_length + 1]) for span in spans}
     return found or {text or ""}
 
 
@@ -39,6 +42,18 @@ def test_a_page_frame_does_not_change_the_fingerprint(spark):
     assert digests[0] == digests[1] != digests[2]
 
 
+def test_texts_without_a_listed_anchor_resemble_their_near_copies(spark):
+    # The Cyrillic words are made up for the test.
+    rng = random.Random(3)
+    text, other = (prose(rng, 300, "ба ко ри су не та ло ми").replace("the", "и") for _ in range(2))
+    half = text[: len(text) // 2] + other[: len(text) // 2]
+    docs = documents(spark, enumerate([text, reworded(rng, text, 2), half, other]))
+    alike = likeness(spot_signatures(), spot_signatures("original"))
+    found = [value for _, value in sorted(docs.withColumn("original", F.lit(text)).select("doc_id", alike).collect())]
+    assert found == [1, pytest.approx(0.95, abs=0.03), pytest.approx(1 / 3, abs=0.03), 0]
+    assert [row.component_id for row in sorted(matching_documents(docs).collect())] == [0, 0, 2, 3]
+
+
 @pytest.mark.parametrize("threshold", [0.0, 0.44, 0.8, 1.0])
 def test_length_partitions_never_prune_a_match(spark, threshold):
     sizes = spark.range(3600).select((F.col("id") % 60 + 1).alias("a"), F.expr("id div 60 + 1").alias("b"))

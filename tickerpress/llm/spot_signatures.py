@@ -54,14 +54,8 @@ def _among(hashes: np.ndarray, listed: tuple[str, ...]) -> np.ndarray:
     return pc.is_in(pa.array(hashes), pa.array(wanted)).to_numpy(zero_copy_only=False)
 
 
-def _signature_sets(texts: pa.Array, rules: SpotRules) -> pa.Array:
-    lowered = bytes_of(pc.utf8_lower(texts))
-    starts, ends, offsets = runs(lowered, byte_classes(lowered.values) <= NUMBER)
-    words = Ragged(span_hashes(lowered.values, starts, ends), offsets)
-    is_anchor = _among(words.values, rules.anchors)
-    is_content = ~is_anchor & ~_among(words.values, rules.stop_words)
+def _chains(words: Ragged, is_anchor: np.ndarray, is_content: np.ndarray, rules: SpotRules) -> Ragged:
     anchors, content = words.where(is_anchor), words.where(is_content)
-
     first_link = np.cumsum(is_content)[is_anchor] + rules.distance - 1
     text_end = np.repeat(content.offsets[1:], anchors.lengths)
     chains = anchors.values.copy()
@@ -69,7 +63,20 @@ def _signature_sets(texts: pa.Array, rules: SpotRules) -> pa.Array:
         link = first_link + step * rules.distance
         present = link < text_end
         chains[present] = chains[present] * GOLDEN + content.values[link[present]]
-    spots = Ragged(scramble(chains), anchors.offsets).where(first_link < text_end)
+    return Ragged(scramble(chains), anchors.offsets).where(first_link < text_end)
+
+
+def _signature_sets(texts: pa.Array, rules: SpotRules) -> pa.Array:
+    lowered = bytes_of(pc.utf8_lower(texts))
+    starts, ends, offsets = runs(lowered, byte_classes(lowered.values) <= NUMBER)
+    words = Ragged(span_hashes(lowered.values, starts, ends), offsets)
+    is_anchor = _among(words.values, rules.anchors)
+    is_content = ~is_anchor & ~_among(words.values, rules.stop_words)
+    spots = _chains(words, is_anchor, is_content, rules)
+
+    unanchored = np.repeat(spots.lengths == 0, words.lengths)
+    if unanchored.any():
+        spots = _chains(words, is_anchor | unanchored, is_content | unanchored, rules)
 
     spotless = np.flatnonzero(spots.lengths == 0)
     values = np.insert(spots.values, spots.offsets[spotless], value_hashes(texts.take(spotless)))
@@ -79,8 +86,9 @@ def _signature_sets(texts: pa.Array, rules: SpotRules) -> pa.Array:
 def spot_signatures(text_col: str = "text", rules: SpotRules = SpotRules()) -> Column:
     """The fingerprint of a whole text: its distinct signatures as a sorted array of 64-bit hashes.
 
-    Words are runs of letters and numbers, in lower case. A chain that meets the end of the text is cut short. A text
-    without any chain, the empty one included, gets one signature made from all of it, so it matches only itself.
+    Words are runs of letters and numbers, in lower case. A chain that meets the end of the text is cut short. Where
+    the listed anchors give a text no chain, as in other languages, each of its words is both anchor and content. A text
+    of too few words even for that, the empty one included, gets one signature made from all of it.
     Null counts as empty. The result depends on the text alone and is never null or empty.
     """
     return map_slices(partial(_signature_sets, rules=rules), text_of(text_col), "array<bigint>")
