@@ -2,6 +2,7 @@
 
 import inspect
 import math
+import tracemalloc
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -87,6 +88,16 @@ class JobResults:
         return self.written(name, f"{name}_{detail}")
 
 
+def peak_bytes(action: Callable[[], object]) -> int:
+    """The most memory that Python and NumPy held at once for ``action``."""
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def sql_rows(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with the folder's input tables as views."""
     connection = duckdb.connect()

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_HUGE, assert_same_rows, jobs_started, settings, tuples
+from tests.support import AS_IF_HUGE, assert_same_rows, jobs_started, peak_bytes, settings, tuples
 from tickerpress.models.boosting import boost, fit_boosted, mean_importance
 from tickerpress.models.trees import BoostingSettings, HeldRows, add_trees
 from tickerpress.operators.symbols import Symbols
@@ -45,6 +45,12 @@ def test_trees_equal_those_of_an_exhaustive_search(monkeypatch):
     assert np.allclose(add_trees(np.zeros(400), trees, x), margin, atol=1e-5)
 
 
+def test_binning_a_group_takes_less_memory_than_one_copy_of_its_features():
+    x = np.random.default_rng(1).normal(size=(200_000, 6))
+    label, is_fit = (x[:, 0] > 0).astype(int), np.arange(len(x)) % 5 > 0
+    assert peak_bytes(lambda: HeldRows(x, label, is_fit, 64)) < x.nbytes
+
+
 @pytest.mark.parametrize(("wrong", "best", "last"), [([5, 4, 4, 6, 4, 1], 2, 5), ([5, 6, 6, 4, 3, 3, 9], 5, 7)])
 def test_stopping_follows_the_validation_errors(wrong, best, last):
     class Scripted:

@@ -1,6 +1,7 @@
 """The LASSO, against its optimality conditions, a brute-force cross-validation and MLlib."""
 
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_HUGE, assert_same_rows, settings
+from tests.support import AS_IF_HUGE, assert_same_rows, peak_bytes, settings
 from tickerpress.models import moments
 from tickerpress.models.algebra import solve_lasso_path
 from tickerpress.models.lasso import lasso_cv
@@ -160,6 +161,23 @@ def test_a_task_merges_its_chunks_into_one_matrix_per_group_and_fold():
     assert sum(merged.n for _, merged in moments.running_moments(chunks, 20)) == 540
 
 
+@pytest.mark.parametrize(("batches", "copies"), [(10, 1), (1, 10)], ids=["more batches", "longer batch"])
+def test_a_task_needs_no_more_memory_for_ten_times_the_rows(spark, batches, copies):
+    matrix = np.random.default_rng(6).normal(size=(12_000, 193))
+    uses = [[{"group": "a", "fold": 1, "target": target}] for target in matrix[:, -1]]
+    batch = pa.record_batch({"features": list(matrix[:, :-1]), "uses": uses, "origin": [0] * len(matrix)})
+    rows = spark.createDataFrame(pa.table(batch.slice(0, 1)))
+    with mock.patch.object(type(rows), "mapInArrow") as mapped:
+        moments.fold_moments(rows, 192, 1)
+    task, larger, found = mapped.call_args.args[0], [pa.concat_batches([batch] * copies)] * batches, []
+
+    assert peak_bytes(lambda: found.extend(task(larger))) < 1.2 * peak_bytes(lambda: list(task([batch])))
+    (merged,) = (Moments.from_bytes(row["moments"][0].as_py()) for row in found)
+    assert merged.n == 120_000
+    assert np.allclose(merged.mean, matrix.mean(axis=0), rtol=0, atol=1e-12)
+    assert np.allclose(merged.scatter() / merged.n, np.cov(matrix.T, bias=True), rtol=0, atol=1e-12)
+
+
 def test_a_signal_is_found_among_1536_features_by_tasks_that_hold_one_fold(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(400, 1536)).astype(np.float32)

@@ -37,8 +37,9 @@ _MODEL_SCHEMA = (
 _PASSES_PER_CHECKPOINT = 20
 
 
-def _training_arrays(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    label, is_fit = (rows[name].to_numpy(zero_copy_only=False) for name in ("label", "is_fit"))
+def _training_arrays(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Copies of the features, labels and fitting marks. A view would keep the whole batch in memory."""
+    label, is_fit = (rows[name].to_numpy(zero_copy_only=False).copy() for name in ("label", "is_fit"))
     return vector_matrix(rows["features"], missing=np.nan), label, is_fit
 
 
@@ -78,8 +79,10 @@ def boost(rows: HeldRows, settings: BoostingSettings) -> tuple[list[np.ndarray],
     return _grow_together({"": growth(rows.edges, settings)}, lambda asked: {"": _sums(rows, *asked[""])})[""]
 
 
-def _fit_in_task(rows: pa.Table, settings: BoostingSettings) -> pa.Table:
-    return _model_row(rows["group"][0].as_py(), *boost(HeldRows(*_training_arrays(rows), settings.bins), settings))
+def _fit_in_task(group: str, batches: Iterator[pa.RecordBatch], settings: BoostingSettings) -> pa.Table:
+    """Fit a group whose batches are let go as they are read, so that its rows are held once while the trees grow."""
+    arrays = [np.concatenate(parts) for parts in zip(*map(_training_arrays, batches))]
+    return _model_row(group, *boost(HeldRows(*arrays, settings.bins), settings))
 
 
 def _pack(group: str, block: Block) -> pa.RecordBatch:
@@ -250,9 +253,12 @@ def fit_boosted(
     large = dict(map(tuple, oversized.collect()))
     is_large = F.col("group").isin(*large)
 
+    def fit(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _fit_in_task(key[0].as_py(), batches, settings).to_batches()
+
     # Ranges are balanced by rows, whereas a hash would put several of a few groups into one task.
     small = training.where(~is_large).repartitionByRange(2 * compute_partitions(spark), "group")
-    models = small.groupBy("group").applyInArrow(lambda group: _fit_in_task(group, settings), _MODEL_SCHEMA)
+    models = small.groupBy("group").applyInArrow(fit, _MODEL_SCHEMA)
     if large:
         spread = _SpreadRows(training.where(is_large), large, len(features), settings.bins)
         try:

@@ -15,8 +15,10 @@ from tickerpress.arrays import vector_matrix
 from tickerpress.session import max_fit_cells
 
 _FAN_IN = 256
-# A task's running moments may take as much memory as so many chunks of rows.
-_HELD_CHUNKS = 5
+# Rows are copied several times on their way to moments, so a task works on about so many cells at once.
+_CHUNK_CELLS = 1_000_000
+# A task's running moments may take so many times ``spark.tickerpress.maxFitCells``.
+_HELD_FITS = 5
 _SCHEMA = "group string, fold int, origin int, moments binary"
 
 
@@ -102,16 +104,13 @@ def _moments_row(group: str, fold: int, origin: int, moments: Moments) -> pa.Rec
     return pa.record_batch(columns, names=["group", "fold", "origin", "moments"])
 
 
-def _chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    """Join small Arrow batches into chunks of about ``rows`` rows."""
-    pending = []
-    for batch in batches:
-        pending.append(batch)
-        if sum(map(len, pending)) >= rows:
-            yield pa.concat_batches(pending)
-            pending = []
-    if pending:
-        yield pa.concat_batches(pending)
+def _chunks(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Each Arrow batch as it arrives, in slices of up to :data:`_CHUNK_CELLS`. Nothing is gathered or copied.
+
+    A slice of very wide rows may be as large as their square matrix of moments, which each slice has to update.
+    """
+    rows = max(_CHUNK_CELLS // width, width)
+    return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
 
 
 def running_moments(parts: Iterable[tuple[tuple, np.ndarray]], max_cells: int) -> Iterator[tuple[tuple, Moments]]:
@@ -150,13 +149,14 @@ def fold_moments(rows: DataFrame, width: int, origins: int) -> DataFrame:
     Groups share their feature vectors. So each of the ``rows`` holds one vector, ``features``, of the given width
     (missing values count as 0), and its ``uses``: a short list of ``group``, ``fold`` and ``target``. A task reduces
     its rows to one matrix per group and fold, and these are merged in a tree. That shrinks the data most if the
-    ``origins`` partitions of ``rows`` are long and each holds a single fold.
+    ``origins`` partitions of ``rows`` are long and each holds a single fold. Rows are reduced as they arrive, so a
+    longer partition takes no more memory.
     """
     max_cells = max_fit_cells(rows.sparkSession)
 
     def partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matrices = (part for chunk in _chunks(batches, max_cells // width) for part in _fold_matrices(chunk))
-        return (_moments_row(*key, moments) for key, moments in running_moments(matrices, _HELD_CHUNKS * max_cells))
+        matrices = (part for chunk in _chunks(batches, width) for part in _fold_matrices(chunk))
+        return (_moments_row(*key, moments) for key, moments in running_moments(matrices, _HELD_FITS * max_cells))
 
     parts = rows.select("features", "uses", F.spark_partition_id().alias("origin")).mapInArrow(partial_moments, _SCHEMA)
     while True:

@@ -73,12 +73,11 @@ def add_trees(margin: np.ndarray, trees: Sequence[np.ndarray], features: np.ndar
     return margin
 
 
-def quantile_edges(features: np.ndarray, bins: int) -> np.ndarray:
-    """Each feature's upper bin edges: of its n known values in order, those at the ranks ceil(k * n / bins)."""
-    known = np.count_nonzero(~np.isnan(features), axis=0)
-    ranks = -(-np.outer(np.arange(1, bins + 1), known) // bins)
-    ordered = np.vstack([np.zeros(features.shape[1]), np.sort(features, axis=0)])
-    return np.take_along_axis(ordered, ranks, axis=0).T
+def quantile_edges(values: np.ndarray, bins: int) -> np.ndarray:
+    """One feature's upper bin edges: of its n known values in order, those at the ranks ceil(k * n / bins)."""
+    known = np.count_nonzero(~np.isnan(values))
+    ranks = -(-np.arange(1, bins + 1) * known // bins)
+    return np.sort(values)[ranks - 1] if known else np.zeros(bins)
 
 
 @dataclass
@@ -101,8 +100,8 @@ class Block:
         """Bin the rows. Every feature has one histogram cell per edge, and a last one for missing values."""
         width, margin = edges.shape[1] + 1, np.zeros(len(label))
         cells = [index * width + np.searchsorted(own, features[:, index]) for index, own in enumerate(edges)]
-        roots = np.zeros(len(label), np.intp)
-        return cls(features, label, is_fit, edges, np.array(cells, np.int32), margin, probability(margin), roots)
+        roots, narrow = np.zeros(len(label), np.intp), np.min_scalar_type(len(edges) * width)
+        return cls(features, label, is_fit, edges, np.array(cells, narrow), margin, probability(margin), roots)
 
     def catch_up(self, trees: Sequence[np.ndarray]) -> "Block":
         if len(trees) > self.finished_trees:
@@ -133,7 +132,7 @@ class HeldRows:
     """The sums of a group that is small enough for one task."""
 
     def __init__(self, features: np.ndarray, label: np.ndarray, is_fit: np.ndarray, bins: int):
-        self.edges = quantile_edges(features[is_fit], bins)
+        self.edges = np.array([quantile_edges(values[is_fit], bins) for values in features.T])
         self._blocks = [Block.of(*part, self.edges) for part in zip(*map(in_blocks, (features, label, is_fit)))]
 
     def histogram(self, trees: Sequence[np.ndarray], growing: np.ndarray, level: int) -> np.ndarray:
