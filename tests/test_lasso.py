@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tests.support import AS_IF_HUGE, assert_same_rows, peak_bytes, settings
 from tickerpress.models import moments
 from tickerpress.models.algebra import solve_lasso_path
-from tickerpress.models.lasso import lasso_cv
+from tickerpress.models.lasso import LassoFit, lasso_cv
 from tickerpress.models.moments import Moments
 from tickerpress.operators.splits import AlignedFolds
 from tickerpress.session import MAX_FIT_CELLS
@@ -178,6 +178,22 @@ def test_a_task_needs_no_more_memory_for_ten_times_the_rows(spark, batches, copi
     assert np.allclose(merged.scatter() / merged.n, np.cov(matrix.T, bias=True), rtol=0, atol=1e-12)
 
 
+def test_predicting_needs_no_more_memory_for_ten_times_the_rows(spark):
+    x, weights = np.random.default_rng(7).normal(size=(12_000, 192)), np.linspace(-1, 1, 192)
+    uses = [[{"group": "a", "fold": 1, "target": target}] for target in x @ weights + 2]
+    batch = pa.record_batch({"key": range(len(x)), "features": list(x), "uses": uses})
+    rows = spark.createDataFrame(pa.table(batch.slice(0, 1)))
+    steps = pa.table({"group": ["a"], "is_chosen": [True], "intercept": [2.0], "coefficients": [weights]})
+    with mock.patch.object(type(rows), "mapInArrow") as mapped:
+        LassoFit("symbol", [f"x{n}" for n in range(192)], rows, spark.createDataFrame(steps), 1).predictions()
+    task, larger, found = mapped.call_args.args[0], pa.concat_batches([batch] * 10), []
+
+    assert peak_bytes(lambda: found.extend(task([larger]))) < 1.2 * peak_bytes(lambda: list(task([batch])))
+    predicted = pa.Table.from_batches(found)
+    assert predicted["key"].to_pylist() == larger["key"].to_pylist()
+    assert np.allclose(predicted["predicted"], predicted["target"], rtol=0, atol=1e-12)
+
+
 def test_a_signal_is_found_among_1536_features_by_tasks_that_hold_one_fold(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(400, 1536)).astype(np.float32)

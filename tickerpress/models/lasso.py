@@ -20,7 +20,7 @@ from tickerpress.arrays import vector_matrix
 from tickerpress.functions.numbers import finite
 from tickerpress.functions.vectors import name_list
 from tickerpress.models.algebra import solve_lasso_path
-from tickerpress.models.moments import Moments, fold_moments
+from tickerpress.models.moments import Moments, fold_moments, in_chunks
 from tickerpress.operators.metrics import regression_metrics
 from tickerpress.operators.splits import FOLDS, LOTS, SEED, AlignedFolds, lot
 from tickerpress.scratch import materialize, materialize_and_measure
@@ -150,19 +150,21 @@ class LassoFit:
 
     def _predictions_of(self, models: DataFrame) -> DataFrame:
         """The predictions of a number of models that is known to fit a broadcast."""
-        by, shared = self.by, self.rows.sparkSession.sparkContext.broadcast(models.toArrow())
+        by, width, shared = self.by, len(self.names), self.rows.sparkSession.sparkContext.broadcast(models.toArrow())
 
-        def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def of_chunk(chunk: pa.RecordBatch) -> pa.RecordBatch:
             groups, intercepts, coefficients = shared.value.columns
-            for batch in batches if len(groups) else ():
-                features = vector_matrix(batch["features"], missing=0.0)
-                fitted = features @ vector_matrix(coefficients, missing=0.0).T + intercepts.to_numpy()
-                uses, row = batch["uses"].flatten(), pc.list_parent_indices(batch["uses"])
-                model = pc.index_in(uses.field("group"), groups)
-                own = fitted[row.to_numpy(), model.fill_null(0).to_numpy()]
-                keys = batch.drop_columns(["features", "uses"]).take(row)
-                columns = [uses.field("group"), *keys.columns, uses.field("target"), own]
-                yield pa.record_batch(columns, [by, *keys.column_names, "target", "predicted"]).filter(model.is_valid())
+            features = vector_matrix(chunk["features"], missing=0.0)
+            fitted = features @ vector_matrix(coefficients, missing=0.0).T + intercepts.to_numpy()
+            uses, row = chunk["uses"].flatten(), pc.list_parent_indices(chunk["uses"])
+            model = pc.index_in(uses.field("group"), groups)
+            own = fitted[row.to_numpy(), model.fill_null(0).to_numpy()]
+            keys = chunk.drop_columns(["features", "uses"]).take(row)
+            columns = [uses.field("group"), *keys.columns, uses.field("target"), own]
+            return pa.record_batch(columns, [by, *keys.column_names, "target", "predicted"]).filter(model.is_valid())
+
+        def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return map(of_chunk, in_chunks(batches if len(shared.value) else (), width))
 
         schema = StructType([StructField(by, StringType()), *self.rows.drop("features", "uses").schema])
         return self.rows.mapInArrow(predict, schema.add("target", "double").add("predicted", "double"))
@@ -170,7 +172,8 @@ class LassoFit:
     def predictions(self) -> DataFrame:
         """Every row's key and ``target``, beside the value ``predicted`` by its group's chosen model.
 
-        The models are broadcast in portions of bounded size, with one pass over the rows for each.
+        The models are broadcast in portions of bounded size, with one pass over the rows for each. A task converts
+        one slice of its rows at a time, and lets it go before it takes the next.
         """
         models = self.steps.where("is_chosen").select("group", "intercept", "coefficients")
         portions = self.n_groups * len(self.names) // max_fit_cells(self.rows.sparkSession) + 1

@@ -104,7 +104,7 @@ def _moments_row(group: str, fold: int, origin: int, moments: Moments) -> pa.Rec
     return pa.record_batch(columns, names=["group", "fold", "origin", "moments"])
 
 
-def _chunks(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def in_chunks(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Each Arrow batch as it arrives, in slices of up to :data:`_CHUNK_CELLS`. Nothing is gathered or copied.
 
     A slice of very wide rows may be as large as their square matrix of moments, which each slice has to update.
@@ -155,7 +155,7 @@ def fold_moments(rows: DataFrame, width: int, origins: int) -> DataFrame:
     max_cells = max_fit_cells(rows.sparkSession)
 
     def partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matrices = (part for chunk in _chunks(batches, width) for part in _fold_matrices(chunk))
+        matrices = (part for chunk in in_chunks(batches, width) for part in _fold_matrices(chunk))
         return (_moments_row(*key, moments) for key, moments in running_moments(matrices, _HELD_FITS * max_cells))
 
     parts = rows.select("features", "uses", F.spark_partition_id().alias("origin")).mapInArrow(partial_moments, _SCHEMA)
