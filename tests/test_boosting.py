@@ -1,11 +1,12 @@
 """Boosted trees: exhaustive split search, planted rules, early stopping, and the two ways of fitting."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import AS_IF_HUGE, assert_same_rows, jobs_started, peak_bytes, settings, tuples
-from tickerpress.models.boosting import boost, fit_boosted, mean_importance
+from tickerpress.models.boosting import _fit_in_task, boost, fit_boosted, mean_importance
 from tickerpress.models.trees import BoostingSettings, HeldRows, add_trees
 from tickerpress.operators.symbols import Symbols
 from tickerpress.plans.companies.direction import DirectionStudy
@@ -51,6 +52,30 @@ def test_binning_a_group_takes_less_memory_than_one_copy_of_its_features():
     assert peak_bytes(lambda: HeldRows(x, label, is_fit, 64)) < x.nbytes
 
 
+def training_batches(x: np.ndarray, label: np.ndarray, is_fit: np.ndarray) -> list[pa.RecordBatch]:
+    features = pa.ListArray.from_arrays(np.arange(0, x.size + 1, x.shape[1]), x.ravel())
+    return pa.table({"features": features, "label": label, "is_fit": is_fit}).to_batches(10_000)
+
+
+def test_fitting_embedding_features_takes_little_more_memory_than_their_doubles():
+    x = np.random.default_rng(2).standard_normal((500_000, 6), np.float32).astype(float)
+    batches = training_batches(x, (x[:, 0] > 0).astype(np.int32), np.arange(len(x)) % 5 > 0)
+    assert peak_bytes(lambda: _fit_in_task("a", iter(batches), BoostingSettings(2, 4))) < 1.5 * x.nbytes
+
+
+@pytest.mark.parametrize("factor", [1, 1 + 1e-12, 1e300, 1e-300])
+def test_a_task_keeps_the_full_precision_of_its_features(factor):
+    rng = np.random.default_rng(3)
+    x = rng.standard_normal((15_000, 3), np.float32).astype(float)
+    label, is_fit = (x.sum(axis=1) > rng.normal(size=len(x))).astype(int), np.arange(len(x)) % 5 > 0
+    x[10_000:] *= factor
+    x[::7, 1] = np.nan
+    rule = BoostingSettings(rounds=2, depth=9)
+    trees, _ = boost(HeldRows(x, label, is_fit, rule.bins), rule)
+    (nodes,) = _fit_in_task("a", iter(training_batches(x, label, is_fit)), rule)["nodes"].to_pylist()
+    assert [tuple(node.values()) for node in nodes] == np.concatenate(trees).tolist()
+
+
 @pytest.mark.parametrize(("wrong", "best", "last"), [([5, 4, 4, 6, 4, 1], 2, 5), ([5, 6, 6, 4, 3, 3, 9], 5, 7)])
 def test_stopping_follows_the_validation_errors(wrong, best, last):
     class Scripted:

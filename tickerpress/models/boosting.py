@@ -37,10 +37,17 @@ _MODEL_SCHEMA = (
 _PASSES_PER_CHECKPOINT = 20
 
 
+def _narrowed(features: np.ndarray) -> np.ndarray:
+    """The features in single precision if that changes none of them, as holds for the dimensions of embeddings."""
+    with np.errstate(over="ignore"):
+        narrow = features.astype(np.float32)
+    return narrow if np.array_equal(narrow, features, equal_nan=True) else features
+
+
 def _training_arrays(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Copies of the features, labels and fitting marks. A view would keep the whole batch in memory."""
     label, is_fit = (rows[name].to_numpy(zero_copy_only=False).copy() for name in ("label", "is_fit"))
-    return vector_matrix(rows["features"], missing=np.nan), label, is_fit
+    return _narrowed(vector_matrix(rows["features"], missing=np.nan)), label, is_fit
 
 
 def _model_row(group: str, trees: Sequence[np.ndarray], errors: np.ndarray) -> pa.Table:

@@ -100,7 +100,7 @@ class Block:
         """Bin the rows. Every feature has one histogram cell per edge, and a last one for missing values."""
         width, margin = edges.shape[1] + 1, np.zeros(len(label))
         cells = [index * width + np.searchsorted(own, features[:, index]) for index, own in enumerate(edges)]
-        roots, narrow = np.zeros(len(label), np.intp), np.min_scalar_type(len(edges) * width)
+        roots, narrow = np.zeros(len(label), np.uint8), np.min_scalar_type(len(edges) * width)
         return cls(features, label, is_fit, edges, np.array(cells, narrow), margin, probability(margin), roots)
 
     def catch_up(self, trees: Sequence[np.ndarray]) -> "Block":
@@ -113,8 +113,9 @@ class Block:
     def histogram(self, trees: Sequence[np.ndarray], growing: np.ndarray, level: int) -> np.ndarray:
         """Gradient and curvature sums of the fitting rows, by node of that level, feature and bin."""
         up = self.catch_up(trees).up
-        self.nodes, self.level = _descend(growing, self.features, self.nodes, level - self.level), level
-        slots = self.nodes - (2**level - 1)
+        nodes = _descend(growing, self.features, self.nodes.astype(np.intp), level - self.level)
+        self.nodes, self.level = nodes.astype(np.min_scalar_type(len(growing))), level
+        slots = nodes - (2**level - 1)
         counted = self.is_fit & (slots >= 0)
         shape = (2**level, len(self.edges), self.edges.shape[1] + 1)
         cells = (self.cells + np.maximum(slots, 0) * (shape[1] * shape[2])).ravel()
@@ -132,7 +133,7 @@ class HeldRows:
     """The sums of a group that is small enough for one task."""
 
     def __init__(self, features: np.ndarray, label: np.ndarray, is_fit: np.ndarray, bins: int):
-        self.edges = np.array([quantile_edges(values[is_fit], bins) for values in features.T])
+        self.edges = np.array([quantile_edges(values[is_fit], bins) for values in features.T], np.float64)
         self._blocks = [Block.of(*part, self.edges) for part in zip(*map(in_blocks, (features, label, is_fit)))]
 
     def histogram(self, trees: Sequence[np.ndarray], growing: np.ndarray, level: int) -> np.ndarray:
