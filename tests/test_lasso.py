@@ -178,6 +178,31 @@ def test_a_task_needs_no_more_memory_for_ten_times_the_rows(spark, batches, copi
     assert np.allclose(merged.scatter() / merged.n, np.cov(matrix.T, bias=True), rtol=0, atol=1e-12)
 
 
+def test_a_task_needs_no_more_memory_when_its_groups_use_ten_times_as_many_of_its_rows(spark):
+    matrix = np.random.default_rng(8).normal(size=(12_000, 193))
+
+    def used_every(step: int) -> pa.RecordBatch:
+        uses = [
+            [{"group": str(group), "fold": 1, "target": target} for group in range(row % step, 10, step)]
+            for row, target in enumerate(matrix[:, -1])
+        ]
+        return pa.record_batch({"features": list(matrix[:, :-1]), "uses": uses, "origin": [0] * len(matrix)})
+
+    sparse, dense = used_every(10), used_every(1)
+    rows = spark.createDataFrame(pa.table(dense.slice(0, 1)))
+    with mock.patch.object(type(rows), "mapInArrow") as mapped:
+        moments.fold_moments(rows, 192, 1)
+    task, found = mapped.call_args.args[0], []
+
+    assert peak_bytes(lambda: found.extend(task([dense]))) < 1.2 * peak_bytes(lambda: list(task([sparse])))
+    assert len(found) == 10
+    for merged in (Moments.from_bytes(row["moments"][0].as_py()) for row in found):
+        assert merged.n == len(matrix)
+        assert np.array_equal([merged.low, merged.high], [matrix.min(axis=0), matrix.max(axis=0)])
+        assert np.allclose(merged.mean, matrix.mean(axis=0), rtol=0, atol=1e-12)
+        assert np.allclose(merged.scatter() / merged.n, np.cov(matrix.T, bias=True), rtol=0, atol=1e-12)
+
+
 def test_predicting_needs_no_more_memory_for_ten_times_the_rows(spark):
     x, weights = np.random.default_rng(7).normal(size=(12_000, 192)), np.linspace(-1, 1, 192)
     uses = [[{"group": "a", "fold": 1, "target": target}] for target in x @ weights + 2]

@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from tickerpress.arrays import vector_matrix
 from tickerpress.session import max_fit_cells
 
 _FAN_IN = 256
-# Rows are copied several times on their way to moments, so a task works on about so many cells at once.
+# Rows are copied on their way to moments, so a task works on about so many cells at once.
 _CHUNK_CELLS = 1_000_000
 # A task's running moments may take so many times ``spark.tickerpress.maxFitCells``.
 _HELD_FITS = 5
@@ -48,9 +49,10 @@ class Moments:
     spread: np.ndarray
 
     @classmethod
-    def of(cls, matrix: np.ndarray) -> "Moments":
-        mean = matrix.mean(axis=0)
-        return cls(len(matrix), mean, matrix.min(axis=0), matrix.max(axis=0), _compact(matrix - mean))
+    def of(cls, matrix: np.ndarray, overwrite: bool = False) -> "Moments":
+        """The moments of these rows. With ``overwrite`` the matrix is centred in place, which saves a copy of it."""
+        mean, low, high = matrix.mean(axis=0), matrix.min(axis=0), matrix.max(axis=0)
+        return cls(len(matrix), mean, low, high, _compact(np.subtract(matrix, mean, out=matrix if overwrite else None)))
 
     @property
     def is_factored(self) -> bool:
@@ -114,12 +116,16 @@ def in_chunks(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.Reco
 
 
 def running_moments(parts: Iterable[tuple[tuple, np.ndarray]], max_cells: int) -> Iterator[tuple[tuple, Moments]]:
-    """Merge matrices of rows into one :class:`Moments` per key, starting afresh whenever they exceed ``max_cells``."""
+    """Merge matrices of rows into one :class:`Moments` per key, starting afresh whenever they exceed ``max_cells``.
+
+    Each matrix is used up: it is overwritten, and let go before the next is asked for.
+    """
     held: dict[tuple, Moments] = {}
     cells = 0
     for key, matrix in parts:
-        earlier = held.get(key)
-        held[key] = earlier.merge(Moments.of(matrix)) if earlier else Moments.of(matrix)
+        earlier, added = held.get(key), Moments.of(matrix, overwrite=True)
+        del matrix
+        held[key] = earlier.merge(added) if earlier else added
         cells += held[key].spread.size - (earlier.spread.size if earlier else 0)
         if cells > max_cells:
             yield from held.items()
@@ -129,13 +135,19 @@ def running_moments(parts: Iterable[tuple[tuple, np.ndarray]], max_cells: int) -
 
 
 def _fold_matrices(chunk: pa.RecordBatch) -> Iterator[tuple[tuple, np.ndarray]]:
-    features = vector_matrix(chunk["features"], missing=0.0)
+    """Each group's and fold's rows as one new matrix, so that at most two copies of the chunk exist at a time."""
+    with_spare_column = np.pad(vector_matrix(chunk["features"], missing=0.0), [(0, 0), (0, 1)])
+
+    def matrix(rows: pa.Array, targets: pa.Array) -> np.ndarray:
+        own = with_spare_column[rows.to_numpy()]
+        own[:, -1] = targets.to_numpy()
+        return own
+
     uses = pa.Table.from_struct_array(chunk["uses"].flatten())
     uses = uses.append_column("row", pc.list_parent_indices(chunk["uses"]))
     parts = uses.group_by(["group", "fold"], use_threads=False).aggregate([("row", "list"), ("target", "list")])
     for group, fold, rows, targets in zip(parts["group"], parts["fold"], parts["row_list"], parts["target_list"]):
-        matrix = np.column_stack([features[rows.values.to_numpy()], targets.values.to_numpy()])
-        yield (group.as_py(), fold.as_py(), chunk["origin"][0].as_py()), matrix
+        yield (group.as_py(), fold.as_py(), chunk["origin"][0].as_py()), matrix(rows.values, targets.values)
 
 
 def _merge_parts(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +167,7 @@ def fold_moments(rows: DataFrame, width: int, origins: int) -> DataFrame:
     max_cells = max_fit_cells(rows.sparkSession)
 
     def partial_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matrices = (part for chunk in in_chunks(batches, width) for part in _fold_matrices(chunk))
+        matrices = chain.from_iterable(map(_fold_matrices, in_chunks(batches, width)))
         return (_moments_row(*key, moments) for key, moments in running_moments(matrices, _HELD_FITS * max_cells))
 
     parts = rows.select("features", "uses", F.spark_partition_id().alias("origin")).mapInArrow(partial_moments, _SCHEMA)
