@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import AS_IF_HUGE, assert_same_rows, jobs_started, peak_bytes, settings, tuples
-from tickerpress.models.boosting import _fit_in_task, boost, fit_boosted, mean_importance
-from tickerpress.models.trees import BoostingSettings, HeldRows, add_trees
+from tickerpress.models.boosting import _fit_in_task, _model_row, _score, boost, fit_boosted, mean_importance
+from tickerpress.models.trees import BoostingSettings, HeldRows, add_trees, probability
+from tickerpress.operators.skew import SALT
 from tickerpress.operators.symbols import Symbols
 from tickerpress.plans.companies.direction import DirectionStudy
 from tickerpress.plans.funds.direction import predict_later_days
@@ -63,6 +64,19 @@ def test_fitting_embedding_features_takes_little_more_memory_than_their_doubles(
     assert peak_bytes(lambda: _fit_in_task("a", iter(batches), BoostingSettings(2, 4))) < 1.5 * x.nbytes
 
 
+def test_scoring_a_shard_takes_less_memory_than_one_copy_of_its_features():
+    x = np.random.default_rng(4).normal(size=(195_000, 6))
+    label = (x.sum(axis=1) > 0).astype(int)
+    x[::7, 1] = np.nan
+    trees, errors = boost(HeldRows(x[:1000], label[:1000], np.ones(1000, bool), 64), BoostingSettings(3, depth=4))
+    rows = pa.Table.from_batches(training_batches(x, label, label > 0)).rename_columns({"is_fit": SALT}).slice(123)
+    model, found = _model_row("a", trees, errors), []
+
+    assert peak_bytes(lambda: found.append(_score(rows, model))) < x.nbytes
+    assert np.array_equal(found[0]["up_probability"], probability(add_trees(np.zeros(len(x)), trees, x))[123:])
+    assert found[0]["label"] == rows["label"]
+
+
 @pytest.mark.parametrize("factor", [1, 1 + 1e-12, 1e300, 1e-300])
 def test_a_task_keeps_the_full_precision_of_its_features(factor):
     rng = np.random.default_rng(3)

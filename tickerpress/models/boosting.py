@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tickerpress.arrays import vector_matrix
 from tickerpress.functions.numbers import binarize
 from tickerpress.functions.vectors import name_list
-from tickerpress.models.trees import NODE, Block, BoostingSettings, HeldRows, add_trees, growth, in_blocks, probability
+from tickerpress.models.trees import BLOCK_ROWS, NODE, Block, BoostingSettings, HeldRows, add_trees, growth, probability
 from tickerpress.operators.ordering import running_totals
 from tickerpress.operators.ranking import with_place
 from tickerpress.operators.reshape import assemble_features
@@ -172,7 +172,7 @@ class _SpreadRows:
 
 
 def _score(rows: pa.Table, model: pa.Table) -> pa.Table:
-    """One shard of a group's rows, scored by the group's model. Rows without a model are dropped."""
+    """One shard of a group's rows, converted and scored block by block. Rows without a model are dropped."""
     if not len(rows) or not len(model):
         rows, margin = rows.slice(0, 0), np.empty(0)
     else:
@@ -181,7 +181,8 @@ def _score(rows: pa.Table, model: pa.Table) -> pa.Table:
         for name in NODE.names:
             nodes[name] = fields.field(name).to_numpy(zero_copy_only=False)
         trees = np.split(nodes, model["best_round"][0].as_py())
-        blocks = in_blocks(vector_matrix(rows["features"], missing=np.nan))
+        starts = range(0, len(rows), BLOCK_ROWS)
+        blocks = (vector_matrix(rows["features"].slice(start, BLOCK_ROWS), missing=np.nan) for start in starts)
         margin = np.concatenate([add_trees(np.zeros(len(block)), trees, block) for block in blocks])
     return rows.drop_columns(["features", SALT]).append_column("up_probability", pa.array(probability(margin)))
 
