@@ -1,6 +1,9 @@
 """Batch inference with the stand-ins, a caller's own model, and an ONNX model."""
 
+from unittest import mock
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
@@ -8,6 +11,7 @@ from tests.support import (
     AS_IF_HUGE,
     assert_same_rows,
     evaluate,
+    peak_bytes,
     settings,
     sql_rows,
     stated,
@@ -101,6 +105,28 @@ def test_the_stand_in_ignores_batching_and_has_a_token_limit(spark):
     assert one == many and one[0] == one[1] != one[2] and one[3] == one[4]
 
 
+def task_of(model, batch_size: int = 16):
+    with mock.patch("pyspark.sql.functions.arrow_udf") as udf:
+        model_output("text", model, batch_size)
+    return udf.call_args.args[0]
+
+
+def test_a_task_holds_only_the_texts_that_the_model_is_reading():
+    texts = ["\N{EURO SIGN}" + "word " * (1000 + row % 97) for row in range(4000)]
+    batch, task, found = pa.array(texts), task_of(model_of(1, lambda text: [len(text)])), []
+    assert peak_bytes(lambda: found.extend(task([batch, batch]))) < batch.nbytes / 10
+    assert pa.concat_arrays(found).to_pylist() == [[len(text)] for text in texts] * 2
+
+
+def test_texts_reach_the_model_in_order_of_their_length_in_characters():
+    model = mock.Mock(width=1)
+    predict = model.load.return_value
+    predict.side_effect = lambda texts: [[len(text)] for text in texts]
+    (vectors,) = task_of(model, batch_size=2)([pa.array(["abc", "éé", None, "ab", "", "a"])])
+    assert [call.args[0] for call in predict.call_args_list] == [["", ""], ["a", "éé"], ["ab", "abc"]]
+    assert vectors.to_pylist() == [[3], [2], [0], [2], [0], [1]]
+
+
 @pytest.mark.parametrize("output", [[1.0], [1.0, float("nan")]])
 def test_unusable_model_output_fails_the_job(spark, output):
     with pytest.raises(PythonException, match="2 finite numbers"):

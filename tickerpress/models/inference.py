@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.errors import PythonException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,23 +24,22 @@ class ModelError(RuntimeError):
 def model_output(text: ColumnOrName, model: TextModel, batch_size: int = 16, max_tokens: int = MAX_TOKENS) -> Column:
     """The model's ``array<float>`` for each text; a null text counts as empty.
 
-    Texts of similar length are batched together, to save padding. Output of the wrong width, or that is not
-    finite, fails the job.
+    Texts of similar length are batched together, to save padding. Only the ``batch_size`` texts that the model is
+    reading are held as Python strings. Output of the wrong width, or that is not finite, fails the job.
     """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         predict = model.load(max_tokens)
         for batch in batches:
-            texts = batch.fill_null("").to_pylist()
-            by_length = sorted(range(len(texts)), key=lambda row: len(texts[row]))
-            vectors = np.empty((len(texts), model.width), np.float32)
-            for start in range(0, len(texts), batch_size):
-                rows = by_length[start : start + batch_size]
-                output = np.asarray(predict([texts[row] for row in rows]), np.float32)
+            by_length = np.argsort(pc.utf8_length(batch).fill_null(0).to_numpy(), stable=True)
+            vectors = np.empty((len(batch), model.width), np.float32)
+            for start in range(0, len(batch), batch_size):
+                rows = by_length[start : start + batch_size].tolist()
+                output = np.asarray(predict([batch[row].as_py() or "" for row in rows]), np.float32)
                 if output.shape != (len(rows), model.width) or not np.isfinite(output).all():
                     raise ValueError(f"The model must give {model.width} finite numbers per text.")
                 vectors[rows] = output
-            yield pa.ListArray.from_arrays(np.arange(len(texts) + 1) * model.width, vectors.ravel())
+            yield pa.ListArray.from_arrays(np.arange(len(batch) + 1) * model.width, vectors.ravel())
 
     return F.arrow_udf(run, "array<float>")(text)
 
